@@ -1,0 +1,76 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import re
+import tempfile
+import threading
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tillcast.errors import TillcastError
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_LOCAL_MASTER = re.compile(r"local(\[.*\])?")
+_choosing_folder = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`, which also becomes Spark's checkpoint folder.
+
+    Only a local session may leave the setting out, and then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    with _choosing_folder:
+        folder = spark.conf.get(CHECKPOINT_SETTING, None)
+        if context.getCheckpointDir() is None:
+            if not folder and not _LOCAL_MASTER.fullmatch(context.master):
+                raise TillcastError(f"Set {CHECKPOINT_SETTING} to a folder all executors can reach")
+            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tillcast-"))
+        return folder or context.getCheckpointDir()
+
+
+def application_folder(spark: SparkSession) -> str:
+    """The part of the shared folder that belongs to this Spark application."""
+    return f"{shared_folder(spark)}/tillcast-{spark.sparkContext.applicationId}"
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a scratch table, which cuts the lineage and has a known size."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "step")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for the length of a block; lost parts are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def small_table(
+    spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str
+) -> DataFrame:
+    """A handful of records, such as one per fitted model, as a DataFrame; absent keys are null.
+
+    Going through Arrow gives a local relation of known size and starts no Python workers.
+    """
+    columns = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist(list(records), to_arrow_schema(columns))
+    return spark.createDataFrame(table, columns)
