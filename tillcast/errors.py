@@ -18,7 +18,7 @@ class InvalidInputError(TillcastError):
 
 
 class UnknownDataSetError(TillcastError):
-    """There is no parser for the named data set."""
+    """No data set or table goes by the given name."""
 
 
 class NoTrainingRowsError(TillcastError):

@@ -9,8 +9,9 @@ from tillcast.functions.dates import month_label
 from tillcast.operators.cleaning import STORE_DAY, latest_reports
 from tillcast.operators.joins import with_stores
 from tillcast.operators.ranking import latest_per_key
-from tillcast.sources.inputs import DAILY_SALES, SALES_FILE_LINES, STORE_PROFILES
+from tillcast.sources.inputs import DAILY_SALES, SALES_FILE_LINES, STORE_PROFILES, input_table
 from tillcast.sources.outputs import Table, publish_tables
+from tillcast.sources.raw_files import read_delivered_files, read_export
 from tillcast.sources.sales_files import (
     VERDICTS,
     good_lines,
@@ -34,6 +35,26 @@ _MERGED_COLUMNS = (
 )
 
 
+def import_export(spark: SparkSession, data_dir: str, table: str, source: str) -> DataFrame:
+    """Create the input table named `table` in `data_dir` from the CSV export at `source`.
+
+    A table that is already there is left alone, and the job stops.
+    """
+    target = input_table(table)
+    read_export(spark, source, target).write.parquet(target.path(data_dir))
+    return target.read(spark, data_dir)
+
+
+def import_deliveries(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    """Add the delivered sales files at `source` to `sales_file_lines`, each delivery once."""
+    lines = read_delivered_files(spark, source)
+    if SALES_FILE_LINES.exists(spark, data_dir):
+        known = SALES_FILE_LINES.read(spark, data_dir)
+        lines = lines.join(known, ["file_id", "line_no"], "left_anti")
+    lines.write.mode("append").parquet(SALES_FILE_LINES.path(data_dir))
+    return SALES_FILE_LINES.read(spark, data_dir)
+
+
 def ingest_sales_files(
     spark: SparkSession,
     data_dir: str,

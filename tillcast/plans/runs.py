@@ -5,19 +5,22 @@ from pyspark.sql import functions as F
 
 from tillcast.operators.ranking import top_per_group
 from tillcast.sources.inputs import EXPERIMENT_LOGS
+from tillcast.sources.raw_files import read_log_files
 from tillcast.sources.run_log import append_new_runs, parse_log_files, read_run_log
 from tillcast.sources.workspace import materialize, scratch_folder
 
 
 def collect_run_logs(
-    spark: SparkSession, data_dir: str, *, run_log: str | None = None
+    spark: SparkSession, data_dir: str, *, source: str | None = None, run_log: str | None = None
 ) -> DataFrame:
     """Append the records of all log files to the run log, and return those that it then holds.
 
-    An unreadable file counts as empty, and running the job again adds no record twice.
+    The files are those of the table `experiment_logs`, or else those in the folder `source`. An
+    unreadable file counts as empty, and running the job again adds no record twice.
     """
     run_log = run_log or scratch_folder(spark, "run-log")
-    runs = parse_log_files(EXPERIMENT_LOGS.read(spark, data_dir))
+    logs = read_log_files(spark, source) if source else EXPERIMENT_LOGS.read(spark, data_dir)
+    runs = parse_log_files(logs)
     append_new_runs(runs, run_log)
     return read_run_log(spark, run_log).where(F.isnotnull("log_id")).select(runs.columns)
 

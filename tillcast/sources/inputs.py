@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcast.errors import InvalidInputError, MissingInputError
+from tillcast.errors import InvalidInputError, MissingInputError, UnknownDataSetError
 from tillcast.functions.numbers import nan_as_null
 from tillcast.sources import files
 
@@ -124,3 +124,23 @@ COUNTRY_HOLIDAYS = InputTable(
     "country_holidays", "date_text string, country string, holiday string"
 )
 EXPERIMENT_LOGS = InputTable("experiment_logs", "log_id bigint, log_path string, log_text string")
+
+INPUT_TABLES = (
+    DAILY_SALES,
+    STORE_PROFILES,
+    SCORING_DAYS,
+    SALES_FILE_LINES,
+    FORECAST_REQUESTS,
+    WHAT_IF_SCENARIOS,
+    COUNTRY_SALES,
+    COUNTRY_HOLIDAYS,
+    EXPERIMENT_LOGS,
+)
+
+
+def input_table(name: str) -> InputTable:
+    """The input table with this name, in any case."""
+    tables = {table.name: table for table in INPUT_TABLES}
+    if name.casefold() not in tables:
+        raise UnknownDataSetError(f"Unknown table {name!r}; known: {', '.join(tables)}")
+    return tables[name.casefold()]

@@ -20,7 +20,7 @@ from tillcast.models.forecaster import PRODUCTION, Forecaster, ModelSettings
 from tillcast.models.retraining import REFIT_ROWS, refit_models
 from tillcast.models.scoring import answer_requests
 from tillcast.operators import drift
-from tillcast.operators.selection import between_dates, rows_before
+from tillcast.operators.selection import between_dates, date_span, rows_before
 from tillcast.session import map_concurrently
 from tillcast.sources.inputs import DAILY_SALES, FORECAST_REQUESTS, STORE_PROFILES
 from tillcast.sources.outputs import Table
@@ -48,7 +48,7 @@ def stream_retrain_on_drift(
 ) -> DataFrame:
     """Watch the reports for drift and answer each request with the newest model of its time.
 
-    The first week with trading days to close sets the baseline and gets the first model; every
+    The first whole week to close sets the baseline and gets the first model; every
     later week that drifts gets another, fitted on the newest reports that had arrived when it
     closed. Below `output` lie the `models` and the tables `reports`, `baseline`, `checks` (one
     row per closed week) and `responses`. Returns the responses, each with the version of the
@@ -88,7 +88,9 @@ class _LiveLoop:
         arrived, checks = self.table("reports").read(), self.table("checks")
         (today,) = batch.agg(F.max("received_at").cast("date")).first()
         checked = checks.read().agg(F.max("window_start")).first()[0] if checks.exists() else None
-        weeks = self._check_weeks(arrived, checked, today)
+        # A week that began before the first report lacks weekdays and would be a poor baseline.
+        earliest = checked + timedelta(drift.WINDOW_DAYS) if checked else date_span(arrived).first
+        weeks = self._check_weeks(arrived, earliest, today) if today else []
         if not weeks:
             return
 
@@ -123,14 +125,15 @@ class _LiveLoop:
             answers = [self._answers(requests, fit) for fit in fits if fit.model_version in needed]
             responses.append(reduce(DataFrame.union, answers), batch_id)
 
-    def _check_weeks(
-        self, arrived: DataFrame, checked: date | None, today: date | None
-    ) -> list[Row]:
-        """The verdicts, in date order, on the weeks after `checked` that have closed by `today`."""
-        unchecked = between_dates(arrived, checked and checked + timedelta(drift.WINDOW_DAYS))
+    def _check_weeks(self, arrived: DataFrame, earliest: date, today: date) -> list[Row]:
+        """The verdicts, in date order, on the weeks from `earliest` on that closed by `today`."""
         closed_on = closing_day(F.col("window_start"))
-        counted = is_trading() & is_on_time() & (closed_on <= date_literal(today))
-        with cached(drift.window_statistics(drift.with_window(unchecked).where(counted))) as weeks:
+        counted = (
+            drift.with_window(between_dates(arrived, earliest))
+            .where((F.col("window_start") >= earliest) & (closed_on <= today))
+            .where(is_trading() & is_on_time())
+        )
+        with cached(drift.window_statistics(counted)) as weeks:
             if weeks.isEmpty():
                 return []
             baseline = self.table("baseline")
