@@ -13,9 +13,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from tillcast.models.forecaster import ModelSettings
 from tillcast.sources.inputs import INPUT_TABLES, InputTable
+from tillcast.sources.workspace import small_table
+
+SMALL_MODEL = ModelSettings(trees=2, max_depth=4)
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -33,6 +37,18 @@ def sample_data(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[Any]) -> DataFrame:
+    """A DataFrame from tuples, or from plain values if `schema` has one column."""
+    names = [column.split()[0] for column in schema.split(", ")]
+    tuples = (row if len(names) > 1 else (row,) for row in rows)
+    return small_table(spark, (dict(zip(names, row)) for row in tuples), schema)
+
+
+def values(rows: DataFrame, column: Column | str) -> list[Any]:
+    """The values of one column or expression, in row order."""
+    return [value for (value,) in rows.select(column).collect()]
+
+
 def report(row_id: int, day: date | str, **figures: Any) -> dict[str, Any]:
     """An ordinary report of store 1 that arrives the same evening, changed by `figures`."""
     day = date.fromisoformat(day) if isinstance(day, str) else day

@@ -13,8 +13,8 @@ from tillcast.functions.numbers import snap_to_zero
 
 DAYS_PER_YEAR = 365.25
 
-# The model knows Easter in these years; other dates get the placeholder distance.
-LISTED_EASTER_YEARS = (2013, 2016)
+# The Easter Sundays that the model knows; dates in other years get the placeholder distance.
+LISTED_EASTERS = (date(2013, 3, 31), date(2014, 4, 20), date(2015, 4, 5), date(2016, 3, 27))
 UNKNOWN_EASTER_DISTANCE = 999
 EASTER_EFFECT_DAYS = 7
 
@@ -89,10 +89,10 @@ def days_to_easter(day: Column, any_year: bool = False) -> Column:
     Null dates and dates outside the listed years give the placeholder, unless `any_year` is set.
     """
     year = F.year(day)
-    distance = F.datediff(day, easter_sunday(year))
     if any_year:
-        return distance
-    return F.when(year.between(*LISTED_EASTER_YEARS), distance).otherwise(UNKNOWN_EASTER_DISTANCE)
+        return F.datediff(day, easter_sunday(year))
+    listed = F.get(F.array(*map(date_literal, LISTED_EASTERS)), year - LISTED_EASTERS[0].year)
+    return F.coalesce(F.datediff(day, listed), F.lit(UNKNOWN_EASTER_DISTANCE))
 
 
 def easter_effect(distance: Column) -> Column:

@@ -37,7 +37,7 @@ DAY_COLUMNS = ("store_id", "sale_date", "promo", "state_holiday", "school_holida
 _PRIOR_DAYS = 3
 
 # Every tree level costs a task per partition, so partitions are neither tiny nor huge.
-_MIN_PARTITION_ROWS = 50_000
+_MIN_PARTITION_ROWS = 40_000
 _MAX_PARTITION_ROWS = 1_000_000
 
 

@@ -1,9 +1,8 @@
 """Replaying the history window by window and refitting the model whenever a window drifts."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, Row
 
@@ -23,69 +22,63 @@ REFIT_ROWS = 100_000
 
 
 @dataclass(frozen=True)
-class Refit:
-    """A model fitted because of the window at `window_start`, saved as `version`."""
+class SavedFit:
+    """A model that has been fitted and saved as `version`."""
 
-    window_start: date
     version: int
     summary: FitSummary
 
 
 @dataclass(frozen=True)
-class ReplayStep:
-    """A row of `check_windows`, and the latest refit up to and including that window."""
+class FitOrder:
+    """A model to fit on the trading days among `reports`; `label` is saved along with it."""
 
-    window: Row
-    refit: Refit | None
+    label: str
+    reports: DataFrame
+    features: Sequence[str] = RETRAIN_FEATURES
 
 
-def refit_models(
-    reports: Mapping[date, DataFrame], stores: DataFrame, settings: ModelSettings, model_dir: str
-) -> dict[date, Refit]:
-    """Fit one model for each window on its `reports`, and make each current in date order.
+def plan_replay(
+    history: DataFrame, replay: Replay, refit_rows: int = REFIT_ROWS
+) -> list[tuple[Row, FitOrder | None]]:
+    """The rows of `check_windows` in date order, each with the refit that it calls for, if any.
 
-    The fits do not depend on each other and run at the same time. A window whose reports hold no
-    trading day gets no model.
+    A refit uses the newest `refit_rows` reports dated before the window that drifted.
+    """
+    windows = sorted(check_windows(history, replay).collect(), key=lambda w: w.window_start)
+    drifted = [window.window_start for window in windows if window.drifted]
+    orders = {}
+    for start, chosen in filters_before(history, drifted, refit_rows).items():
+        logger.warning("Drift in the window from %s calls for retraining", start)
+        orders[start] = FitOrder(f"drift from {start}", history.where(chosen))
+    return [(window, orders.get(window.window_start)) for window in windows]
+
+
+def fit_in_turn(
+    orders: Sequence[FitOrder | None], stores: DataFrame, settings: ModelSettings, model_dir: str
+) -> list[SavedFit | None]:
+    """Fit the ordered models and make each in turn the current one of `model_dir`.
+
+    The fits do not depend on each other, so they run at the same time and only their publishing
+    keeps the order. The result has None where there was no order or no trading day to train on.
     """
     spark = stores.sparkSession
 
-    def fit(start: date) -> tuple[str, FitSummary] | None:
-        trading = reports[start].where(is_trading())
+    def fit(order: FitOrder) -> tuple[str, FitSummary] | None:
+        trading = order.reports.where(is_trading())
         try:
-            model = Forecaster.fit(trading, stores, settings, RETRAIN_FEATURES)
+            model = Forecaster.fit(trading, stores, settings, order.features)
         except NoTrainingRowsError:
-            logger.warning("Nothing to train on for %s; the current model stays", start)
+            logger.warning("Nothing to train on for %s; the current model stays", order.label)
             return None
         return model.write_draft(spark, model_dir), model.summary
 
-    starts, refits = sorted(reports), {}
-    for start, fitted in zip(starts, map_concurrently(spark, fit, starts)):
+    placed = {position: order for position, order in enumerate(orders) if order}
+    saved: list[SavedFit | None] = [None] * len(orders)
+    for position, fitted in zip(placed, map_concurrently(spark, fit, placed.values())):
         if fitted:
             draft, summary = fitted
-            version = publish(spark, draft, model_from=start.isoformat())
-            refits[start] = Refit(start, version.number, summary)
-    return refits
-
-
-def replay_with_refits(
-    history: DataFrame,
-    stores: DataFrame,
-    replay: Replay,
-    settings: ModelSettings,
-    model_dir: str,
-    refit_rows: int = REFIT_ROWS,
-) -> list[ReplayStep]:
-    """Check every window, and refit on the newest reports dated before each one that drifted."""
-    windows = sorted(check_windows(history, replay).collect(), key=lambda w: w.window_start)
-    drifted = [window.window_start for window in windows if window.drifted]
-    for start in drifted:
-        logger.warning("Drift in the window from %s; retraining", start)
-    filters = filters_before(history, drifted, refit_rows)
-    reports = {start: history.where(chosen) for start, chosen in filters.items()}
-    refits = refit_models(reports, stores, settings, model_dir)
-
-    steps, latest = [], None
-    for window in windows:
-        latest = refits.get(window.window_start, latest)
-        steps.append(ReplayStep(window, latest))
-    return steps
+            version = publish(spark, draft, label=placed[position].label)
+            logger.info("Model %d is current, after %s", version.number, placed[position].label)
+            saved[position] = SavedFit(version.number, summary)
+    return saved

@@ -1,12 +1,15 @@
 """Encodings that are learnt from training rows once and then applied unchanged to any rows."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import snap_to_zero
+from tillcast.functions.text import evaluated_once
 from tillcast.operators.joins import join_lookup
 from tillcast.sources.workspace import materialize, small_table
 
@@ -53,16 +56,22 @@ class CategoryCodes:
         """Write the codes to a new folder."""
         self.table.write.parquet(folder)
 
+    @cached_property
+    def label_counts(self) -> dict[str, int]:
+        """How many labels each attribute has, which is also its code for unseen labels."""
+        counts = [F.count_if(F.col("attribute") == name).alias(name) for name in CATEGORIES]
+        return self.table.agg(*counts).first().asDict()
+
     def apply(self, rows: DataFrame, spread_by: str = "row_id") -> DataFrame:
         """Replace the labels in `rows` by their codes."""
-        for attribute in CATEGORIES:
-            codes = self.table.where(F.col("attribute") == attribute)
-            unseen = codes.select(F.count("*").cast("int")).scalar()
-            lookup = codes.select(F.col("label").alias(attribute), F.col("code").alias("known_code"))
+        for attribute, unseen in self.label_counts.items():
+            codes = self.table.where(F.col("attribute") == attribute).select(
+                F.col("label").alias(attribute), F.col("code").alias("known_code")
+            )
             labelled = rows.fillna(MISSING_LABEL, attribute)
             rows = (
-                join_lookup(labelled, lookup, [attribute], spread_by=spread_by)
-                .withColumn(attribute, F.coalesce("known_code", unseen))
+                join_lookup(labelled, codes, [attribute], spread_by=spread_by)
+                .withColumn(attribute, F.coalesce("known_code", F.lit(unseen)))
                 .drop("known_code")
             )
         return rows
@@ -87,21 +96,26 @@ class Scaling:
         if origin is None:
             return cls(dict.fromkeys(features, 0.0), dict.fromkeys(features, 0.0))
         distances = [F.col(name) - origin[name] for name in features]
-        shifts, deviations = values.agg(
-            F.array(*map(F.avg, distances)), F.array(*map(F.stddev_pop, distances))
+        shifts, squares = values.agg(
+            F.array(*map(F.avg, distances)), F.array(*(F.avg(d * d) for d in distances))
         ).first()
-        means = {name: origin[name] + shift for name, shift in zip(features, shifts)}
-        return cls(means, dict(zip(features, deviations)))
+        means = [start + shift for start, shift in zip(origin, shifts)]
+        deviations = [math.sqrt(max(sq - shift**2, 0.0)) for shift, sq in zip(shifts, squares)]
+        return cls(dict(zip(features, means)), dict(zip(features, deviations)))
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Centre and scale the features. One that was constant in training becomes 0."""
-        scaled = {
-            name: snap_to_zero((F.col(name) - self.means[name]) / deviation)
-            if deviation
-            else F.lit(0.0)
+        scaled = [
+            (F.col(name) - self.means[name]) * (1 / deviation) if deviation else F.lit(0.0)
             for name, deviation in self.deviations.items()
-        }
-        return rows.withColumns(scaled)
+        ]
+        # Snapping each column by itself makes the generated method too long for the JVM to compile.
+        return (
+            rows.withColumn("scaled", evaluated_once(F.array(*scaled)))
+            .withColumn("scaled", F.transform("scaled", snap_to_zero))
+            .withColumns({name: F.get("scaled", i) for i, name in enumerate(self.deviations)})
+            .drop("scaled")
+        )
 
     def as_table(self, spark: SparkSession) -> DataFrame:
         """One row per feature, with its `mean` and `deviation`."""

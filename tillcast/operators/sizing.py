@@ -1,0 +1,27 @@
+"""Decisions that depend on how large a table is. They use Spark's estimate and run no job."""
+
+from pyspark.sql import DataFrame
+
+# Spark gives a scan no more than one task for this many bytes of files.
+_BYTES_PER_SCAN_TASK = 4 * 2**20
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """The optimiser's estimate of the table's size, which is huge if the size is unknown."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table is within `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= limit
+
+
+def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle an input by `keys` if it is so small that its scan would leave most cores idle.
+
+    This pays before costly work on every row, such as parsing. Larger inputs are left alone.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    scan_tasks = estimated_bytes(rows) / _BYTES_PER_SCAN_TASK
+    return rows.repartition(cores, *keys) if scan_tasks < cores / 3 else rows

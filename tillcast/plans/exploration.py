@@ -54,6 +54,25 @@ def history_preview(spark: SparkSession, data_dir: str, *, rows: int = PREVIEW_R
     return first.select("row_id", row_no, *first.drop("row_id").columns)
 
 
+def store_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stores that a planner can pick, in id order, with their attributes and trading record.
+
+    A store without `trading_rows` is forecast at the chain's level.
+    """
+    records = (
+        DAILY_SALES.read(spark, data_dir)
+        .where(is_trading())
+        .groupBy("store_id")
+        .agg(
+            F.count("*").alias("trading_rows"),
+            F.avg("sales_amount").alias("mean_sales"),
+            F.max("sale_date").alias("last_trading_date"),
+        )
+    )
+    listed = STORE_PROFILES.read(spark, data_dir).join(records, "store_id", "left")
+    return listed.fillna(0, "trading_rows").orderBy("store_id")
+
+
 def store_recent_history(
     spark: SparkSession, data_dir: str, *, reports: int = RECENT_REPORTS
 ) -> DataFrame:

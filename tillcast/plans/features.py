@@ -31,6 +31,7 @@ from tillcast.operators.selection import (
     rows_before,
     with_random_split,
 )
+from tillcast.operators.sizing import spread_if_small
 from tillcast.plans.ingestion import enriched_history
 from tillcast.sources.inputs import COUNTRY_SALES, DAILY_SALES, SCORING_DAYS, STORE_PROFILES
 from tillcast.sources.outputs import Table, publish_tables
@@ -60,10 +61,10 @@ def build_training_features(
     Replaces the tables `features` (returned), `feature_order` and `category_codes` below `output`.
     """
     history, stores = DAILY_SALES.read(spark, data_dir), STORE_PROFILES.read(spark, data_dir)
-    codes = _training_codes(history, stores)
+    codes, reports = _training_codes(history, stores), spread_if_small(history, "sale_date")
     order = [{"feature_no": no, "feature": name} for no, name in enumerate(FULL_FEATURES, start=1)]
     tables = {
-        "features": training_table(history, stores, FULL_FEATURES, codes),
+        "features": training_table(reports, stores, FULL_FEATURES, codes),
         "feature_order": small_table(spark, order, "feature_no int, feature string"),
         "category_codes": codes.table,
     }
@@ -120,7 +121,8 @@ def standardized_features(
     """
     history, stores = DAILY_SALES.read(spark, data_dir), STORE_PROFILES.read(spark, data_dir)
     codes = _training_codes(history, stores)
-    table = training_table(history.where(is_confirmed_trading()), stores, FULL_FEATURES, codes)
+    confirmed = spread_if_small(history, "row_id").where(is_confirmed_trading())
+    table = training_table(confirmed, stores, FULL_FEATURES, codes)
     scaling = Scaling.fit(table, FULL_FEATURES)
     output = output or scratch_folder(spark, "standardized")
     Table(spark, f"{output}/scaling").replace(scaling.as_table(spark))

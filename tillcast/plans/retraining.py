@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import date_literal
-from tillcast.functions.retail import is_trading
-from tillcast.models.forecaster import PRODUCTION, Forecaster, ModelSettings
-from tillcast.models.retraining import REFIT_ROWS, replay_with_refits
+from tillcast.models.forecaster import PRODUCTION, ModelSettings
+from tillcast.models.retraining import REFIT_ROWS, FitOrder, fit_in_turn, plan_replay
 from tillcast.operators.drift import MONITORING_START, WHOLE_HISTORY, Replay
 from tillcast.operators.features import WARMUP_FEATURES
 from tillcast.operators.selection import rows_before
@@ -36,16 +35,16 @@ def replay_and_retrain(
     the size and error of its own refit, if any, and the window that its model stems from.
     """
     history, stores = DAILY_SALES.read(spark, data_dir), STORE_PROFILES.read(spark, data_dir)
-    records = []
-    for step in replay_with_refits(history, stores, replay, settings, model_dir, rows):
-        record = step.window.asDict()
-        record["model_from"] = step.refit and step.refit.window_start
-        if record["model_from"] == step.window.window_start:
-            record["train_rows"] = step.refit.summary.rows
-            record["fit_error"] = step.refit.summary.fit_error
-        elif step.window.drifted:
-            record["train_rows"] = 0
-        records.append(record)
+    steps = plan_replay(history, replay, rows)
+    fits = fit_in_turn([order for _, order in steps], stores, settings, model_dir)
+
+    records, model_from = [], None
+    for (window, _), fit in zip(steps, fits):
+        record = {**window.asDict(), "train_rows": 0 if window.drifted else None}
+        if fit:
+            model_from = window.window_start
+            record.update(train_rows=fit.summary.rows, fit_error=fit.summary.fit_error)
+        records.append({**record, "model_from": model_from})
     return small_table(
         spark,
         records,
@@ -65,19 +64,19 @@ def drift_drill(
     """
     history, stores = DAILY_SALES.read(spark, data_dir), STORE_PROFILES.read(spark, data_dir)
     first_rows = rows_before(history, MONITORING_START, REFIT_ROWS, oldest=True)
-    warm_up = Forecaster.fit(first_rows.where(is_trading()), stores, settings, WARMUP_FEATURES)
-    warm_up.save(spark, model_dir)
+    phases = {
+        "calm": plan_replay(history, CALM_REPLAY),
+        "injected": plan_replay(with_forced_promo(history, FORCED_PROMO_START), INJECTED_REPLAY),
+    }
+    steps = [(phase, *step) for phase, planned in phases.items() for step in planned]
+    orders = [FitOrder("warm-up", first_rows, WARMUP_FEATURES), *(order for *_, order in steps)]
+    warm_up, *refits = fit_in_turn(orders, stores, settings, model_dir)
 
-    phases = [
-        ("calm", history, CALM_REPLAY),
-        ("injected", with_forced_promo(history, FORCED_PROMO_START), INJECTED_REPLAY),
-    ]
-    current, records = {"fit_error": warm_up.summary.fit_error}, []
-    for phase, reports, replay in phases:
-        for step in replay_with_refits(reports, stores, replay, settings, model_dir):
-            if refit := step.refit:
-                current = {"model_from": refit.window_start, "fit_error": refit.summary.fit_error}
-            records.append({"phase": phase, **step.window.asDict(), **current})
+    records, current = [], {"fit_error": warm_up and warm_up.summary.fit_error}
+    for (phase, window, _), refit in zip(steps, refits):
+        if refit:
+            current = {"model_from": window.window_start, "fit_error": refit.summary.fit_error}
+        records.append({"phase": phase, **window.asDict(), **current})
     return small_table(
         spark,
         records,

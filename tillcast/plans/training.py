@@ -3,9 +3,15 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.functions.metrics import pooled_error_metrics
-from tillcast.functions.retail import is_confirmed_trading, is_trading
+from tillcast.functions.retail import (
+    CORRECTION_FACTOR,
+    forecast_band,
+    is_confirmed_trading,
+    is_trading,
+)
 from tillcast.models.benchmark import earlier_and_recent
 from tillcast.models.forecaster import PRODUCTION, Forecaster, ModelSettings
 from tillcast.operators.accuracy import daily_accuracy, residual_distribution
@@ -108,6 +114,36 @@ def evaluate_production_model(
     return report["daily"]
 
 
+def forecast_band_coverage(
+    spark: SparkSession, data_dir: str, model_dir: str, *, correction: float = CORRECTION_FACTOR
+) -> DataFrame:
+    """How often the last 30 days' sales lay within the range that planners are shown.
+
+    The range is a fixed ten percent around the corrected forecast, not a confidence interval, so
+    its `coverage` has to be measured. There is one row per weekday (Monday 0), and one with a
+    null weekday for all days together.
+    """
+    model = Forecaster.load(spark, model_dir)
+    _, recent = earlier_and_recent(DAILY_SALES.read(spark, data_dir))
+    actual, rows = F.col("sales_amount"), F.count("*")
+    below, above = F.count_if(actual < F.col("band_low")), F.count_if(actual > F.col("band_high"))
+    return (
+        model.predict(recent, STORE_PROFILES.read(spark, data_dir))
+        .select(
+            F.weekday("sale_date").alias("day_of_week"),
+            actual,
+            *forecast_band(F.col("predicted") * correction),
+        )
+        .rollup("day_of_week")
+        .agg(
+            rows.alias("row_count"),
+            below.alias("below_count"),
+            above.alias("above_count"),
+            ((rows - below - above) / rows).alias("coverage"),
+        )
+    )
+
+
 def feature_importance(spark: SparkSession, model_dir: str) -> DataFrame:
     """The saved model's features, ranked by their share of the fall in training error."""
     return _importance_table(spark, Forecaster.load(spark, model_dir))

@@ -44,6 +44,11 @@ def evaluate_production_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.evaluate_production_model(spark, data_dir, model_dir)
 
 
+def forecast_band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often recent sales lay within ten percent of the shared model's corrected forecast."""
+    return training.forecast_band_coverage(spark, data_dir, production_model_dir(spark, data_dir))
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared model's features, ranked by how much they lower its training error."""
     return training.feature_importance(spark, production_model_dir(spark, data_dir))

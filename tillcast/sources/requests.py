@@ -6,10 +6,15 @@ from pyspark.sql import functions as F
 from tillcast.functions.json_values import json_integer, json_object, json_string
 from tillcast.functions.retail import NO_HOLIDAY
 from tillcast.functions.text import evaluated_once, strict_date
+from tillcast.operators.sizing import spread_if_small
 
 # The members of a request body. Store and Date are required.
 _MEMBERS = "Store variant, Date variant, Promo variant, StateHoliday variant, SchoolHoliday variant"
+
+# An integer has up to 18 digits.
+_INTEGER_FIELDS = ("store_id", "promo", "school_holiday")
 _INTEGER = r"\A-?[0-9]{1,18}\z"
+_LARGEST = 10**18 - 1
 
 REQUEST_FIELDS = (
     "store_id",
@@ -37,13 +42,15 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         "state_holiday": _string(body["StateHoliday"], default=NO_HOLIDAY),
         "school_holiday": _integer(body["SchoolHoliday"], default=0),
     }
+    too_long = [~F.col(name).between(-_LARGEST, _LARGEST) for name in _INTEGER_FIELDS]
     status = (
-        F.when(F.greatest(*map(F.isnull, values)), "invalid")
+        F.when(F.greatest(*map(F.isnull, values), *too_long), "invalid")
         .when(F.isnull("forecast_date"), "bad_date")
         .otherwise("ok")
     )
     parsed = (
-        requests.withColumn("members", evaluated_once(json_object(F.col("body"), _MEMBERS)))
+        spread_if_small(requests, "request_id")
+        .withColumn("members", evaluated_once(json_object(F.col("body"), _MEMBERS)))
         .withColumns(values)
         .withColumns({"forecast_date": strict_date(F.col("date_text")), "is_open": F.lit(1)})
         .withColumn("status", evaluated_once(status))
@@ -64,9 +71,10 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 
 def _integer(member: Column, default: int | None = None) -> Column:
-    """An integer of up to 18 digits, sent as a JSON number or as a string."""
-    digits = F.coalesce(json_integer(member).cast("string"), json_string(member))
-    return F.when(member.isNull(), default).when(digits.rlike(_INTEGER), digits.try_cast("bigint"))
+    """An integer that is sent as a JSON number or as a string."""
+    text = json_string(member)
+    value = F.coalesce(json_integer(member), F.when(text.rlike(_INTEGER), text.try_cast("bigint")))
+    return F.when(member.isNull(), default).otherwise(value)
 
 
 def _string(member: Column, default: str) -> Column:

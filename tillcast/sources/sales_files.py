@@ -15,6 +15,7 @@ from tillcast.functions.text import (
     strict_date,
     strict_integer,
 )
+from tillcast.operators.sizing import spread_if_small
 
 # The fields of a line, in file order, with their types.
 SALES_FIELDS = {
@@ -46,7 +47,8 @@ def parse_sales_lines(lines: DataFrame) -> DataFrame:
     Spark's CSV reader is too forgiving for this: it accepts stray quotes and loose dates.
     """
     line = F.col("line_text")
-    split = lines.withColumn("fields", evaluated_once(csv_fields(line, len(SALES_FIELDS))))
+    fields = evaluated_once(csv_fields(line, len(SALES_FIELDS)))
+    split = spread_if_small(lines, "file_id", "line_no").withColumn("fields", fields)
     texts = {f"{name}_text": csv_value(F.col("fields")[i]) for i, name in enumerate(SALES_FIELDS)}
     values = {name: _typed(F.col(f"{name}_text"), kind) for name, kind in SALES_FIELDS.items()}
 

@@ -17,7 +17,7 @@ from tillcast.errors import MissingModelError
 from tillcast.functions.dates import date_literal
 from tillcast.functions.retail import is_trading
 from tillcast.models.forecaster import PRODUCTION, Forecaster, ModelSettings
-from tillcast.models.retraining import REFIT_ROWS, refit_models
+from tillcast.models.retraining import REFIT_ROWS, FitOrder, fit_in_turn
 from tillcast.models.scoring import answer_requests
 from tillcast.operators import drift
 from tillcast.operators.selection import between_dates, date_span, rows_before
@@ -48,11 +48,11 @@ def stream_retrain_on_drift(
 ) -> DataFrame:
     """Watch the reports for drift and answer each request with the newest model of its time.
 
-    The first whole week to close sets the baseline and gets the first model; every
-    later week that drifts gets another, fitted on the newest reports that had arrived when it
-    closed. Below `output` lie the `models` and the tables `reports`, `baseline`, `checks` (one
-    row per closed week) and `responses`. Returns the responses, each with the version of the
-    model that gave it and the week that this model stems from.
+    The first whole week sets the baseline and gets the first model; every later week that drifts
+    gets another, fitted on the newest reports that had arrived when it closed. Below `output` lie
+    the `models` and the tables `reports`, `baseline`, `checks` (one row per closed week) and
+    `responses`. Returns the responses, each with the version of the model that gave it and the
+    week that this model stems from.
     """
     output = output or scratch_folder(spark, "live-loop")
     loop = _LiveLoop(spark, STORE_PROFILES.read(spark, data_dir), settings, threshold, output)
@@ -95,17 +95,17 @@ class _LiveLoop:
             return
 
         due = [week for week in weeks if week.drifted or (week is weeks[0] and checked is None)]
-        known = map_concurrently(self.spark, lambda week: _known_at_close(arrived, week), due)
-        reports = {week.window_start: rows for week, rows in zip(due, known)}
-        refits = refit_models(reports, self.stores, self.settings, f"{self.output}/models")
-        records = [week.asDict() for week in weeks]
-        for record in records:
-            if refit := refits.get(record["window_start"]):
-                logger.info("The week from %s led to model %d", refit.window_start, refit.version)
-                record["model_version"] = refit.version
-                record["train_rows"] = refit.summary.rows
-                record["fit_error"] = refit.summary.fit_error
-        checks.append(small_table(self.spark, records, _CHECKS_SCHEMA), batch_id)
+        orders = map_concurrently(self.spark, lambda week: _order_at_close(arrived, week), due)
+        fits = fit_in_turn(orders, self.stores, self.settings, f"{self.output}/models")
+        records = {week: week.asDict() for week in weeks}
+        for week, fit in zip(due, fits):
+            if fit:
+                records[week].update(
+                    model_version=fit.version,
+                    train_rows=fit.summary.rows,
+                    fit_error=fit.summary.fit_error,
+                )
+        checks.append(small_table(self.spark, records.values(), _CHECKS_SCHEMA), batch_id)
 
     def respond(self, batch: DataFrame, batch_id: int) -> None:
         """Answer new requests. Those from before the first model get the first model."""
@@ -153,7 +153,8 @@ class _LiveLoop:
         )
 
 
-def _known_at_close(arrived: DataFrame, week: Row) -> DataFrame:
-    """The newest reports, up to the end of `week`, that had arrived when it closed."""
+def _order_at_close(arrived: DataFrame, week: Row) -> FitOrder:
+    """A fit on the newest reports, up to the end of `week`, that had arrived when it closed."""
     in_time = arrived.where(F.col("received_at").cast("date") < date_literal(week.closed_on))
-    return rows_before(in_time, week.window_start + timedelta(drift.WINDOW_DAYS), REFIT_ROWS)
+    reports = rows_before(in_time, week.window_start + timedelta(drift.WINDOW_DAYS), REFIT_ROWS)
+    return FitOrder(f"the week from {week.window_start}", reports)
