@@ -36,6 +36,9 @@ DAY_COLUMNS = ("store_id", "sale_date", "promo", "state_holiday", "school_holida
 # A store's level is drawn towards the chain's as if it had this many more, average days.
 _PRIOR_DAYS = 3
 
+# A tree that sees only part of fewer rows than this can do worse than no tree at all.
+_MIN_SAMPLED_ROWS = 100
+
 # Every tree level costs a task per partition, so partitions are neither tiny nor huge.
 _MIN_PARTITION_ROWS = 40_000
 _MAX_PARTITION_ROWS = 1_000_000
@@ -135,6 +138,8 @@ class Forecaster:
         target = to_target(F.col("sales_amount")).alias("target")
         days = rows.select("row_id", *DAY_COLUMNS, target)
         preparation, row_count = _learn_preparation(days, stores, settings, tuple(features))
+        if row_count < _MIN_SAMPLED_ROWS:
+            settings = replace(settings, row_share=1.0)
 
         # Boosting pairs rows with their residuals and sample weights by position. Hashing and
         # sorting by the unique id gives a partition that is computed again the same order, and

@@ -132,20 +132,19 @@ def promo_scenario_grid(
     """Forecast ordinary days for every listed store without and with a promotion."""
     model, stores = Forecaster.load(spark, model_dir), STORE_PROFILES.read(spark, data_dir)
     first_day = date_literal(start)
-    grid = stores.select(
-        "store_id",
-        F.explode(F.sequence(first_day, F.date_add(first_day, days - 1))).alias("sale_date"),
-        F.lit(NO_HOLIDAY).alias("state_holiday"),
-        F.lit(0).alias("school_holiday"),
+    period = F.sequence(first_day, F.date_add(first_day, days - 1))
+    grid = (
+        # Partitioning the stores before they are multiplied spares the grouping below a shuffle.
+        stores.select("store_id")
+        .repartition("store_id")
+        .withColumn("sale_date", F.explode(period))
+        .withColumn("promo", F.explode(F.lit([0, 1])))
+        .withColumns({"state_holiday": F.lit(NO_HOLIDAY), "school_holiday": F.lit(0)})
     )
-    # Scoring the same rows twice puts both forecasts side by side without a shuffle.
-    for promo, forecast in enumerate(["forecast_off", "forecast_on"]):
-        scored = model.predict(grid.withColumn("promo", F.lit(promo)), stores, "sale_date")
-        grid = scored.withColumn(forecast, F.col("predicted") * correction).drop("predicted")
-    return grid.select(
-        "store_id",
-        F.col("sale_date").alias("forecast_date"),
-        "forecast_off",
-        "forecast_on",
-        (F.col("forecast_on") - F.col("forecast_off")).alias("uplift"),
+    forecast = F.col("predicted") * correction
+    off, on = (F.max(F.when(F.col("promo") == promo, forecast)) for promo in (0, 1))
+    return (
+        model.predict(grid, stores, "sale_date")
+        .groupBy("store_id", F.col("sale_date").alias("forecast_date"))
+        .agg(off.alias("forecast_off"), on.alias("forecast_on"), (on - off).alias("uplift"))
     )

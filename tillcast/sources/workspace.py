@@ -69,8 +69,9 @@ def small_table(
 ) -> DataFrame:
     """A handful of records, such as one per fitted model, as a DataFrame; absent keys are null.
 
-    Going through Arrow gives a local relation of known size and starts no Python workers.
+    Going through Arrow gives a local relation of known size and starts no Python workers. The
+    records stay together, so they are written as one file and in their order.
     """
     columns = StructType.fromDDL(schema)
     table = pa.Table.from_pylist(list(records), to_arrow_schema(columns))
-    return spark.createDataFrame(table, columns)
+    return spark.createDataFrame(table, columns).coalesce(1)
