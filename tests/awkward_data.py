@@ -1,4 +1,4 @@
-"""A small data folder of awkward rows. All of it, broken text included, is made up for the tests."""
+"""A data folder of awkward rows. All of it, broken text included, is made up for the tests."""
 
 import json
 import math

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillcast.models.forecaster import ModelSettings
 from tillcast.sources.inputs import INPUT_TABLES, InputTable
-from tillcast.sources.workspace import small_table
 
 SMALL_MODEL = ModelSettings(trees=2, max_depth=4)
 
@@ -38,10 +37,11 @@ def sample_data(scale: str) -> str:
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Any]) -> DataFrame:
-    """A DataFrame from tuples, or from plain values if `schema` has one column."""
+    """A DataFrame of several partitions from tuples, or from plain values for one column."""
     names = [column.split()[0] for column in schema.split(", ")]
     tuples = (row if len(names) > 1 else (row,) for row in rows)
-    return small_table(spark, (dict(zip(names, row)) for row in tuples), schema)
+    records = [dict(zip(names, row)) for row in tuples]
+    return spark.createDataFrame(_arrow_table(schema, records), schema)
 
 
 def values(rows: DataFrame, column: Column | str) -> list[Any]:
@@ -75,13 +75,11 @@ def days_from(start: str, count: int) -> list[date]:
 
 def add_file(data_dir: Path | str, table: InputTable, records: Iterable[Mapping[str, Any]]) -> None:
     """Add one Parquet file to a table; streams read the files in the order they were added."""
-    columns = (column.split() for column in table.schema.split(", "))
-    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
     folder = Path(table.path(str(data_dir)))
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
     file = folder / f"part-{number}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(records), schema), file)
+    pq.write_table(_arrow_table(table.schema, records), file)
     os.utime(file, (file.stat().st_atime, file.stat().st_mtime + number))
 
 
@@ -142,3 +140,9 @@ def settings_changed(spark: SparkSession, changes: Mapping[str, str]) -> Iterato
 def physical_plan(rows: DataFrame) -> str:
     """The plan that Spark would start to run, as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def _arrow_table(schema: str, records: Iterable[Mapping[str, Any]]) -> pa.Table:
+    columns = (column.split() for column in schema.split(", "))
+    fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
+    return pa.Table.from_pylist(list(records), fields)

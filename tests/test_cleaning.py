@@ -37,7 +37,8 @@ def test_a_value_on_a_fence_or_missing_is_no_outlier(spark):
 
 def test_periods_are_filled_across_a_change_of_the_clocks(spark):
     # In the session's zone, Sunday 2012-10-21 has no midnight.
-    weeks = [(date(2012, 10, 14), 2, 5.0), (date(2012, 10, 21), 1, 6.0), (date(2012, 11, 11), 1, 7.0)]
+    sundays = [date(2012, 10, 14), date(2012, 10, 21), date(2012, 11, 11)]
+    weeks = zip(sundays, [2, 1, 1], [5.0, 6.0, 7.0])
     trend = frame(spark, "week date, row_count bigint, mean_sales double", weeks)
     filled = with_empty_periods(trend, [], "week", "7 days").orderBy("week")
     assert values(filled, "row_count") == [2, 1, 0, 0, 1]

@@ -35,7 +35,8 @@ def test_store_levels_and_trees_each_lower_the_error(spark, model_dir):
 def test_the_same_rows_give_the_same_model_however_they_are_stored(spark, sample, model_dir):
     trading, stores = trading_and_stores(spark, sample)
     shuffled = trading.repartition(5, "sale_date").sortWithinPartitions(F.desc("row_id"))
-    refitted, saved = Forecaster.fit(shuffled, stores, SMALL_MODEL), Forecaster.load(spark, model_dir)
+    refitted = Forecaster.fit(shuffled, stores, SMALL_MODEL)
+    saved = Forecaster.load(spark, model_dir)
     assert_same_rows(refitted.predict(trading, stores), saved.predict(trading, stores))
 
 
@@ -82,7 +83,8 @@ def test_trees_alone_learn_without_store_levels(spark, sample):
 @pytest.mark.parametrize("amounts", [[700], [500, 900]])
 def test_a_row_or_two_are_enough_for_a_model(spark, awkward, amounts):
     reports = [report(n, f"2015-01-0{n}", sales_amount=x) for n, x in enumerate(amounts, start=1)]
-    rows, stores = small_table(spark, reports, DAILY_SALES.schema), STORE_PROFILES.read(spark, awkward)
+    rows = small_table(spark, reports, DAILY_SALES.schema)
+    stores = STORE_PROFILES.read(spark, awkward)
     model = Forecaster.fit(rows, stores, replace(SMALL_MODEL, trees=12))
     assert values(model.predict(rows, stores), "predicted") == pytest.approx(amounts, rel=0.1)
 

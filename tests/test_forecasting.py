@@ -135,7 +135,8 @@ def test_band_coverage_adds_up_and_vanishes_with_a_bad_correction(spark, sample,
     rows = training.forecast_band_coverage(spark, sample, model_dir).toPandas()
     total, weekdays = rows[rows.day_of_week.isna()].iloc[0], rows.dropna()
     assert total.row_count == weekdays.row_count.sum() and total.coverage > 0.4
-    assert total.coverage == pytest.approx(np.average(weekdays.coverage, weights=weekdays.row_count))
+    pooled = np.average(weekdays.coverage, weights=weekdays.row_count)
+    assert total.coverage == pytest.approx(pooled)
     far_off = training.forecast_band_coverage(spark, sample, model_dir, correction=100).toPandas()
     assert far_off.below_count.equals(far_off.row_count) and not far_off.coverage.any()
 

@@ -49,7 +49,7 @@ def test_an_export_without_its_key_or_of_an_unknown_table_is_refused(spark, tmp_
 def test_delivered_lines_keep_their_numbers_across_blocks(spark, tmp_path, data_dir):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    files = {"long.csv": [f"line {n}" if n % 9 else "" for n in range(1, 400)], "short.csv": ["one"]}
+    files = {"long.csv": [f"line {n}" if n % 9 else "" for n in range(1, 400)], "short.csv": ["1"]}
     for name, lines in files.items():
         (inbox / name).write_text("\r\n".join(lines))
         with settings_changed(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
@@ -82,7 +82,8 @@ def test_without_store_profiles_the_sales_are_loaded_alone(spark, awkward, data_
 def test_a_merge_takes_only_later_deliveries_and_can_be_repeated(spark, data_dir, output):
     reported = datetime(2015, 2, 1)
     days = ["2015-01-01", "2015-01-02", "2015-01-03"]
-    add_file(data_dir, DAILY_SALES, [report(n, d, received_at=reported) for n, d in enumerate(days)])
+    history = [report(row_id, day, received_at=reported) for row_id, day in enumerate(days)]
+    add_file(data_dir, DAILY_SALES, history)
 
     def deliver(file_id, arrival, *day_amounts):
         texts = [f"1,1,{day},{amount},1,1,0,0,0" for day, amount in day_amounts]

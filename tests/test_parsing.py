@@ -38,7 +38,7 @@ BODIES = [
     '{"Store": 1, "Date": "2015-09-01"}, {"end_of_text": 0}]',
     '{"Store": 1, "Date": "2015-09-01", "end_of_text": "here"}',
     '[{"Store": 1, "Date": "2015-09-01"}]',
-    '﻿{"Store": 1, "Date": "2015-09-01"}',
+    '\ufeff{"Store": 1, "Date": "2015-09-01"}',
     "{'Store': 1, 'Date': '2015-09-01'}",
     '{"store": 1, "date": "2015-09-01"}',
     '{"note": "' + "long " * 100_000 + '", "Store": 1, "Date": "2015-09-01"}',
@@ -194,8 +194,8 @@ def test_only_plain_integers_that_fit_are_parsed(spark):
 def test_sales_lines_are_judged_and_parsed_like_plain_python_does(spark):
     lines = with_typos(LINES, '",,-07 a\n', 3000)
     numbered = [(1, line_no, line) for line_no, line in enumerate(lines, start=2)]
-    rows = parse_sales_lines(frame(spark, "file_id bigint, line_no int, line_text string", numbered))
-    for row in rows.collect():
+    table = frame(spark, "file_id bigint, line_no int, line_text string", numbered)
+    for row in parse_sales_lines(table).collect():
         fields = [row[name] for name in SALES_FIELDS] if row.verdict == "good" else None
         assert (row.verdict, fields) == plain_line(row.line_text), row.line_text
 

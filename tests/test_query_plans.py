@@ -40,8 +40,9 @@ def test_the_promotion_grid_shuffles_the_stores_but_not_the_grid(spark, sample,
 
 def test_date_filters_reach_the_scan(spark, sample):
     with settings_changed(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        assert "GreaterThan(sale_date," in physical_plan(benchmark.benchmark_residuals(spark, sample))
-        assert "LessThan(sale_date," in physical_plan(features.retraining_features(spark, sample))
+        recent = physical_plan(benchmark.benchmark_residuals(spark, sample))
+        before_cutoff = physical_plan(features.retraining_features(spark, sample))
+    assert "GreaterThan(sale_date," in recent and "LessThan(sale_date," in before_cutoff
 
 
 def test_only_the_needed_columns_are_read(spark, sample):

@@ -40,7 +40,15 @@ def test_rows_before_each_cutoff_are_those_that_sorting_gives(spark, size, oldes
 
 @pytest.mark.parametrize(
     ("count", "share", "expected"),
-    [(0, 0.2, 0), (1, 0.2, 1), (15, 0.2, 3), (100, 0.07, 7), (5001, 0.2, 1001), (9, 1, 9), (9, 0, 0)],
+    [
+        (0, 0.2, 0),
+        (1, 0.2, 1),
+        (15, 0.2, 3),
+        (100, 0.07, 7),
+        (5001, 0.2, 1001),
+        (9, 1, 9),
+        (9, 0, 0),
+    ],
 )
 def test_a_split_has_exactly_its_share_of_test_rows(spark, count, share, expected):
     split = selection.with_random_split(spark.range(count).toDF("row_id"), share)

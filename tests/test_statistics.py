@@ -133,7 +133,8 @@ def test_sketched_store_quartiles_are_within_half_a_percent_of_rank(spark):
     assert sorted(row.series for row in rows) == sorted(series)
     for row in rows:
         sales = series[row.series]
-        assert (row.value_count, row.min_sales, row.max_sales) == (len(sales), min(sales), max(sales))
+        assert row.value_count == len(sales)
+        assert (row.min_sales, row.max_sales) == (min(sales), max(sales))
         for estimate, share in ((row.q1, 0.25), (row.median, 0.5), (row.q3, 0.75)):
             assert_within_ranks(estimate, sales, share, 0.005)
 

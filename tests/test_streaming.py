@@ -66,7 +66,9 @@ def test_a_stream_resumes_without_losing_or_doubling(spark, awkward, data_dir, o
     assert_matches_sql(result, plain_sql_statements()[job.__name__], awkward)
 
 
-@pytest.mark.parametrize("job", [loading.stream_ingest_sales_files, loading.stream_latest_store_days])
+@pytest.mark.parametrize(
+    "job", [loading.stream_ingest_sales_files, loading.stream_latest_store_days]
+)
 def test_a_stop_between_writing_and_committing_doubles_nothing(
     spark, awkward, output, monkeypatch, job
 ):

@@ -97,7 +97,8 @@ def test_a_backtest_skips_folds_with_nothing_to_train_on(spark, awkward):
 
 def test_model_and_benchmark_are_compared_on_the_same_rows(spark, sample):
     stores = quick.model_versus_benchmark(spark, sample).toPandas()
-    expected = sql_frame(plain_sql_statements()["benchmark_accuracy"], sample).query("scope == 'store'")
+    accuracy = sql_frame(plain_sql_statements()["benchmark_accuracy"], sample)
+    expected = accuracy[accuracy.scope == "store"]
     both = stores.merge(expected.assign(store_id=expected.group_value.astype(int)))
     assert len(both) == len(stores) == len(expected)
     np.testing.assert_allclose(both.benchmark_rmspe, both.rmspe)
@@ -105,8 +106,8 @@ def test_model_and_benchmark_are_compared_on_the_same_rows(spark, sample):
 
 
 def test_feature_sets_are_compared_and_logged(spark, sample, output):
-    job = experiments.feature_set_comparison
-    trials = {t.feature_set: t for t in job(spark, sample, settings=SMALL_MODEL, run_log=output).collect()}
+    result = experiments.feature_set_comparison(spark, sample, settings=SMALL_MODEL, run_log=output)
+    trials = {trial.feature_set: trial for trial in result.collect()}
     assert [trial.feature_count for trial in trials.values()] == [26, 23, 23, 16]
     assert trials["full"].train_rows + trials["full"].test_rows == len(sql_frame(TRADING, sample))
     assert all(trial.test_error < trial.constant_error for trial in trials.values())
@@ -119,7 +120,8 @@ def test_the_best_depth_is_saved(spark, sample, output):
     trials = job(spark, sample, output, settings=SMALL_MODEL, depths=[5, 1]).toPandas()
     assert list(trials.max_depth) == [1, 5] and trials.train_error[1] < trials.train_error[0]
     assert trials.is_best.equals(trials.rmspe == trials.rmspe.min())
-    assert Forecaster.load(spark, output).settings.max_depth == trials.max_depth[trials.is_best].item()
+    saved = Forecaster.load(spark, output)
+    assert saved.settings.max_depth == trials.max_depth[trials.is_best].item()
     assert read_run_log(spark, f"{output}/run_log").count() == 2
 
 

@@ -12,12 +12,12 @@ _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
 def strict_date(text: Column) -> Column:
-    """The date that `text` spells as YYYY-MM-DD; a plain cast would also take '2015-1' or ' 2015'."""
+    """The date that `text` spells as YYYY-MM-DD; a plain cast would also take '2015-1'."""
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
 def strict_integer(text: Column, data_type: DataType | str) -> Column:
-    """The integer that `text` spells in ASCII digits with an optional minus, if it fits the type."""
+    """The integer that `text` spells in ASCII digits with an optional minus, if it fits."""
     return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
 
 

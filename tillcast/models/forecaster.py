@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.errors import MissingModelError, NoTrainingRowsError
-from tillcast.functions.metrics import rmse
 from tillcast.functions.numbers import weighted_mean
 from tillcast.functions.retail import from_target, to_target
 from tillcast.operators.encoding import CATEGORIES, CategoryCodes, Scaling
@@ -26,7 +25,7 @@ from tillcast.operators.joins import join_lookup, with_stores
 from tillcast.operators.selection import SEED
 from tillcast.sources import files
 from tillcast.sources.outputs import Version, draft_folder, find_version, publish
-from tillcast.sources.workspace import cached, materialize
+from tillcast.sources.workspace import materialize
 
 MODEL_TYPE = "boosted_trees"
 
@@ -62,6 +61,7 @@ class ModelSettings:
         """The Spark ML estimator for these settings."""
         return GBTRegressor(
             lossType="squared",
+            weightCol="weight",
             maxIter=self.trees,
             maxDepth=self.max_depth,
             stepSize=self.learning_rate,
@@ -134,33 +134,21 @@ class Forecaster:
         *,
         standardize: bool = False,
     ) -> "Forecaster":
-        """Train on `rows`: reports with positive `sales_amount` and a unique `row_id`."""
-        target = to_target(F.col("sales_amount")).alias("target")
-        days = rows.select("row_id", *DAY_COLUMNS, target)
+        """Train on `rows`, which are reports with a positive `sales_amount`."""
+        days = rows.select(*DAY_COLUMNS, to_target(F.col("sales_amount")).alias("target"))
         preparation, row_count = _learn_preparation(days, stores, settings, tuple(features))
         if row_count < _MIN_SAMPLED_ROWS:
             settings = replace(settings, row_share=1.0)
+        if standardize:
+            known = preparation.look_up(days, stores, "sale_date")
+            unscaled = with_model_features(known, settings.any_year_easter)
+            preparation = replace(preparation, scaling=Scaling.fit(unscaled, features))
 
-        # Boosting pairs rows with their residuals and sample weights by position. Hashing and
-        # sorting by the unique id gives a partition that is computed again the same order, and
-        # gives the same model however the input is stored.
-        training = (
-            preparation.look_up(days, stores, "row_id")
-            .repartition(_training_partitions(rows.sparkSession, row_count), "row_id")
-            .sortWithinPartitions("row_id")
-        )
-        with cached(training):
-            if standardize:
-                unscaled = with_model_features(training, settings.any_year_easter)
-                preparation = replace(preparation, scaling=Scaling.fit(unscaled, features))
-            label = F.col("target") - F.col("start")
-            examples = preparation.vectorize(training).select(
-                "features", "target", "start", label.alias("label")
-            )
-            trees = settings.regressor().fit(examples)
-            stages = (F.lit(preparation.target_mean), F.col("start"), _model_output())
-            errors = trees.transform(examples).agg(*(rmse(F.col("target"), s) for s in stages))
-            return cls(settings, preparation, trees, FitSummary(row_count, *errors.first()))
+        examples = _training_examples(days, stores, preparation, row_count)
+        trees = settings.regressor().fit(examples)
+        stages = (F.lit(preparation.target_mean), F.col("start"), _model_output())
+        errors = trees.transform(examples).agg(*map(_training_error, stages)).first()
+        return cls(settings, preparation, trees, FitSummary(row_count, *errors))
 
     def predict(self, days: DataFrame, stores: DataFrame, spread_by: str = "row_id") -> DataFrame:
         """Append `predicted`, the sales expected if the store opens, to rows with `DAY_COLUMNS`.
@@ -274,6 +262,37 @@ def _learn_preparation(
     return Preparation(features, settings.any_year_easter, target_mean, levels, codes), row_count
 
 
+def _training_examples(
+    days: DataFrame, stores: DataFrame, preparation: Preparation, row_count: int
+) -> DataFrame:
+    """The `features`, `label` and `weight` that the trees are fitted to.
+
+    Under squared error, reports with equal inputs act like one example with their mean target
+    and their number as its weight, so a store that restates its days costs no more than another.
+    """
+    merged = days.groupBy(*DAY_COLUMNS).agg(
+        F.count("*").cast("double").alias("weight"),
+        F.avg("target").alias("target"),
+        F.var_pop("target").alias("variance"),
+    )
+    # Rows are sampled by position, so a fixed order gives the same model for any input layout.
+    ordered = (
+        preparation.look_up(merged, stores, "sale_date")
+        .repartition(_training_partitions(days.sparkSession, row_count), "store_id", "sale_date")
+        .sortWithinPartitions(*DAY_COLUMNS)
+    )
+    label = (F.col("target") - F.col("start")).alias("label")
+    examples = preparation.vectorize(ordered)
+    # Boosting reads its input several times, and ships its lineage with every tree level.
+    return examples.select("features", label, "weight", "target", "variance", "start").checkpoint()
+
+
+def _training_error(estimate: Column) -> Column:
+    """Aggregate over `_training_examples`: the root mean squared error on the single reports."""
+    miss = F.col("target") - estimate
+    return F.sqrt(weighted_mean(miss * miss + F.col("variance"), F.col("weight")))
+
+
 def _training_partitions(spark: SparkSession, row_count: int) -> int:
     worthwhile = min(spark.sparkContext.defaultParallelism, row_count // _MIN_PARTITION_ROWS)
     return max(worthwhile, math.ceil(row_count / _MAX_PARTITION_ROWS))

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import snap_to_zero
-from tillcast.functions.text import evaluated_once
 from tillcast.operators.joins import join_lookup
 from tillcast.sources.workspace import materialize, small_table
 
@@ -105,16 +104,14 @@ class Scaling:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Centre and scale the features. One that was constant in training becomes 0."""
-        scaled = [
-            (F.col(name) - self.means[name]) * (1 / deviation) if deviation else F.lit(0.0)
-            for name, deviation in self.deviations.items()
-        ]
-        # Snapping each column by itself makes the generated method too long for the JVM to compile.
+        factors = {name: 1 / spread if spread else 0.0 for name, spread in self.deviations.items()}
+        scaled = [((F.col(n) - self.means[n]) * factors[n]).alias(n) for n in factors]
+        others = [name for name in rows.columns if name not in factors]
+        # The generator splits the code in two; as one method it is too long for the JVM to compile.
         return (
-            rows.withColumn("scaled", evaluated_once(F.array(*scaled)))
-            .withColumn("scaled", F.transform("scaled", snap_to_zero))
-            .withColumns({name: F.get("scaled", i) for i, name in enumerate(self.deviations)})
-            .drop("scaled")
+            rows.select(*others, F.inline(F.array(F.struct(*scaled))))
+            .withColumns({name: snap_to_zero(F.col(name)) for name in factors})
+            .select(rows.columns)
         )
 
     def as_table(self, spark: SparkSession) -> DataFrame:

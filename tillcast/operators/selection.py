@@ -23,6 +23,7 @@ TEST_SHARE = 0.2
 RECENT_DAYS = 30
 
 _HASH_BUCKET_BITS = 10
+_TOP_ROWS_TASKS = 4000
 
 
 class DateSpan(NamedTuple):
@@ -81,14 +82,16 @@ def filters_before(
     edges = {cutoff: _edge((d for d in days if d[0] < cutoff), size) for cutoff in cutoffs}
     last_ids = _last_keys(keyed, filter(None, edges.values()), descending=not oldest)
 
-    def chosen(cutoff: date, edge: _Edge) -> Column:
+    def chosen(cutoff: date, edge: _Edge | None) -> Column:
+        if edge is None:
+            return F.lit(False)
         edge_day, last_id = date_literal(edge.bucket), last_ids[edge]
         if oldest:
             return (day <= edge_day) & ((day < edge_day) | (row_id <= last_id))
         within = (day >= edge_day) & (day < date_literal(cutoff))
         return within & ((day > edge_day) | (row_id >= last_id))
 
-    return {cutoff: chosen(cutoff, edge) if edge else F.lit(False) for cutoff, edge in edges.items()}
+    return {cutoff: chosen(cutoff, edge) for cutoff, edge in edges.items()}
 
 
 def with_random_split(
@@ -122,7 +125,16 @@ def inputs_and_targets(split: DataFrame, target: str, key: str = "row_id") -> di
 
 def random_sample(rows: DataFrame, size: int, seed: int = SEED, key: str = "row_id") -> DataFrame:
     """A small sample without replacement that does not depend on how the rows are stored."""
-    return rows.withColumn("ticket", _ticket(key, seed)).orderBy("ticket").limit(size).drop("ticket")
+    return first_rows(rows.withColumn("ticket", _ticket(key, seed)), "ticket", size).drop("ticket")
+
+
+def first_rows(rows: DataFrame, order: str, size: int) -> DataFrame:
+    """The few thousand rows with the smallest `order`.
+
+    Every scan task hands its best `size` rows to a single one. Limiting the number of tasks
+    keeps that load fixed as the table grows.
+    """
+    return rows.coalesce(_TOP_ROWS_TASKS).orderBy(order).limit(size)
 
 
 def _ticket(key: str, seed: int) -> Column:

@@ -22,6 +22,8 @@ def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
 
     This pays before costly work on every row, such as parsing. Larger inputs are left alone.
     """
+    if rows.isStreaming:
+        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     scan_tasks = estimated_bytes(rows) / _BYTES_PER_SCAN_TASK
     return rows.repartition(cores, *keys) if scan_tasks < cores / 3 else rows

@@ -11,7 +11,7 @@ from tillcast.operators.continuity import with_empty_periods
 from tillcast.operators.distribution import QUARTILES, Distribution
 from tillcast.operators.joins import join_lookup, with_stores
 from tillcast.operators.ranking import top_per_group
-from tillcast.operators.selection import SEED, random_sample
+from tillcast.operators.selection import SEED, first_rows, random_sample
 from tillcast.plans.ingestion import enriched_history
 from tillcast.sources.inputs import DAILY_SALES, STORE_PROFILES
 from tillcast.sources.outputs import publish_tables
@@ -27,6 +27,9 @@ _QUARTILE_ACCURACY = 400
 # Sketches of 2**14 hashes count distinct values with a standard error below 0.8%.
 _SKETCH_SIZE_BITS = 14
 
+# The sketches of a month, one from every scan task, are first merged by this many tasks.
+_MERGE_LANES = 64
+
 
 def explore_sales_history(
     spark: SparkSession, data_dir: str, *, output: str | None = None
@@ -49,7 +52,7 @@ def explore_sales_history(
 
 def history_preview(spark: SparkSession, data_dir: str, *, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first reports in the order in which they landed, as they are."""
-    first = DAILY_SALES.read(spark, data_dir).drop("received_at").orderBy("row_id").limit(rows)
+    first = first_rows(DAILY_SALES.read(spark, data_dir).drop("received_at"), "row_id", rows)
     row_no = F.row_number().over(Window.orderBy("row_id")).alias("row_no")
     return first.select("row_id", row_no, *first.drop("row_id").columns)
 
@@ -220,7 +223,10 @@ def approx_store_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(amount).alias("max_sales"),
     ]
     amounts = DAILY_SALES.read(spark, data_dir).where(amount.isNotNull())
-    return amounts.rollup("store_id").agg(_series_name(), *summary).drop("store_id")
+    # Sketching many groups sorts the rows first; on its own, the chain's one sketch does not.
+    chain = amounts.withColumn("store_id", F.lit(None))
+    series = [rows.groupBy("store_id").agg(_series_name(), *summary) for rows in (amounts, chain)]
+    return DataFrame.union(*series).drop("store_id")
 
 
 def approx_store_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,9 +236,11 @@ def approx_store_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     estimate, and the overall figures come from merging the monthly sketches.
     """
     counted = {"store_count": "store_id", "store_day_count": F.xxhash64("store_id", "sale_date")}
+    lane = F.spark_partition_id() % _MERGE_LANES
     monthly = (
         DAILY_SALES.read(spark, data_dir)
-        .groupBy(F.trunc("sale_date", "month").alias("month_start"))
+        .withColumns({"month_start": F.trunc("sale_date", "month"), "lane": lane})
+        .groupBy("month_start", "lane")
         .agg(
             F.count("*").alias("row_count"),
             *(F.theta_sketch_agg(key, _SKETCH_SIZE_BITS).alias(to) for to, key in counted.items()),
@@ -252,7 +260,7 @@ def _rows_and_mean() -> list[Column]:
 
 
 def _series_name() -> Column:
-    """A store's id as text, or 'chain' on the rows of a grouping set that leaves the store out."""
+    """A store's id as text, or 'chain' on rows that are about no single store."""
     return F.coalesce(F.col("store_id").cast("string"), F.lit("chain")).alias("series")
 
 

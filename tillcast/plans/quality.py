@@ -98,28 +98,29 @@ def store_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_store_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store-days reported more than once, with how many different versions the reports hold."""
+    """Store-days reported more than once, with how many different versions the reports hold.
+
+    Counting on the key alone finds the repeats, so only their reports have to be compared.
+    """
+    history = DAILY_SALES.read(spark, data_dir)
+    counts = history.groupBy(*STORE_DAY).agg(F.count("*").alias("report_count"))
+    repeated = materialize(counts.where(F.col("report_count") > 1))
     versions = (
-        DAILY_SALES.read(spark, data_dir)
-        .groupBy(*STORE_DAY, *_FIGURES)
-        .agg(F.count("*").alias("copies"), F.max(F.struct(*ARRIVAL_ORDER)).alias("arrival"))
+        join_lookup(history, repeated, STORE_DAY, spread_by="row_id", how="inner")
+        .groupBy(*repeated.columns, *_FIGURES)
+        .agg(F.max(F.struct(*ARRIVAL_ORDER)).alias("arrival"))
     )
-    return (
-        versions.groupBy(*STORE_DAY)
-        .agg(
-            F.sum("copies").alias("report_count"),
-            F.count("*").alias("version_count"),
-            F.min("sales_amount").alias("min_sales"),
-            F.max("sales_amount").alias("max_sales"),
-            F.max("arrival")["row_id"].alias("latest_row_id"),
-        )
-        .where(F.col("report_count") > 1)
+    return versions.groupBy(repeated.columns).agg(
+        F.count("*").alias("version_count"),
+        F.min("sales_amount").alias("min_sales"),
+        F.max("sales_amount").alias("max_sales"),
+        F.max("arrival")["row_id"].alias("latest_row_id"),
     )
 
 
 def closed_days_with_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports of takings on a closed day, each with its store's number of such reports."""
-    exceptions = (
+    exceptions = materialize(
         DAILY_SALES.read(spark, data_dir)
         .where(is_closed_with_sales())
         .select("row_id", *STORE_DAY, "sales_amount", "customers", "state_holiday")

@@ -1,7 +1,8 @@
 WITH kept AS (
     SELECT * FROM $latest WHERE sales_amount > 0 AND coalesce(is_open, 1) <> 0
 ), quartiles AS (
-    SELECT store_id, quantile_cont(sales_amount, 0.25) AS q1, quantile_cont(sales_amount, 0.75) AS q3
+    SELECT store_id, quantile_cont(sales_amount, 0.25) AS q1,
+           quantile_cont(sales_amount, 0.75) AS q3
     FROM kept GROUP BY store_id
 )
 SELECT store_id, sale_date, row_id, sales_amount, promo,

@@ -15,6 +15,7 @@ from tillcast.functions.retail import (
 from tillcast.models.benchmark import earlier_and_recent
 from tillcast.models.forecaster import PRODUCTION, Forecaster, ModelSettings
 from tillcast.operators.accuracy import daily_accuracy, residual_distribution
+from tillcast.operators.sizing import spread_if_small
 from tillcast.sources.inputs import DAILY_SALES, STORE_PROFILES
 from tillcast.sources.outputs import Version, publish_tables
 from tillcast.sources.run_log import log_runs
@@ -24,8 +25,6 @@ logger = logging.getLogger(__name__)
 
 TOP_FEATURES = 20
 
-_FITTED_COLUMNS = ("row_id", "store_id", "sale_date", "sales_amount", "predicted")
-
 
 def publish_production_model(
     spark: SparkSession,
@@ -63,7 +62,7 @@ def train_production_model(
     saved = publish_production_model(spark, data_dir, model_dir, settings=settings, run_log=run_log)
     model = Forecaster.load(spark, model_dir, saved.number)
     trading = DAILY_SALES.read(spark, data_dir).where(is_trading())
-    return model.predict(trading, STORE_PROFILES.read(spark, data_dir)).select(*_FITTED_COLUMNS)
+    return _fitted_days(model, trading, STORE_PROFILES.read(spark, data_dir))
 
 
 def train_scaled_model(
@@ -83,7 +82,7 @@ def train_scaled_model(
     model = Forecaster.fit(confirmed, stores, settings, standardize=True)
     if model_dir:
         model.save(spark, model_dir)
-    return model.predict(confirmed, stores).select(*_FITTED_COLUMNS)
+    return _fitted_days(model, confirmed, stores)
 
 
 def evaluate_production_model(
@@ -149,6 +148,11 @@ def feature_importance(spark: SparkSession, model_dir: str) -> DataFrame:
     return _importance_table(spark, Forecaster.load(spark, model_dir))
 
 
+def _fitted_days(model: Forecaster, reports: DataFrame, stores: DataFrame) -> DataFrame:
+    scored = model.predict(spread_if_small(reports, "row_id"), stores)
+    return scored.select("row_id", "store_id", "sale_date", "sales_amount", "predicted")
+
+
 def _importance_table(spark: SparkSession, model: Forecaster) -> DataFrame:
     shares, features = model.importances(), model.preparation.features
     records = [

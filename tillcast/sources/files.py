@@ -4,12 +4,18 @@ They work wherever Spark can read: local folders, HDFS and object stores.
 """
 
 import json
+import re
 import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+def as_glob(path: str) -> str:
+    """The glob that matches just `path`. Spark's readers take every path for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     file_system, location = _resolve(spark, path)
@@ -30,6 +36,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def last_name(spark: SparkSession, folder: str, glob: str) -> str | None:
+    """The greatest name in `folder` that matches `glob`, without fetching all the others."""
+    file_system, pattern = _resolve(spark, f"{as_glob(folder)}/{glob}")
+    entries = file_system.globStatus(pattern)
+    return entries[-1].getPath().getName() if entries else None
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Text that changes when the file at `path` is rewritten or the folder gains or loses files."""
     file_system, location = _resolve(spark, path)

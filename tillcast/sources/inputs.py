@@ -3,7 +3,6 @@
 A data folder holds each table as `<name>.parquet`, which is one file or a folder of files.
 """
 
-import re
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -16,8 +15,6 @@ from tillcast.errors import InvalidInputError, MissingInputError, UnknownDataSet
 from tillcast.functions.numbers import nan_as_null
 from tillcast.sources import files
 
-_GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
-
 
 @dataclass(frozen=True)
 class InputTable:
@@ -77,8 +74,7 @@ class InputTable:
         return self.path(data_dir)
 
     def _pattern(self, spark: SparkSession, data_dir: str) -> str:
-        """The table's path as Spark's readers want it: they treat every path as a glob."""
-        return _GLOB_CHARACTERS.sub(r"\\\g<0>", self._existing_path(spark, data_dir))
+        return files.as_glob(self._existing_path(spark, data_dir))
 
     def _tidy(self, rows: DataFrame) -> DataFrame:
         for column in self.nan_columns:

@@ -11,7 +11,6 @@ A write that stops early has no such file and is never read. Each location takes
 time.
 """
 
-import re
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
@@ -26,7 +25,6 @@ from tillcast.errors import MissingInputError
 from tillcast.session import map_concurrently
 from tillcast.sources import files
 
-_VERSION_FILE = re.compile(r"v([0-9]{8})\.json")
 _PARTITION = "part"
 
 
@@ -47,16 +45,15 @@ def draft_folder(location: str) -> str:
 def publish(spark: SparkSession, draft: str, **notes: Any) -> Version:
     """Make a completely written `draft_folder` the newest version of its location."""
     location, _, name = draft.rpartition("/")
-    number = max(_version_numbers(spark, location), default=0) + 1
+    number = _newest_number(spark, location) + 1
     files.write_json(spark, _version_file(location, number), {"name": name, "notes": notes})
     return Version(number, draft, notes)
 
 
 def find_version(spark: SparkSession, location: str, number: int | None = None) -> Version | None:
     """The published version with the given number, by default the newest, if there is one."""
-    published = _version_numbers(spark, location)
-    number = number or max(published, default=None)
-    if number not in published:
+    number = number or _newest_number(spark, location)
+    if not files.exists(spark, _version_file(location, number)):
         return None
     entry = files.read_json(spark, _version_file(location, number))
     return Version(number, f"{location}/{entry['name']}", entry["notes"])
@@ -83,7 +80,7 @@ class Table:
         if not notes:
             raise MissingInputError(f"No table has been written at {self.location}")
         folders = [
-            f"{self.location}/{folder}"
+            files.as_glob(f"{self.location}/{folder}")
             for partition, folder in notes["folders"].items()
             if partitions is None or partition in partitions
         ]
@@ -185,9 +182,9 @@ def _holds_batch(notes: Mapping[str, Any], batch_id: int | None) -> bool:
     return batch_id is not None and batch_id <= notes.get("batch_id", -1)
 
 
-def _version_numbers(spark: SparkSession, location: str) -> list[int]:
-    matches = map(_VERSION_FILE.fullmatch, files.list_names(spark, location))
-    return [int(match[1]) for match in matches if match]
+def _newest_number(spark: SparkSession, location: str) -> int:
+    name = files.last_name(spark, location, f"v{'[0-9]' * 8}.json")
+    return int(name.removeprefix("v").removesuffix(".json")) if name else 0
 
 
 def _version_file(location: str, number: int) -> str:

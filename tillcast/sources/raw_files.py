@@ -46,7 +46,8 @@ def read_export(spark: SparkSession, source: str, table: InputTable) -> DataFram
         header = headers.get(name) or headers.get(EXPORT_HEADERS.get(name, name).casefold())
         if header and isinstance(field.dataType, IntegralType):
             # Exports write an integer column that has gaps as 9.0 and 2008.0.
-            return F.regexp_replace(texts[header], r"\.0*$", "")
+            text = texts[header]
+            return F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
         if header:
             return texts[header]
         if name in _REQUIRED:

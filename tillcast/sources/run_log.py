@@ -37,8 +37,8 @@ _LOG_FILE_MEMBERS = (
 
 def read_run_log(spark: SparkSession, location: str) -> DataFrame:
     """All readable records of the run log; none if it does not exist yet."""
-    reader = spark.read.schema(RUN_LOG_SCHEMA).options(mode="DROPMALFORMED", ignoreCorruptFiles=True)
-    return reader.json([location] if files.exists(spark, location) else [])
+    reader = spark.read.schema(RUN_LOG_SCHEMA).option("ignoreCorruptFiles", True)
+    return reader.json([location] if files.exists(spark, location) else [], mode="DROPMALFORMED")
 
 
 def log_runs(spark: SparkSession, location: str, records: Iterable[Mapping[str, Any]]) -> None:
