@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import pytest
 
 from tests.support import days_from, report, values
+from tillcast.models.retraining import RefitPolicy, plan_refits
 from tillcast.operators import drift
 from tillcast.operators.drift import Replay
 from tillcast.sources.inputs import DAILY_SALES
@@ -57,8 +58,8 @@ def test_the_last_window_keeps_its_length_and_empty_ones_are_skipped(spark):
 
 
 def test_a_moving_baseline_follows_each_drift(spark):
-    statistics = drift.window_statistics(Replay().windowed(weekly_history(spark, [5, 6, 8, 9, 5])))
-    checks = drift.against_moving_baseline(statistics, 0.2).orderBy("window_start").collect()
+    history = weekly_history(spark, [5, 6, 8, 9, 5])
+    checks = drift.check_with_rebaseline(history, Replay()).orderBy("window_start").collect()
     assert [(c.drifted, (c.base_start - TUESDAY).days // 7, c.drift_count) for c in checks] == [
         (False, 0, 0),
         (False, 0, 0),
@@ -68,6 +69,20 @@ def test_a_moving_baseline_follows_each_drift(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    ("policy", "row_ids"),
+    [
+        (RefitPolicy(rows=2), [{18, 19}, {28, 29}]),
+        (RefitPolicy(rows=2, oldest=True), [{0, 1}, {0, 1}]),
+        (RefitPolicy(rows=2, rebaseline=True), [{18, 19}]),
+    ],
+)
+def test_the_policy_decides_which_refits_a_lasting_change_causes(spark, policy, row_ids):
+    history = weekly_history(spark, [5, 5, 9, 9])
+    _, filters = plan_refits(history, Replay(), policy)
+    assert [set(values(history.where(chosen), "row_id")) for chosen in filters.values()] == row_ids
+
+
 def test_a_replay_refuses_windows_without_days():
     with pytest.raises(ValueError, match="at least a day"):
         Replay(window_days=0)

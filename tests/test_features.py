@@ -24,6 +24,13 @@ def test_weekdays_count_from_monday_and_replace_the_reported_ones(spark):
     assert [row.is_weekend for row in rows] == [0, 0, 1, 1, 0]
 
 
+def test_steps_take_dates_written_as_text(spark):
+    rows = frame(spark, "Date string", ["2014-04-20"])
+    for step in (features.with_calendar, features.with_fourier, features.with_easter):
+        rows = step(rows, "Date")
+    assert tuple(rows.select("day_of_week", "days_to_easter").first()) == (6, 0)
+
+
 def test_steps_leave_rows_alone_that_lack_their_columns(spark):
     rows = frame(spark, "other int", [1])
     assert features.with_retail(features.with_calendar(rows)).columns == ["other"]

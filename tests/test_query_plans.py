@@ -4,8 +4,16 @@ import re
 
 import pytest
 
-from tests.support import physical_plan, settings_changed
-from tillcast.plans import benchmark, exploration, features, forecasting, ingestion, monitoring
+from tests.support import SMALL_MODEL, physical_plan, settings_changed
+from tillcast.plans import (
+    benchmark,
+    exploration,
+    features,
+    forecasting,
+    ingestion,
+    monitoring,
+    training,
+)
 
 # The JVM interprets any method longer than this instead of compiling it.
 LONGEST_COMPILED_METHOD = 8000
@@ -56,6 +64,7 @@ def test_drift_per_store_reuses_its_partitioning(spark, sample):
 
 def test_the_widest_projections_stay_short_enough_to_compile(spark, sample, model_dir, capsys):
     with settings_changed(spark, {"spark.sql.adaptive.enabled": "false"}):
+        training.train_scaled_model(spark, sample, settings=SMALL_MODEL).explain("codegen")
         features.standardized_features(spark, sample).explain("codegen")
         forecasting.forecast_strip(spark, sample, model_dir).explain("codegen")
         forecasting.promo_scenario_grid(spark, sample, model_dir).explain("codegen")

@@ -131,6 +131,7 @@ def test_a_stream_with_an_interval_picks_up_files_until_it_is_stopped(spark, dat
             wait_for(1)
             add_file(data_dir, DAILY_SALES, [report(2, "2015-02-01")])
             wait_for(2)
+            spark.streams.active[0].processAllAvailable()
         finally:
             for query in spark.streams.active:
                 query.stop()

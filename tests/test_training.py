@@ -10,6 +10,7 @@ from tests.support import SMALL_MODEL, add_file, records_of, report, sql_frame,
 from tillcast import quick
 from tillcast.errors import MissingInputError
 from tillcast.models.forecaster import Forecaster
+from tillcast.models.retraining import RefitPolicy
 from tillcast.operators.drift import Replay
 from tillcast.operators.features import RETRAIN_FEATURES, WARMUP_FEATURES
 from tillcast.plain_sql import plain_sql_statements
@@ -126,10 +127,10 @@ def test_the_best_depth_is_saved(spark, sample, output):
 
 
 def test_a_replay_refits_as_planned_and_in_date_order(spark, sample, output):
-    replay = Replay(date(2013, 5, 6), date(2014, 1, 1))
-    plan = monitoring.retrain_plan(spark, sample, replay=replay, rows=900).orderBy("window_start")
+    choices = {"replay": Replay(date(2013, 5, 6), date(2014, 1, 1)), "policy": RefitPolicy(900)}
+    plan = monitoring.retrain_plan(spark, sample, **choices).orderBy("window_start")
     job = retraining.replay_and_retrain
-    windows = job(spark, sample, output, replay=replay, settings=SMALL_MODEL, rows=900).collect()
+    windows = job(spark, sample, output, settings=SMALL_MODEL, **choices).collect()
 
     refits = [window for window in windows if window.drifted]
     planned = [tuple(row) for row in plan.select("window_start", "train_rows").collect()]
@@ -146,7 +147,7 @@ def test_drift_after_closed_days_only_fits_nothing(spark, data_dir, output):
     add_file(data_dir, STORE_PROFILES, [])
     reports = [report(1, "2014-01-07"), report(2, "2014-01-08", is_open=0), report(3, "2014-01-18")]
     add_file(data_dir, DAILY_SALES, reports)
-    windows = retraining.replay_and_retrain(spark, data_dir, output, settings=SMALL_MODEL, rows=1)
+    windows = retraining.replay_and_retrain(spark, data_dir, output, policy=RefitPolicy(rows=1))
     assert tuple(windows.collect()[-1]) == (date(2014, 1, 14), True, 0, None, None)
     assert find_version(spark, output) is None
 

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from datetime import date
 from typing import Any
 
+from pyspark.errors import AnalysisException
+
 from tillcast.errors import TillcastError
 from tillcast.jobs import Job, all_jobs
 from tillcast.session import session_builder
@@ -20,9 +22,6 @@ from tillcast.sources.outputs import Table
 
 logger = logging.getLogger(__name__)
 
-# A job left to choose these itself would write to scratch space, where nobody would find it.
-_ALWAYS_REQUIRED = ("output",)
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job, show or save its result, and return the exit status."""
@@ -34,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = session_builder(f"tillcast {name}").getOrCreate()
     try:
         result = job(spark, **{p.name: _value(p, arguments) for p in _parameters(job)})
-    except (TillcastError, ValueError) as error:
+    except (TillcastError, AnalysisException, ValueError) as error:
         logger.error("%s failed: %s", name, error)
         return 1
     if arguments.save_to:
@@ -64,7 +63,7 @@ def build_parser() -> argparse.ArgumentParser:
                     default = getattr(parameter.default, field.name)
                     _add_option(command, field.name, field.type, default)
             else:
-                _add_option(command, parameter.name, parameter.annotation, parameter.default)
+                _add_option(command, parameter.name, parameter.annotation, _default(job, parameter))
         command.add_argument("--save-to", help="also store the returned rows as a table here")
         command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
     return parser
@@ -74,9 +73,16 @@ def _parameters(job: Job) -> list[inspect.Parameter]:
     return [p for p in inspect.signature(job).parameters.values() if p.name != "spark"]
 
 
+def _default(job: Job, parameter: inspect.Parameter) -> Any:
+    """The option's default. There is none where the job would fall back on scratch space."""
+    has_model_dir = "model_dir" in inspect.signature(job).parameters
+    scratch = parameter.name == "output" or (parameter.name == "run_log" and not has_model_dir)
+    return parameter.empty if scratch else parameter.default
+
+
 def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:
     options: dict[str, Any] = {}
-    if default is inspect.Parameter.empty or name in _ALWAYS_REQUIRED:
+    if default is inspect.Parameter.empty:
         options["required"] = True
     elif default is not None:
         options.update(default=default, help=f"default: {default}")

@@ -3,13 +3,14 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 
 from tillcast.errors import NoTrainingRowsError
 from tillcast.functions.retail import is_trading
 from tillcast.models.forecaster import FitSummary, Forecaster, ModelSettings
-from tillcast.operators.drift import Replay, check_windows
+from tillcast.operators.drift import Replay, check_windows, check_with_rebaseline
 from tillcast.operators.features import RETRAIN_FEATURES
 from tillcast.operators.selection import filters_before
 from tillcast.session import map_concurrently
@@ -21,6 +22,23 @@ logger = logging.getLogger(__name__)
 REFIT_ROWS = 100_000
 
 
+@dataclass(frozen=True)
+class RefitPolicy:
+    """What follows a window that has drifted.
+
+    The model is refitted on the newest (or `oldest`) `rows` dated before the window. With
+    `rebaseline`, the window also becomes the baseline, so a lasting change leads to one refit
+    instead of one per window.
+    """
+
+    rows: int = REFIT_ROWS
+    oldest: bool = False
+    rebaseline: bool = False
+
+
+NEWEST_ROWS = RefitPolicy()
+
+
 @dataclass(frozen=True)
 class SavedFit:
     """A model that has been fitted and saved as `version`."""
@@ -38,17 +56,23 @@ class FitOrder:
     features: Sequence[str] = RETRAIN_FEATURES
 
 
-def plan_replay(
-    history: DataFrame, replay: Replay, refit_rows: int = REFIT_ROWS
-) -> list[tuple[Row, FitOrder | None]]:
-    """The rows of `check_windows` in date order, each with the refit that it calls for, if any.
-
-    A refit uses the newest `refit_rows` reports dated before the window that drifted.
-    """
-    windows = sorted(check_windows(history, replay).collect(), key=lambda w: w.window_start)
+def plan_refits(
+    history: DataFrame, replay: Replay, policy: RefitPolicy = NEWEST_ROWS
+) -> tuple[list[Row], dict[date, Column]]:
+    """The checked windows in date order, and the filter for the refit of each that drifted."""
+    check = check_with_rebaseline if policy.rebaseline else check_windows
+    windows = sorted(check(history, replay).collect(), key=lambda window: window.window_start)
     drifted = [window.window_start for window in windows if window.drifted]
+    return windows, filters_before(history, drifted, policy.rows, oldest=policy.oldest)
+
+
+def replay_steps(
+    history: DataFrame, replay: Replay, policy: RefitPolicy = NEWEST_ROWS
+) -> list[tuple[Row, FitOrder | None]]:
+    """The checked windows in date order, each with the refit that it calls for, if any."""
+    windows, filters = plan_refits(history, replay, policy)
     orders = {}
-    for start, chosen in filters_before(history, drifted, refit_rows).items():
+    for start, chosen in filters.items():
         logger.warning("Drift in the window from %s calls for retraining", start)
         orders[start] = FitOrder(f"drift from {start}", history.where(chosen))
     return [(window, orders.get(window.window_start)) for window in windows]

@@ -158,9 +158,7 @@ def check_windows(history: DataFrame, replay: Replay, by: Sequence[str] = ()) ->
     return per_window(check_features(history, replay, by), by)
 
 
-def against_moving_baseline(
-    statistics: DataFrame, threshold: float, by: Sequence[str] = ()
-) -> DataFrame:
+def check_with_rebaseline(history: DataFrame, replay: Replay, by: Sequence[str] = ()) -> DataFrame:
     """Compare each window with the latest one before it that drifted, or else with the first.
 
     Gives the means with `base_start`, `drifted` and the running `drift_count`. Each verdict
@@ -170,7 +168,7 @@ def against_moving_baseline(
     windows = F.sort_array(F.collect_list(F.struct("window_start", *means)))
 
     def verdict(window: Column, base: Column, drifts_before: Column) -> Column:
-        drifted = reduce(or_, (has_drifted(window[mean], base[mean], threshold) for mean in means))
+        drifted = reduce(or_, (has_drifted(window[m], base[m], replay.threshold) for m in means))
         return F.struct(
             window.alias("checked"),
             base.alias("base"),
@@ -187,7 +185,8 @@ def against_moving_baseline(
     rest = F.slice("windows", 2, F.size("windows"))
     verdicts = F.aggregate(rest, F.array(verdict(first, first, F.lit(0))), with_next)
     return (
-        statistics.groupBy(*by)
+        window_statistics(replay.windowed(history), by=by)
+        .groupBy(*by)
         .agg(windows.alias("windows"))
         .where(F.size("windows") > 0)
         .select(*by, F.inline(verdicts))

@@ -1,9 +1,10 @@
 """Model features as `DataFrame.transform` steps, which Spark folds into a single projection.
 
 The steps only look at their own row, so they work alike on history, future days and streams.
+Their `day` column may hold dates, timestamps or ISO text.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions import dates, retail
@@ -51,19 +52,19 @@ def with_calendar(rows: DataFrame, day: str = "sale_date") -> DataFrame:
 
     A reported `day_of_week` (Monday 1) is replaced by the date's own (Monday 0).
     """
-    return rows.withColumns(dates.calendar_parts(F.col(day))) if day in rows.columns else rows
+    return rows.withColumns(dates.calendar_parts(_date(day))) if day in rows.columns else rows
 
 
 def with_fourier(
     rows: DataFrame, day: str = "sale_date", period: float = dates.DAYS_PER_YEAR, order: int = 3
 ) -> DataFrame:
     """Add `order` pairs of waves that repeat every `period` days."""
-    return rows.withColumns(dates.fourier_terms(F.col(day), period, order))
+    return rows.withColumns(dates.fourier_terms(_date(day), period, order))
 
 
 def with_easter(rows: DataFrame, day: str = "sale_date", any_year: bool = False) -> DataFrame:
     """Add `days_to_easter` and `easter_effect`."""
-    distances = rows.withColumn("days_to_easter", dates.days_to_easter(F.col(day), any_year))
+    distances = rows.withColumn("days_to_easter", dates.days_to_easter(_date(day), any_year))
     return distances.withColumn("easter_effect", dates.easter_effect(F.col("days_to_easter")))
 
 
@@ -75,9 +76,10 @@ def with_retail(rows: DataFrame, day: str = "sale_date") -> DataFrame:
     if "competition_distance" in present:
         distance = F.col("competition_distance")
         features["competition_distance"] = retail.competition_distance(distance)
-    opening = (day, "competition_since_year", "competition_since_month")
-    if present.issuperset(opening):
-        features["competition_open_time"] = retail.competition_months(*map(F.col, opening))
+    opening = ("competition_since_year", "competition_since_month")
+    if present.issuperset({day, *opening}):
+        months = retail.competition_months(_date(day), *map(F.col, opening))
+        features["competition_open_time"] = months
     return rows.withColumns(features)
 
 
@@ -98,3 +100,7 @@ def with_model_features(rows: DataFrame, any_year_easter: bool = False) -> DataF
         .transform(with_fourier, order=MODEL_FOURIER_ORDER)
         .transform(with_easter, any_year=any_year_easter)
     )
+
+
+def _date(name: str) -> Column:
+    return F.col(name).cast("date")

@@ -12,14 +12,8 @@ from tillcast.operators.ranking import latest_per_key
 from tillcast.sources.inputs import DAILY_SALES, SALES_FILE_LINES, STORE_PROFILES, input_table
 from tillcast.sources.outputs import Table, publish_tables
 from tillcast.sources.raw_files import read_delivered_files, read_export
-from tillcast.sources.sales_files import (
-    VERDICTS,
-    good_lines,
-    parse_sales_lines,
-    parser_for,
-    rejected_lines,
-)
-from tillcast.sources.workspace import cached, scratch_folder
+from tillcast.sources.sales_files import VERDICTS, good_and_rejected, parse_sales_lines, parser_for
+from tillcast.sources.workspace import scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -70,13 +64,13 @@ def ingest_sales_files(
     and loads the sales columns alone.
     """
     parse, stores_dir = parser_for(data_set), stores_dir or data_dir
-    with cached(parse(SALES_FILE_LINES.read(spark, data_dir))) as parsed:
-        sales = good_lines(parsed)
+    with good_and_rejected(parse(SALES_FILE_LINES.read(spark, data_dir))) as (good, rejected):
+        sales = good.drop("received_at")
         if STORE_PROFILES.exists(spark, stores_dir):
             sales = with_stores(sales, STORE_PROFILES.read(spark, stores_dir), "line_no")
         else:
             logger.warning("No store profiles in %s; loading the sales columns alone", stores_dir)
-        tables = {"sales": sales, "quarantine": rejected_lines(parsed)}
+        tables = {"sales": sales, "quarantine": rejected}
         return publish_tables(spark, output or scratch_folder(spark, "ingest"), tables)["sales"]
 
 
@@ -108,11 +102,12 @@ def merge_sales_files(
     """
     output = output or scratch_folder(spark, "merge")
     table, month = Table(spark, f"{output}/store_days"), month_label(F.col("sale_date"))
-    with cached(parse_sales_lines(SALES_FILE_LINES.read(spark, data_dir))) as parsed:
+    parsed = parse_sales_lines(SALES_FILE_LINES.read(spark, data_dir))
+    with good_and_rejected(parsed) as (good, rejected):
         if not table.exists():
             table.merge(DAILY_SALES.read(spark, data_dir), month, _starting_rows)
-        Table(spark, f"{output}/quarantine").replace(rejected_lines(parsed))
-        table.merge(good_lines(parsed, "received_at"), month, _apply_deliveries)
+        Table(spark, f"{output}/quarantine").replace(rejected)
+        table.merge(good, month, _apply_deliveries)
     return table.read()
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.dates import date_literal
 from tillcast.functions.retail import is_trading, to_target
-from tillcast.models.retraining import REFIT_ROWS
+from tillcast.models.retraining import NEWEST_ROWS, RefitPolicy, plan_refits
 from tillcast.operators import drift
 from tillcast.operators.drift import WHOLE_HISTORY, Replay
-from tillcast.operators.selection import between_dates, filters_before
+from tillcast.operators.selection import between_dates
 from tillcast.sources.inputs import DAILY_SALES
 from tillcast.sources.outputs import Table
 from tillcast.sources.workspace import scratch_folder
@@ -74,8 +74,7 @@ def drift_with_rebaseline(
     spark: SparkSession, data_dir: str, *, replay: Replay = WHOLE_HISTORY
 ) -> DataFrame:
     """Check each window against a baseline that moves to every drifted one, as retraining would."""
-    statistics = drift.window_statistics(replay.windowed(DAILY_SALES.read(spark, data_dir)))
-    return drift.against_moving_baseline(statistics, replay.threshold)
+    return drift.check_with_rebaseline(DAILY_SALES.read(spark, data_dir), replay)
 
 
 def store_drift_summary(
@@ -94,13 +93,15 @@ def store_drift_summary(
 
 
 def retrain_plan(
-    spark: SparkSession, data_dir: str, *, replay: Replay = WHOLE_HISTORY, rows: int = REFIT_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    replay: Replay = WHOLE_HISTORY,
+    policy: RefitPolicy = NEWEST_ROWS,
 ) -> DataFrame:
-    """For each drifted window, describe the newest `rows` before it that a refit would use."""
+    """For each drifted window, describe the earlier reports that a refit would use."""
     history = DAILY_SALES.read(spark, data_dir)
-    drifted = drift.check_windows(history, replay).where("drifted").select("window_start")
-    filters = filters_before(history, [start for (start,) in drifted.collect()], rows)
-
+    _, filters = plan_refits(history, replay, policy)
     uses = [F.when(chosen, date_literal(start)) for start, chosen in filters.items()]
     target = F.when(is_trading(), to_target(F.col("sales_amount")))
     return (

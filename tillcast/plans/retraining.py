@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.dates import date_literal
 from tillcast.models.forecaster import PRODUCTION, ModelSettings
-from tillcast.models.retraining import REFIT_ROWS, FitOrder, fit_in_turn, plan_replay
+from tillcast.models.retraining import (
+    NEWEST_ROWS,
+    REFIT_ROWS,
+    FitOrder,
+    RefitPolicy,
+    fit_in_turn,
+    replay_steps,
+)
 from tillcast.operators.drift import MONITORING_START, WHOLE_HISTORY, Replay
 from tillcast.operators.features import WARMUP_FEATURES
 from tillcast.operators.selection import rows_before
@@ -27,15 +34,15 @@ def replay_and_retrain(
     *,
     replay: Replay = WHOLE_HISTORY,
     settings: ModelSettings = PRODUCTION,
-    rows: int = REFIT_ROWS,
+    policy: RefitPolicy = NEWEST_ROWS,
 ) -> DataFrame:
-    """Replay the history, refitting on the newest `rows` before each window that drifts.
+    """Replay the history, refitting on earlier reports whenever a window drifts.
 
     Each refit becomes the current model of `model_dir` in turn. Returns one row per window, with
     the size and error of its own refit, if any, and the window that its model stems from.
     """
     history, stores = DAILY_SALES.read(spark, data_dir), STORE_PROFILES.read(spark, data_dir)
-    steps = plan_replay(history, replay, rows)
+    steps = replay_steps(history, replay, policy)
     fits = fit_in_turn([order for _, order in steps], stores, settings, model_dir)
 
     records, model_from = [], None
@@ -65,8 +72,8 @@ def drift_drill(
     history, stores = DAILY_SALES.read(spark, data_dir), STORE_PROFILES.read(spark, data_dir)
     first_rows = rows_before(history, MONITORING_START, REFIT_ROWS, oldest=True)
     phases = {
-        "calm": plan_replay(history, CALM_REPLAY),
-        "injected": plan_replay(with_forced_promo(history, FORCED_PROMO_START), INJECTED_REPLAY),
+        "calm": replay_steps(history, CALM_REPLAY),
+        "injected": replay_steps(with_forced_promo(history, FORCED_PROMO_START), INJECTED_REPLAY),
     }
     steps = [(phase, *step) for phase, planned in phases.items() for step in planned]
     orders = [FitOrder("warm-up", first_rows, WARMUP_FEATURES), *(order for *_, order in steps)]

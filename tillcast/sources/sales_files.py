@@ -1,6 +1,7 @@
 """Parsing the lines of delivered CSV sales files."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 from operator import or_
 
@@ -16,6 +17,7 @@ from tillcast.functions.text import (
     strict_integer,
 )
 from tillcast.operators.sizing import spread_if_small
+from tillcast.sources.workspace import cached
 
 # The fields of a line, in file order, with their types.
 SALES_FIELDS = {
@@ -65,16 +67,19 @@ def parse_sales_lines(lines: DataFrame) -> DataFrame:
     return parsed.select(*lines.columns, *values, evaluated_once(verdict).alias("verdict"))
 
 
-def good_lines(parsed: DataFrame, *carried: str) -> DataFrame:
-    """The place and the fields of each good line, followed by the `carried` columns."""
-    good = parsed.where(F.col("verdict") == "good")
-    return good.select("file_id", "line_no", *SALES_FIELDS, *carried)
+@contextmanager
+def good_and_rejected(parsed: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The lines to load and those to quarantine; within the block, both share one parse.
 
-
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The lines to quarantine: where they stand, their unchanged text and what is wrong."""
-    rejected = parsed.where(F.col("verdict").isin(*REJECTIONS))
-    return rejected.select("file_id", "file_name", "line_no", "line_text", "verdict")
+    Good lines come with their place, fields and arrival, and rejected ones with their place,
+    their unchanged text and the verdict.
+    """
+    is_good, is_rejected = F.col("verdict") == "good", F.col("verdict").isin(*REJECTIONS)
+    with cached(parsed.withColumn("line_text", F.when(is_rejected, F.col("line_text")))) as lines:
+        yield (
+            lines.where(is_good).select("file_id", "line_no", *SALES_FIELDS, "received_at"),
+            lines.where(is_rejected).drop(*SALES_FIELDS),
+        )
 
 
 _PARSERS = {"store_sales": parse_sales_lines}

@@ -5,7 +5,6 @@ read in the order of their arrival, working off a backlog therefore gives the sa
 and answers as running live would have.
 """
 
-import logging
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import reduce
@@ -29,8 +28,6 @@ from tillcast.streaming.runner import CATCH_UP, Pace, run_streams
 from tillcast.streaming.serving import unanswered_requests
 from tillcast.streaming.windows import closing_day, is_on_time
 
-logger = logging.getLogger(__name__)
-
 _CHECKS_SCHEMA = (
     "window_start date, closed_on date, weekday_mean double, promo_mean double, drifted boolean, "
     "model_version int, train_rows bigint, fit_error double"
@@ -64,7 +61,7 @@ def stream_retrain_on_drift(
     # Reports catch up first, so that no waiting request gets an outdated model.
     run_streams(monitor, output, replace(pace, interval=None))
     if not loop.table("checks").exists():
-        raise MissingModelError("No week of reports has closed yet, so there is no model")
+        raise MissingModelError("No week with reports on time has closed yet, so there is no model")
     run_streams(monitor | respond if pace.interval else respond, output, pace)
     return loop.table("responses").read()
 

@@ -10,8 +10,8 @@ from tillcast.operators.joins import with_stores
 from tillcast.plans.features import training_table
 from tillcast.sources.inputs import DAILY_SALES, SALES_FILE_LINES, STORE_PROFILES
 from tillcast.sources.outputs import Table
-from tillcast.sources.sales_files import good_lines, parse_sales_lines, rejected_lines
-from tillcast.sources.workspace import cached, scratch_folder
+from tillcast.sources.sales_files import good_and_rejected, parse_sales_lines
+from tillcast.sources.workspace import scratch_folder
 from tillcast.streaming.runner import CATCH_UP, Pace, append_to, run_streams
 
 
@@ -28,9 +28,9 @@ def stream_ingest_sales_files(
     stores = STORE_PROFILES.read(spark, data_dir)
 
     def load(lines: DataFrame, batch_id: int) -> None:
-        with cached(parse_sales_lines(lines)) as parsed:
-            sales.append(with_stores(good_lines(parsed), stores, "line_no"), batch_id)
-            quarantine.append(rejected_lines(parsed), batch_id)
+        with good_and_rejected(parse_sales_lines(lines)) as (good, rejected):
+            sales.append(with_stores(good, stores, "line_no"), batch_id)
+            quarantine.append(rejected, batch_id)
 
     deliveries = SALES_FILE_LINES.stream(spark, data_dir, pace.files_per_batch)
     run_streams({"load": deliveries.writeStream.foreachBatch(load)}, output, pace)
