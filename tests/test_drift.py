@@ -9,7 +9,7 @@ from tillcast.models.retraining import RefitPolicy, plan_refits
 from tillcast.operators import drift
 from tillcast.operators.drift import Replay
 from tillcast.sources.inputs import DAILY_SALES
-from tillcast.sources.workspace import small_table
+from tillcast.workspace import small_table
 
 TUESDAY = date(2014, 1, 7)
 

@@ -12,7 +12,7 @@ from tillcast.functions.retail import is_trading
 from tillcast.models.forecaster import Forecaster, ModelSettings
 from tillcast.operators.features import WARMUP_FEATURES
 from tillcast.sources.inputs import DAILY_SALES, SCORING_DAYS, STORE_PROFILES
-from tillcast.sources.workspace import small_table
+from tillcast.workspace import small_table
 
 
 def trading_and_stores(spark, data_dir):

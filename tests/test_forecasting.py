@@ -73,6 +73,13 @@ def test_each_request_gets_a_forecast_or_its_reason(spark, sample, model_dir, tr
     assert_follows_the_history(rows.dropna(), "predicted", trading)
 
 
+def test_a_single_request_gets_the_answer_that_it_gets_in_the_log(spark, awkward, model_dir):
+    body = '{"Store": 1, "Date": "2015-09-01"}'
+    logged = forecasting.score_requests(spark, awkward, model_dir).where("store_id = 1")
+    alone = forecasting.score_one_request(spark, awkward, model_dir, body)
+    assert_same_rows(alone, logged.drop("request_id"))
+
+
 def test_extreme_requests_get_finite_forecasts(spark, awkward, model_dir):
     answered = forecasting.score_requests(spark, awkward, model_dir).where("status = 'success'")
     assert [math.isfinite(sales) for sales in values(answered, "predicted")] == [True, True]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, physical_plan, settings_changed, values
 from tillcast.operators.joins import join_lookup
 from tillcast.operators.ranking import latest_per_key, top_per_group, with_running_total
-from tillcast.operators.sizing import spread_if_small
+from tillcast.sizing import spread_if_small
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -80,5 +80,5 @@ def test_the_latest_row_is_kept_whole_with_its_nulls(spark):
 
 def test_only_small_inputs_are_spread(spark):
     large = spark.range(10**12)
-    assert spread_if_small(large, "id") is large
-    assert "hashpartitioning" in physical_plan(spread_if_small(spark.range(10), "id"))
+    assert spread_if_small(large) is large
+    assert "RoundRobinPartitioning" in physical_plan(spread_if_small(spark.range(10)))

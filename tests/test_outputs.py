@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, settings_changed, values
+from tillcast import workspace
 from tillcast.errors import MissingInputError, TillcastError
 from tillcast.plans.benchmark import benchmark_submission
 from tillcast.plans.runs import collect_run_logs
-from tillcast.sources import workspace
 from tillcast.sources.outputs import Table, read_submission, write_submission
 from tillcast.sources.run_log import log_runs, read_run_log
 

@@ -22,12 +22,7 @@ from tillcast.errors import MissingModelError
 from tillcast.plain_sql import plain_sql_statements
 from tillcast.plans.forecasting import score_requests
 from tillcast.sources import outputs
-from tillcast.sources.inputs import (
-    DAILY_SALES,
-    FORECAST_REQUESTS,
-    SALES_FILE_LINES,
-    STORE_PROFILES,
-)
+from tillcast.sources.inputs import DAILY_SALES, FORECAST_REQUESTS, SALES_FILE_LINES, STORE_PROFILES
 from tillcast.sources.outputs import Table
 from tillcast.streaming import loading, windows
 from tillcast.streaming.live_loop import stream_retrain_on_drift

@@ -7,7 +7,7 @@ from tillcast.functions.numbers import weighted_mean
 from tillcast.functions.retail import is_closed, is_trading
 from tillcast.operators.joins import join_lookup
 from tillcast.operators.selection import RECENT_DAYS, date_span, split_at
-from tillcast.sources.workspace import materialize
+from tillcast.workspace import materialize
 
 _KEYS = ("store_id", "promo_state")
 

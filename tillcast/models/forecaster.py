@@ -25,7 +25,7 @@ from tillcast.operators.joins import join_lookup, with_stores
 from tillcast.operators.selection import SEED
 from tillcast.sources import files
 from tillcast.sources.outputs import Version, draft_folder, find_version, publish
-from tillcast.sources.workspace import materialize
+from tillcast.workspace import materialize
 
 MODEL_TYPE = "boosted_trees"
 

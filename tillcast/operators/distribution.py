@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.numbers import is_outlier, weighted_mean
 from tillcast.operators.joins import join_lookup
 from tillcast.operators.ranking import with_running_total
-from tillcast.sources.workspace import materialize, small_table
+from tillcast.workspace import materialize, small_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 DENSITY_POINTS = 200

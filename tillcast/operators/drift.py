@@ -24,6 +24,9 @@ WINDOW_DAYS = 7
 DRIFT_THRESHOLD = 0.2
 MONITORED_FEATURES = ("day_of_week", "promo")
 
+# A live window takes reports for this many days after its last day has ended.
+GRACE_DAYS = 1
+
 # The warm-up period ends, and monitoring begins, on this day.
 MONITORING_START = date(2014, 1, 1)
 
@@ -64,6 +67,16 @@ def with_window(
     return reports.withColumn("window_start", window_start(F.col("sale_date"), origin, length))
 
 
+def closing_day() -> Column:
+    """The day at whose start the weekly window of `window_start` stops taking reports."""
+    return F.date_add("window_start", WINDOW_DAYS + GRACE_DAYS)
+
+
+def is_on_time() -> Column:
+    """Whether a report arrived before its window closed."""
+    return F.col("received_at").cast("date") < closing_day()
+
+
 def feature_statistics(
     features: Sequence[str] = MONITORED_FEATURES, among: Column | None = None
 ) -> list[Column]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import snap_to_zero
 from tillcast.operators.joins import join_lookup
-from tillcast.sources.workspace import materialize, small_table
+from tillcast.workspace import materialize, small_table
 
 CATEGORIES = ("store_type", "assortment")
 
@@ -32,6 +32,7 @@ class CategoryCodes:
     def fit(cls, rows: DataFrame, stores: DataFrame, weight: str | None = None) -> "CategoryCodes":
         """Learn the labels of the stores in `rows`. With `weight`, a row stands for that many."""
         count = F.sum(weight) if weight else F.count("*")
+        # The window sees one row per label, not per store or report.
         position = F.row_number().over(Window.partitionBy("attribute").orderBy("label"))
         codes = (
             rows.groupBy("store_id")
@@ -91,7 +92,7 @@ class Scaling:
         precision, and gives a constant feature a deviation of exactly 0.
         """
         values = rows.select(*(F.col(name).cast("double") for name in features))
-        origin = values.first()
+        origin = values.fillna(0).first()
         if origin is None:
             return cls(dict.fromkeys(features, 0.0), dict.fromkeys(features, 0.0))
         distances = [F.col(name) - origin[name] for name in features]

@@ -4,10 +4,14 @@ The steps only look at their own row, so they work alike on history, future days
 Their `day` column may hold dates, timestamps or ISO text.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions import dates, retail
+from tillcast.operators.encoding import CategoryCodes
+from tillcast.operators.joins import with_stores
 
 MODEL_FOURIER_ORDER = 5
 
@@ -102,5 +106,18 @@ def with_model_features(rows: DataFrame, any_year_easter: bool = False) -> DataF
     )
 
 
+def training_table(
+    reports: DataFrame,
+    stores: DataFrame,
+    features: Sequence[str],
+    codes: CategoryCodes | None = None,
+) -> DataFrame:
+    """`row_id`, `sale_date`, the `features` and the `target` of the trading days in `reports`."""
+    rows = with_stores(reports.where(retail.is_trading()), stores)
+    if codes is not None:
+        rows = codes.apply(rows)
+    return with_target(with_model_features(rows)).select("row_id", "sale_date", *features, "target")
+
+
 def _date(name: str) -> Column:
     return F.col(name).cast("date")

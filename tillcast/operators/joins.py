@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.operators.sizing import fits_broadcast
+from tillcast.sizing import fits_broadcast
 
 SALTS = 32
 

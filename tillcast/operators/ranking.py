@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.operators.joins import join_lookup
-from tillcast.sources.workspace import materialize
+from tillcast.workspace import materialize
 
 # The most rows that one task is given to sort.
 ROWS_PER_SORT = 2_000_000

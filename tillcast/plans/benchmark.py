@@ -15,7 +15,7 @@ from tillcast.models.benchmark import benchmark_future, earlier_and_recent, with
 from tillcast.operators.accuracy import daily_accuracy, residual_distribution
 from tillcast.sources.inputs import DAILY_SALES, SCORING_DAYS, STORE_PROFILES
 from tillcast.sources.outputs import Table, write_submission
-from tillcast.sources.workspace import materialize, scratch_folder
+from tillcast.workspace import materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
 

@@ -16,7 +16,7 @@ from tillcast.operators.joins import join_lookup
 from tillcast.plans.ingestion import enriched_history
 from tillcast.sources.inputs import COUNTRY_SALES, DAILY_SALES
 from tillcast.sources.outputs import Table
-from tillcast.sources.workspace import materialize, scratch_folder
+from tillcast.workspace import materialize, scratch_folder
 
 # A quartile of the monthly screening is off by at most one rank in this many.
 _SCREENING_ACCURACY = 2000

@@ -27,7 +27,7 @@ from tillcast.session import map_concurrently
 from tillcast.sources.inputs import DAILY_SALES, STORE_PROFILES
 from tillcast.sources.outputs import Table
 from tillcast.sources.run_log import log_runs
-from tillcast.sources.workspace import scratch_folder, small_table
+from tillcast.workspace import scratch_folder, small_table
 
 logger = logging.getLogger(__name__)
 

@@ -15,7 +15,7 @@ from tillcast.operators.selection import SEED, first_rows, random_sample
 from tillcast.plans.ingestion import enriched_history
 from tillcast.sources.inputs import DAILY_SALES, STORE_PROFILES
 from tillcast.sources.outputs import publish_tables
-from tillcast.sources.workspace import materialize, scratch_folder, small_table
+from tillcast.workspace import materialize, scratch_folder, small_table
 
 PREVIEW_ROWS = 5000
 SAMPLE_ROWS = 2000

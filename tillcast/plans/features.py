@@ -1,6 +1,5 @@
 """Feature tables for training and scoring, and each group of features on its own."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +15,12 @@ from tillcast.operators.features import (
     FULL_FEATURES,
     RETRAIN_FEATURES,
     WARMUP_FEATURES,
+    training_table,
     with_calendar,
     with_easter,
     with_fourier,
     with_model_features,
     with_retail,
-    with_target,
 )
 from tillcast.operators.joins import with_stores
 from tillcast.operators.selection import (
@@ -31,28 +30,15 @@ from tillcast.operators.selection import (
     rows_before,
     with_random_split,
 )
-from tillcast.operators.sizing import spread_if_small
 from tillcast.plans.ingestion import enriched_history
+from tillcast.sizing import spread_if_small
 from tillcast.sources.inputs import COUNTRY_SALES, DAILY_SALES, SCORING_DAYS, STORE_PROFILES
 from tillcast.sources.outputs import Table, publish_tables
-from tillcast.sources.workspace import scratch_folder, small_table
+from tillcast.workspace import scratch_folder, small_table
 
 RETRAINING_CUTOFF = date(2015, 8, 1)
 
 
-def training_table(
-    reports: DataFrame,
-    stores: DataFrame,
-    features: Sequence[str],
-    codes: CategoryCodes | None = None,
-) -> DataFrame:
-    """`row_id`, `sale_date`, the `features` and the `target` of the trading days in `reports`."""
-    rows = with_stores(reports.where(is_trading()), stores)
-    if codes is not None:
-        rows = codes.apply(rows)
-    return with_target(with_model_features(rows)).select("row_id", "sale_date", *features, "target")
-
-
 def build_training_features(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
@@ -61,7 +47,7 @@ def build_training_features(
     Replaces the tables `features` (returned), `feature_order` and `category_codes` below `output`.
     """
     history, stores = DAILY_SALES.read(spark, data_dir), STORE_PROFILES.read(spark, data_dir)
-    codes, reports = _training_codes(history, stores), spread_if_small(history, "sale_date")
+    codes, reports = _training_codes(history, stores), spread_if_small(history)
     order = [{"feature_no": no, "feature": name} for no, name in enumerate(FULL_FEATURES, start=1)]
     tables = {
         "features": training_table(reports, stores, FULL_FEATURES, codes),
@@ -121,7 +107,7 @@ def standardized_features(
     """
     history, stores = DAILY_SALES.read(spark, data_dir), STORE_PROFILES.read(spark, data_dir)
     codes = _training_codes(history, stores)
-    confirmed = spread_if_small(history, "row_id").where(is_confirmed_trading())
+    confirmed = spread_if_small(history).where(is_confirmed_trading())
     table = training_table(confirmed, stores, FULL_FEATURES, codes)
     scaling = Scaling.fit(table, FULL_FEATURES)
     output = output or scratch_folder(spark, "standardized")

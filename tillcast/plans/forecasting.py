@@ -1,4 +1,4 @@
-"""Forecasts from the saved model. Every job stops at once if `model_dir` holds none."""
+"""Forecasts from the saved model. A job that needs it stops at once if `model_dir` holds none."""
 
 import logging
 from datetime import date
@@ -17,8 +17,8 @@ from tillcast.sources.inputs import (
     WHAT_IF_SCENARIOS,
 )
 from tillcast.sources.outputs import Table, write_submission
-from tillcast.sources.requests import REQUEST_FIELDS, distinct_requests
-from tillcast.sources.workspace import scratch_folder
+from tillcast.sources.requests import REQUEST_FIELDS, distinct_requests, parse_requests
+from tillcast.workspace import scratch_folder, small_table
 
 logger = logging.getLogger(__name__)
 
@@ -74,6 +74,14 @@ def score_requests(
     return table.replace(responses).drop("received_at")
 
 
+def score_one_request(spark: SparkSession, data_dir: str, model_dir: str, body: str) -> DataFrame:
+    """Answer one request by hand, such as '{"Store": 1, "Date": "2015-09-17", "Promo": 1}'."""
+    model = Forecaster.load(spark, model_dir)
+    request = small_table(spark, [{"request_id": 1, "body": body}], FORECAST_REQUESTS.schema)
+    response = answer_requests(model, parse_requests(request), STORE_PROFILES.read(spark, data_dir))
+    return response.drop("request_id", "received_at")
+
+
 def what_if_forecasts(
     spark: SparkSession, data_dir: str, model_dir: str, *, correction: float = CORRECTION_FACTOR
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from tillcast.functions.numbers import weighted_mean
 from tillcast.functions.text import strict_date
 from tillcast.operators.joins import join_lookup
 from tillcast.sources.inputs import COUNTRY_HOLIDAYS, COUNTRY_SALES
-from tillcast.sources.workspace import materialize
+from tillcast.workspace import materialize
 
 _DAY = ["sale_date", "country"]
 

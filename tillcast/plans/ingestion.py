@@ -13,7 +13,7 @@ from tillcast.sources.inputs import DAILY_SALES, SALES_FILE_LINES, STORE_PROFILE
 from tillcast.sources.outputs import Table, publish_tables
 from tillcast.sources.raw_files import read_delivered_files, read_export
 from tillcast.sources.sales_files import VERDICTS, good_and_rejected, parse_sales_lines, parser_for
-from tillcast.sources.workspace import scratch_folder
+from tillcast.workspace import scratch_folder
 
 logger = logging.getLogger(__name__)
 

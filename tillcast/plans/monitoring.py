@@ -15,7 +15,7 @@ from tillcast.operators.drift import WHOLE_HISTORY, Replay
 from tillcast.operators.selection import between_dates
 from tillcast.sources.inputs import DAILY_SALES
 from tillcast.sources.outputs import Table
-from tillcast.sources.workspace import scratch_folder
+from tillcast.workspace import scratch_folder
 
 BASELINE_FEATURES = (*drift.MONITORED_FEATURES, "school_holiday", "customers", "sales_amount")
 

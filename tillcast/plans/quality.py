@@ -14,7 +14,7 @@ from tillcast.operators.distribution import Distribution, stack_columns
 from tillcast.operators.joins import join_lookup
 from tillcast.sources.inputs import DAILY_SALES, STORE_PROFILES
 from tillcast.sources.outputs import Table
-from tillcast.sources.workspace import materialize, scratch_folder
+from tillcast.workspace import materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
 

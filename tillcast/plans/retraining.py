@@ -19,7 +19,7 @@ from tillcast.operators.drift import MONITORING_START, WHOLE_HISTORY, Replay
 from tillcast.operators.features import WARMUP_FEATURES
 from tillcast.operators.selection import rows_before
 from tillcast.sources.inputs import DAILY_SALES, STORE_PROFILES
-from tillcast.sources.workspace import small_table
+from tillcast.workspace import small_table
 
 # The drill: two calm weeks, then five with a lower threshold, into which promotions are forced.
 CALM_REPLAY = Replay(date(2014, 1, 1), date(2014, 1, 15))

@@ -7,7 +7,7 @@ from tillcast.operators.ranking import top_per_group
 from tillcast.sources.inputs import EXPERIMENT_LOGS
 from tillcast.sources.raw_files import read_log_files
 from tillcast.sources.run_log import append_new_runs, parse_log_files, read_run_log
-from tillcast.sources.workspace import materialize, scratch_folder
+from tillcast.workspace import materialize, scratch_folder
 
 
 def collect_run_logs(

@@ -15,11 +15,11 @@ from tillcast.functions.retail import (
 from tillcast.models.benchmark import earlier_and_recent
 from tillcast.models.forecaster import PRODUCTION, Forecaster, ModelSettings
 from tillcast.operators.accuracy import daily_accuracy, residual_distribution
-from tillcast.operators.sizing import spread_if_small
+from tillcast.sizing import spread_if_small
 from tillcast.sources.inputs import DAILY_SALES, STORE_PROFILES
 from tillcast.sources.outputs import Version, publish_tables
 from tillcast.sources.run_log import log_runs
-from tillcast.sources.workspace import materialize, scratch_folder, small_table
+from tillcast.workspace import materialize, scratch_folder, small_table
 
 logger = logging.getLogger(__name__)
 
@@ -149,7 +149,7 @@ def feature_importance(spark: SparkSession, model_dir: str) -> DataFrame:
 
 
 def _fitted_days(model: Forecaster, reports: DataFrame, stores: DataFrame) -> DataFrame:
-    scored = model.predict(spread_if_small(reports, "row_id"), stores)
+    scored = model.predict(spread_if_small(reports), stores)
     return scored.select("row_id", "store_id", "sale_date", "sales_amount", "predicted")
 
 

@@ -13,8 +13,8 @@ from tillcast.models.forecaster import ModelSettings
 from tillcast.plans import experiments, forecasting, retraining, training
 from tillcast.sources.inputs import DAILY_SALES, STORE_PROFILES
 from tillcast.sources.outputs import find_version
-from tillcast.sources.workspace import application_folder, scratch_folder
 from tillcast.streaming import live_loop, serving
+from tillcast.workspace import application_folder, scratch_folder
 
 QUICK = ModelSettings(trees=5, max_depth=6)
 

@@ -17,8 +17,8 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
-def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle an input by `keys` if it is so small that its scan would leave most cores idle.
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal an input out evenly if it is so small that its scan would leave most cores idle.
 
     This pays before costly work on every row, such as parsing. Larger inputs are left alone.
     """
@@ -26,4 +26,4 @@ def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     scan_tasks = estimated_bytes(rows) / _BYTES_PER_SCAN_TASK
-    return rows.repartition(cores, *keys) if scan_tasks < cores / 3 else rows
+    return rows.repartition(cores) if scan_tasks < cores / 3 else rows

@@ -6,7 +6,7 @@ from pyspark.sql.types import IntegralType, StructField, StructType
 
 from tillcast.errors import InvalidInputError
 from tillcast.sources.inputs import InputTable
-from tillcast.sources.workspace import materialize
+from tillcast.workspace import materialize
 
 # The headers by which a column goes in an export, besides its own name. Case does not matter.
 EXPORT_HEADERS = {

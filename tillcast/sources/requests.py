@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.json_values import json_integer, json_object, json_string
 from tillcast.functions.retail import NO_HOLIDAY
 from tillcast.functions.text import evaluated_once, strict_date
-from tillcast.operators.sizing import spread_if_small
+from tillcast.sizing import spread_if_small
 
 # The members of a request body. Store and Date are required.
 _MEMBERS = "Store variant, Date variant, Promo variant, StateHoliday variant, SchoolHoliday variant"
@@ -49,7 +49,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     parsed = (
-        spread_if_small(requests, "request_id")
+        spread_if_small(requests)
         .withColumn("members", evaluated_once(json_object(F.col("body"), _MEMBERS)))
         .withColumns(values)
         .withColumns({"forecast_date": strict_date(F.col("date_text")), "is_open": F.lit(1)})

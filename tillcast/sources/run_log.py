@@ -11,14 +11,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.json_values import (
-    json_integer,
-    json_number,
-    json_object_array,
-    json_string,
-)
+from tillcast.functions.json_values import json_integer, json_number, json_object_array, json_string
 from tillcast.sources import files
-from tillcast.sources.workspace import small_table
+from tillcast.workspace import small_table
 
 # log_id and run_no are set on records gathered from log files; params and metrics on new runs.
 RUN_LOG_SCHEMA = (

@@ -16,8 +16,8 @@ from tillcast.functions.text import (
     strict_date,
     strict_integer,
 )
-from tillcast.operators.sizing import spread_if_small
-from tillcast.sources.workspace import cached
+from tillcast.sizing import spread_if_small
+from tillcast.workspace import cached
 
 # The fields of a line, in file order, with their types.
 SALES_FIELDS = {
@@ -50,7 +50,7 @@ def parse_sales_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line_text")
     fields = evaluated_once(csv_fields(line, len(SALES_FIELDS)))
-    split = spread_if_small(lines, "file_id", "line_no").withColumn("fields", fields)
+    split = spread_if_small(lines).withColumn("fields", fields)
     texts = {f"{name}_text": csv_value(F.col("fields")[i]) for i, name in enumerate(SALES_FIELDS)}
     values = {name: _typed(F.col(f"{name}_text"), kind) for name, kind in SALES_FIELDS.items()}
 

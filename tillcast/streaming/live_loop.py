@@ -1,13 +1,13 @@
 """The live loop: check each week as it closes, retrain on drift, and serve the newest model.
 
-Time is told by the reports' own `received_at`, not by the wall clock. As long as reports are
-read in the order of their arrival, working off a backlog therefore gives the same checks, models
-and answers as running live would have.
+Time is told by `received_at`, not by the wall clock. As long as reports are read in the order of
+their arrival, working off a backlog gives the same checks and models as running live would have,
+and a request in the backlog gets the model that was the newest when it came in.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from datetime import date, timedelta
-from functools import reduce
+from functools import lru_cache, partial, reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +23,9 @@ from tillcast.operators.selection import between_dates, date_span, rows_before
 from tillcast.session import map_concurrently
 from tillcast.sources.inputs import DAILY_SALES, FORECAST_REQUESTS, STORE_PROFILES
 from tillcast.sources.outputs import Table
-from tillcast.sources.workspace import cached, scratch_folder, small_table
 from tillcast.streaming.runner import CATCH_UP, Pace, run_streams
 from tillcast.streaming.serving import unanswered_requests
-from tillcast.streaming.windows import closing_day, is_on_time
+from tillcast.workspace import cached, scratch_folder, small_table
 
 _CHECKS_SCHEMA = (
     "window_start date, closed_on date, weekday_mean double, promo_mean double, drifted boolean, "
@@ -52,7 +51,7 @@ def stream_retrain_on_drift(
     week that this model stems from.
     """
     output = output or scratch_folder(spark, "live-loop")
-    loop = _LiveLoop(spark, STORE_PROFILES.read(spark, data_dir), settings, threshold, output)
+    loop = _LiveLoop(STORE_PROFILES.read(spark, data_dir), settings, threshold, output)
     reports = DAILY_SALES.stream(spark, data_dir, pace.files_per_batch)
     requests = FORECAST_REQUESTS.stream(spark, data_dir, pace.files_per_batch)
     monitor = {"monitor": reports.writeStream.foreachBatch(loop.monitor)}
@@ -60,91 +59,100 @@ def stream_retrain_on_drift(
 
     # Reports catch up first, so that no waiting request gets an outdated model.
     run_streams(monitor, output, replace(pace, interval=None))
-    if not loop.table("checks").exists():
+    if not loop.fitted_weeks():
         raise MissingModelError("No week with reports on time has closed yet, so there is no model")
     run_streams(monitor | respond if pace.interval else respond, output, pace)
-    return loop.table("responses").read()
+    return loop.responses.read()
 
 
-@dataclass(frozen=True)
 class _LiveLoop:
     """The two micro-batch steps. All their state is in tables, so either can run again."""
 
-    spark: SparkSession
-    stores: DataFrame
-    settings: ModelSettings
-    threshold: float
-    output: str
-
-    def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.output}/{name}")
+    def __init__(self, stores: DataFrame, settings: ModelSettings, threshold: float, output: str):
+        self.spark = stores.sparkSession
+        self.stores, self.settings, self.threshold = stores, settings, threshold
+        self.reports = Table(self.spark, f"{output}/reports")
+        self.baseline = Table(self.spark, f"{output}/baseline")
+        self.checks = Table(self.spark, f"{output}/checks")
+        self.responses = Table(self.spark, f"{output}/responses")
+        self.model_dir = f"{output}/models"
+        self.load_model = lru_cache(maxsize=2)(partial(Forecaster.load, self.spark, self.model_dir))
 
     def monitor(self, batch: DataFrame, batch_id: int) -> None:
         """Store new reports, check the weeks that they close, and refit where needed."""
-        self.table("reports").append(batch, batch_id)
-        arrived, checks = self.table("reports").read(), self.table("checks")
+        self.reports.append(batch, batch_id)
         (today,) = batch.agg(F.max("received_at").cast("date")).first()
-        checked = checks.read().agg(F.max("window_start")).first()[0] if checks.exists() else None
-        # A week that began before the first report lacks weekdays and would be a poor baseline.
-        earliest = checked + timedelta(drift.WINDOW_DAYS) if checked else date_span(arrived).first
-        weeks = self._check_weeks(arrived, earliest, today) if today else []
+        if today is None:
+            return
+        arrived = self.reports.read()
+        weeks = self._check_weeks(arrived, self._first_unchecked_day(arrived), today)
         if not weeks:
             return
 
-        due = [week for week in weeks if week.drifted or (week is weeks[0] and checked is None)]
-        orders = map_concurrently(self.spark, lambda week: _order_at_close(arrived, week), due)
-        fits = fit_in_turn(orders, self.stores, self.settings, f"{self.output}/models")
-        records = {week: week.asDict() for week in weeks}
-        for week, fit in zip(due, fits):
+        first_week = None if self.checks.exists() else weeks[0]
+        due = [week for week in weeks if week.drifted or week is first_week]
+        orders = map_concurrently(self.spark, partial(_order_at_close, arrived), due)
+        records = {week.window_start: week.asDict() for week in weeks}
+        for week, fit in zip(due, fit_in_turn(orders, self.stores, self.settings, self.model_dir)):
             if fit:
-                records[week].update(
+                records[week.window_start].update(
                     model_version=fit.version,
                     train_rows=fit.summary.rows,
                     fit_error=fit.summary.fit_error,
                 )
-        checks.append(small_table(self.spark, records.values(), _CHECKS_SCHEMA), batch_id)
+        self.checks.append(small_table(self.spark, records.values(), _CHECKS_SCHEMA), batch_id)
+
+    def fitted_weeks(self) -> list[Row]:
+        """The checks that led to a model, in date order."""
+        if not self.checks.exists():
+            return []
+        return sorted(self.checks.read().dropna(subset="model_version").collect())
 
     def respond(self, batch: DataFrame, batch_id: int) -> None:
         """Answer new requests. Those from before the first model get the first model."""
-        responses = self.table("responses")
-        fits = sorted(self.table("checks").read().dropna(subset="model_version").collect())
+        fits = self.fitted_weeks()
         in_service = [
             F.when(F.col("received_at").cast("date") >= fit.closed_on, fit.model_version)
             for fit in reversed(fits)
         ]
         first = fits[0].model_version
-        requests = unanswered_requests(batch, responses).withColumn(
+        requests = unanswered_requests(batch, self.responses).withColumn(
             "model_version", F.coalesce(*in_service, F.lit(first))
         )
         with cached(requests):
             versions = requests.select("model_version").distinct().collect()
             needed = {version for (version,) in versions} or {first}
             answers = [self._answers(requests, fit) for fit in fits if fit.model_version in needed]
-            responses.append(reduce(DataFrame.union, answers), batch_id)
+            self.responses.append(reduce(DataFrame.union, answers), batch_id)
+
+    def _first_unchecked_day(self, arrived: DataFrame) -> date:
+        if not self.checks.exists():
+            # A week that began before the first report lacks weekdays and is no fit baseline.
+            return date_span(arrived).first
+        (checked,) = self.checks.read().agg(F.max("window_start")).first()
+        return checked + timedelta(drift.WINDOW_DAYS)
 
     def _check_weeks(self, arrived: DataFrame, earliest: date, today: date) -> list[Row]:
         """The verdicts, in date order, on the weeks from `earliest` on that closed by `today`."""
-        closed_on = closing_day(F.col("window_start"))
+        closed_on = drift.closing_day()
         counted = (
             drift.with_window(between_dates(arrived, earliest))
             .where((F.col("window_start") >= earliest) & (closed_on <= today))
-            .where(is_trading() & is_on_time())
+            .where(is_trading() & drift.is_on_time())
         )
         with cached(drift.window_statistics(counted)) as weeks:
             if weeks.isEmpty():
                 return []
-            baseline = self.table("baseline")
-            if not baseline.exists():
-                baseline.replace(drift.as_baseline(weeks.orderBy("window_start").limit(1)))
+            if not self.baseline.exists():
+                self.baseline.replace(drift.as_baseline(weeks.orderBy("window_start").limit(1)))
             means = drift.per_feature(weeks)
-            checks = drift.against_baseline(means, baseline.read(), self.threshold)
+            checks = drift.against_baseline(means, self.baseline.read(), self.threshold)
             return sorted(drift.per_window(checks).withColumn("closed_on", closed_on).collect())
 
     def _answers(self, requests: DataFrame, fit: Row) -> DataFrame:
-        model = Forecaster.load(self.spark, f"{self.output}/models", fit.model_version)
         own = requests.where(F.col("model_version") == fit.model_version)
         return (
-            answer_requests(model, own, self.stores)
+            answer_requests(self.load_model(fit.model_version), own, self.stores)
             .withColumn("model_version", F.lit(fit.model_version))
             .withColumn("model_from", date_literal(fit.window_start))
         )

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.dates import month_label
 from tillcast.operators.cleaning import STORE_DAY, latest_reports
-from tillcast.operators.features import RETRAIN_FEATURES
+from tillcast.operators.features import RETRAIN_FEATURES, training_table
 from tillcast.operators.joins import with_stores
-from tillcast.plans.features import training_table
 from tillcast.sources.inputs import DAILY_SALES, SALES_FILE_LINES, STORE_PROFILES
 from tillcast.sources.outputs import Table
 from tillcast.sources.sales_files import good_and_rejected, parse_sales_lines
-from tillcast.sources.workspace import scratch_folder
 from tillcast.streaming.runner import CATCH_UP, Pace, append_to, run_streams
+from tillcast.workspace import scratch_folder
 
 
 def stream_ingest_sales_files(

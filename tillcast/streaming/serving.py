@@ -8,8 +8,8 @@ from tillcast.models.scoring import answer_requests
 from tillcast.sources.inputs import FORECAST_REQUESTS, STORE_PROFILES
 from tillcast.sources.outputs import Table
 from tillcast.sources.requests import distinct_requests
-from tillcast.sources.workspace import scratch_folder
 from tillcast.streaming.runner import CATCH_UP, Pace, run_streams
+from tillcast.workspace import scratch_folder
 
 
 def stream_score_requests(

@@ -6,7 +6,7 @@ the state is one row per week (and store type), and the small result is replaced
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,11 +16,8 @@ from tillcast.operators.joins import with_stores
 from tillcast.operators.selection import between_dates
 from tillcast.sources.inputs import DAILY_SALES, STORE_PROFILES
 from tillcast.sources.outputs import Table
-from tillcast.sources.workspace import scratch_folder
 from tillcast.streaming.runner import CATCH_UP, Pace, append_to, run_streams
-
-# A window takes reports for this long after its last day has ended.
-GRACE_DAYS = 1
+from tillcast.workspace import scratch_folder
 
 
 def stream_window_stats(
@@ -59,7 +56,7 @@ def stream_on_time_windows(
     """
     output = output or scratch_folder(spark, "stream-on-time")
     reports = drift.with_window(DAILY_SALES.stream(spark, data_dir, pace.files_per_batch))
-    on_time = is_on_time()
+    on_time = drift.is_on_time()
     windows = (
         reports.groupBy("window_start")
         .agg(
@@ -110,16 +107,6 @@ def stream_drift_alerts(
     return alerts.read()
 
 
-def closing_day(window_start: Column) -> Column:
-    """The day at whose start a window stops taking reports."""
-    return F.date_add(window_start, drift.WINDOW_DAYS + GRACE_DAYS)
-
-
-def is_on_time() -> Column:
-    """Whether a report arrived before its window closed."""
-    return F.col("received_at").cast("date") < closing_day(F.col("window_start"))
-
-
 def _keep_in(table: Table, aggregates: DataFrame) -> DataStreamWriter:
     def replace(rows: DataFrame, _batch_id: int) -> None:
         table.replace(rows)
