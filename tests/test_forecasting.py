@@ -35,6 +35,7 @@ def assert_follows_the_history(forecasts, column, trading):
         forecasting.score_requests,
         forecasting.what_if_forecasts,
         forecasting.forecast_strip,
+        forecasting.forecast_breakdown,
         forecasting.promo_scenario_grid,
         training.evaluate_production_model,
         training.forecast_band_coverage,
@@ -112,6 +113,18 @@ def test_a_strip_scores_each_day_around_the_scenario(spark, sample, model_dir):
         assert days.weekday_name.nunique() == 7 and days.forecast.nunique() > 1
 
 
+def test_a_breakdown_adds_up_and_credits_only_settings_that_are_on(spark, sample, model_dir):
+    parts = forecasting.forecast_breakdown(spark, sample, model_dir)
+    whole = forecasting.what_if_forecasts(spark, sample, model_dir)
+    assert_same_rows(*(rows.select("scenario_id", "forecast") for rows in (parts, whole)))
+    rows = parts.toPandas().merge(sql_frame("FROM what_if_scenarios", sample))
+    effects = rows.holiday_effect + rows.school_effect + rows.promo_effect
+    np.testing.assert_allclose(rows.ordinary_day + effects, rows.forecast)
+    assert (rows.promo_effect > 0).equals(rows.promo_active)
+    assert not rows.school_effect[~rows.schools_closed].any()
+    assert not rows.holiday_effect[rows.holiday_label == "None"].any()
+
+
 def test_the_promotion_grid_finds_the_lift_of_the_history(spark, sample, model_dir, trading):
     grid = forecasting.promo_scenario_grid(spark, sample, model_dir).toPandas()
     assert len(grid) == 7 * len(sql_frame("FROM store_profiles", sample))

@@ -7,6 +7,7 @@ Uncertainty for Massive Data Streams").
 """
 
 import math
+import random
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -76,6 +77,11 @@ def _draw(group: str, seed: int, smallest: int) -> Column:
 
 
 def _poisson_weights() -> list[int]:
-    """The weight in each slot: the quantiles of the Poisson distribution with mean 1."""
+    """The quantiles of the Poisson distribution with mean 1, one per slot.
+
+    They are shuffled, or bundles with related strides would get related weights.
+    """
     steps = list(accumulate(math.exp(-1) / math.factorial(weight) for weight in range(10)))
-    return [sum(step < (slot + 0.5) / _SLOTS for step in steps) for slot in range(_SLOTS)]
+    weights = [sum(step < (slot + 0.5) / _SLOTS for step in steps) for slot in range(_SLOTS)]
+    random.Random(SEED).shuffle(weights)
+    return weights

@@ -128,6 +128,39 @@ def forecast_strip(
     )
 
 
+def forecast_breakdown(
+    spark: SparkSession, data_dir: str, model_dir: str, *, correction: float = CORRECTION_FACTOR
+) -> DataFrame:
+    """Explain each scenario's forecast as an ordinary day plus the effect of each setting.
+
+    The day is scored with nothing set, and again as the state holiday, the school holiday and
+    the promotion are switched on in turn. The parts add up to the `forecast`.
+    """
+    model, stage = Forecaster.load(spark, model_dir), F.col("stage")
+    stages = (
+        WHAT_IF_SCENARIOS.read(spark, data_dir)
+        .repartition("scenario_id")
+        .withColumn("stage", F.explode(F.lit([0, 1, 2, 3])))
+        .withColumns(
+            {
+                "holiday_label": F.when(stage >= 1, F.col("holiday_label")),
+                "schools_closed": (stage >= 2) & F.col("schools_closed"),
+                "promo_active": (stage >= 3) & F.col("promo_active"),
+            }
+        )
+    )
+    stores = STORE_PROFILES.read(spark, data_dir)
+    scored = forecast_scenarios(model, stages, stores, F.col("forecast_date"), correction)
+    plain, holiday, school, full = (F.max(F.when(stage == n, F.col("forecast"))) for n in range(4))
+    return scored.groupBy("scenario_id", "store_id", "forecast_date").agg(
+        plain.alias("ordinary_day"),
+        (holiday - plain).alias("holiday_effect"),
+        (school - holiday).alias("school_effect"),
+        (full - school).alias("promo_effect"),
+        full.alias("forecast"),
+    )
+
+
 def promo_scenario_grid(
     spark: SparkSession,
     data_dir: str,

@@ -79,6 +79,11 @@ def forecast_strip(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.forecast_strip(spark, data_dir, production_model_dir(spark, data_dir))
 
 
+def forecast_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scenario's forecast from the shared model, split into the effects of its settings."""
+    return forecasting.forecast_breakdown(spark, data_dir, production_model_dir(spark, data_dir))
+
+
 def promo_scenario_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared model's forecasts for a week in every store, without and with a promotion."""
     return forecasting.promo_scenario_grid(spark, data_dir, production_model_dir(spark, data_dir))
