@@ -16,6 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillcast.models.forecaster import ModelSettings
+from tillcast.plain_sql import plain_sql_statements
 from tillcast.sources.inputs import INPUT_TABLES, InputTable
 
 SMALL_MODEL = ModelSettings(trees=2, max_depth=4)
@@ -97,9 +98,14 @@ def run_sql(statement: str, data_dir: Path | str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def sql_frame(statement: str, data_dir: Path | str) -> pd.DataFrame:
-    """`run_sql` as a pandas frame."""
-    return run_sql(statement, data_dir).to_pandas()
+def table_frame(data_dir: str, table: InputTable) -> pd.DataFrame:
+    """An input table as a pandas frame."""
+    return pq.read_table(table.path(data_dir)).to_pandas()
+
+
+def expected_frame(job: str, data_dir: str) -> pd.DataFrame:
+    """What the job's plain SQL statement gives, as a pandas frame."""
+    return run_sql(plain_sql_statements()[job], data_dir).to_pandas()
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: Path | str) -> None:

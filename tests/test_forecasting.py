@@ -6,18 +6,18 @@ import math
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, sql_frame, values
+from tests.support import assert_same_rows, expected_frame, table_frame, values
 from tillcast.errors import MissingInputError, MissingModelError
 from tillcast.operators.features import FULL_FEATURES
-from tillcast.plain_sql import plain_sql_statements
 from tillcast.plans import forecasting, training
+from tillcast.sources.inputs import SCORING_DAYS, STORE_PROFILES, WHAT_IF_SCENARIOS
 from tillcast.sources.outputs import Table, read_submission
 from tillcast.streaming.serving import stream_score_requests
 
 
 @pytest.fixture(scope="module")
 def trading(sample):
-    return sql_frame(plain_sql_statements()["build_training_features"], sample)
+    return expected_frame("build_training_features", sample)
 
 
 def assert_follows_the_history(forecasts, column, trading):
@@ -55,7 +55,7 @@ def test_a_submission_stops_without_its_input(spark, data_dir, model_dir):
 def test_a_submission_covers_every_day(spark, sample, model_dir, output, trading, caplog):
     with caplog.at_level(logging.INFO, "tillcast"):
         result = forecasting.generate_submission(spark, sample, model_dir, output=output)
-    days = sql_frame("FROM scoring_days", sample)
+    days = table_frame(sample, SCORING_DAYS)
     rows = result.toPandas().merge(days, validate="one_to_one")
     assert len(rows) == len(days)
     assert rows.is_closed.equals(rows.is_open == 0) and rows.is_closed.equals(rows.predicted == 0)
@@ -67,7 +67,7 @@ def test_a_submission_covers_every_day(spark, sample, model_dir, output, trading
 
 def test_each_request_gets_a_forecast_or_its_reason(spark, sample, model_dir, trading):
     responses = forecasting.score_requests(spark, sample, model_dir).toPandas()
-    parsed = sql_frame(plain_sql_statements()["validate_requests"], sample)
+    parsed = expected_frame("validate_requests", sample)
     rows = responses.merge(parsed.replace({"status": {"ok": "success"}}), validate="one_to_one")
     assert len(rows) == len(responses) == len(parsed)
     assert rows.predicted.notna().equals(rows.status == "success")
@@ -87,7 +87,8 @@ def test_extreme_requests_get_finite_forecasts(spark, awkward, model_dir):
 
 
 def test_scenarios_are_corrected_and_given_a_range(spark, sample, model_dir, trading):
-    scenarios = sql_frame("SELECT *, promo_active::INT AS promo FROM what_if_scenarios", sample)
+    scenarios = table_frame(sample, WHAT_IF_SCENARIOS)
+    scenarios["promo"] = scenarios.promo_active.astype(int)
     rows = forecasting.what_if_forecasts(spark, sample, model_dir).toPandas().merge(scenarios)
     assert len(rows) == len(scenarios)
     assert list(rows.weekday_name) == [day.strftime("%A") for day in rows.forecast_date]
@@ -117,7 +118,7 @@ def test_a_breakdown_adds_up_and_credits_only_settings_that_are_on(spark, sample
     parts = forecasting.forecast_breakdown(spark, sample, model_dir)
     whole = forecasting.what_if_forecasts(spark, sample, model_dir)
     assert_same_rows(*(rows.select("scenario_id", "forecast") for rows in (parts, whole)))
-    rows = parts.toPandas().merge(sql_frame("FROM what_if_scenarios", sample))
+    rows = parts.toPandas().merge(table_frame(sample, WHAT_IF_SCENARIOS))
     effects = rows.holiday_effect + rows.school_effect + rows.promo_effect
     np.testing.assert_allclose(rows.ordinary_day + effects, rows.forecast)
     assert (rows.promo_effect > 0).equals(rows.promo_active)
@@ -127,7 +128,7 @@ def test_a_breakdown_adds_up_and_credits_only_settings_that_are_on(spark, sample
 
 def test_the_promotion_grid_finds_the_lift_of_the_history(spark, sample, model_dir, trading):
     grid = forecasting.promo_scenario_grid(spark, sample, model_dir).toPandas()
-    assert len(grid) == 7 * len(sql_frame("FROM store_profiles", sample))
+    assert len(grid) == 7 * len(table_frame(sample, STORE_PROFILES))
     assert (str(grid.forecast_date.min()), grid.forecast_date.nunique()) == ("2015-09-14", 7)
     np.testing.assert_allclose(grid.uplift, grid.forecast_on - grid.forecast_off)
     sales = np.expm1(trading.target).groupby(trading.promo).mean()

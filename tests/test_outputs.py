@@ -65,6 +65,14 @@ def test_a_merge_rewrites_only_the_partitions_that_change(spark, output):
     assert table.read(["a"]).inputFiles() == untouched
 
 
+def test_appended_rows_can_be_read_by_partition(spark, output):
+    table = Table(spark, output)
+    for rows in ([("a", 1), ("b", 2)], [("b", 5)]):
+        table.append(frame(spark, COUNTS, rows), partition=F.col("key"))
+    assert sorted(values(table.read(["b"]), "total")) == [2, 5]
+    assert table.read().count() == 3
+
+
 def test_the_files_of_a_submission_follow_each_other_in_id_order(spark, output):
     rows = [(scoring_id * 7919 % 101 - 50, scoring_id / 3) for scoring_id in range(101)]
     with settings_changed(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -113,7 +121,7 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert stored and all(spark.conf.get("spark.checkpoint.dir") in file for file in stored)
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://localhost:7077"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = Mock(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(TillcastError, match="spark.checkpoint.dir"):

@@ -7,10 +7,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, days_from, frame, sql_frame, values
+from tests.support import assert_same_rows, days_from, frame, table_frame, values
 from tillcast.operators import selection
 from tillcast.plans.exploration import competition_sample
 from tillcast.plans.features import train_test_split
+from tillcast.sources.inputs import DAILY_SALES, STORE_PROFILES
 from tillcast.sources.outputs import Table
 
 
@@ -88,7 +89,7 @@ def test_a_sample_does_not_depend_on_the_layout_and_is_whole_if_rows_are_few(spa
 
 def test_the_competition_sample_mirrors_the_history(spark, sample):
     drawn = competition_sample(spark, sample).toPandas()
-    history = sql_frame("FROM daily_sales LEFT JOIN store_profiles USING (store_id)", sample)
+    history = table_frame(sample, DAILY_SALES).merge(table_frame(sample, STORE_PROFILES), "left")
     assert drawn.row_id.nunique() == len(drawn.merge(history[drawn.columns])) == 2000
     for part in (lambda rows: rows.store_id, lambda rows: rows.sale_date.map(date.weekday)):
         ours, theirs = (part(rows).value_counts(normalize=True) for rows in (drawn, history))

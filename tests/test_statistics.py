@@ -7,10 +7,17 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from tests.support import add_file, assert_same_rows, frame, records_of, sample_data, sql_frame
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    expected_frame,
+    frame,
+    records_of,
+    sample_data,
+    table_frame,
+)
 from tillcast.operators.bootstrap import mean_intervals
 from tillcast.operators.distribution import Distribution
-from tillcast.plain_sql import plain_sql_statements
 from tillcast.plans import benchmark, cleaning, exploration
 from tillcast.sources.inputs import DAILY_SALES
 
@@ -75,14 +82,14 @@ def test_density_holds_up_against_far_outliers_and_needs_two_values(spark):
 
 
 def test_sales_densities_are_close_to_the_exact_ones(spark, sample):
-    sales = sql_frame("FROM daily_sales WHERE sales_amount > 0", sample).sales_amount
+    sales = table_frame(sample, DAILY_SALES).query("sales_amount > 0").sales_amount
     curves = exploration.sales_density(spark, sample).toPandas()
     assert_close_to_exact_density(curves[curves.variable == "sales"], sales)
     assert_close_to_exact_density(curves[curves.variable == "log_sales"], np.log1p(sales))
 
 
 def test_the_residual_density_is_close_to_the_exact_one(spark, sample):
-    residuals = sql_frame(plain_sql_statements()["benchmark_residuals"], sample).residual
+    residuals = expected_frame("benchmark_residuals", sample).residual
     assert_close_to_exact_density(benchmark.residual_density(spark, sample).toPandas(), residuals)
 
 
@@ -126,7 +133,7 @@ def test_weekday_intervals_do_not_depend_on_the_layout(spark, sample, data_dir):
 
 def test_sketched_store_quartiles_are_within_half_a_percent_of_rank(spark):
     data_dir = sample_data("sf0.01")
-    history = sql_frame("FROM daily_sales WHERE sales_amount IS NOT NULL", data_dir)
+    history = table_frame(data_dir, DAILY_SALES).dropna(subset="sales_amount")
     series = {str(store): rows for store, rows in history.groupby("store_id").sales_amount}
     series["chain"] = history.sales_amount
     rows = exploration.approx_store_quartiles(spark, data_dir).collect()
@@ -141,11 +148,12 @@ def test_sketched_store_quartiles_are_within_half_a_percent_of_rank(spark):
 
 def test_outlier_screening_counts_exactly_against_its_own_fences(spark):
     data_dir = sample_data("sf0.01")
-    history = sql_frame("SELECT *, strftime(sale_date, '%Y-%m-01') AS m FROM daily_sales", data_dir)
+    history = table_frame(data_dir, DAILY_SALES)
+    month = history.sale_date.map(lambda day: day.replace(day=1))
     rows = cleaning.approx_outlier_counts(spark, data_dir).collect()
-    assert len(rows) == 2 * history.m.nunique()
+    assert len(rows) == 2 * month.nunique()
     for row in rows:
-        observed = history.loc[history.m == str(row.month_start), row.column_name].dropna()
+        observed = history.loc[month == row.month_start, row.column_name].dropna()
         assert_within_ranks(row.q1, observed, 0.25, 0.001)
         assert_within_ranks(row.q3, observed, 0.75, 0.001)
         assert row.fence_high - row.q3 == row.q1 - row.fence_low == 1.5 * (row.q3 - row.q1)
@@ -156,16 +164,16 @@ def test_outlier_screening_counts_exactly_against_its_own_fences(spark):
 
 def test_store_counts_are_close_and_ignore_repeats_and_order(spark, data_dir):
     source = sample_data("sf0.01")
-    exact = sql_frame(
-        "SELECT coalesce(strftime(sale_date, '%Y-%m'), 'all'), count(*), count(DISTINCT store_id), "
-        "count(DISTINCT (store_id, sale_date)) FROM daily_sales "
-        "GROUP BY ROLLUP (strftime(sale_date, '%Y-%m')) ORDER BY 1",
-        source,
-    ).to_numpy()
+    days = table_frame(source, DAILY_SALES)[["store_id", "sale_date"]]
+    periods = dict([("all", days), *days.groupby(days.sale_date.map("{:%Y-%m}".format))])
     counts = exploration.approx_store_counts(spark, source)
-    estimated = counts.orderBy("period_name").toPandas().to_numpy()
-    assert estimated[:, :2].tolist() == exact[:, :2].tolist()
-    np.testing.assert_allclose(estimated[:, 2:].astype(int), exact[:, 2:].astype(int), rtol=0.03)
+    rows = counts.collect()
+    assert sorted(row.period_name for row in rows) == sorted(periods)
+    for row in rows:
+        period = periods[row.period_name]
+        exact = (period.store_id.nunique(), len(period.drop_duplicates()))
+        assert row.row_count == len(period)
+        assert (row.store_count, row.store_day_count) == pytest.approx(exact, rel=0.03)
 
     reports = records_of(source, DAILY_SALES)
     add_file(data_dir, DAILY_SALES, reports[::7])

@@ -6,20 +6,29 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
-from tests.support import SMALL_MODEL, add_file, records_of, report, sql_frame, values
+from tests.support import (
+    SMALL_MODEL,
+    add_file,
+    expected_frame,
+    records_of,
+    report,
+    table_frame,
+    values,
+)
 from tillcast import quick
 from tillcast.errors import MissingInputError
 from tillcast.models.forecaster import Forecaster
 from tillcast.models.retraining import RefitPolicy
 from tillcast.operators.drift import Replay
 from tillcast.operators.features import RETRAIN_FEATURES, WARMUP_FEATURES
-from tillcast.plain_sql import plain_sql_statements
 from tillcast.plans import experiments, monitoring, retraining, training
 from tillcast.sources.inputs import DAILY_SALES, STORE_PROFILES
 from tillcast.sources.outputs import Table, find_version
 from tillcast.sources.run_log import read_run_log
 
-TRADING = "FROM daily_sales WHERE sales_amount > 0 AND coalesce(is_open, 1) <> 0"
+
+def trading_days(data_dir):
+    return table_frame(data_dir, DAILY_SALES).query("sales_amount > 0 and is_open != 0")
 
 
 def error_share(rows):
@@ -40,7 +49,7 @@ def copy_with_inflated_sales(source, data_dir, row_ids):
 
 def test_production_training_saves_and_logs_the_model(spark, sample, output):
     rows = training.train_production_model(spark, sample, output, settings=SMALL_MODEL).toPandas()
-    assert sorted(rows.row_id) == sorted(sql_frame(TRADING, sample).row_id)
+    assert sorted(rows.row_id) == sorted(trading_days(sample).row_id)
     assert error_share(rows) < 0.6
     (run,) = read_run_log(spark, f"{output}/run_log").collect()
     assert (run.run_name, run.status) == ("production_training_run", "success")
@@ -56,7 +65,7 @@ def test_training_stops_without_a_history(spark, data_dir, output):
 
 def test_the_scaled_model_learns_from_days_reported_open(spark, sample):
     rows = training.train_scaled_model(spark, sample, settings=SMALL_MODEL).toPandas()
-    assert sorted(rows.row_id) == sorted(sql_frame(f"{TRADING} AND is_open = 1", sample).row_id)
+    assert sorted(rows.row_id) == sorted(trading_days(sample).query("is_open == 1").row_id)
     assert error_share(rows) < 0.6
 
 
@@ -80,7 +89,7 @@ def test_each_backtest_fold_sees_only_the_days_before_it(spark, sample, data_dir
         result = experiments.rolling_backtest(spark, folder, settings=SMALL_MODEL)
         return result.orderBy("row_id").toPandas()
 
-    rows, last = backtest(sample), sql_frame("FROM daily_sales", sample).sale_date.max()
+    rows, last = backtest(sample), table_frame(sample, DAILY_SALES).sale_date.max()
     assert set(rows.fold) == {1, 2, 3}
     for fold, days in rows.groupby("fold"):
         assert set(days.cutoff) == {last - timedelta(30 * fold)}
@@ -98,7 +107,7 @@ def test_a_backtest_skips_folds_with_nothing_to_train_on(spark, awkward):
 
 def test_model_and_benchmark_are_compared_on_the_same_rows(spark, sample):
     stores = quick.model_versus_benchmark(spark, sample).toPandas()
-    accuracy = sql_frame(plain_sql_statements()["benchmark_accuracy"], sample)
+    accuracy = expected_frame("benchmark_accuracy", sample)
     expected = accuracy[accuracy.scope == "store"]
     both = stores.merge(expected.assign(store_id=expected.group_value.astype(int)))
     assert len(both) == len(stores) == len(expected)
@@ -110,7 +119,7 @@ def test_feature_sets_are_compared_and_logged(spark, sample, output):
     result = experiments.feature_set_comparison(spark, sample, settings=SMALL_MODEL, run_log=output)
     trials = {trial.feature_set: trial for trial in result.collect()}
     assert [trial.feature_count for trial in trials.values()] == [26, 23, 23, 16]
-    assert trials["full"].train_rows + trials["full"].test_rows == len(sql_frame(TRADING, sample))
+    assert trials["full"].train_rows + trials["full"].test_rows == len(trading_days(sample))
     assert all(trial.test_error < trial.constant_error for trial in trials.values())
     logged = dict(read_run_log(spark, output).select("run_name", "rmspe").collect())
     assert logged == {f"feature_set_{name}": trial.rmspe for name, trial in trials.items()}

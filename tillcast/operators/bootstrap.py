@@ -49,11 +49,11 @@ def mean_intervals(
     # Each bundle steps through the slots from a start and by a stride of its own. Weights are
     # then independent between bundles, yet each bundle gets every weight its due number of times.
     slot = (F.col("start") + F.col("stride") * F.col("resample")) % _SLOTS
-    weight = F.col("weight")
+    weights, weight = F.expr(f"array{tuple(_poisson_weights())}"), F.col("weight")
     resampled_mean = F.try_divide(F.sum(weight * F.col("total")), F.sum(weight * F.col("size")))
     resamples = (
         bundles.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(RESAMPLES))))
-        .withColumn("weight", F.get(F.lit(_poisson_weights()), slot.cast("int")))
+        .withColumn("weight", F.get(weights, slot.cast("int")))
         .groupBy(group, "resample")
         .agg(
             F.sum("size").alias("row_count"),

@@ -6,6 +6,7 @@ folder, which is trained when first needed and again when the history or the pro
 """
 
 import hashlib
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,18 +19,23 @@ from tillcast.workspace import application_folder, scratch_folder
 
 QUICK = ModelSettings(trees=5, max_depth=6)
 
+# A model folder takes one writer at a time.
+_shared_model_lock = threading.Lock()
+
 
 def train_production_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the shared model anew; returns every trading day with its forecast."""
     model_dir = _shared_model_dir(spark, data_dir)
-    return training.train_production_model(spark, data_dir, model_dir, settings=QUICK)
+    with _shared_model_lock:
+        return training.train_production_model(spark, data_dir, model_dir, settings=QUICK)
 
 
 def production_model_dir(spark: SparkSession, data_dir: str) -> str:
     """The location of the shared model, which is trained first if there is none yet."""
     model_dir = _shared_model_dir(spark, data_dir)
-    if find_version(spark, model_dir) is None:
-        training.publish_production_model(spark, data_dir, model_dir, settings=QUICK)
+    with _shared_model_lock:
+        if find_version(spark, model_dir) is None:
+            training.publish_production_model(spark, data_dir, model_dir, settings=QUICK)
     return model_dir
 
 

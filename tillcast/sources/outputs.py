@@ -64,7 +64,8 @@ class Table:
     """A Parquet table that is replaced, appended to or merged into in one step.
 
     A stream passes its `batch_id` along with the rows. A micro-batch that runs again after a
-    restart is then recognised and changes nothing.
+    restart is then recognised and changes nothing. A `partition` is an expression with few
+    values, written as plain text, such as the month.
     """
 
     spark: SparkSession
@@ -81,21 +82,27 @@ class Table:
             raise MissingInputError(f"No table has been written at {self.location}")
         folders = [
             files.as_glob(f"{self.location}/{folder}")
-            for partition, folder in notes["folders"].items()
+            for folder, partition in notes["folders"].items()
             if partitions is None or partition in partitions
         ]
         return self.spark.read.schema(StructType.fromJson(notes["schema"])).parquet(*folders)
 
+    def read_alongside(self, rows: DataFrame, partition: Column) -> DataFrame:
+        """The current rows of just those partitions that `rows` fall into."""
+        return self.read({name for (name,) in rows.select(partition).distinct().collect()})
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
         self._write(rows, kept={})
         return self.read()
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def append(
+        self, rows: DataFrame, batch_id: int | None = None, partition: Column | None = None
+    ) -> None:
         """Add `rows` to the table."""
         notes = self._notes()
         if not _holds_batch(notes, batch_id):
-            self._write(rows, notes, batch_id=batch_id)
+            self._write(rows, notes, partition, batch_id)
 
     def merge(
         self,
@@ -107,15 +114,15 @@ class Table:
         """Rewrite the partitions that `changes` fall into, and leave all others as they are.
 
         `resolve` gets the stored rows of those partitions together with the changes, and returns
-        the rows to keep. `partition` is the same for all rows of one key and takes few values.
+        one row for each key among them. All rows of a key must lie in the same partition.
         """
         notes = self._notes()
         if _holds_batch(notes, batch_id):
             return
         if notes:
-            touched = {name for (name,) in changes.select(partition).distinct().collect()}
-            changes = self.read(touched).unionByName(changes, allowMissingColumns=True)
-        self._write(resolve(changes), notes, partition, batch_id)
+            stored = self.read_alongside(changes, partition)
+            changes = stored.unionByName(changes, allowMissingColumns=True)
+        self._write(resolve(changes), notes, partition, batch_id, supersede=True)
 
     def _notes(self) -> dict[str, Any]:
         version = find_version(self.spark, self.location)
@@ -127,23 +134,28 @@ class Table:
         kept: Mapping[str, Any],
         partition: Column | None = None,
         batch_id: int | None = None,
+        supersede: bool = False,
     ) -> None:
+        """Publish a version whose notes list each current folder with its partition."""
         draft = draft_folder(self.location)
         name = draft.rpartition("/")[2]
         if partition is None:
             rows.write.parquet(draft)
-            written = {name: name}
+            written = {name: None}
         else:
             # Rebalancing gathers a small partition into one file and splits a large one.
             placed = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
             placed.write.partitionBy(_PARTITION).parquet(draft)
             entries = (entry for entry in files.list_names(self.spark, draft) if "=" in entry)
-            written = {entry.partition("=")[2]: f"{name}/{entry}" for entry in entries}
+            written = {f"{name}/{entry}": entry.partition("=")[2] for entry in entries}
+        folders = kept.get("folders", {})
+        if supersede:
+            folders = {old: held for old, held in folders.items() if held not in written.values()}
         publish(
             self.spark,
             draft,
             schema=rows.schema.jsonValue(),
-            folders={**kept.get("folders", {}), **written},
+            folders=folders | written,
             batch_id=kept.get("batch_id", -1) if batch_id is None else batch_id,
         )
 

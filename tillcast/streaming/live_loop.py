@@ -24,7 +24,7 @@ from tillcast.session import map_concurrently
 from tillcast.sources.inputs import DAILY_SALES, FORECAST_REQUESTS, STORE_PROFILES
 from tillcast.sources.outputs import Table
 from tillcast.streaming.runner import CATCH_UP, Pace, run_streams
-from tillcast.streaming.serving import unanswered_requests
+from tillcast.streaming.serving import arrival_day, unanswered_requests
 from tillcast.workspace import cached, scratch_folder, small_table
 
 _CHECKS_SCHEMA = (
@@ -123,7 +123,7 @@ class _LiveLoop:
             versions = requests.select("model_version").distinct().collect()
             needed = {version for (version,) in versions} or {first}
             answers = [self._answers(requests, fit) for fit in fits if fit.model_version in needed]
-            self.responses.append(reduce(DataFrame.union, answers), batch_id)
+            self.responses.append(reduce(DataFrame.union, answers), batch_id, arrival_day())
 
     def _first_unchecked_day(self, arrived: DataFrame) -> date:
         if not self.checks.exists():

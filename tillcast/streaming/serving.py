@@ -1,6 +1,6 @@
 """Answering forecast requests as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.models.forecaster import Forecaster
@@ -31,7 +31,7 @@ def stream_score_requests(
 
     def respond(batch: DataFrame, batch_id: int) -> None:
         requests = unanswered_requests(batch, responses)
-        responses.append(answer_requests(model, requests, stores), batch_id)
+        responses.append(answer_requests(model, requests, stores), batch_id, arrival_day())
 
     log = FORECAST_REQUESTS.stream(spark, data_dir, pace.files_per_batch)
     run_streams({"respond": log.writeStream.foreachBatch(respond)}, output, pace)
@@ -42,12 +42,14 @@ def unanswered_requests(batch: DataFrame, responses: Table) -> DataFrame:
     """The distinct, parsed requests of a micro-batch that have no response yet.
 
     Remembering every id in the stream's state would grow without end. A copy has the same
-    `received_at` as its original, so it is enough to look at the responses from the batch's own
-    span of time, and the scan skips the rest.
+    `received_at` as its original, so it is enough to read the responses of the batch's own days.
     """
     requests = distinct_requests(batch)
     if not responses.exists():
         return requests
-    span = batch.agg(*(end("received_at").cast("string") for end in (F.min, F.max))).first()
-    within = F.col("received_at").between(*(F.lit(end).cast("timestamp_ntz") for end in span))
-    return requests.join(responses.read().where(within), "request_id", "left_anti")
+    return requests.join(responses.read_alongside(batch, arrival_day()), "request_id", "left_anti")
+
+
+def arrival_day() -> Column:
+    """The partition of a request and of its response."""
+    return F.col("received_at").cast("date").cast("string")

@@ -1,6 +1,5 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import re
 import tempfile
 import threading
 import uuid
@@ -17,20 +16,19 @@ from tillcast.errors import TillcastError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 _choosing_folder = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which also becomes Spark's checkpoint folder.
 
-    Only a local session may leave the setting out, and then gets a temporary folder.
+    Only a session on one machine may leave the setting out, and then gets a temporary folder.
     """
     context = spark.sparkContext
     with _choosing_folder:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
         if context.getCheckpointDir() is None:
-            if not folder and not _LOCAL_MASTER.fullmatch(context.master):
+            if not folder and not context.master.startswith("local"):
                 raise TillcastError(f"Set {CHECKPOINT_SETTING} to a folder all executors can reach")
             context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tillcast-"))
         return folder or context.getCheckpointDir()
