@@ -1,12 +1,14 @@
 """Joins and rankings give whole results without handing a hot group to one task."""
 
 import random
+import re
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, physical_plan, settings_changed, values
+from tillcast.operators import joins
 from tillcast.operators.joins import join_lookup
 from tillcast.operators.ranking import latest_per_key, top_per_group, with_running_total
 from tillcast.sizing import spread_if_small
@@ -14,6 +16,13 @@ from tillcast.sizing import spread_if_small
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
+@pytest.fixture(params=["all keys", "hot keys"])
+def salting(request, as_if_huge, monkeypatch):
+    if request.param == "hot keys":
+        monkeypatch.setattr(joins, "COPY_ALL_BYTES", 0)
+        monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2000)
+
+
 def largest_partition_share(rows):
     sizes = values(rows.groupBy(F.spark_partition_id()).count(), "count")
     return max(sizes) / sum(sizes)
@@ -25,13 +34,14 @@ def test_a_small_lookup_is_broadcast(spark):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
-def test_a_large_lookup_is_not_broadcast(spark):
+def test_a_large_lookup_is_neither_broadcast_nor_copied_whole(spark):
     lookup = spark.range(10**9).withColumn("name", F.lit("many"))
-    joined = join_lookup(spark.range(10**12), lookup, ["id"], spread_by="id")
-    assert "Broadcast" not in physical_plan(joined)
+    plan = physical_plan(join_lookup(spark.range(10), lookup, ["id"], spread_by="id"))
+    assert "Broadcast" not in plan
+    assert set(re.findall(r"pmod\(hash\(.*?\), (\d+)\)", plan)) == {"1"}
 
 
-@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.usefixtures("salting")
 def test_the_rows_of_a_hot_key_are_spread_over_the_tasks(spark):
     rows = spark.range(6000).withColumn("key", F.lit(1))
     lookup = frame(spark, "key int, name string", [(1, "hot")])
@@ -39,15 +49,23 @@ def test_the_rows_of_a_hot_key_are_spread_over_the_tasks(spark):
         assert largest_partition_share(join_lookup(rows, lookup, ["key"], spread_by="id")) < 0.3
 
 
-@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.usefixtures("salting")
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_salted_join_equals_a_plain_one(spark, how):
-    rows = frame(spark, "id bigint, key int", enumerate([1, 1, 1, 2, 3, None] * 20))
+    rows = frame(spark, "id bigint, key bigint", enumerate(([1, 3, None] + [2] * 9) * 500))
     lookup = frame(spark, "key int, name string", [(1, "a"), (2, "b"), (2, "c"), (None, "d")])
     expected = rows.join(lookup, "key", how).select("id", "key", "name")
     assert_same_rows(join_lookup(rows, lookup, ["key"], spread_by="id", how=how), expected)
 
 
+@pytest.mark.usefixtures("salting")
+def test_a_hot_null_key_finds_its_partner_in_a_null_safe_join(spark):
+    rows = frame(spark, "id bigint, key int", enumerate([None] * 5000 + [1]))
+    lookup = frame(spark, "key int, name string", [(None, "unknown")])
+    joined = join_lookup(rows, lookup, ["key"], spread_by="id", null_safe=True)
+    assert dict(joined.groupBy("name").count().collect()) == {"unknown": 5000, None: 1}
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_running_totals_over_many_ranges_are_exact_and_spread(spark):
     chance = random.Random(3)

@@ -100,7 +100,8 @@ class Preparation:
         """Attach store attributes and their codes, and the `start` value of boosting."""
         rows, start = with_stores(days, stores, spread_by), F.lit(self.target_mean)
         if self.store_levels is not None:
-            rows = join_lookup(rows, self.store_levels, ["store_id"], spread_by=spread_by)
+            levels = self.store_levels
+            rows = join_lookup(rows, levels, ["store_id"], spread_by=spread_by, same_keys=days)
             start += F.coalesce("store_level", F.lit(0.0))
         if self.codes is not None:
             rows = self.codes.apply(rows, spread_by)

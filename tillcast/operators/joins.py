@@ -1,13 +1,27 @@
-"""Joins of a large table to a lookup table that hold up when one key has most of the rows."""
+"""Joins of a large table to a lookup table that hold up when one key has most of the rows.
+
+A lookup within the session's broadcast limit is broadcast, and the rows are not shuffled. Beyond
+it the join is salted: lookup rows are copied, and each row picks a copy by a hash, so the rows of
+one key go to many tasks. Unlike a random salt, the hash is the same when a lost task runs again.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.sizing import fits_broadcast
+from tillcast.sizing import estimated_bytes, fits_broadcast
+
+# Up to this size it is cheaper to copy every row of a lookup than to search for the hot keys.
+COPY_ALL_BYTES = 16 * 2**20
+COPIES_OF_ALL = 32
 
-SALTS = 32
+# Of a larger lookup only the most frequent keys are copied, if they have at least this many rows.
+# Any other key has at most a thousandth of the rows, and is left to adaptive execution.
+HOT_KEY_ROWS = 100_000
+HOT_KEYS = 1000
+COPIES_OF_HOT = 1024
+_SAMPLE_SHARE = 0.01
 
 
 def join_lookup(
@@ -18,31 +32,44 @@ def join_lookup(
     spread_by: str,
     how: str = "left",
     null_safe: bool = False,
+    same_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Append the columns of `lookup` to `rows` by a left or inner join on equal `on` columns.
 
-    A lookup within the broadcast limit is broadcast, and `rows` are not shuffled. A larger one
-    is copied `SALTS` times and each row picks a copy by the hash of its `spread_by` column, so
-    the rows of a hot key go to many tasks, which adaptive execution can split further. The hash,
-    unlike a random salt, is the same when a lost task runs again.
-
-    With `null_safe`, a null key matches a null key.
+    `spread_by` names a column that differs between the rows of one key. With `null_safe`, a null
+    key matches a null key. If `rows` is costly to compute, `same_keys` may give a cheaper table
+    in which to search for its hot keys.
     """
     keys = {key: f"lookup_{key}" for key in on}
     matches = [
         F.col(ours).eqNullSafe(F.col(theirs)) if null_safe else F.col(ours) == F.col(theirs)
         for ours, theirs in keys.items()
     ]
-    partners = lookup.withColumnsRenamed(keys)
     if fits_broadcast(lookup):
-        partners = F.broadcast(partners)
+        lookup = F.broadcast(lookup)
     else:
-        salts = F.sequence(F.lit(0), F.lit(SALTS - 1))
-        partners = partners.withColumn("lookup_salt", F.explode(salts))
-        matches.append(F.pmod(F.hash(spread_by), F.lit(SALTS)) == F.col("lookup_salt"))
-    return rows.join(partners, matches, how).drop("lookup_salt", *keys.values())
+        copies = _copies(rows if same_keys is None else same_keys, lookup, on)
+        lookup = lookup.withColumn("lookup_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+        matches.append(F.pmod(F.hash(spread_by), copies) == F.col("lookup_salt"))
+    joined = rows.join(lookup.withColumnsRenamed(keys), matches, how)
+    return joined.drop("lookup_salt", *keys.values())
 
 
 def with_stores(rows: DataFrame, stores: DataFrame, spread_by: str = "row_id") -> DataFrame:
     """Append each row's store attributes, which are null for a store without a profile."""
     return join_lookup(rows, stores, ["store_id"], spread_by=spread_by)
+
+
+def _copies(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> Column:
+    """The number of copies for a key, as an expression that is the same on both sides."""
+    if estimated_bytes(lookup) <= COPY_ALL_BYTES:
+        return F.lit(COPIES_OF_ALL)
+    if rows.isStreaming:
+        return F.lit(1)
+    # Equal keys hash alike only if they have the same type. The sample decides where rows meet,
+    # never which of them match.
+    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    counts = rows.select(key.alias("key")).sample(_SAMPLE_SHARE, seed=0).groupBy("key").count()
+    frequent = counts.where(F.col("count") >= HOT_KEY_ROWS * _SAMPLE_SHARE)
+    hot = sorted(row.key for row in frequent.orderBy(F.desc("count")).take(HOT_KEYS))
+    return F.when(key.isin(hot), COPIES_OF_HOT).otherwise(1)
