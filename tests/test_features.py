@@ -8,7 +8,7 @@ import pytest
 from dateutil.easter import easter
 from pyspark.sql import functions as F
 
-from tests.support import days_from, frame, values
+from tests.support import assert_same_rows, days_from, frame, values
 from tillcast.functions import dates, retail
 from tillcast.operators import features
 from tillcast.operators.encoding import CategoryCodes, Scaling
@@ -131,7 +131,8 @@ def test_the_feature_table_is_stored_with_its_order_and_codes(spark, awkward, ou
 
 
 def test_the_scaling_is_stored_for_scoring(spark, awkward, output):
-    standardized_features(spark, awkward, output=output)
-    scaling = {row.feature: row for row in Table(spark, f"{output}/scaling").read().collect()}
-    assert set(scaling) == set(features.FULL_FEATURES)
-    assert scaling["school_holiday"].deviation == 0 < scaling["promo"].deviation
+    standardized = standardized_features(spark, awkward, output=output)
+    scaling = Scaling.from_table(Table(spark, f"{output}/scaling").read())
+    assert scaling.deviations["school_holiday"] == 0 < scaling.deviations["promo"]
+    unscaled = build_training_features(spark, awkward).join(standardized, "row_id", "left_semi")
+    assert_same_rows(scaling.apply(unscaled).drop("sale_date"), standardized)

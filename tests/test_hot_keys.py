@@ -11,7 +11,7 @@ from tests.support import assert_same_rows, frame, physical_plan, settings_chang
 from tillcast.operators import joins
 from tillcast.operators.joins import join_lookup
 from tillcast.operators.ranking import latest_per_key, top_per_group, with_running_total
-from tillcast.sizing import spread_if_small
+from tillcast.sizing import fits_broadcast, spread_if_small, with_known_size
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -100,3 +100,8 @@ def test_only_small_inputs_are_spread(spark):
     large = spark.range(10**12)
     assert spread_if_small(large) is large
     assert "RoundRobinPartitioning" in physical_plan(spread_if_small(spark.range(10)))
+
+
+def test_a_small_aggregate_of_a_large_table_turns_out_fit_to_broadcast(spark):
+    totals = spark.range(5 * 10**6).groupBy(F.col("id") % 3).count().toDF("key", "rows")
+    assert not fits_broadcast(totals) and fits_broadcast(with_known_size(totals))

@@ -152,20 +152,20 @@ def test_the_live_loop_answers_with_the_newest_model_of_the_time(spark, tmp_path
 
     add_file(data_dir, STORE_PROFILES, [])
     add_file(data_dir, FORECAST_REQUESTS, [request(2), request(12)])
-    add_file(data_dir, DAILY_SALES, reports_on(days_from("2013-12-30", 6), 2, 1000))
+    add_file(data_dir, DAILY_SALES, reports_on(days_from("2014-01-02", 3), 2, 1000))
     with pytest.raises(MissingModelError):
         run("live")
-    add_file(data_dir, DAILY_SALES, reports_on(days_from("2014-01-05", 10), 2, 1000))
+    add_file(data_dir, DAILY_SALES, reports_on(days_from("2014-01-05", 11), 2, 1000))
     assert values(run("live"), "predicted") == pytest.approx([1000, 1000])
 
-    # The week from the 15th has promotions everywhere, and closes at the start of the 23rd.
-    add_file(data_dir, DAILY_SALES, reports_on(days_from("2014-01-15", 7), 4, 3000))
-    add_file(data_dir, DAILY_SALES, reports_on(days_from("2014-01-22", 3), 2, 1000))
-    add_file(data_dir, FORECAST_REQUESTS, [request(12), request(22), request(23)])
+    # The week from the 16th has promotions everywhere, and closes at the start of the 24th.
+    add_file(data_dir, DAILY_SALES, reports_on(days_from("2014-01-16", 7), 4, 3000))
+    add_file(data_dir, DAILY_SALES, reports_on(days_from("2014-01-23", 3), 2, 1000))
+    add_file(data_dir, FORECAST_REQUESTS, [request(12), request(23), request(24)])
     responses = run("live").orderBy("request_id")
-    assert values(responses, "model_from") == [date(2014, 1, 1)] * 3 + [date(2014, 1, 15)]
+    assert values(responses, "model_from") == [date(2014, 1, 2)] * 3 + [date(2014, 1, 16)]
     assert values(responses, "predicted") == pytest.approx([1000] * 3 + [3000], rel=0.05)
 
     checks = Table(spark, f"{tmp_path}/live/checks").read().orderBy("window_start").collect()
-    assert [(c.drifted, c.train_rows) for c in checks] == [(False, 36), (False, None), (True, 92)]
+    assert [(c.drifted, c.train_rows) for c in checks] == [(False, 28), (False, None), (True, 84)]
     assert_same_rows(run("backlog"), responses)

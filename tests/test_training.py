@@ -9,6 +9,7 @@ import pytest
 from tests.support import (
     SMALL_MODEL,
     add_file,
+    days_from,
     expected_frame,
     records_of,
     report,
@@ -164,6 +165,12 @@ def test_drift_after_closed_days_only_fits_nothing(spark, data_dir, output):
 def test_the_drill_notices_forced_promotions_and_replaces_the_model(spark, sample, output):
     windows = retraining.drift_drill(spark, sample, output, settings=SMALL_MODEL).collect()
     assert [window.phase for window in windows] == ["calm"] * 2 + ["injected"] * 5
+    assert [window.window_start for window in windows] == days_from("2014-01-01", 49)[::7]
+    straddling = trading_days(sample)
+    straddling = straddling[straddling.sale_date.isin(days_from("2014-01-29", 7))]
+    promos = straddling.promo.mask(straddling.sale_date >= date(2014, 2, 1), 1)
+    assert windows[4].promo_mean == pytest.approx(promos.mean())
+
     warm_up, current = Forecaster.load(spark, output, version=1), Forecaster.load(spark, output)
     assert warm_up.preparation.features == WARMUP_FEATURES
     assert (windows[0].model_from, windows[0].fit_error) == (None, warm_up.summary.fit_error)

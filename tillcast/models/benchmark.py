@@ -7,6 +7,7 @@ from tillcast.functions.numbers import weighted_mean
 from tillcast.functions.retail import is_closed, is_trading
 from tillcast.operators.joins import join_lookup
 from tillcast.operators.selection import RECENT_DAYS, date_span, split_at
+from tillcast.sizing import with_known_size
 from tillcast.workspace import materialize
 
 _KEYS = ("store_id", "promo_state")
@@ -19,7 +20,8 @@ def earlier_and_recent(history: DataFrame, days: int = RECENT_DAYS) -> tuple[Dat
 
 def with_benchmark(recent: DataFrame, earlier: DataFrame) -> DataFrame:
     """The `recent` rows with a `forecast` from `earlier` ones; rows without one are left out."""
-    days, means = _with_promo_state(recent), _store_promo_means(earlier).drop("days")
+    days = _with_promo_state(recent)
+    means = with_known_size(_store_promo_means(earlier).drop("days"))
     return join_lookup(days, means, _KEYS, spread_by="row_id", how="inner").drop("promo_state")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.numbers import is_outlier, weighted_mean
 from tillcast.operators.joins import join_lookup
 from tillcast.operators.ranking import with_running_total
+from tillcast.sizing import with_known_size
 from tillcast.workspace import materialize, small_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -162,6 +163,7 @@ class Distribution:
             F.sum(frequency - present).alias("null_count"),
             weighted_mean(value, present).alias("mean_value"),
         )
+        totals = with_known_size(totals)
         deviation = value - F.col("mean_value")
         variance = F.try_divide(F.sum(frequency * deviation * deviation), F.col("value_count") - 1)
         return (
@@ -176,7 +178,7 @@ class Distribution:
         )
 
     def _values_with(self, per_group: DataFrame) -> DataFrame:
-        values = self.frequencies.where(F.isnotnull("value"))
+        values, per_group = self.frequencies.where(F.isnotnull("value")), with_known_size(per_group)
         return join_lookup(
             values, per_group, self.keys, spread_by="value", how="inner", null_safe=True
         )

@@ -122,3 +122,9 @@ class Scaling:
             for name, mean in self.means.items()
         ]
         return small_table(spark, records, "feature string, mean double, deviation double")
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "Scaling":
+        """The scaling that `as_table` described."""
+        rows = table.collect()
+        return cls({r.feature: r.mean for r in rows}, {r.feature: r.deviation for r in rows})

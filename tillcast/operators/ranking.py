@@ -30,7 +30,7 @@ def with_running_total(
     ranges = materialize(ranges.withColumn("range_no", F.spark_partition_id()))
     range_keys = [*keys, "range_no"]
     total = F.col("range_total")
-    offsets = (
+    offsets = materialize(
         ranges.groupBy(range_keys)
         .agg(F.sum(weight).alias("range_total"))
         .select(*range_keys, (_running_sum(total, keys, "range_no") - total).alias("range_offset"))

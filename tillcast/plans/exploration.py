@@ -13,6 +13,7 @@ from tillcast.operators.joins import join_lookup, with_stores
 from tillcast.operators.ranking import top_per_group
 from tillcast.operators.selection import SEED, first_rows, random_sample
 from tillcast.plans.ingestion import enriched_history
+from tillcast.sizing import with_known_size
 from tillcast.sources.inputs import DAILY_SALES, STORE_PROFILES
 from tillcast.sources.outputs import publish_tables
 from tillcast.workspace import materialize, scratch_folder, small_table
@@ -190,7 +191,7 @@ def competition_distance_effect(spark: SparkSession, data_dir: str) -> DataFrame
     squares = F.sum(pairs * dx * dx) * F.sum(pairs * (dy * dy + F.col("store_variance")))
     defined = varies(distance, distance) & varies(F.col("lowest"), F.col("highest"))
     correlation = F.when(defined, F.try_divide(F.sum(pairs * dx * dy), F.sqrt(squares)))
-    centred = join_lookup(per_store, means, ["store_type"], spread_by="store_id")
+    centred = join_lookup(per_store, with_known_size(means), ["store_type"], spread_by="store_id")
     return centred.groupBy(means.columns).agg(correlation.alias("correlation"))
 
 

@@ -1,6 +1,6 @@
 """The monitoring loop over past data: check each window for drift and retrain when it drifts."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +21,12 @@ from tillcast.operators.selection import rows_before
 from tillcast.sources.inputs import DAILY_SALES, STORE_PROFILES
 from tillcast.workspace import small_table
 
-# The drill: two calm weeks, then five with a lower threshold, into which promotions are forced.
-CALM_REPLAY = Replay(date(2014, 1, 1), date(2014, 1, 15))
-INJECTED_REPLAY = Replay(date(2014, 1, 15), date(2014, 2, 15), threshold=0.1)
-FORCED_PROMO_START = date(2014, 2, 1)
+# The drill, in days from its start: two calm weeks, then five with a lower threshold, in the
+# third of which promotions are forced on.
+CALM_DAYS = 14
+FORCED_PROMO_DAY = 31
+DRILL_DAYS = 45
+INJECTED_THRESHOLD = 0.1
 
 
 def replay_and_retrain(
@@ -60,21 +62,27 @@ def replay_and_retrain(
 
 
 def drift_drill(
-    spark: SparkSession, data_dir: str, model_dir: str, *, settings: ModelSettings = PRODUCTION
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str,
+    *,
+    start: date = MONITORING_START,
+    settings: ModelSettings = PRODUCTION,
 ) -> DataFrame:
     """Rehearse the loop, to prove that a chain-wide change is noticed and leads to a new model.
 
-    A warm-up model is fitted and saved to `model_dir`, which should not be the production one.
-    The phase 'calm' then replays the history as it is, and the phase 'injected' replays it with
-    promotions forced on. The change is made in the query plan only, so no altered copy is ever
-    stored. Returns each phase's windows with the origin and error of the model then current.
+    A warm-up model is fitted on the first reports before `start` and saved to `model_dir`, which
+    should not be the production one. The phase 'calm' then replays the history as it is, and the
+    phase 'injected' goes on with promotions forced on. That change is made in the query plan
+    only, so no altered copy is ever stored. Returns each phase's windows with the origin and
+    error of the model then current.
     """
     history, stores = DAILY_SALES.read(spark, data_dir), STORE_PROFILES.read(spark, data_dir)
-    first_rows = rows_before(history, MONITORING_START, REFIT_ROWS, oldest=True)
-    phases = {
-        "calm": replay_steps(history, CALM_REPLAY),
-        "injected": replay_steps(with_forced_promo(history, FORCED_PROMO_START), INJECTED_REPLAY),
-    }
+    first_rows = rows_before(history, start, REFIT_ROWS, oldest=True)
+    calm = Replay(start, start + timedelta(CALM_DAYS))
+    injected = Replay(calm.end, start + timedelta(DRILL_DAYS), threshold=INJECTED_THRESHOLD)
+    forced = with_forced_promo(history, start + timedelta(FORCED_PROMO_DAY))
+    phases = {"calm": replay_steps(history, calm), "injected": replay_steps(forced, injected)}
     steps = [(phase, *step) for phase, planned in phases.items() for step in planned]
     orders = [FitOrder("warm-up", first_rows, WARMUP_FEATURES), *(order for *_, order in steps)]
     warm_up, *refits = fit_in_turn(orders, stores, settings, model_dir)

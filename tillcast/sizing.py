@@ -1,7 +1,9 @@
-"""Decisions that depend on how large a table is. They use Spark's estimate and run no job."""
+"""Decisions that depend on how large a table is."""
 
 from pyspark.sql import DataFrame
 
+from tillcast.workspace import materialize
+
 # Spark gives a scan no more than one task for this many bytes of files.
 _BYTES_PER_SCAN_TASK = 4 * 2**20
 
@@ -17,6 +19,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
+def with_known_size(totals: DataFrame) -> DataFrame:
+    """An aggregate in a form whose size can be checked before it is used as a lookup.
+
+    Spark takes an aggregate to be about as large as its input. If that is too large to
+    broadcast, the aggregate is stored, which shows how small it really is.
+    """
+    return totals if fits_broadcast(totals) else materialize(totals)
+
+
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Deal an input out evenly if it is so small that its scan would leave most cores idle.
 

@@ -44,11 +44,11 @@ def stream_retrain_on_drift(
 ) -> DataFrame:
     """Watch the reports for drift and answer each request with the newest model of its time.
 
-    The first whole week sets the baseline and gets the first model; every later week that drifts
-    gets another, fitted on the newest reports that had arrived when it closed. Below `output` lie
-    the `models` and the tables `reports`, `baseline`, `checks` (one row per closed week) and
-    `responses`. Returns the responses, each with the version of the model that gave it and the
-    week that this model stems from.
+    Weeks run from the earliest reported day. The first sets the baseline and gets the first model;
+    every later one that drifts gets another, fitted on the newest reports that had arrived when it
+    closed. Below `output` lie the `models` and the tables `reports`, `baseline`, `checks` (one row
+    per closed week) and `responses`. Returns the responses, each with the version of the model
+    that gave it and the week that this model stems from.
     """
     output = output or scratch_folder(spark, "live-loop")
     loop = _LiveLoop(STORE_PROFILES.read(spark, data_dir), settings, threshold, output)
@@ -127,7 +127,6 @@ class _LiveLoop:
 
     def _first_unchecked_day(self, arrived: DataFrame) -> date:
         if not self.checks.exists():
-            # A week that began before the first report lacks weekdays and is no fit baseline.
             return date_span(arrived).first
         (checked,) = self.checks.read().agg(F.max("window_start")).first()
         return checked + timedelta(drift.WINDOW_DAYS)
@@ -136,8 +135,8 @@ class _LiveLoop:
         """The verdicts, in date order, on the weeks from `earliest` on that closed by `today`."""
         closed_on = drift.closing_day()
         counted = (
-            drift.with_window(between_dates(arrived, earliest))
-            .where((F.col("window_start") >= earliest) & (closed_on <= today))
+            drift.with_window(between_dates(arrived, earliest), origin=earliest)
+            .where(closed_on <= date_literal(today))
             .where(is_trading() & drift.is_on_time())
         )
         with cached(drift.window_statistics(counted)) as weeks:
