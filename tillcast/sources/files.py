@@ -51,13 +51,24 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{status.getPath().toString()}:{status.getModificationTime()}:{size}"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` as a full URI, which names its file system."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a small JSON file that readers see either whole or not at all."""
+    write_bytes(spark, path, json.dumps(content, indent=2).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that readers see either whole or not at all."""
     file_system, location = _resolve(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(content, indent=2).encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
@@ -74,6 +85,12 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a scratch folder that this run has made."""
+    file_system, location = _resolve(spark, folder)
+    file_system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -42,10 +42,13 @@ def draft_folder(location: str) -> str:
     return f"{location}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
-def publish(spark: SparkSession, draft: str, **notes: Any) -> Version:
-    """Make a completely written `draft_folder` the newest version of its location."""
+def publish(spark: SparkSession, draft: str, after: int | None = None, **notes: Any) -> Version:
+    """Make a completely written `draft_folder` the newest version of its location.
+
+    A draft that was built on the version `after` is refused if another has followed that since.
+    """
     location, _, name = draft.rpartition("/")
-    number = _newest_number(spark, location) + 1
+    number = (_newest_number(spark, location) if after is None else after) + 1
     files.write_json(spark, _version_file(location, number), {"name": name, "notes": notes})
     return Version(number, draft, notes)
 

@@ -1,10 +1,13 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import io
 import tempfile
 import threading
 import uuid
+import zipfile
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
@@ -13,10 +16,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillcast.errors import TillcastError
+from tillcast.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Small row groups whose size is checked at every row, because one value may hold megabytes.
+_ROW_GROUPS = {"parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _choosing_folder = threading.Lock()
+_shipping = threading.Lock()
+_shipped_to: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,6 +55,22 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make this library importable in the executors' Python workers, once per application."""
+    package = Path(__file__).parent
+    with _shipping:
+        if spark.sparkContext.applicationId in _shipped_to or not package.is_dir():
+            return
+        archive = io.BytesIO()
+        with zipfile.ZipFile(archive, "w") as modules:
+            for module in package.rglob("*.py"):
+                modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        path = f"{scratch_folder(spark, 'library')}.zip"
+        files.write_bytes(spark, path, archive.getvalue())
+        spark.sparkContext.addPyFile(files.qualified(spark, path))
+        _shipped_to.add(spark.sparkContext.applicationId)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table, which cuts the lineage and has a known size."""
     spark = rows.sparkSession
@@ -52,6 +79,46 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+class Scratch:
+    """The intermediate tables of a job in many steps, which go when the `with` block ends.
+
+    A result that is read after the block must be passed to `keep`.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once into a table of this block, and free the shuffle files at once."""
+        folder = scratch_folder(self._spark, "step")
+        cleanup = self._spark.conf.get(_SHUFFLE_CLEANUP)
+        self._spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            rows.write.options(**_ROW_GROUPS).parquet(folder)
+        finally:
+            self._spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+        stored = self._spark.read.schema(rows.schema).parquet(folder)
+        self._folders[stored] = folder
+        return stored
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table that `store` returned outlive the block."""
+        del self._folders[table]
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that `store` returned before the block ends."""
+        for table in tables:
+            files.remove(self._spark, self._folders.pop(table))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block; lost parts are computed again."""
