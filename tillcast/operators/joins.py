@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillcast.sizing import estimated_bytes, fits_broadcast
 
 # Up to this size it is cheaper to copy every row of a lookup than to search for the hot keys.
+# A stream cannot be searched, and any of its keys may turn hot, so its lookup is always copied.
 COPY_ALL_BYTES = 16 * 2**20
 COPIES_OF_ALL = 32
 
@@ -33,12 +34,14 @@ def join_lookup(
     how: str = "left",
     null_safe: bool = False,
     same_keys: DataFrame | None = None,
+    copy_all: bool = True,
 ) -> DataFrame:
     """Append the columns of `lookup` to `rows` by a left or inner join on equal `on` columns.
 
     `spread_by` names a column that differs between the rows of one key. With `null_safe`, a null
-    key matches a null key. If `rows` is costly to compute, `same_keys` may give a cheaper table
-    in which to search for its hot keys.
+    key matches a null key. If `rows` is costly to compute, `same_keys` may give a cheaper
+    table in which to search for its hot keys. Without `copy_all`, only hot keys are ever copied,
+    which suits a lookup that has about as many rows as `rows`.
     """
     keys = {key: f"lookup_{key}" for key in on}
     matches = [
@@ -48,7 +51,7 @@ def join_lookup(
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
     else:
-        copies = _copies(rows if same_keys is None else same_keys, lookup, on)
+        copies = _copies(rows if same_keys is None else same_keys, lookup, on, copy_all)
         lookup = lookup.withColumn("lookup_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
         matches.append(F.pmod(F.hash(spread_by), copies) == F.col("lookup_salt"))
     joined = rows.join(lookup.withColumnsRenamed(keys), matches, how)
@@ -60,12 +63,10 @@ def with_stores(rows: DataFrame, stores: DataFrame, spread_by: str = "row_id") -
     return join_lookup(rows, stores, ["store_id"], spread_by=spread_by)
 
 
-def _copies(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> Column:
+def _copies(rows: DataFrame, lookup: DataFrame, on: Sequence[str], copy_all: bool) -> Column:
     """The number of copies for a key, as an expression that is the same on both sides."""
-    if estimated_bytes(lookup) <= COPY_ALL_BYTES:
+    if rows.isStreaming or (copy_all and estimated_bytes(lookup) <= COPY_ALL_BYTES):
         return F.lit(COPIES_OF_ALL)
-    if rows.isStreaming:
-        return F.lit(1)
     # Equal keys hash alike only if they have the same type. The sample decides where rows meet,
     # never which of them match.
     key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
