@@ -4,9 +4,10 @@ The suffixes at places 1 and 2 modulo 3 are the sample. Their triples are sorted
 string of names is sorted by recursion, and the remaining suffixes are merged in: any two suffixes
 reach sampled places after at most two symbols, so two symbols and one rank decide between them.
 
-Each sort and merge is a `range_sort`, as in the parallel form of Kulla and Sanders (2007). Names
-and ranks hold across all blocks. Suffixes need an order only by their first `depth` symbols, so
-the recursion ends as soon as one triple spans that much, however long the repeats are.
+With a `RangeSorter` each sort and merge runs across the cluster, as in the parallel form of Kulla
+and Sanders (2007), and names and ranks hold across all blocks. With a `TaskSorter` the same steps
+run on one block. Suffixes need an order only by their first `depth` symbols, so the recursion ends
+as soon as one triple spans that much, however long the repeats are.
 """
 
 from dataclasses import dataclass
@@ -14,23 +15,34 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tillcast.llm.range_sort import Block, RangeSorter, SortStep, Splitters, Strings
+from tillcast.llm.range_sort import (
+    Block,
+    RangeSorter,
+    Records,
+    SortStep,
+    Splitters,
+    Strings,
+    TaskSorter,
+)
+
+Sorter = RangeSorter | TaskSorter
+Blocks = DataFrame | Block
 
 _TRIPLE = ("first", "second", "third")
 
 
 @dataclass(frozen=True)
 class Ranks:
-    """Numbers up to `largest` in the order of the suffixes, as the waves of a sort left them."""
+    """Numbers up to `largest` in the order of the suffixes, as a sorter's `run` left them."""
 
-    waves: list[DataFrame]
+    answers: list[DataFrame] | np.ndarray
     largest: int
 
 
 def with_sample_ranks(
-    sorter: RangeSorter, blocks: DataFrame, strings: Strings, splitters: Splitters
-) -> tuple[DataFrame, int]:
-    """Store the blocks with the `ranks` of their sampled suffixes; also return the largest rank."""
+    sorter: Sorter, blocks: Blocks, strings: Strings, splitters: Splitters
+) -> tuple[Blocks, int]:
+    """The blocks with the `ranks` of their sampled suffixes attached, and the largest rank."""
     size, depth = 2 * strings.size // 3 + sorter.block_count, -(-strings.depth // 3)
     radix = strings.largest + 1
     if radix**3 <= 2**32:
@@ -43,27 +55,28 @@ def with_sample_ranks(
         ranks = suffix_ranks(sorter, blocks, Strings(read_names, size, 2**32 - 1, depth))
     else:
         names = _name_triples(sorter, blocks, strings, splitters, sampled=True)
-        named = sorter.attach(blocks.select("block"), names.waves, "names", names.largest)
+        named = sorter.attach(blocks, names.answers, "names", names.largest, alone=True)
         dtype = np.min_scalar_type(names.largest)
 
         def read_names(block: Block) -> np.ndarray:
             return _sampled(np.frombuffer(block["names"], dtype))
 
         ranks = suffix_ranks(sorter, named, Strings(read_names, size, names.largest, depth))
-        sorter.scratch.release(named)
-    return sorter.attach(blocks, ranks.waves, "ranks", ranks.largest), ranks.largest
+        sorter.release(named)
+    return sorter.attach(blocks, ranks.answers, "ranks", ranks.largest), ranks.largest
 
 
-def suffix_ranks(sorter: RangeSorter, blocks: DataFrame, strings: Strings) -> Ranks:
+def suffix_ranks(sorter: Sorter, blocks: Blocks, strings: Strings) -> Ranks:
     """Rank all suffixes; those that agree in their first `depth` symbols come in any order."""
-    splitters = Splitters.sample(blocks, strings, sorter.range_size)
+    splitters = sorter.splitters(blocks, strings)
     if strings.depth <= 3:
         return _name_triples(sorter, blocks, strings, splitters, sampled=False)
     ranked, largest = with_sample_ranks(sorter, blocks, strings, splitters)
 
-    def rank_range(number: int, records: np.ndarray) -> np.ndarray:
-        within = np.empty(len(records), np.int64)
-        within[merged_order(records)] = np.arange(len(records))
+    def rank_range(number: int, records: Records) -> np.ndarray:
+        order = merged_order(records)
+        within = np.empty_like(order)
+        within[order] = np.arange(len(order))
         return splitters.rank(number, within)
 
     step = SortStep(
@@ -75,9 +88,9 @@ def suffix_ranks(sorter: RangeSorter, blocks: DataFrame, strings: Strings) -> Ra
         answer=rank_range,
         answer_tied=lambda ranges: splitters.rank(ranges, 0),
     )
-    waves = sorter.run(ranked, strings, step)
-    sorter.scratch.release(ranked)
-    return Ranks(waves, step.largest)
+    answers = sorter.run(ranked, strings, step)
+    sorter.release(ranked)
+    return Ranks(answers, step.largest)
 
 
 def merge_fields(strings: Strings, largest_rank: int) -> list[tuple[str, np.dtype]]:
@@ -103,7 +116,7 @@ def merge_keys(
     }
 
 
-def merged_order(records: np.ndarray) -> np.ndarray:
+def merged_order(records: Records) -> np.ndarray:
     """The suffix array of one range: the order of records that hold `merge_keys` and a `place`."""
     residues = records["place"] % 3
     near, far = records["near_rank"].copy(), records["far_rank"].copy()
@@ -118,14 +131,14 @@ def merged_order(records: np.ndarray) -> np.ndarray:
     smaller = np.searchsorted(np.sort(after_one[ones]), after_one[zeros])
     smaller += np.searchsorted(np.sort(after_two[twos]), after_two[zeros])
 
-    order = np.full(len(records), -1)
+    order = np.full(len(residues), -1)
     order[np.maximum.accumulate(smaller) + np.arange(len(zeros))] = zeros
     order[order < 0] = sample
     return order
 
 
 def _name_triples(
-    sorter: RangeSorter, blocks: DataFrame, strings: Strings, splitters: Splitters, sampled: bool
+    sorter: Sorter, blocks: Blocks, strings: Strings, splitters: Splitters, sampled: bool
 ) -> Ranks:
     """Name the triples at the sampled places, or at all, in order; equal triples get one name."""
     parts = _TRIPLE[: strings.depth] if not sampled else _TRIPLE
@@ -133,9 +146,9 @@ def _name_triples(
 
     def wanted(block: Block, length: int) -> np.ndarray:
         # The sample includes the string's end, so that no suffix of names runs on into others.
-        return np.resize([False, True, True], length + 1) if sampled else np.ones(length, bool)
+        return np.arange(length + 1, dtype=np.uint32) % 3 > 0 if sampled else np.ones(length, bool)
 
-    def name_range(number: int, records: np.ndarray) -> np.ndarray:
+    def name_range(number: int, records: Records) -> np.ndarray:
         return splitters.rank(number, _dense(_combined(*(records[part] for part in parts))))
 
     step = SortStep(

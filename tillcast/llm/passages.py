@@ -9,6 +9,11 @@ the corpus for nothing. Two lossless steps leave them out:
   nowhere else cannot repeat. Neighbouring windows share anchors, so there are few to count.
 
 Whether a remaining window does repeat, and where it came first, is for the index to decide.
+
+Anchors also show which passages need to meet. All windows with one anchor get the same home, which
+names a short region of one text that holds the anchor. A near copy thus goes to the homes of its
+original in long pieces, and each home is small and can be indexed on its own. Frequent anchors
+would overfill any home, so theirs is the `COMMON_HOME`, which may be of any size.
 """
 
 from dataclasses import dataclass
@@ -27,8 +32,11 @@ from tillcast.sizing import spread_if_small
 from tillcast.workspace import Scratch
 
 RECORDS_PER_BUCKET = 2**19
+COMMON_HOME = 0
+SYMBOLS_PER_HOME = 2048
 
-# The windows of one text that share an anchor. An empty range says that the tag is known to repeat.
+_HOMED_SPAN = np.dtype([*SPAN.descr, ("home", "i4")])
+# The windows of one text that share an anchor. An empty range says that the tag is frequent.
 _ANCHOR = np.dtype([("tag", "u4"), ("owner", "i8"), ("start", "i4"), ("end", "i4")])
 _PLACE_BITS = np.uint64(2**32 - 1)
 
@@ -37,7 +45,7 @@ _PLACE_BITS = np.uint64(2**32 - 1)
 class Candidates:
     """What is left to index, as tables of the caller's scratch block.
 
-    `passages` has `doc_id`, `start`, `size` and the `passage` itself. `copies` has the `doc_id` and
+    `passages` has `doc_id`, `start`, `size`, `home` and the `passage`. `copies` has the `doc_id` and
     `size` of each text that holds a window and equals that of an earlier document, `source_id`.
     """
 
@@ -46,12 +54,13 @@ class Candidates:
 
 
 def find_candidates(
-    docs: DataFrame, unit: Unit, window: int, scratch: Scratch, *, within: bool, sieve: bool
+    docs: DataFrame, unit: Unit, window: int, scratch: Scratch, *, sieve: bool, frequent: int = 2
 ) -> Candidates:
     """Reduce `docs` to the passages whose windows may occur again.
 
-    With `within`, another occurrence in the same document counts. Without `sieve`, every distinct
-    text is a passage as a whole, which is cheaper if nearly all of the corpus repeats.
+    An anchor counts if two texts choose it, or if it is chosen at `frequent` places or more.
+    Without `sieve`, every distinct text goes to the common home as a whole, which is cheaper if
+    nearly all of the corpus repeats.
     """
     texts = spread_if_small(docs.select(F.col("doc_id").cast("long"), "text").dropna())
     digests = scratch.store(
@@ -76,10 +85,11 @@ def find_candidates(
     )
     if sieve:
         symbols = digests.agg(F.sum("size")).first()[0] or 0
-        spans = scratch.store(_spans_with_shared_anchors(texts, unit, window, symbols, within))
+        spans = scratch.store(_spans_with_shared_anchors(texts, unit, window, symbols, frequent))
         spans = spans.join(distinct, "text_key")
     else:
-        whole = F.struct(F.lit(0).alias("start"), F.col("size").alias("end"))
+        edges = F.lit(0).alias("start"), F.col("size").alias("end")
+        whole = F.struct(*edges, F.lit(COMMON_HOME).alias("home"))
         spans = distinct.withColumn("spans", F.array(whole))
     chosen = texts.join(spans.select(F.col("source_id").alias("doc_id"), "spans"), "doc_id")
     passages = scratch.store(_passages(chosen, unit, window))
@@ -88,7 +98,7 @@ def find_candidates(
 
 
 def _spans_with_shared_anchors(
-    texts: DataFrame, unit: Unit, window: int, symbols: int, within: bool
+    texts: DataFrame, unit: Unit, window: int, symbols: int, frequent: int
 ) -> DataFrame:
     """For each `text_key`, the `spans` of windows whose anchor is chosen somewhere else too."""
     gram = max(1, window * 4 // 7)
@@ -101,25 +111,26 @@ def _spans_with_shared_anchors(
             for batch in tasks.sliced(batches, "text")
         )
         for anchors in tasks.gathered(found, RECORDS_PER_BUCKET):
-            shared, undecided = _sift(anchors, within)
+            common, others = _sift(anchors, frequent)
             # The upper half of a hash picks the bucket, and only the lower half is sent.
-            yield tasks.pack((undecided["tag"] >> 32) % buckets, undecided.astype(_ANCHOR))
-            home = scramble(shared["owner"].copy()) % buckets
-            yield tasks.pack(-1 - home.astype(np.int64), shared)
+            yield tasks.pack((others["tag"] >> 32) % buckets, others.astype(_ANCHOR))
+            relays = scramble(common["owner"].copy()) % buckets
+            yield tasks.pack(-1 - relays.astype(np.int64), common)
 
     def find_shared(batches: Batches) -> Batches:
-        undecided = np.empty(0, _ANCHOR)
+        others = np.empty(0, _ANCHOR)
         for batch in batches:
             if batch["bucket"][0].as_py() < 0:
-                shared = tasks.unpack(batch, SPAN)
+                common = tasks.unpack(batch, _HOMED_SPAN)
             else:
-                anchors = tasks.joined([undecided, tasks.unpack(batch, _ANCHOR)], _ANCHOR)
-                shared, undecided = _sift(anchors, within)
-            yield by_owner(shared, buckets)
+                anchors = tasks.joined([others, tasks.unpack(batch, _ANCHOR)], _ANCHOR)
+                common, others = _sift(anchors, frequent)
+            yield by_owner(common, buckets)
+        yield by_owner(_with_homes(others), buckets)
 
     keyed = texts.select(F.xxhash64("text").alias("text_key"), "text")
     anchors = tasks.map_batches(keyed, send_anchors, PACKED)
-    return spans_per_owner(tasks.map_buckets(anchors, find_shared, PACKED), "text_key")
+    return spans_per_owner(tasks.map_buckets(anchors, find_shared, PACKED), "text_key", _HOMED_SPAN)
 
 
 def _anchors(
@@ -153,29 +164,49 @@ def _anchors(
     )
 
 
-def _sift(anchors: np.ndarray, within: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Split anchors into the spans of those that repeat, and the records still to be compared.
+def _sift(anchors: np.ndarray, frequent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The spans of the anchors that are frequent already, and the other records in tag order.
 
-    A tag that repeats is passed on as one empty record, however often it occurred.
+    A frequent tag is passed on as one empty record, however often it occurred.
     """
     anchors = anchors.take(np.argsort(anchors["tag"].copy()))
+    counts = np.diff(tasks.run_starts(anchors["tag"]), append=len(anchors))
+    places = np.flatnonzero(np.repeat(counts > 1, counts))
+    recurring = anchors.take(places)
+
+    # Copies of one text give equal records, which count once.
+    order = np.lexsort([recurring[name] for name in ("start", "owner", "tag")])
+    order = order[tasks.run_starts(*(recurring[name][order] for name in anchors.dtype.names))]
+    recurring = recurring.take(order)
+    tags = tasks.run_starts(recurring["tag"])
+    counts = np.diff(tags, append=len(recurring))
+    is_frequent = (counts >= frequent) | np.logical_or.reduceat(recurring["end"] == 0, tags)
+    is_common = np.repeat(is_frequent, counts)
+
+    stays, markers = np.ones(len(anchors), bool), places[order[tags[is_frequent]]]
+    stays[places] = False
+    stays[places[order[~is_common]]] = stays[markers] = True
+    anchors["end"][markers] = 0
+    common = recurring.compress(is_common & (recurring["end"] > 0))
+    return _spans(common, COMMON_HOME), anchors.compress(stays)
+
+
+def _with_homes(anchors: np.ndarray) -> np.ndarray:
+    """The spans of the anchors, in tag order, that more than one text has chosen."""
     tags = tasks.run_starts(anchors["tag"])
-    leaders = tasks.over_runs(tags, tags, len(anchors))
-    differs = (anchors["owner"] != anchors["owner"][leaders]) | (anchors["end"] == 0)
-    if within:
-        differs |= anchors["start"] != anchors["start"][leaders]
-    repeats = np.logical_or.reduceat(differs, tags)
-    is_shared = tasks.over_runs(repeats, tags, len(anchors))
-    is_alone = tasks.over_runs(np.diff(tags, append=len(anchors)) == 1, tags, len(anchors))
-
-    shared = anchors.compress(is_shared & (anchors["end"] > 0))
-    undecided = [
-        anchors.compress(~is_shared & is_alone),
-        united(anchors.compress(~is_shared & ~is_alone)),
-        tasks.records_of(anchors.dtype, tag=anchors["tag"][tags[repeats]]),
-    ]
-    spans = tasks.records_of(SPAN, **{name: shared[name] for name in SPAN.names})
-    return united(spans), tasks.joined(undecided, anchors.dtype)
+    counts, owners = np.diff(tags, append=len(anchors)), anchors["owner"].copy()
+    hosts = np.minimum.reduceat(owners, tags)
+    is_shared = hosts != np.maximum.reduceat(owners, tags)
+    starts = np.where(owners == np.repeat(hosts, counts), anchors["start"], 0)
+    regions = hosts + np.maximum.reduceat(starts, tags) // SYMBOLS_PER_HOME
+    homes = (scramble(regions[is_shared]) >> 34) + COMMON_HOME + 1
+    shared = anchors.compress(np.repeat(is_shared, counts))
+    return _spans(shared, np.repeat(homes, counts[is_shared]))
+
+
+def _spans(anchors: np.ndarray, homes: np.ndarray | int) -> np.ndarray:
+    fields = {name: anchors[name] for name in SPAN.names}
+    return united(tasks.records_of(_HOMED_SPAN, **fields, home=homes))
 
 
 def _passages(chosen: DataFrame, unit: Unit, window: int, most_windows: int = 2**15) -> DataFrame:
@@ -193,9 +224,10 @@ def _passages(chosen: DataFrame, unit: Unit, window: int, most_windows: int = 2*
                     "doc_id": batch["doc_id"].take(rows),
                     "start": (starts - texts.bounds[rows]).astype(np.int32),
                     "size": (ends - starts).astype(np.int32),
+                    "home": batch["spans"].flatten().field("home").take(spans),
                     "passage": pa.array(texts.excerpts(starts, ends), pa.binary()),
                 }
             )
 
-    schema = "doc_id long, start int, size int, passage binary"
+    schema = "doc_id long, start int, size int, home int, passage binary"
     return tasks.map_batches(chosen, cut_passages, schema)

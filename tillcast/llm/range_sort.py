@@ -9,6 +9,7 @@ range stays small however often a passage repeats.
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,8 @@ from tillcast.workspace import Scratch
 MOST_RANGES = 2**16
 SAMPLES_PER_RANGE = 32
 
-Block = dict[str, int | bytes | list]
+Block = dict[str, Any]
+Records = np.ndarray | dict[str, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -62,12 +64,17 @@ class Splitters:
     prefixes: np.ndarray
     capacity: int
 
+    @classmethod
+    def none(cls, strings: Strings) -> "Splitters":
+        """One range for all suffixes."""
+        return cls(np.empty((0, strings.depth), strings.dtype), 2 * strings.size + 2)
+
     @classmethod
     def sample(cls, blocks: DataFrame, strings: Strings, range_size: int) -> "Splitters":
         """Splitters that leave about `range_size` suffixes between them."""
         range_size = max(range_size, strings.size // MOST_RANGES, SAMPLES_PER_RANGE)
         if strings.size <= range_size:
-            return cls(np.empty((0, strings.depth), strings.dtype), 2 * range_size)
+            return cls.none(strings)
 
         def sample_suffixes(batches: Batches) -> Batches:
             for block in blocks_of(batches):
@@ -142,7 +149,7 @@ class SortStep:
     largest: int
     wanted: Callable[[Block, int], np.ndarray]
     describe: Callable[[Block, np.ndarray, np.ndarray], dict[str, np.ndarray]]
-    answer: Callable[[int, np.ndarray], np.ndarray]
+    answer: Callable[[int, Records], np.ndarray]
     answer_tied: Callable[[np.ndarray], np.ndarray]
 
 
@@ -155,6 +162,10 @@ class RangeSorter:
     range_size: int
     wave_bytes: int
 
+    def splitters(self, blocks: DataFrame, strings: Strings) -> Splitters:
+        """Splitters for ranges that fit a task."""
+        return Splitters.sample(blocks, strings, self.range_size)
+
     def run(self, blocks: DataFrame, strings: Strings, step: SortStep) -> list[DataFrame]:
         """Sort, and return each wave's answers as a stored table that `attach` reads."""
         place = [("block", np.min_scalar_type(self.block_count)), ("place", "u4")]
@@ -169,10 +180,10 @@ class RangeSorter:
         ]
 
     def attach(
-        self, blocks: DataFrame, waves: list[DataFrame], name: str, largest: int
+        self, blocks: DataFrame, waves: list[DataFrame], name: str, largest: int, alone: bool = False
     ) -> DataFrame:
-        """Store `blocks` with the answers by place as a binary column, and release the waves."""
-        dtype = np.min_scalar_type(largest)
+        """Store the answers by place as a binary column, `alone` or beside those of `blocks`."""
+        blocks, dtype = blocks.select("block") if alone else blocks, np.min_scalar_type(largest)
 
         def attach_answers(block: pa.Table, parts: pa.Table) -> pa.Table:
             values = np.zeros(max(parts["length"].to_pylist(), default=0), dtype)
@@ -189,6 +200,38 @@ class RangeSorter:
         self.scratch.release(*waves)
         return attached
 
+    def release(self, blocks: DataFrame) -> None:
+        """Remove what `attach` stored."""
+        self.scratch.release(blocks)
+
+
+class TaskSorter:
+    """The steps of a `RangeSorter` for a single block inside a task, which is all one range."""
+
+    block_count = 1
+
+    def splitters(self, block: Block, strings: Strings) -> Splitters:
+        """No splitters."""
+        return Splitters.none(strings)
+
+    def run(self, block: Block, strings: Strings, step: SortStep) -> np.ndarray:
+        """The answers by place, up to the last one that was asked about."""
+        symbols, length = strings.padded(block)
+        places = np.flatnonzero(step.wanted(block, length))
+        answers = np.zeros(places[-1] + 1, np.min_scalar_type(step.largest))
+        records = step.describe(block, symbols, places) | {"place": places.astype(np.uint32)}
+        answers[places] = step.answer(0, records)
+        return answers
+
+    def attach(
+        self, block: Block, answers: np.ndarray, name: str, largest: int, alone: bool = False
+    ) -> Block:
+        """The answers, `alone` or beside what the block holds."""
+        return ({} if alone else block) | {name: answers.tobytes()}
+
+    def release(self, block: Block) -> None:
+        """Nothing is stored."""
+
 
 def blocks_of(batches: Batches) -> Iterator[Block]:
     """The rows of a table of blocks, one at a time."""

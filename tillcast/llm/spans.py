@@ -30,27 +30,30 @@ def by_owner(ranges: np.ndarray, buckets: int) -> pa.RecordBatch:
     return pack(scramble(ranges["owner"].copy()) % buckets, ranges)
 
 
-def spans_per_owner(packed: DataFrame, owner: str) -> DataFrame:
-    """For `SPAN` records packed `by_owner`: each owner with its maximal `spans`, in order."""
+def spans_per_owner(packed: DataFrame, owner: str, dtype: np.dtype = SPAN) -> DataFrame:
+    """For ranges packed `by_owner`: each owner with its maximal `spans`, in order."""
 
     def unite_spans(rows: pa.Table) -> pa.Table:
-        spans = united(unpack(rows, SPAN))
+        spans = united(unpack(rows, dtype))
         firsts = run_starts(spans["owner"])
-        column = spans_column(np.append(firsts, len(spans)), spans["start"], spans["end"])
+        fields = {name: spans[name] for name in dtype.names[1:]}
+        column = spans_column(np.append(firsts, len(spans)), **fields)
         return pa.table({owner: spans["owner"][firsts], "spans": column})
 
-    return map_buckets(packed, unite_spans, f"{owner} long, spans {SPANS_TYPE}")
+    members = ",".join(f"{name}:int" for name in dtype.names[1:])
+    return map_buckets(packed, unite_spans, f"{owner} long, spans array<struct<{members}>>")
 
 
-def spans_column(offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """A column of `SPANS_TYPE` whose row `i` holds the ranges `offsets[i]:offsets[i + 1]`."""
-    edges = [pa.array(starts, pa.int32()), pa.array(ends, pa.int32())]
-    pairs = pa.StructArray.from_arrays(edges, ["start", "end"])
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pairs)
+def spans_column(offsets: np.ndarray, **fields: np.ndarray) -> pa.Array:
+    """A column of lists of spans, whose row `i` holds the spans `offsets[i]:offsets[i + 1]`."""
+    members = [pa.array(values, pa.int32()) for values in fields.values()]
+    spans = pa.StructArray.from_arrays(members, list(fields))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), spans)
 
 
 def flat_spans(spans: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, start and end of each span, counted through a batch of texts with these bounds."""
     rows = np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0).to_numpy())
-    starts, ends = (edge.to_numpy() + bounds[rows] for edge in spans.flatten().flatten())
+    members = spans.flatten()
+    starts, ends = (members.field(name).to_numpy() + bounds[rows] for name in ("start", "end"))
     return rows, np.minimum(starts, bounds[rows + 1]), np.minimum(ends, bounds[rows + 1])

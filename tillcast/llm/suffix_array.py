@@ -4,6 +4,10 @@ In the suffix array, all suffixes that begin with the same `window` bytes are ne
 task merges one range of the array, compares the prefixes of adjacent suffixes by a 64-bit
 fingerprint, and marks in every run of equal ones those outside its earliest document. The array
 is used where it is made and never stored.
+
+Equal strings share a home (see `passages`), so the array falls into independent parts. That of the
+common home may be of any size, and each of its sorts runs across the cluster. The other homes are
+small and are gathered into shards, whose sorts run side by side without any further shuffle.
 """
 
 import numpy as np
@@ -12,19 +16,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm import difference_cover, tasks
-from tillcast.llm.passages import find_candidates
-from tillcast.llm.range_sort import Block, RangeSorter, SortStep, Splitters, Strings, blocks_of
+from tillcast.llm.difference_cover import Blocks, Sorter
+from tillcast.llm.passages import COMMON_HOME, find_candidates
+from tillcast.llm.range_sort import (
+    Block,
+    RangeSorter,
+    Records,
+    SortStep,
+    Strings,
+    TaskSorter,
+    blocks_of,
+)
 from tillcast.llm.spans import SPAN, by_owner, flat_spans, spans_per_owner
 from tillcast.llm.tasks import PACKED, Batches
 from tillcast.llm.texts import Texts, covered, offsets_of, range_hashes
 from tillcast.workspace import Scratch
 
+# An anchor that is chosen this often belongs to the common home, which bounds all other homes.
+FREQUENT_ANCHOR = 256
+
 # One wave of a sort shuffles this many times the indexed bytes, or else the least bytes below.
-WAVE_FACTOR = 5
-LEAST_WAVE_BYTES = 2**29
+WAVE_FACTOR = 12
+LEAST_WAVE_BYTES = 2**28
 
 # A suffix that begins like a splitter is answered with the splitter's range, which is odd.
 _REPEATED = 2
+# Suffixes yield few ranges, so those of this many tasks fit one.
+_TASKS_PER_BUCKET = 4
 
 
 def remove_repeated_bytes(
@@ -60,32 +78,65 @@ def repeated_spans(
     if window < 3:
         raise ValueError("A window holds at least three bytes")
     with Scratch(docs.sparkSession) as scratch:
-        found = find_candidates(docs, Texts, window, scratch, within=False, sieve=sieve)
-        size = found.passages.agg(F.sum("size")).first()[0]
-        whole = F.array(F.struct(F.lit(0).alias("start"), F.col("size").alias("end")))
-        spans = found.copies.select("doc_id", whole.alias("spans"))
-        if size:
-            count = size // (2 * suffixes_per_task) + 1
-            blocks = scratch.store(_blocks(found.passages, count))
-            scratch.release(found.passages)
+        found = find_candidates(docs, Texts, window, scratch, sieve=sieve, frequent=FREQUENT_ANCHOR)
+        is_common = F.col("home") == COMMON_HOME
+        sizes = dict(found.passages.groupBy(is_common).sum("size").collect())
+        buckets = sum(sizes.values()) // suffixes_per_task // _TASKS_PER_BUCKET + 1
+
+        shards = sizes.get(False, 0) // suffixes_per_task + 1
+        ranges = _index_shards(found.passages.where(~is_common), shards, window, buckets)
+        if size := sizes.get(True):
             wave_bytes = max(WAVE_FACTOR * size, LEAST_WAVE_BYTES)
-            sorter = RangeSorter(scratch, count, suffixes_per_task, wave_bytes)
-            spans = spans.union(_index(sorter, blocks, Strings(_symbols, size, 255, window)))
+            sorter = RangeSorter(scratch, size // suffixes_per_task + 1, suffixes_per_task, wave_bytes)
+            common = _index_across(sorter, found.passages.where(is_common), size, window, buckets)
+            ranges = ranges.union(common)
+
+        whole = F.array(F.struct(F.lit(0).alias("start"), F.col("size").alias("end")))
+        spans = spans_per_owner(ranges, "doc_id").union(found.copies.select("doc_id", whole))
         return scratch.keep(scratch.store(spans.groupBy("doc_id").agg(F.min("spans").alias("spans"))))
 
 
-def _blocks(passages: DataFrame, count: int) -> DataFrame:
-    """Deal the passages into `count` strings, each with the origin of its passages."""
+def _index_shards(passages: DataFrame, shards: int, window: int, buckets: int) -> DataFrame:
+    """The repeated ranges in small homes, packed by document."""
+
+    def index_shard(rows: pa.Table) -> pa.Table:
+        block = _as_block(rows)
+        marked, largest = _mark_repeats(TaskSorter(), block, len(block["text"]), window)
+        _, doc_ids, starts = _marks(marked, largest)
+        return pa.table(_ranges(doc_ids, starts, window, buckets))
+
+    dealt = passages.withColumn("bucket", F.col("home") % shards)
+    return tasks.map_buckets(dealt, index_shard, PACKED)
+
+
+def _index_across(
+    sorter: RangeSorter, passages: DataFrame, size: int, window: int, buckets: int
+) -> DataFrame:
+    """The repeated ranges in passages of any total `size`, packed by document."""
 
     def join_passages(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-        origins = {f"{name}s": [rows[name].to_numpy()] for name in ("doc_id", "start", "size")}
-        text = Texts.of(rows["passage"]).data.tobytes()
-        return pa.table({"block": rows["bucket"][:1], "text": [text], **origins})
+        return pa.Table.from_pylist([{"block": rows["bucket"][0].as_py(), **_as_block(rows)}])
 
-    dealt = passages.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "start"), F.lit(count)))
+    block = F.pmod(F.xxhash64("doc_id", "start"), F.lit(sorter.block_count))
     schema = "block long, text binary, doc_ids array<long>, starts array<int>, sizes array<int>"
-    return tasks.map_buckets(dealt, join_passages, schema)
+    blocks = tasks.map_buckets(passages.withColumn("bucket", block), join_passages, schema)
+    marked, largest = _mark_repeats(sorter, sorter.scratch.store(blocks), size, window)
+    earliest = _earliest_at_splitters(marked, largest)
+
+    def send_ranges(batches: Batches) -> Batches:
+        for block in blocks_of(batches):
+            marks, doc_ids, starts = _marks(block, largest)
+            repeats = (marks == _REPEATED) | (doc_ids > earliest[marks])
+            yield _ranges(doc_ids[repeats], starts[repeats], window, buckets)
+
+    return tasks.map_batches(marked.drop("text"), send_ranges, PACKED)
+
+
+def _as_block(passages: pa.Table) -> Block:
+    """Passages as one string, with the origin of each."""
+    passages = passages.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    origins = {f"{name}s": passages[name].to_numpy() for name in ("doc_id", "start", "size")}
+    return {"text": Texts.of(passages["passage"]).data.tobytes(), **origins}
 
 
 def _symbols(block: Block) -> np.ndarray:
@@ -101,10 +152,10 @@ def _origins(block: Block, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(block["doc_ids"], counts), places + np.repeat(shifts, counts)
 
 
-def _index(sorter: RangeSorter, blocks: DataFrame, strings: Strings) -> DataFrame:
-    """Sort the suffixes that hold a whole window, and return the spans of those that repeat."""
-    window = strings.depth
-    splitters = Splitters.sample(blocks, strings, sorter.range_size)
+def _mark_repeats(sorter: Sorter, blocks: Blocks, size: int, window: int) -> tuple[Blocks, int]:
+    """The blocks with `marks` on the suffixes whose window repeats, and the largest mark."""
+    strings = Strings(_symbols, size, 255, window)
+    splitters = sorter.splitters(blocks, strings)
     ranked, largest_rank = difference_cover.with_sample_ranks(sorter, blocks, strings, splitters)
 
     def whole_windows(block: Block, length: int) -> np.ndarray:
@@ -126,13 +177,12 @@ def _index(sorter: RangeSorter, blocks: DataFrame, strings: Strings) -> DataFram
         answer=lambda number, records: _compare_neighbours(records),
         answer_tied=lambda ranges: ranges,
     )
-    waves = sorter.run(ranked, strings, step)
-    sorter.scratch.release(ranked)
-    marked = sorter.attach(blocks.drop("text"), waves, "marks", step.largest)
-    return _spans(marked, step.largest, window, sorter.block_count)
+    answers = sorter.run(ranked, strings, step)
+    sorter.release(ranked)
+    return sorter.attach(blocks, answers, "marks", step.largest), step.largest
 
 
-def _compare_neighbours(records: np.ndarray) -> np.ndarray:
+def _compare_neighbours(records: Records) -> np.ndarray:
     """Merge one range of the suffix array, and mark the suffixes that repeat a smaller id."""
     order = difference_cover.merged_order(records)
     runs = tasks.run_starts(records["prefix"][order])
@@ -143,35 +193,36 @@ def _compare_neighbours(records: np.ndarray) -> np.ndarray:
     return marks
 
 
-def _spans(marked: DataFrame, largest_mark: int, window: int, buckets: int) -> DataFrame:
-    """Turn marks into spans. The runs at splitters, which met in no task, are settled first."""
+def _marks(block: Block, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each mark of a block, with the document and offset of its suffix."""
+    marks = np.frombuffer(block["marks"], np.min_scalar_type(largest))
+    places = np.flatnonzero(marks)
+    return marks[places].astype(np.int64), *_origins(block, places)
 
-    def marks_of(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        marks = np.frombuffer(block["marks"], np.min_scalar_type(largest_mark))
-        places = np.flatnonzero(marks)
-        return marks[places].astype(np.int64), *_origins(block, places)
 
-    def earliest_at_splitters(batches: Batches) -> Batches:
-        for marks, doc_ids, _ in map(marks_of, blocks_of(batches)):
+def _earliest_at_splitters(marked: DataFrame, largest: int) -> np.ndarray:
+    """By mark, the smallest id in the runs at splitters, whose suffixes have met in no task."""
+
+    def earliest_in_block(batches: Batches) -> Batches:
+        for block in blocks_of(batches):
+            marks, doc_ids, _ = _marks(block, largest)
             tied = pa.table({"mark": marks, "doc_id": doc_ids}).filter(marks != _REPEATED)
             least = tied.group_by("mark", use_threads=False).aggregate([("doc_id", "min")])
             yield from least.to_batches()
 
-    found = tasks.map_batches(marked, earliest_at_splitters, "mark long, doc_id_min long")
-    earliest = np.zeros(largest_mark + 1, np.int64)
+    found = tasks.map_batches(marked.drop("text"), earliest_in_block, "mark long, doc_id_min long")
+    earliest = np.zeros(largest + 1, np.int64)
     for mark, doc_id in found.groupBy("mark").min("doc_id_min").collect():
         earliest[mark] = doc_id
+    return earliest
 
-    def send_spans(batches: Batches) -> Batches:
-        for marks, doc_ids, starts in map(marks_of, blocks_of(batches)):
-            repeats = (marks == _REPEATED) | (doc_ids > earliest[marks])
-            doc_ids, starts = doc_ids[repeats], starts[repeats]
-            runs = tasks.run_starts(doc_ids, starts - np.arange(len(starts)))
-            ends = np.maximum.reduceat(starts, runs) + window
-            spans = tasks.records_of(SPAN, owner=doc_ids[runs], start=starts[runs], end=ends)
-            yield by_owner(spans, buckets)
 
-    return spans_per_owner(tasks.map_batches(marked, send_spans, PACKED), "doc_id")
+def _ranges(doc_ids: np.ndarray, starts: np.ndarray, window: int, buckets: int) -> pa.RecordBatch:
+    """The windows at these places, with each run of consecutive ones as a single range."""
+    runs = tasks.run_starts(doc_ids, starts - np.arange(len(starts)))
+    ends = np.maximum.reduceat(starts, runs) + window
+    ranges = tasks.records_of(SPAN, owner=doc_ids[runs], start=starts[runs], end=ends)
+    return by_owner(ranges, buckets)
 
 
 def _cut_bytes(column: pa.Array, spans: pa.Array) -> pa.Array:

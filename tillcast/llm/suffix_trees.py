@@ -77,7 +77,7 @@ def maximal_repeats(
         raise ValueError("A window holds at least one word")
     spark = docs.sparkSession
     with Scratch(spark) as scratch:
-        found = find_candidates(docs, Words, window, scratch, within=True, sieve=sieve)
+        found = find_candidates(docs, Words, window, scratch, sieve=sieve)
         totals = F.sum(F.col("size") - window + 1), F.sum(F.octet_length("passage"))
         count, size = (total or 0 for total in found.passages.agg(*totals).first())
         groups = count // suffixes_per_group + 1
@@ -275,7 +275,7 @@ def _cut_words(texts: pa.Array, repeats: pa.Array) -> pa.Array:
         "n_removed": np.bincount(rows, ends - starts, len(words)).astype(np.int64),
         "kept_text": pc.if_else(texts.is_valid(), kept, None),
         "removed": spans_column(
-            np.searchsorted(rows, np.arange(len(words) + 1)), starts - first, ends - first
+            np.searchsorted(rows, np.arange(len(words) + 1)), start=starts - first, end=ends - first
         ),
     }
     return pa.record_batch(fields).to_struct_array()
