@@ -91,9 +91,8 @@ class Mix:
             "pieces", lambda p: p.withField("tokens", F.slice("words", p.start + 1, p.length))
         )
         # Going through a generator splits each text once rather than once for every piece.
-        split = _one_row_per_id(docs).join(wanted, "doc_id").select(
-            "pieces", F.explode(F.array(words("text"))).alias("words")
-        )
+        texts = _one_row_per_id(docs.select("doc_id", "text")).join(wanted, "doc_id")
+        split = texts.select("pieces", F.explode(F.array(words("text"))).alias("words"))
         in_order = F.sort_array(F.collect_list(F.struct("place", "tokens")))
         return (
             split.select(F.inline(cut))
