@@ -6,6 +6,7 @@ is still crowded is cut again, by the same argument on its remaining bits. No bu
 none is joined while it is large.
 """
 
+import json
 from functools import reduce
 from itertools import combinations
 
@@ -21,7 +22,7 @@ from tillcast.llm.tasks import per_text
 from tillcast.llm.texts import Words
 from tillcast.operators.joins import join_lookup
 from tillcast.sizing import spread_if_small
-from tillcast.workspace import Scratch, small_table
+from tillcast.workspace import Scratch
 
 SEED = 42
 BUCKET_SIZE = 256
@@ -98,31 +99,22 @@ def close_pairs(
     """
     if not 0 <= max_distance < 64:
         raise ValueError("The distance lies between 0 and 63 bits")
-    spark, bucket = classes.sparkSession, ["mask", "key"]
-    members, masks, pairs = classes.withColumn("mask", F.lit(0).cast("long")), [0], []
+    bucket, mask = ["mask", "key"], F.col("mask")
+    members, masks, pairs = classes.withColumn("mask", F.lit(0)), [0], []
     while masks:
-        finer = [
-            {"mask": mask, "finer": child, "final": _free_bits(child) <= max_distance}
-            for mask in masks
-            for child in _finer_masks(mask, max_distance)
-        ]
-        cuts = small_table(spark, finer, "mask long, finer long, final boolean")
-        members = join_lookup(members, cuts, ["mask"], spread_by="node", how="inner").select(
-            "node",
-            "fingerprint",
-            "final",
-            F.col("finer").alias("mask"),
-            F.col("fingerprint").bitwiseAND(F.col("finer")).alias("key"),
-        )
-        sizes = members.groupBy(*bucket, "final").count().where(F.col("count") > 1)
-        is_crowded = (F.col("count") > bucket_size) & ~F.col("final")
+        cuts = json.dumps({crowded: _finer_masks(crowded, max_distance) for crowded in masks})
+        finer = F.from_json(F.lit(cuts), "map<string, array<long>>")[mask.cast("string")]
+        members = members.select("node", "fingerprint", F.explode(finer).alias("mask"))
+        members = members.withColumn("key", F.col("fingerprint").bitwiseAND(mask))
+        sizes = members.groupBy(bucket).count().where(F.col("count") > 1)
+        is_crowded = (F.col("count") > bucket_size) & (F.bit_count(mask) < 64 - max_distance)
         shared = scratch.store(sizes.select(*bucket, is_crowded.alias("crowded")))
         members = scratch.store(
             join_lookup(members, shared, bucket, spread_by="node", how="inner", copy_all=False)
         )
         pairs.append(_verified_pairs(members.where(~F.col("crowded")), max_distance))
-        members = members.where("crowded").select("node", "fingerprint", "mask")
-        masks = [mask for (mask,) in shared.where("crowded").select("mask").distinct().collect()]
+        members = members.where("crowded")
+        masks = [row.mask for row in shared.where("crowded").select("mask").distinct().collect()]
     return reduce(DataFrame.union, pairs)
 
 
@@ -135,10 +127,6 @@ def _verified_pairs(members: DataFrame, max_distance: int) -> DataFrame:
     return members.join(others, ["mask", "key"]).where(is_link).select("node", "other")
 
 
-def _free_bits(mask: int) -> int:
-    return 64 - (mask % 2**64).bit_count()
-
-
 def _finer_masks(mask: int, max_distance: int) -> list[int]:
     """Masks with more bits, on one of which two close fingerprints that agree on `mask` agree."""
     free = [1 << bit if bit < 63 else -(2**63) for bit in range(64) if not mask >> bit & 1]
