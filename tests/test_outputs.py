@@ -12,6 +12,7 @@ from tillcast import workspace
 from tillcast.errors import MissingInputError, TillcastError
 from tillcast.plans.benchmark import benchmark_submission
 from tillcast.plans.runs import collect_run_logs
+from tillcast.sources import files
 from tillcast.sources.outputs import Table, read_submission, write_submission
 from tillcast.sources.run_log import log_runs, read_run_log
 
@@ -127,3 +128,30 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     with pytest.raises(TillcastError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     context.setCheckpointDir.assert_not_called()
+
+
+@pytest.mark.parametrize("partition", [None, "key"])
+def test_a_hundred_batches_leave_few_folders(spark, output, partition):
+    Table(spark, output).append(frame(spark, COUNTS, [("a", 0)]), 0, partition and F.col(partition))
+    earlier_run = set(Path(output).rglob("*.parquet"))
+    table, most_files = Table(spark, output, keeps_versions=3), 0
+    for batch_id in range(1, 100 if partition else 12):
+        table.append(
+            frame(spark, COUNTS, [("a", batch_id)]), batch_id, partition and F.col(partition)
+        )
+        most_files = max(most_files, len(table.read().inputFiles()))
+    assert sorted(values(table.read(), "total")) == list(range(batch_id + 1))
+    stored = set(Path(output).rglob("*.parquet"))
+    assert most_files <= 11 and len(stored) <= 20 and earlier_run <= stored
+
+
+def test_scratch_tables_go_with_their_block_unless_they_are_kept(spark):
+    with workspace.Scratch(spark) as scratch:
+        passing, kept = scratch.store(spark.range(3)), scratch.keep(scratch.store(spark.range(2)))
+    assert not files.exists(spark, passing.inputFiles()[0]) and kept.count() == 2
+
+
+def test_only_many_rows_need_files(spark):
+    assert not workspace.materialize_few(spark.range(3)).inputFiles()
+    many = workspace.materialize_few(spark.range(20_000))
+    assert many.inputFiles() and many.count() == 20_000

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.operators.joins import join_lookup
-from tillcast.workspace import materialize
+from tillcast.workspace import materialize, materialize_few
 
 # The most rows that one task is given to sort.
 ROWS_PER_SORT = 2_000_000
@@ -30,7 +30,7 @@ def with_running_total(
     ranges = materialize(ranges.withColumn("range_no", F.spark_partition_id()))
     range_keys = [*keys, "range_no"]
     total = F.col("range_total")
-    offsets = materialize(
+    offsets = materialize_few(
         ranges.groupBy(range_keys)
         .agg(F.sum(weight).alias("range_total"))
         .select(*range_keys, (_running_sum(total, keys, "range_no") - total).alias("range_offset"))

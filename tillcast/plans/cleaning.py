@@ -16,7 +16,7 @@ from tillcast.operators.joins import join_lookup
 from tillcast.plans.ingestion import enriched_history
 from tillcast.sources.inputs import COUNTRY_SALES, DAILY_SALES
 from tillcast.sources.outputs import Table
-from tillcast.workspace import materialize, scratch_folder
+from tillcast.workspace import materialize_few, scratch_folder
 
 # A quartile of the monthly screening is off by at most one rank in this many.
 _SCREENING_ACCURACY = 2000
@@ -77,7 +77,7 @@ def approx_outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     quartiles = F.percentile_approx(value.cast("double"), [0.25, 0.75], _SCREENING_ACCURACY)
     low, high = iqr_fences(quartiles[0], quartiles[1])
-    fences = materialize(
+    fences = materialize_few(
         values.groupBy(keys).agg(
             F.count("*").alias("value_count"),
             quartiles[0].alias("q1"),

@@ -36,13 +36,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def last_name(spark: SparkSession, folder: str, glob: str) -> str | None:
-    """The greatest name in `folder` that matches `glob`, without fetching all the others."""
-    file_system, pattern = _resolve(spark, f"{as_glob(folder)}/{glob}")
-    entries = file_system.globStatus(pattern)
-    return entries[-1].getPath().getName() if entries else None
-
-
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Text that changes when the file at `path` is rewritten or the folder gains or loses files."""
     file_system, location = _resolve(spark, path)
@@ -86,11 +79,17 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def remove(spark: SparkSession, folder: str) -> None:
-    """Delete a scratch folder that this run has made."""
+    """Delete a folder that this run has made."""
     file_system, location = _resolve(spark, folder)
     file_system.delete(location, True)
 
 
+def remove_on_exit(spark: SparkSession, folder: str) -> None:
+    """Have a scratch folder that this run has made deleted when the driver ends."""
+    file_system, location = _resolve(spark, folder)
+    file_system.deleteOnExit(location)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

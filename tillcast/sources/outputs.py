@@ -12,8 +12,9 @@ time.
 """
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from typing import Any
 
@@ -27,6 +28,13 @@ from tillcast.sources import files
 
 _PARTITION = "part"
 
+# So many folders of a partition that hold equally many appends are rewritten as one. A partition
+# thus has few folders after any number of batches, and a row is rewritten only a few times.
+FOLDERS_PER_TIER = 5
+
+# How long the tables of a stream keep superseded folders for readers that are still at work.
+STREAM_KEEPS_VERSIONS = 20
+
 
 @dataclass(frozen=True)
 class Version:
@@ -68,11 +76,17 @@ class Table:
 
     A stream passes its `batch_id` along with the rows. A micro-batch that runs again after a
     restart is then recognised and changes nothing. A `partition` is an expression with few
-    values, written as plain text, such as the month.
+    values, written as plain text, such as the day.
+
+    With `keeps_versions`, a folder that this very object has written is removed that many versions
+    after it was superseded. Nothing else is ever removed.
     """
 
     spark: SparkSession
     location: str
+    keeps_versions: int | None = None
+    # The folders written through this object, each with the last version that named it.
+    _written: dict[str, int] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
         """Whether anything has been published."""
@@ -83,12 +97,10 @@ class Table:
         notes = self._notes()
         if not notes:
             raise MissingInputError(f"No table has been written at {self.location}")
-        folders = [
-            files.as_glob(f"{self.location}/{folder}")
-            for folder, partition in notes["folders"].items()
-            if partitions is None or partition in partitions
-        ]
-        return self.spark.read.schema(StructType.fromJson(notes["schema"])).parquet(*folders)
+        chosen = notes["folders"].items()
+        return self._scan(
+            notes, [f for f, held in chosen if partitions is None or held in partitions]
+        )
 
     def read_alongside(self, rows: DataFrame, partition: Column) -> DataFrame:
         """The current rows of just those partitions that `rows` fall into."""
@@ -102,10 +114,10 @@ class Table:
     def append(
         self, rows: DataFrame, batch_id: int | None = None, partition: Column | None = None
     ) -> None:
-        """Add `rows` to the table."""
+        """Add `rows` to the table, and compact the folders that many appends have left."""
         notes = self._notes()
         if not _holds_batch(notes, batch_id):
-            self._write(rows, notes, partition, batch_id)
+            self._compact(self._write(rows, notes, partition, batch_id), partition)
 
     def merge(
         self,
@@ -131,6 +143,22 @@ class Table:
         version = find_version(self.spark, self.location)
         return version.notes if version else {}
 
+    def _scan(self, notes: Mapping[str, Any], folders: Collection[str]) -> DataFrame:
+        paths = [files.as_glob(f"{self.location}/{folder}") for folder in folders]
+        return self.spark.read.schema(StructType.fromJson(notes["schema"])).parquet(*paths)
+
+    def _compact(self, notes: dict[str, Any], partition: Column | None) -> None:
+        while True:
+            kinds = {f: (notes["tiers"].get(f, 0), held) for f, held in notes["folders"].items()}
+            full = {kind for kind, n in Counter(kinds.values()).items() if n >= FOLDERS_PER_TIER}
+            if not full:
+                return
+            tier = min(tier for tier, _ in full)
+            small = {folder for folder, kind in kinds.items() if kind in full and kind[0] == tier}
+            others = {f: held for f, held in notes["folders"].items() if f not in small}
+            kept = notes | {"folders": others}
+            notes = self._write(self._scan(notes, small), kept, partition, tier=tier + 1)
+
     def _write(
         self,
         rows: DataFrame,
@@ -138,12 +166,13 @@ class Table:
         partition: Column | None = None,
         batch_id: int | None = None,
         supersede: bool = False,
-    ) -> None:
-        """Publish a version whose notes list each current folder with its partition."""
+        tier: int = 0,
+    ) -> dict[str, Any]:
+        """Publish a version, and return its notes: each current folder's partition and tier."""
         draft = draft_folder(self.location)
         name = draft.rpartition("/")[2]
         if partition is None:
-            rows.write.parquet(draft)
+            (rows.hint("rebalance") if tier else rows).write.parquet(draft)
             written = {name: None}
         else:
             # Rebalancing gathers a small partition into one file and splits a large one.
@@ -154,13 +183,33 @@ class Table:
         folders = kept.get("folders", {})
         if supersede:
             folders = {old: held for old, held in folders.items() if held not in written.values()}
-        publish(
+        folders = folders | written
+        tiers = kept.get("tiers", {}) | dict.fromkeys(written, tier)
+        version = publish(
             self.spark,
             draft,
             schema=rows.schema.jsonValue(),
-            folders=folders | written,
+            folders=folders,
+            tiers={folder: tiers[folder] for folder in folders if tiers.get(folder)},
             batch_id=kept.get("batch_id", -1) if batch_id is None else batch_id,
         )
+        if self.keeps_versions is not None:
+            self._written.update(dict.fromkeys(written, version.number))
+            self._remove_outdated(version)
+        return version.notes
+
+    def _remove_outdated(self, version: Version) -> None:
+        for folder, last_named in list(self._written.items()):
+            if folder in version.notes["folders"]:
+                self._written[folder] = version.number
+            elif version.number - last_named > self.keeps_versions:
+                files.remove(self.spark, f"{self.location}/{folder}")
+                del self._written[folder]
+
+
+def stream_table(spark: SparkSession, location: str) -> Table:
+    """A table that is written in every micro-batch, and so has to clear up after itself."""
+    return Table(spark, location, STREAM_KEEPS_VERSIONS)
 
 
 def publish_tables(
@@ -198,8 +247,17 @@ def _holds_batch(notes: Mapping[str, Any], batch_id: int | None) -> bool:
 
 
 def _newest_number(spark: SparkSession, location: str) -> int:
-    name = files.last_name(spark, location, f"v{'[0-9]' * 8}.json")
-    return int(name.removeprefix("v").removesuffix(".json")) if name else 0
+    """Versions have no gaps, so doubling and halving finds the newest without listing them."""
+    present, absent = 0, 1
+    while files.exists(spark, _version_file(location, absent)):
+        present, absent = absent, 2 * absent
+    while absent - present > 1:
+        middle = (present + absent) // 2
+        if files.exists(spark, _version_file(location, middle)):
+            present = middle
+        else:
+            absent = middle
+    return present
 
 
 def _version_file(location: str, number: int) -> str:

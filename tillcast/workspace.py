@@ -23,6 +23,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Small row groups whose size is checked at every row, because one value may hold megabytes.
 _ROW_GROUPS = {"parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
 
+_FEW_ROWS = 10_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _choosing_folder = threading.Lock()
@@ -72,13 +73,25 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table, which cuts the lineage and has a known size."""
+    """Compute `rows` once into a scratch table, which cuts the lineage and has a known size.
+
+    The table goes when the application ends.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
     rows.write.parquet(folder)
+    files.remove_on_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_few(rows: DataFrame) -> DataFrame:
+    """`materialize` for what is likely to be a few rows, which then need no files."""
+    few = rows.limit(_FEW_ROWS + 1).toArrow()
+    if len(few) > _FEW_ROWS:
+        return materialize(rows)
+    return rows.sparkSession.createDataFrame(few, rows.schema).coalesce(1)
+
+
 class Scratch:
     """The intermediate tables of a job in many steps, which go when the `with` block ends.
 
@@ -109,8 +122,8 @@ class Scratch:
         return stored
 
     def keep(self, table: DataFrame) -> DataFrame:
-        """Let a table that `store` returned outlive the block."""
-        del self._folders[table]
+        """Let a table that `store` returned stay until the application ends."""
+        files.remove_on_exit(self._spark, self._folders.pop(table))
         return table
 
     def release(self, *tables: DataFrame) -> None:
