@@ -140,3 +140,19 @@ def test_a_data_folder_may_have_glob_characters_in_its_name(spark, tmp_path):
     folder = str(tmp_path / "sales [2015]")
     add_file(folder, DAILY_SALES, [report(1, "2015-01-01")])
     assert DAILY_SALES.read(spark, folder).count() == 1
+
+
+def test_row_ids_follow_paths_and_lines_whatever_the_sizes_of_the_files(spark, tmp_path, data_dir):
+    stores = {"a.csv": range(1, 2), "b.csv": range(2, 300), "c.csv": range(300, 310)}
+    for name, ids in stores.items():
+        (tmp_path / name).write_text("Store,Date\n" + "".join(f"{n},2015-01-01\n" for n in ids))
+    with settings_changed(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        history = ingestion.import_export(spark, data_dir, "daily_sales", f"{tmp_path}/*.csv")
+    assert dict(history.select("row_id", "store_id").collect()) == {n: n for n in range(1, 310)}
+
+
+def test_a_quoted_value_may_hold_a_line_break(spark, tmp_path, data_dir):
+    export = tmp_path / "sales.csv"
+    export.write_text('Store,Date,StateHoliday\n1,2015-01-01,"a\nb"\n2,2015-01-01,c\n')
+    history = ingestion.import_export(spark, data_dir, "daily_sales", str(export), multi_line=True)
+    assert dict(history.select("row_id", "state_holiday").collect()) == {1: "a\nb", 2: "c"}

@@ -32,6 +32,12 @@ BODIES = [
     '{"Store": 1, "Date": "2015-09-01", "StateHoliday": ""}',
     '{"Store": 1, "Date": "2015-09-01", "x": NaN}',
     '{"Store": 1, "Date": "2015-09-01",}',
+    '{"Store": 1, "Date": "2015-09-01", "StateHoliday": "a\n}',
+    '{"Store": 1, "Date": "2015-09-01", "Promo": {"a": 1, "a": 2}}',
+    '{"Store": 1, "Date": "2015-09-01", "Store": {"a": 1, "a": 2}}',
+    '{"Store": [{"a": 1, "a": 2}], "Date": "2015-09-01", "Store": 1}',
+    '{"Store": 1, "Date": "2015-09-01", "StateHoliday": "{}", "x": {"a": 1, "a": 2}}',
+    '{"Store": 1, "Date": "2015-09-01", "x": ' + "7" * 1500 + "}",
     '{"Store": 1, "Date": "2015-09-01"} and more',
     '{"Store": 1, "Date": "2015-09-01"}]',
     '{"Store": 1, "Date": "2015-09-01"}, {"Store": 2, "Date": "2015-09-01"}',

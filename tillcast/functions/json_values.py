@@ -4,12 +4,21 @@ Members are parsed as variants, which remember their JSON kind; the `json_*` acc
 null for a member of any other kind instead of converting it.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": str(2**31 - 1),
+}
 _JSON_WHITESPACE = " \t\r\n"
 _SEAL = "end_of_text"
+_UNREAD = "unread_text"
 
 
 def json_object(text: Column, members: str) -> Column:
@@ -24,6 +33,26 @@ def json_object_array(text: Column, members: str) -> Column:
     return F.when(trimmed.startswith("[") & trimmed.endswith("]"), _parse_objects(inside, members))
 
 
+def has_misread_member(text: Column, parsed: Column, names: Sequence[str]) -> Column:
+    """Whether a named member of the `parsed` object `text` is nested or a malformed string.
+
+    The parser passes over a member that it cannot make a variant of, which then looks absent, or
+    like an earlier one of its name. Texts in which that can happen are therefore read once more.
+    """
+
+    def any_misread(raw: Column) -> Column:
+        nested = (
+            raw[name].rlike(r"^[\[{]") & ~raw[name].eqNullSafe(json_string(parsed[name]))
+            for name in names
+        )
+        return F.coalesce(reduce(or_, nested, raw[_UNREAD].isNotNull()), F.lit(False))
+
+    members = ", ".join(f"{name} string" for name in (*names, _UNREAD))
+    as_text = F.from_json(text, members, _STRICT | {"columnNameOfCorruptRecord": _UNREAD})
+    is_doubtful = text.like("%{%{%") | text.rlike(r"[\\\x00-\x1F]")
+    return is_doubtful & F.exists(F.array(as_text), any_misread)
+
+
 def json_string(member: Column) -> Column:
     """The decoded text of a JSON string."""
     return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))

@@ -29,13 +29,16 @@ _MERGED_COLUMNS = (
 )
 
 
-def import_export(spark: SparkSession, data_dir: str, table: str, source: str) -> DataFrame:
+def import_export(
+    spark: SparkSession, data_dir: str, table: str, source: str, *, multi_line: bool = False
+) -> DataFrame:
     """Create the input table named `table` in `data_dir` from the CSV export at `source`.
 
-    A table that is already there is left alone, and the job stops.
+    A table that is already there is left alone, and the job stops. `multi_line` allows line breaks
+    within quoted values.
     """
     target = input_table(table)
-    read_export(spark, source, target).write.parquet(target.path(data_dir))
+    read_export(spark, source, target, multi_line).write.parquet(target.path(data_dir))
     return target.read(spark, data_dir)
 
 

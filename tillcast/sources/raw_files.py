@@ -1,12 +1,13 @@
 """Reading raw files as input tables: CSV exports, delivered sales files and JSON log files."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
 from tillcast.errors import InvalidInputError
+from tillcast.operators.ranking import with_running_total
 from tillcast.sources.inputs import InputTable
-from tillcast.workspace import materialize
+from tillcast.workspace import materialize, materialize_few
 
 # The headers by which a column goes in an export, besides its own name. Case does not matter.
 EXPORT_HEADERS = {
@@ -31,19 +32,26 @@ _REQUIRED = ("scoring_id", "store_id", "sale_date", "date_text", "country")
 _NUMBERED = ("row_id", "entry_id", "scenario_id", "request_id")
 
 
-def read_export(spark: SparkSession, source: str, table: InputTable) -> DataFrame:
+def read_export(
+    spark: SparkSession, source: str, table: InputTable, multi_line: bool = False
+) -> DataFrame:
     """A CSV export, one file or several with the same header, with the schema of `table`.
 
     Columns are found by their header. Unknown ones are ignored and absent ones are null, except
-    that a row id follows the order of the lines and `received_at` is the file's time. An export
-    is expected to be sound: a value that does not fit its type stops the job.
+    that a row id counts the rows in order of path and line, and `received_at` is the file's time.
+    An export is expected to be sound: a value that does not fit its type stops the job. With
+    `multi_line`, quoted values may hold line breaks, but each file is then read by a single task.
     """
-    texts = spark.read.csv(source, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    texts = spark.read.csv(
+        source, header=True, escape='"', enforceSchema=False, mode="FAILFAST", multiLine=multi_line
+    )
     headers = {header.casefold(): header for header in texts.columns}
 
+    def header_of(name: str) -> str | None:
+        return headers.get(name) or headers.get(EXPORT_HEADERS.get(name, name).casefold())
+
     def column(field: StructField) -> Column:
-        name = field.name
-        header = headers.get(name) or headers.get(EXPORT_HEADERS.get(name, name).casefold())
+        name, header = field.name, header_of(field.name)
         if header and isinstance(field.dataType, IntegralType):
             # Exports write an integer column that has gaps as 9.0 and 2008.0.
             text = texts[header]
@@ -52,41 +60,28 @@ def read_export(spark: SparkSession, source: str, table: InputTable) -> DataFram
             return texts[header]
         if name in _REQUIRED:
             raise InvalidInputError(f"{source} has no column for {name}")
-        if name in _NUMBERED:
-            return F.monotonically_increasing_id() + 1
         return _file_time() if name == "received_at" else F.lit(None)
 
     fields = StructType.fromDDL(table.schema)
-    return texts.select(*(column(f).cast(f.dataType).alias(f.name) for f in fields))
+    columns = [column(field).cast(field.dataType).alias(field.name) for field in fields]
+    unnumbered = [name for name in fields.names if name in _NUMBERED and not header_of(name)]
+    if not unnumbered:
+        return texts.select(columns)
+    numbered = _with_line_numbers(texts, columns, per_file=False)
+    return numbered.withColumns(dict.fromkeys(unnumbered, F.col("line_no"))).select(fields.names)
 
 
 def read_delivered_files(spark: SparkSession, source: str) -> DataFrame:
-    """Every line of the delivered files, unparsed, with the columns of `sales_file_lines`.
-
-    A large file is read in blocks by many tasks. Each numbers its own lines, and the sizes of
-    the blocks before it turn those numbers into line numbers, so no task needs a whole file.
-    """
-    block = ["file_id", "block_start"]
-    lines = materialize(
-        spark.read.text(source).select(
-            _file_id().alias("file_id"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line_text"),
-            _file_time().alias("received_at"),
-        )
-    )
-    size = F.col("size")
-    earlier_lines = F.sum(size).over(Window.partitionBy("file_id").orderBy("block_start")) - size
-    shifts = (
-        lines.groupBy(block)
-        .agg(F.count("*").alias("size"), F.min("position").alias("first_position"))
-        .select(*block, (earlier_lines + 1 - F.col("first_position")).alias("shift"))
-    )
-    line_no = (F.col("position") + F.col("shift")).cast("int").alias("line_no")
-    numbered = lines.join(shifts, block)
-    return numbered.select("file_id", "file_name", line_no, "line_text", "received_at")
+    """Every line of the delivered files, unparsed, with the columns of `sales_file_lines`."""
+    columns = [
+        _file_id().alias("file_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("value").alias("line_text"),
+        _file_time().alias("received_at"),
+    ]
+    lines = _with_line_numbers(spark.read.text(source), columns, per_file=True)
+    line_no = F.col("line_no").cast("int")
+    return lines.select("file_id", "file_name", line_no, "line_text", "received_at")
 
 
 def read_log_files(spark: SparkSession, source: str) -> DataFrame:
@@ -100,6 +95,25 @@ def read_log_files(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def _with_line_numbers(scan: DataFrame, columns: list[Column], per_file: bool) -> DataFrame:
+    """The `columns` of a file scan and a `line_no` from 1, per file or through all by their paths.
+
+    A large file is read in blocks by many tasks. Each numbers its own lines, and the sizes of
+    the blocks before it turn those numbers into line numbers, so no task needs a whole file.
+    """
+    block = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block")
+    lines = materialize(
+        scan.select(*columns, block, F.monotonically_increasing_id().alias("position"))
+    )
+    blocks = lines.groupBy("block").agg(F.count("*").alias("size"), F.max("position").alias("last"))
+    blocks = materialize_few(
+        blocks.withColumn("file", F.col("block.file_path") if per_file else F.lit(""))
+    )
+    ends = with_running_total(blocks, ["file"], "block", F.col("size"), blocks.count())
+    shifts = ends.select("block", (F.col("running_total") - F.col("last")).alias("shift"))
+    return lines.join(shifts, "block").withColumn("line_no", F.col("position") + F.col("shift"))
+
+
 def _file_id() -> Column:
     """A delivery is a path at a time: a file that is sent again is a new delivery."""
     return F.xxhash64("_metadata.file_path", "_metadata.file_modification_time")

@@ -3,13 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.json_values import json_integer, json_object, json_string
+from tillcast.functions.json_values import (
+    has_misread_member,
+    json_integer,
+    json_object,
+    json_string,
+)
 from tillcast.functions.retail import NO_HOLIDAY
 from tillcast.functions.text import evaluated_once, strict_date
 from tillcast.sizing import spread_if_small
 
 # The members of a request body. Store and Date are required.
-_MEMBERS = "Store variant, Date variant, Promo variant, StateHoliday variant, SchoolHoliday variant"
+_MEMBERS = ("Store", "Date", "Promo", "StateHoliday", "SchoolHoliday")
 
 # An integer has up to 18 digits.
 _INTEGER_FIELDS = ("store_id", "promo", "school_holiday")
@@ -43,14 +48,16 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         "school_holiday": _integer(body["SchoolHoliday"], default=0),
     }
     too_long = [~F.col(name).between(-_LARGEST, _LARGEST) for name in _INTEGER_FIELDS]
+    members = json_object(F.col("body"), ", ".join(f"{name} variant" for name in _MEMBERS))
     status = (
         F.when(F.greatest(*map(F.isnull, values), *too_long), "invalid")
+        .when(has_misread_member(F.col("body"), body, _MEMBERS), "invalid")
         .when(F.isnull("forecast_date"), "bad_date")
         .otherwise("ok")
     )
     parsed = (
         spread_if_small(requests)
-        .withColumn("members", evaluated_once(json_object(F.col("body"), _MEMBERS)))
+        .withColumn("members", evaluated_once(members))
         .withColumns(values)
         .withColumns({"forecast_date": strict_date(F.col("date_text")), "is_open": F.lit(1)})
         .withColumn("status", evaluated_once(status))
