@@ -94,3 +94,11 @@ def test_the_competition_sample_mirrors_the_history(spark, sample):
     for part in (lambda rows: rows.store_id, lambda rows: rows.sale_date.map(date.weekday)):
         ours, theirs = (part(rows).value_counts(normalize=True) for rows in (drawn, history))
         assert ours.sub(theirs, fill_value=0).abs().max() < 0.03
+
+
+@pytest.mark.parametrize("size", [0, 1, 700, 5000])
+def test_the_first_rows_are_found_among_clustered_and_extreme_ids(spark, monkeypatch, size):
+    monkeypatch.setattr(selection, "_SPARE_ROWS", 10)
+    ids = [-(2**63), *range(-1500, 1500), 10**12, 2**63 - 1]
+    first = selection.first_rows(frame(spark, "row_id bigint", ids[::-1]), "row_id", size)
+    assert values(first, "row_id") == ids[:size]

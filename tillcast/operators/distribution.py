@@ -17,7 +17,7 @@ from tillcast.functions.numbers import is_outlier, weighted_mean
 from tillcast.operators.joins import join_lookup
 from tillcast.operators.ranking import with_running_total
 from tillcast.sizing import with_known_size
-from tillcast.workspace import materialize, small_table
+from tillcast.workspace import materialize, materialize_few, small_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 DENSITY_POINTS = 200
@@ -27,6 +27,9 @@ DENSITY_POINTS = 200
 _KERNELS_PER_BANDWIDTH = 64
 _KERNEL_REACH = 9
 
+# One far outlier makes millions of empty bins, which are listed in blocks of this many.
+_BINS_PER_BLOCK = 10_000
+
 
 def stack_columns(
     rows: DataFrame, columns: Sequence[str], carried: Sequence[str] = ()
@@ -96,19 +99,25 @@ class Distribution:
         span, iqr = F.col("max_value") - low, F.col("q3") - F.col("q1")
         rule = F.greatest(F.try_divide(span * F.pow(count, 1 / 3), 2 * iqr), F.log2(count) + 1)
         layout = self.summary.withColumn("bins", F.when(span > 0, F.ceil(rule)).otherwise(1))
+        layout = materialize_few(layout.where(count > 0).select(*self.keys, low, "max_value", bins))
 
         position = F.floor(F.try_divide((F.col("value") - low) * bins, span))
-        own_bin = F.least(position, bins - 1).cast("int")
-        # The smallest value also brings in every other bin, with a count of 0.
-        listed = F.when(F.col("value") == low, F.sequence(F.lit(0), (bins - 1).cast("int")))
-        bin_no = F.col("bin_no")
-        bin_low = low + bin_no * span / bins
+        own_bin = F.least(position, bins - 1).alias("bin_no")
+        filled = self._values_with(layout).select(*layout.columns, own_bin, "frequency")
+        first, last = F.col("first_bin"), F.least(F.col("first_bin") + _BINS_PER_BLOCK, bins) - 1
+        blocks = F.explode(F.sequence(F.lit(0), bins - 1, F.lit(_BINS_PER_BLOCK)))
+        tasks = int(layout.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        empty = (
+            layout.withColumn("first_bin", blocks)
+            .repartition(tasks, *self.keys, first)
+            .select(*layout.columns, F.explode(F.sequence(first, last)), F.lit(0))
+        )
+        bin_low = low + F.col("bin_no") * span / bins
         return (
-            self._values_with(layout)
-            .withColumn("bin_no", F.explode(listed.otherwise(F.array(own_bin))))
+            filled.union(empty)
             .withColumns({"bin_low": bin_low, "bin_high": bin_low + span / bins})
-            .groupBy(*self.keys, "bin_no", "bin_low", "bin_high")
-            .agg(F.sum(F.col("frequency") * (bin_no == own_bin).cast("int")).alias("row_count"))
+            .groupBy(*self.keys, F.col("bin_no").cast("int").alias("bin_no"), "bin_low", "bin_high")
+            .agg(F.sum("frequency").alias("row_count"))
         )
 
     def density(self, points: int = DENSITY_POINTS) -> DataFrame:

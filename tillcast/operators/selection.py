@@ -22,8 +22,8 @@ SEED = 42
 TEST_SHARE = 0.2
 RECENT_DAYS = 30
 
-_HASH_BUCKET_BITS = 10
-_TOP_ROWS_TASKS = 4000
+_BUCKET_BITS = 10
+_SPARE_ROWS = 20_000
 
 
 class DateSpan(NamedTuple):
@@ -105,7 +105,7 @@ def with_random_split(
     if not 0 <= test_share <= 1:
         raise ValueError(f"The test share must lie between 0 and 1, not {test_share}")
     ticket = _ticket(key, seed)
-    bucket = F.shiftright(ticket, 64 - _HASH_BUCKET_BITS)
+    bucket = F.shiftright(ticket, 64 - _BUCKET_BITS)
     keyed = rows.select(bucket.alias("bucket"), ticket.alias("key"))
     sizes = sorted(_bucket_sizes(keyed))
     test_rows = math.ceil(Fraction(str(test_share)) * sum(held for _, held in sizes))
@@ -129,12 +129,19 @@ def random_sample(rows: DataFrame, size: int, seed: int = SEED, key: str = "row_
 
 
 def first_rows(rows: DataFrame, order: str, size: int) -> DataFrame:
-    """The few thousand rows with the smallest `order`.
+    """The few thousand rows with the smallest unique integer `order`.
 
-    Every scan task hands its best `size` rows to a single one. Limiting the number of tasks
-    keeps that load fixed as the table grows.
+    Counting narrows down the range in which the last of them lies, so the final sort gets only a
+    few more rows than `size`, however many tasks scan the table.
     """
-    return rows.coalesce(_TOP_ROWS_TASKS).orderBy(order).limit(size)
+    key, wanted = F.col(order), size
+    low, high, held = rows.agg(F.min(key), F.max(key), F.count(key)).first()
+    while 0 < wanted < held - _SPARE_ROWS and low < high:
+        shift = max((high - low).bit_length() - _BUCKET_BITS, 0)
+        keyed = rows.where(key.between(low, high)).select(F.shiftright(key, shift).alias("bucket"))
+        bucket, wanted, held = _edge(sorted(_bucket_sizes(keyed)), wanted)
+        low, high = bucket << shift, (bucket + 1 << shift) - 1
+    return rows.where(key <= F.lit(high)).orderBy(order).limit(size)
 
 
 def _ticket(key: str, seed: int) -> Column:

@@ -9,14 +9,14 @@ from tillcast.functions.retail import is_closed_with_sales, is_trading, to_targe
 from tillcast.operators.bootstrap import mean_intervals
 from tillcast.operators.continuity import with_empty_periods
 from tillcast.operators.distribution import QUARTILES, Distribution
-from tillcast.operators.joins import join_lookup, with_stores
+from tillcast.operators.joins import join_lookup
 from tillcast.operators.ranking import top_per_group
 from tillcast.operators.selection import SEED, first_rows, random_sample
 from tillcast.plans.ingestion import enriched_history
 from tillcast.sizing import with_known_size
 from tillcast.sources.inputs import DAILY_SALES, STORE_PROFILES
 from tillcast.sources.outputs import publish_tables
-from tillcast.workspace import materialize, scratch_folder, small_table
+from tillcast.workspace import cached, materialize, scratch_folder, small_table
 
 PREVIEW_ROWS = 5000
 SAMPLE_ROWS = 2000
@@ -41,14 +41,14 @@ def explore_sales_history(
     `competition_sample` below `output`.
     """
     history, stores = DAILY_SALES.read(spark, data_dir), STORE_PROFILES.read(spark, data_dir)
-    amounts = materialize(_positive_amounts(history, "promo"))
-    tables = {
-        "studies": _studies(history, stores),
-        "histograms": _sales_scales(amounts).histogram(),
-        "promo_boxes": _promo_boxes(amounts),
-        "competition_sample": competition_sample(spark, data_dir),
-    }
-    return publish_tables(spark, output or scratch_folder(spark, "study"), tables)["studies"]
+    with cached(_positive_amounts(history, "promo")) as amounts:
+        tables = {
+            "studies": _studies(history, stores),
+            "histograms": _sales_scales(amounts).histogram(),
+            "promo_boxes": _promo_boxes(amounts),
+            "competition_sample": competition_sample(spark, data_dir),
+        }
+        return publish_tables(spark, output or scratch_folder(spark, "study"), tables)["studies"]
 
 
 def history_preview(spark: SparkSession, data_dir: str, *, rows: int = PREVIEW_ROWS) -> DataFrame:
@@ -59,10 +59,7 @@ def history_preview(spark: SparkSession, data_dir: str, *, rows: int = PREVIEW_R
 
 
 def store_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stores that a planner can pick, in id order, with their attributes and trading record.
-
-    A store without `trading_rows` is forecast at the chain's level.
-    """
+    """The stores that a planner can pick, in id order, with their attributes and trading record."""
     records = (
         DAILY_SALES.read(spark, data_dir)
         .where(is_trading())
@@ -282,34 +279,33 @@ def _promo_boxes(amounts: DataFrame) -> DataFrame:
 
 
 def _studies(history: DataFrame, stores: DataFrame) -> DataFrame:
-    """Sum the reports up by all that any study asks about, then deal the sums to the studies."""
-    day = F.col("sale_date")
-    cells = (
-        with_stores(history, stores)
-        .groupBy(
-            day,
-            "day_of_week",
-            "store_type",
-            F.when(F.col("sales_amount") > 0, F.col("promo")).alias("promo"),
-            is_closed_with_sales().alias("closed_with_sales"),
-            F.isnull("competition_distance").alias("missing_distance"),
-        )
-        .agg(*_rows_and_mean(), F.count("sales_amount").alias("amounts"))
-    )
+    """Sum the reports up by day and by store, then deal the sums to the studies.
+
+    Only the sums per store meet the profiles, so the history itself is never joined.
+    """
+    day, sums = F.col("sale_date"), [*_rows_and_mean(), F.count("sales_amount").alias("amounts")]
+
+    def deal(cells: DataFrame, groups: dict[str, Column], rule: str, broken: Column) -> DataFrame:
+        memberships = [
+            F.struct(F.lit(study).alias("study"), group.cast("string").alias("group_value"))
+            for study, group in (groups | {"integrity": F.when(broken, rule)}).items()
+        ]
+        return cells.select(F.inline(F.array(*memberships)), "row_count", "mean_sales", "amounts")
+
+    promo = F.when(F.col("sales_amount") > 0, F.col("promo")).alias("promo")
+    per_day = history.groupBy(day, "day_of_week", promo, is_closed_with_sales().alias("broken"))
+    by_day = {
+        "weekday": F.col("day_of_week"),
+        "day_of_month": F.dayofmonth(day),
+        "week": week_end(day),
+        "promo": F.col("promo"),
+    }
+    per_store = history.groupBy("store_id").agg(*sums).join(stores, "store_id", "left")
+    by_store = {"store_type": F.col("store_type")}
     rules = ["closed_with_sales", "missing_distance"]
-    groups = [
-        ("weekday", F.col("day_of_week")),
-        ("day_of_month", F.dayofmonth(day)),
-        ("week", week_end(day)),
-        ("store_type", F.col("store_type")),
-        ("promo", F.col("promo")),
-        *(("integrity", F.when(F.col(rule), rule)) for rule in rules),
-    ]
-    memberships = [
-        F.struct(F.lit(study).alias("study"), group.cast("string").alias("group_value"))
-        for study, group in groups
-    ]
-    dealt = cells.select(F.inline(F.array(*memberships)), "row_count", "mean_sales", "amounts")
+    dealt = deal(per_day.agg(*sums), by_day, rules[0], F.col("broken")).union(
+        deal(per_store, by_store, rules[1], F.isnull("competition_distance"))
+    )
     # A rule that no report breaks is still listed.
     listed_rules = small_table(
         history.sparkSession,
