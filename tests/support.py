@@ -13,13 +13,17 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillcast.models.forecaster import ModelSettings
 from tillcast.plain_sql import plain_sql_statements
 from tillcast.sources.inputs import INPUT_TABLES, InputTable
 
-SMALL_MODEL = ModelSettings(trees=2, max_depth=4)
+SMALL_MODEL = ModelSettings(trees=2, max_depth=7)
+
+# For a handful of rows, of which a tree cannot afford to miss any.
+UNSAMPLED_MODEL = ModelSettings(trees=2, max_depth=4, row_share=1.0, column_share=1.0)
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -29,11 +33,14 @@ _ARROW_TYPES = {
     "boolean": pa.bool_(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
+    "array<float>": pa.list_(pa.float32()),
 }
 
 
 def sample_data(scale: str) -> str:
     """The folder of the sample tables at a scale such as 'sf0.001'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 

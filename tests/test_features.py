@@ -1,18 +1,24 @@
 """Calendar, seasonal, Easter and retail features, and the encodings that are learnt."""
 
 import math
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pytest
 from dateutil.easter import easter
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, days_from, frame, values
+from tests.support import add_file, assert_same_rows, days_from, frame, records_of, values
 from tillcast.functions import dates, retail
 from tillcast.operators import features
 from tillcast.operators.encoding import CategoryCodes, Scaling
-from tillcast.plans.features import build_training_features, standardized_features
+from tillcast.plans.features import (
+    build_training_features,
+    scoring_features,
+    standardized_features,
+    store_category_codes,
+)
+from tillcast.sources.inputs import SCORING_DAYS, STORE_PROFILES
 from tillcast.sources.outputs import Table
 
 
@@ -110,7 +116,7 @@ def test_saved_codes_do_not_depend_on_the_rows_they_are_applied_to(spark, output
     CategoryCodes.fit(frame(spark, "store_id bigint", [1, 1, 2, 404]), stores).save(output)
 
     later = frame(spark, schema, [(1, "d", "a"), (2, None, None), (3, "untrained", "c")])
-    coded = CategoryCodes.load(spark, output).apply(later, "store_id")
+    coded = CategoryCodes.load(spark, output).apply(later)
     assert sorted(map(tuple, coded.collect())) == [(1, 1, 0), (2, 2, 1), (3, 3, 2)]
 
 
@@ -136,3 +142,17 @@ def test_the_scaling_is_stored_for_scoring(spark, awkward, output):
     assert scaling.deviations["school_holiday"] == 0 < scaling.deviations["promo"]
     unscaled = build_training_features(spark, awkward).join(standardized, "row_id", "left_semi")
     assert_same_rows(scaling.apply(unscaled).drop("sale_date"), standardized)
+
+
+def test_scoring_with_saved_codes_needs_no_history(spark, awkward, data_dir, output):
+    store_category_codes(spark, awkward, output=output)
+    for table in (SCORING_DAYS, STORE_PROFILES):
+        add_file(data_dir, table, records_of(awkward, table))
+    coded = scoring_features(spark, data_dir, saved_codes=f"{output}/category_codes")
+    assert_same_rows(coded, scoring_features(spark, awkward))
+
+
+def test_waves_by_time_move_within_a_day(spark):
+    times = frame(spark, "at timestamp_ntz", [datetime(2014, 10, 19, hour) for hour in (0, 6, 12)])
+    waves = features.with_fourier_by_time(times, "at", period=1, order=1)
+    assert values(waves, "fourier_cos_1") == pytest.approx([1, 0, -1], abs=1e-9)

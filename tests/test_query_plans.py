@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import SMALL_MODEL, physical_plan, settings_changed
+from tests.support import SMALL_MODEL, frame, physical_plan, settings_changed
+from tillcast.operators.distribution import Distribution
 from tillcast.plans import (
     benchmark,
     exploration,
@@ -14,6 +16,7 @@ from tillcast.plans import (
     monitoring,
     training,
 )
+from tillcast.sources.inputs import DAILY_SALES, STORE_PROFILES
 
 # The JVM interprets any method longer than this instead of compiling it.
 LONGEST_COMPILED_METHOD = 8000
@@ -70,3 +73,37 @@ def test_the_widest_projections_stay_short_enough_to_compile(spark, sample, mode
         forecasting.promo_scenario_grid(spark, sample, model_dir).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD, sizes
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_rows_meet_a_single_table_of_stores(spark, sample, model_dir):
+    plans = {
+        "scoring_id": physical_plan(features.scoring_features(spark, sample)),
+        "given_scenario_id": physical_plan(forecasting.what_if_forecasts(spark, sample, model_dir)),
+    }
+    for row_id, plan in plans.items():
+        assert len(re.findall(rf"Exchange .*hash\({row_id}", plan)) == 1
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_the_studies_shuffle_sums_but_no_reports(spark, sample):
+    history, stores = DAILY_SALES.read(spark, sample), STORE_PROFILES.read(spark, sample)
+    shuffled = re.findall(
+        r"Exchange .*\n(.*)", physical_plan(exploration._studies(history, stores))
+    )
+    assert all("partial_" in child or "store_id" in child for child in shuffled)
+    assert sum("partial_" not in child for child in shuffled) == 1
+
+
+def test_a_preview_filters_in_the_scan_instead_of_limiting_its_tasks(spark, sample):
+    plan = physical_plan(exploration.history_preview(spark, sample))
+    assert "Coalesce" not in plan and "LessThanOrEqual(row_id," in plan
+
+
+def test_the_empty_bins_of_a_histogram_are_listed_by_many_tasks(spark):
+    amounts = frame(spark, "value bigint", [*range(100), 10**6]).withColumn("chain", F.lit(1))
+    bins = Distribution.of(amounts, ["chain"]).histogram()
+    assert re.search(r"hashpartitioning\(.*first_bin", physical_plan(bins))
+    assert tuple(
+        bins.agg(F.count("*"), F.max("bin_no"), F.sum("row_count")).first()
+    ) == (46571, 46570, 101)

@@ -1,6 +1,6 @@
 """Calendar parts, week and window boundaries, seasonal waves and the distance to Easter.
 
-Everything works on whole days, so no value depends on the session's time zone or locale.
+Dates and timestamps carry no zone, so no value depends on the session's time zone or locale.
 """
 
 import math
@@ -63,9 +63,14 @@ def fourier_names(order: int) -> tuple[str, ...]:
     return tuple(f"fourier_{wave}_{i}" for i in range(1, order + 1) for wave in ("sin", "cos"))
 
 
-def fourier_terms(day: Column, period: float, order: int) -> dict[str, Column]:
-    """Sine and cosine of the first `order` harmonics of `period` days, counted from 1970-01-01."""
-    elapsed = F.unix_date(day)
+def elapsed_days(time: Column) -> Column:
+    """The days from 1970-01-01 00:00 to a timestamp without zone, with the fraction of a day."""
+    seconds = 3600 * F.hour(time) + 60 * F.minute(time) + F.extract(F.lit("SECOND"), time)
+    return F.unix_date(time.cast("date")) + seconds.cast("double") / 86_400
+
+
+def fourier_terms(elapsed: Column, period: float, order: int) -> dict[str, Column]:
+    """Sine and cosine of the first `order` harmonics of `period`, `elapsed` days after 1970."""
     angles = [elapsed * (2 * math.pi * i) / period for i in range(1, order + 1)]
     waves = [snap_to_zero(wave(angle)) for angle in angles for wave in (F.sin, F.cos)]
     return dict(zip(fourier_names(order), waves))

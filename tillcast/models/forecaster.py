@@ -1,9 +1,8 @@
 """The sales forecaster: gradient-boosted trees on the logarithm of sales.
 
-A tree can only cut `store_id` into ranges, so it takes hundreds of trees just to learn how large
-each store is, and more with every store. Boosting therefore starts from each store's own mean
-instead of the chain's. One aggregation learns those means, and the trees are left to learn
-weekdays, promotions and seasons.
+The trees are fitted to that target itself. They can only cut `store_id` into ranges, so it takes
+hundreds of them to learn how large each store is. With the setting `store_levels`, boosting starts
+from each store's own mean instead, and the trees are left to learn how days differ.
 """
 
 import math
@@ -21,11 +20,12 @@ from tillcast.functions.numbers import weighted_mean
 from tillcast.functions.retail import from_target, to_target
 from tillcast.operators.encoding import CATEGORIES, CategoryCodes, Scaling
 from tillcast.operators.features import FULL_FEATURES, with_model_features
-from tillcast.operators.joins import join_lookup, with_stores
+from tillcast.operators.joins import with_stores
 from tillcast.operators.selection import SEED
+from tillcast.sizing import with_known_size
 from tillcast.sources import files
 from tillcast.sources.outputs import Version, draft_folder, find_version, publish
-from tillcast.workspace import materialize
+from tillcast.workspace import cached, materialize
 
 MODEL_TYPE = "boosted_trees"
 
@@ -35,11 +35,9 @@ DAY_COLUMNS = ("store_id", "sale_date", "promo", "state_holiday", "school_holida
 # A store's level is drawn towards the chain's as if it had this many more, average days.
 _PRIOR_DAYS = 3
 
-# A tree that sees only part of fewer rows than this can do worse than no tree at all.
-_MIN_SAMPLED_ROWS = 100
-
-# Every tree level costs a task per partition, so partitions are neither tiny nor huge.
-_MIN_PARTITION_ROWS = 40_000
+# Every tree level costs a task per partition, so n partitions take n * n times the first number of
+# rows, until each holds the second. Spark samples rows per partition, so the cluster has no say.
+_PARTITION_STEP_ROWS = 15_000
 _MAX_PARTITION_ROWS = 1_000_000
 
 
@@ -54,7 +52,7 @@ class ModelSettings:
     column_share: float = 0.8
     seed: int = SEED
     max_bins: int = 64
-    store_levels: bool = True
+    store_levels: bool = False
     any_year_easter: bool = False
 
     def regressor(self) -> GBTRegressor:
@@ -64,7 +62,8 @@ class ModelSettings:
             weightCol="weight",
             maxIter=self.trees,
             maxDepth=self.max_depth,
-            stepSize=self.learning_rate,
+            # Spark's gradient of the squared error is twice the residual.
+            stepSize=self.learning_rate / 2,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.column_share)),
             maxBins=self.max_bins,
@@ -98,14 +97,12 @@ class Preparation:
 
     def look_up(self, days: DataFrame, stores: DataFrame, spread_by: str) -> DataFrame:
         """Attach store attributes and their codes, and the `start` value of boosting."""
-        rows, start = with_stores(days, stores, spread_by), F.lit(self.target_mean)
+        start = F.lit(self.target_mean)
         if self.store_levels is not None:
-            levels = self.store_levels
-            rows = join_lookup(rows, levels, ["store_id"], spread_by=spread_by, same_keys=days)
+            stores = with_known_size(stores.join(self.store_levels, "store_id", "full"))
             start += F.coalesce("store_level", F.lit(0.0))
-        if self.codes is not None:
-            rows = self.codes.apply(rows, spread_by)
-        return rows.withColumn("start", start)
+        attach = with_stores if self.codes is None else self.codes.with_stores
+        return attach(days, stores, spread_by).withColumn("start", start)
 
     def vectorize(self, rows: DataFrame) -> DataFrame:
         """Add the `features` vector to rows from `look_up`."""
@@ -138,8 +135,6 @@ class Forecaster:
         """Train on `rows`, which are reports with a positive `sales_amount`."""
         days = rows.select(*DAY_COLUMNS, to_target(F.col("sales_amount")).alias("target"))
         preparation, row_count = _learn_preparation(days, stores, settings, tuple(features))
-        if row_count < _MIN_SAMPLED_ROWS:
-            settings = replace(settings, row_share=1.0)
         if standardize:
             known = preparation.look_up(days, stores, "sale_date")
             unscaled = with_model_features(known, settings.any_year_easter)
@@ -167,19 +162,10 @@ class Forecaster:
         )
 
     def importances(self) -> dict[str, float]:
-        """Each feature's share of the fall in squared training error, in feature order.
-
-        The store levels count as a split on `store_id`; what the trees achieve beyond them is
-        shared out by the gain of their splits.
-        """
-        summary = self.summary
-        by_trees = max(summary.start_error**2 - summary.fit_error**2, 0.0)
-        shares = self.trees.featureImportances.toArray()
-        gains = {name: by_trees * float(s) for name, s in zip(self.preparation.features, shares)}
-        if self.preparation.store_levels is not None:
-            gains["store_id"] += max(summary.target_std**2 - summary.start_error**2, 0.0)
-        total = sum(gains.values()) or 1.0
-        return {name: gain / total for name, gain in gains.items()}
+        """Each feature's share of the gain from the trees' splits, in feature order."""
+        return dict(
+            zip(self.preparation.features, self.trees.featureImportances.toArray().tolist())
+        )
 
     def run_record(self, run_name: str, **metrics: float | None) -> dict[str, Any]:
         """A record for the run log that describes this fit, with any measured `metrics`."""
@@ -246,20 +232,19 @@ def _learn_preparation(
     days: DataFrame, stores: DataFrame, settings: ModelSettings, features: tuple[str, ...]
 ) -> tuple[Preparation, int]:
     """Learn the store levels and category codes, and count the rows, in one scan of `days`."""
-    per_store = materialize(
-        days.groupBy("store_id").agg(F.count("*").alias("days"), F.avg("target").alias("mean"))
-    )
+    totals = days.groupBy("store_id").agg(F.count("*").alias("days"), F.avg("target").alias("mean"))
     weight, store_mean = F.col("days"), F.col("mean")
-    row_count, target_mean = per_store.agg(F.sum(weight), weighted_mean(store_mean, weight)).first()
-    if not row_count:
-        raise NoTrainingRowsError("There are no trading days to train on")
-
     levels = codes = None
-    if settings.store_levels and "store_id" in features:
-        level = (store_mean - target_mean) * weight / (weight + _PRIOR_DAYS)
-        levels = per_store.select("store_id", level.alias("store_level"))
-    if set(CATEGORIES).intersection(features):
-        codes = CategoryCodes.fit(per_store, stores, weight="days")
+    with cached(totals) as per_store:
+        overall = per_store.agg(F.sum(weight), weighted_mean(store_mean, weight))
+        row_count, target_mean = overall.first()
+        if not row_count:
+            raise NoTrainingRowsError("There are no trading days to train on")
+        if settings.store_levels and "store_id" in features:
+            level = (store_mean - target_mean) * weight / (weight + _PRIOR_DAYS)
+            levels = materialize(per_store.select("store_id", level.alias("store_level")))
+        if set(CATEGORIES).intersection(features):
+            codes = CategoryCodes.fit(per_store, stores, weight="days")
     return Preparation(features, settings.any_year_easter, target_mean, levels, codes), row_count
 
 
@@ -279,10 +264,11 @@ def _training_examples(
     # Rows are sampled by position, so a fixed order gives the same model for any input layout.
     ordered = (
         preparation.look_up(merged, stores, "sale_date")
-        .repartition(_training_partitions(days.sparkSession, row_count), "store_id", "sale_date")
+        .repartition(_training_partitions(row_count), "store_id", "sale_date")
         .sortWithinPartitions(*DAY_COLUMNS)
     )
-    label = (F.col("target") - F.col("start")).alias("label")
+    # Means differ in their last digits with the order of summing, which must not decide a split.
+    label = F.round(F.col("target") - F.col("start"), 7).alias("label")
     examples = preparation.vectorize(ordered)
     # Boosting reads its input several times, and ships its lineage with every tree level.
     return examples.select("features", label, "weight", "target", "variance", "start").checkpoint()
@@ -294,9 +280,9 @@ def _training_error(estimate: Column) -> Column:
     return F.sqrt(weighted_mean(miss * miss + F.col("variance"), F.col("weight")))
 
 
-def _training_partitions(spark: SparkSession, row_count: int) -> int:
-    worthwhile = min(spark.sparkContext.defaultParallelism, row_count // _MIN_PARTITION_ROWS)
-    return max(worthwhile, math.ceil(row_count / _MAX_PARTITION_ROWS))
+def _training_partitions(row_count: int) -> int:
+    gradual = math.sqrt(row_count / _PARTITION_STEP_ROWS)
+    return math.ceil(max(gradual, row_count / _MAX_PARTITION_ROWS))
 
 
 def _model_output() -> Column:

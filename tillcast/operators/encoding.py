@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import snap_to_zero
 from tillcast.operators.joins import join_lookup
-from tillcast.workspace import materialize, small_table
+from tillcast.sources.outputs import Table
+from tillcast.workspace import materialize_few, small_table
 
 CATEGORIES = ("store_type", "assortment")
 
@@ -44,37 +45,48 @@ class CategoryCodes:
             .agg(F.sum("row_count").alias("row_count"))
             .select("attribute", "label", (position - 1).alias("code"), "row_count")
         )
-        return cls(materialize(codes))
+        return cls(materialize_few(codes))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "CategoryCodes":
         """The codes that `save` wrote."""
-        schema = "attribute string, label string, code int, row_count bigint"
-        return cls(spark.read.schema(schema).parquet(folder))
+        return cls(Table(spark, folder).read())
 
     def save(self, folder: str) -> None:
-        """Write the codes to a new folder."""
-        self.table.write.parquet(folder)
+        """Make these the codes of the table at `folder`."""
+        Table(self.table.sparkSession, folder).replace(self.table)
 
     @cached_property
-    def label_counts(self) -> dict[str, int]:
-        """How many labels each attribute has, which is also its code for unseen labels."""
-        counts = [F.count_if(F.col("attribute") == name).alias(name) for name in CATEGORIES]
-        return self.table.agg(*counts).first().asDict()
-
-    def apply(self, rows: DataFrame, spread_by: str = "row_id") -> DataFrame:
-        """Replace the labels in `rows` by their codes."""
-        for attribute, unseen in self.label_counts.items():
+    def _fallbacks(self) -> dict[str, Row]:
+        """Each attribute's code for `unseen` labels, and that for a `missing` one."""
+
+        def fallbacks(name: str) -> Column:
+            own = F.col("attribute") == name
+            known = F.max(F.when(own & (F.col("label") == MISSING_LABEL), F.col("code")))
+            unseen = F.count_if(own).cast("int")
+            return F.struct(unseen.alias("unseen"), F.coalesce(known, unseen).alias("missing"))
+
+        return dict(zip(CATEGORIES, self.table.agg(*map(fallbacks, CATEGORIES)).first()))
+
+    def apply(self, stores: DataFrame) -> DataFrame:
+        """Replace the labels in a table of stores by their codes."""
+        for attribute, fallback in self._fallbacks.items():
             codes = self.table.where(F.col("attribute") == attribute).select(
                 F.col("label").alias(attribute), F.col("code").alias("known_code")
             )
-            labelled = rows.fillna(MISSING_LABEL, attribute)
-            rows = (
-                join_lookup(labelled, codes, [attribute], spread_by=spread_by)
-                .withColumn(attribute, F.coalesce("known_code", F.lit(unseen)))
+            labelled = stores.fillna(MISSING_LABEL, attribute)
+            stores = (
+                join_lookup(labelled, codes, [attribute], spread_by="store_id")
+                .withColumn(attribute, F.coalesce("known_code", F.lit(fallback.unseen)))
                 .drop("known_code")
             )
-        return rows
+        return stores
+
+    def with_stores(self, rows: DataFrame, stores: DataFrame, spread_by: str) -> DataFrame:
+        """Append each row's store attributes. The stores are coded first, so `rows` joins once."""
+        coded = self.apply(stores)
+        joined = join_lookup(rows, coded, ["store_id"], spread_by=spread_by, sized_like=stores)
+        return joined.fillna({name: codes.missing for name, codes in self._fallbacks.items()})
 
 
 @dataclass(frozen=True)

@@ -62,8 +62,15 @@ def with_calendar(rows: DataFrame, day: str = "sale_date") -> DataFrame:
 def with_fourier(
     rows: DataFrame, day: str = "sale_date", period: float = dates.DAYS_PER_YEAR, order: int = 3
 ) -> DataFrame:
-    """Add `order` pairs of waves that repeat every `period` days."""
-    return rows.withColumns(dates.fourier_terms(_date(day), period, order))
+    """Add `order` pairs of waves that repeat every `period` days, by the date alone."""
+    return rows.withColumns(dates.fourier_terms(F.unix_date(_date(day)), period, order))
+
+
+def with_fourier_by_time(
+    rows: DataFrame, time: str, period: float = dates.DAYS_PER_YEAR, order: int = 3
+) -> DataFrame:
+    """The same waves for a timestamp, so that they also move within a day."""
+    return rows.withColumns(dates.fourier_terms(dates.elapsed_days(F.col(time)), period, order))
 
 
 def with_easter(rows: DataFrame, day: str = "sale_date", any_year: bool = False) -> DataFrame:
@@ -113,9 +120,8 @@ def training_table(
     codes: CategoryCodes | None = None,
 ) -> DataFrame:
     """`row_id`, `sale_date`, the `features` and the `target` of the trading days in `reports`."""
-    rows = with_stores(reports.where(retail.is_trading()), stores)
-    if codes is not None:
-        rows = codes.apply(rows)
+    attach = with_stores if codes is None else codes.with_stores
+    rows = attach(reports.where(retail.is_trading()), stores, "row_id")
     return with_target(with_model_features(rows)).select("row_id", "sale_date", *features, "target")
 
 

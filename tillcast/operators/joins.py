@@ -35,23 +35,26 @@ def join_lookup(
     null_safe: bool = False,
     same_keys: DataFrame | None = None,
     copy_all: bool = True,
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Append the columns of `lookup` to `rows` by a left or inner join on equal `on` columns.
 
     `spread_by` names a column that differs between the rows of one key. With `null_safe`, a null
-    key matches a null key. If `rows` is costly to compute, `same_keys` may give a cheaper
-    table in which to search for its hot keys. Without `copy_all`, only hot keys are ever copied,
-    which suits a lookup that has about as many rows as `rows`.
+    key matches a null key. If `rows` is costly to compute, `same_keys` may give a cheaper table
+    in which to search for its hot keys. Without `copy_all`, only hot keys are ever copied, which
+    suits a lookup that has about as many rows as `rows`. If Spark cannot tell the size of `lookup`,
+    `sized_like` may give a table that is known to be at least as large.
     """
+    sized = lookup if sized_like is None else sized_like
     keys = {key: f"lookup_{key}" for key in on}
     matches = [
         F.col(ours).eqNullSafe(F.col(theirs)) if null_safe else F.col(ours) == F.col(theirs)
         for ours, theirs in keys.items()
     ]
-    if fits_broadcast(lookup):
+    if fits_broadcast(sized):
         lookup = F.broadcast(lookup)
     else:
-        copies = _copies(rows if same_keys is None else same_keys, lookup, on, copy_all)
+        copies = _copies(rows if same_keys is None else same_keys, sized, on, copy_all)
         lookup = lookup.withColumn("lookup_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
         matches.append(F.pmod(F.hash(spread_by), copies) == F.col("lookup_salt"))
     joined = rows.join(lookup.withColumnsRenamed(keys), matches, how)

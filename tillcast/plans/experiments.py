@@ -45,13 +45,16 @@ def random_holdout_evaluation(
 ) -> DataFrame:
     """Hold a random share of the trading days back from training, then forecast all of them.
 
-    The errors on the held-back days are logged and replace the table `metrics` below `output`.
+    Below `output`, the errors on the held-back days replace the table `metrics`, and the fit is
+    recorded in `run_log`.
     """
     trading = DAILY_SALES.read(spark, data_dir).where(is_trading())
     stores = STORE_PROFILES.read(spark, data_dir)
     split = with_random_split(trading, test_share, settings.seed)
-    scored = Forecaster.fit(split.where(~F.col("is_test")), stores, settings).predict(split, stores)
-    _report_errors(scored.where("is_test"), [], output or scratch_folder(spark, "holdout"))
+    model = Forecaster.fit(split.where(~F.col("is_test")), stores, settings)
+    scored, output = model.predict(split, stores), output or scratch_folder(spark, "holdout")
+    log_runs(spark, f"{output}/run_log", [model.run_record("random_holdout")])
+    _report_errors(scored.where("is_test"), [], output)
     return scored.select("row_id", "store_id", "sale_date", "sales_amount", "is_test", "predicted")
 
 
@@ -67,7 +70,8 @@ def rolling_backtest(
     """Forecast each of the last `folds` periods with a model trained only on the days before it.
 
     Fold 1 is the latest period; a fold with nothing to train on is skipped. Replaces the tables
-    `forecasts` (returned) and `metrics` (per fold) below `output`.
+    `forecasts` (returned) and `metrics` (per fold) below `output`, and records the fits in its
+    `run_log`.
     """
     history, stores = DAILY_SALES.read(spark, data_dir), STORE_PROFILES.read(spark, data_dir)
     span = date_span(history)
@@ -78,6 +82,8 @@ def rolling_backtest(
         "sales_amount bigint, predicted double",
     )
 
+    records = []
+
     def forecast_fold(fold: int) -> DataFrame:
         cutoff = span.before_last(horizon_days * fold)
         known, later = split_at(history.where(is_trading()), cutoff)
@@ -87,6 +93,7 @@ def rolling_backtest(
         except NoTrainingRowsError:
             logger.warning("Skipping fold %d, which has no trading days up to %s", fold, cutoff)
             return no_forecasts
+        records.append(model.run_record(f"backtest_fold_{fold}"))
         labels = {
             "fold": F.lit(fold),
             "cutoff": date_literal(cutoff),
@@ -96,6 +103,7 @@ def rolling_backtest(
 
     output = output or scratch_folder(spark, "backtest")
     per_fold = map_concurrently(spark, forecast_fold, range(1, folds + 1))
+    log_runs(spark, f"{output}/run_log", records)
     table = Table(spark, f"{output}/forecasts")
     forecasts = table.replace(reduce(DataFrame.union, per_fold, no_forecasts))
     _report_errors(forecasts, ["fold"], output)
@@ -103,12 +111,21 @@ def rolling_backtest(
 
 
 def model_versus_benchmark(
-    spark: SparkSession, data_dir: str, *, settings: ModelSettings = PRODUCTION
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: ModelSettings = PRODUCTION,
+    run_log: str | None = None,
 ) -> DataFrame:
-    """Per store, the RMSPE of a model and of the benchmark on 30 days that neither has seen."""
+    """Per store, the RMSPE of a model and of the benchmark on 30 days that neither has seen.
+
+    The fit is recorded in `run_log`.
+    """
     earlier, recent = earlier_and_recent(DAILY_SALES.read(spark, data_dir))
     stores, actual = STORE_PROFILES.read(spark, data_dir), F.col("sales_amount")
     model = Forecaster.fit(earlier, stores, settings)
+    run_log = run_log or scratch_folder(spark, "run-log")
+    log_runs(spark, run_log, [model.run_record("versus_benchmark")])
     return (
         with_benchmark(model.predict(recent, stores), earlier)
         .groupBy("store_id")

@@ -13,16 +13,17 @@ from tillcast.operators.drift import MONITORING_START
 from tillcast.operators.encoding import CategoryCodes, Scaling
 from tillcast.operators.features import (
     FULL_FEATURES,
+    MODEL_FOURIER_ORDER,
     RETRAIN_FEATURES,
     WARMUP_FEATURES,
     training_table,
     with_calendar,
     with_easter,
     with_fourier,
+    with_fourier_by_time,
     with_model_features,
     with_retail,
 )
-from tillcast.operators.joins import with_stores
 from tillcast.operators.selection import (
     SEED,
     TEST_SHARE,
@@ -69,11 +70,21 @@ def store_category_codes(
     return table.replace(_training_codes(history, stores).table)
 
 
-def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model features of the future store-days that are not closed, coded as in training."""
-    history, stores = DAILY_SALES.read(spark, data_dir), STORE_PROFILES.read(spark, data_dir)
-    days = with_stores(SCORING_DAYS.read(spark, data_dir).where(~is_closed()), stores, "scoring_id")
-    coded = _training_codes(history, stores).apply(days, "scoring_id")
+def scoring_features(
+    spark: SparkSession, data_dir: str, *, saved_codes: str | None = None
+) -> DataFrame:
+    """The model features of the future store-days that are not closed, coded as in training.
+
+    `saved_codes` names the table `category_codes` that `store_category_codes` or
+    `build_training_features` wrote. Without it, the codes are learnt from the history again.
+    """
+    stores = STORE_PROFILES.read(spark, data_dir)
+    if saved_codes:
+        codes = CategoryCodes.load(spark, saved_codes)
+    else:
+        codes = _training_codes(DAILY_SALES.read(spark, data_dir), stores)
+    days = SCORING_DAYS.read(spark, data_dir).where(~is_closed())
+    coded = codes.with_stores(days, stores, "scoring_id")
     return with_model_features(coded).select("scoring_id", "sale_date", *FULL_FEATURES)
 
 
@@ -156,6 +167,25 @@ def fourier_features(
     return with_fourier(days, period=period, order=order)
 
 
+def timestamp_features(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    time_column: str = "received_at",
+    period: float = dates.DAYS_PER_YEAR,
+    order: int = MODEL_FOURIER_ORDER,
+) -> DataFrame:
+    """The date features of each report's timestamp, with waves that keep the time of day."""
+    return (
+        DAILY_SALES.read(spark, data_dir)
+        .select("row_id", time_column)
+        .transform(with_calendar, time_column)
+        .transform(with_fourier_by_time, time_column, period, order)
+        .transform(with_easter, time_column)
+        .drop("day_of_month")
+    )
+
+
 def retail_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holiday code, competitor distance and months of competition for every report."""
     return with_retail(enriched_history(spark, data_dir)).select(
