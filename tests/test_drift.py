@@ -4,11 +4,14 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.support import days_from, report, values
+from tests.support import add_file, days_from, frame, report, values
+from tillcast.errors import InvalidInputError
 from tillcast.models.retraining import RefitPolicy, plan_refits
 from tillcast.operators import drift
 from tillcast.operators.drift import Replay
+from tillcast.plans.monitoring import drift_against_saved_baseline
 from tillcast.sources.inputs import DAILY_SALES
+from tillcast.sources.outputs import Table, find_version
 from tillcast.workspace import small_table
 
 TUESDAY = date(2014, 1, 7)
@@ -86,3 +89,24 @@ def test_the_policy_decides_which_refits_a_lasting_change_causes(spark, policy,
 def test_a_replay_refuses_windows_without_days():
     with pytest.raises(ValueError, match="at least a day"):
         Replay(window_days=0)
+
+
+def test_a_batch_is_checked_on_chosen_features_against_a_given_baseline(spark):
+    batch = frame(spark, "price int, size int, other int", [(11, 1, 0), (13, 5, 0)])
+    baseline = frame(spark, "feature string, base_mean double", [("price", 10.0), ("size", 2.0)])
+    checks = drift.check_batch(batch, baseline, ["price", "size"]).orderBy("feature").collect()
+    verdicts = [(c.batch_mean, c.rel_change, c.drifted, c.batch_drifted) for c in checks]
+    assert verdicts == [(12, 0.2, False, True), (3, 0.5, True, True)]
+    for feature, holder in (("other", "baseline"), ("absent", "batch")):
+        with pytest.raises(InvalidInputError, match=f"{holder} has no feature {feature}"):
+            drift.check_batch(batch, baseline, [feature])
+
+
+def test_a_saved_baseline_is_read_but_never_replaced(spark, data_dir, output):
+    schema = "feature string, base_mean double, base_std double"
+    Table(spark, output).replace(frame(spark, schema, [("customers", 50.0, 1.0)]))
+    add_file(data_dir, DAILY_SALES, [report(1, "2013-12-01"), report(2, "2014-01-02")])
+    job = drift_against_saved_baseline
+    (check,) = job(spark, data_dir, features=["customers"], saved_baseline=output).collect()
+    assert tuple(check) == (date(2014, 1, 1), "customers", 50, 1, 100, 1, True)
+    assert find_version(spark, output).number == 1

@@ -15,8 +15,13 @@ def forecast_days(model: Forecaster, days: DataFrame, stores: DataFrame) -> Data
     return scored.withColumn("predicted", non_negative(F.col("predicted"))).unionByName(closed)
 
 
-def answer_requests(model: Forecaster, parsed: DataFrame, stores: DataFrame) -> DataFrame:
-    """One response per parsed request: a forecast with status 'success', or why there is none."""
+def answer_requests(
+    model: Forecaster, parsed: DataFrame, stores: DataFrame, *carried: str
+) -> DataFrame:
+    """One response per parsed request: a forecast with status 'success', or why there is none.
+
+    The `carried` fields of the request follow.
+    """
     accepted = F.col("status") == "ok"
     # Refused requests ride along on a stand-in day, so that the bodies are parsed only once.
     days = parsed.withColumns(
@@ -32,17 +37,22 @@ def answer_requests(model: Forecaster, parsed: DataFrame, stores: DataFrame) ->
         F.when(accepted, F.col("store_id")).alias("store_id"),
         "forecast_date",
         F.when(accepted, F.col("predicted")).alias("predicted"),
+        *carried,
     )
 
 
-def forecast_scenarios(
-    model: Forecaster, scenarios: DataFrame, stores: DataFrame, day: Column, correction: float
-) -> DataFrame:
-    """Score the settings of the planners' form on `day`, which becomes `sale_date`.
+def refuse_requests(parsed: DataFrame, reason: str, *carried: str) -> DataFrame:
+    """Responses without a forecast, in which sound requests have `reason` as their status."""
+    status = F.when(F.col("status") == "ok", reason).otherwise(F.col("status")).alias("status")
+    predicted = F.lit(None).cast("double").alias("predicted")
+    return parsed.select(
+        "request_id", "received_at", status, "store_id", "forecast_date", predicted, *carried
+    )
 
-    Adds `state_holiday`, the model's own `predicted`, and `forecast` after the `correction`.
-    """
-    days = scenarios.withColumns(
+
+def scenario_days(scenarios: DataFrame, day: Column) -> DataFrame:
+    """The settings of the planners' form as the store-day `day`."""
+    return scenarios.withColumns(
         {
             "sale_date": day,
             "promo": F.col("promo_active").cast("int"),
@@ -50,5 +60,14 @@ def forecast_scenarios(
             "school_holiday": F.col("schools_closed").cast("int"),
         }
     )
-    scored = model.predict(days, stores, "scenario_id")
+
+
+def forecast_scenarios(
+    model: Forecaster, scenarios: DataFrame, stores: DataFrame, day: Column, correction: float
+) -> DataFrame:
+    """Score the settings of the planners' form on `day`, which becomes `sale_date`.
+
+    Adds `state_holiday`, the model's own `predicted`, and `forecast` after the `correction`.
+    """
+    scored = model.predict(scenario_days(scenarios, day), stores, "scenario_id")
     return scored.withColumn("forecast", F.col("predicted") * correction)

@@ -15,6 +15,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.errors import InvalidInputError
 from tillcast.functions.dates import window_start
 from tillcast.functions.numbers import NOISE, relative_change
 from tillcast.functions.retail import is_trading
@@ -137,17 +138,61 @@ def against_baseline(means: DataFrame, baseline: DataFrame, threshold: float) ->
     return _with_verdict(means.join(baseline, "feature", "left"), threshold)
 
 
-def check_features(history: DataFrame, replay: Replay, by: Sequence[str] = ()) -> DataFrame:
+def baseline_of(baseline: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The rows of a baseline for the chosen features, each of which it must have."""
+    chosen = baseline.where(F.col("feature").isin(*features))
+    _require(
+        features, [name for (name,) in chosen.select("feature").distinct().collect()], "baseline"
+    )
+    return chosen
+
+
+def check_batch(
+    batch: DataFrame,
+    baseline: DataFrame,
+    features: Sequence[str],
+    threshold: float = DRIFT_THRESHOLD,
+) -> DataFrame:
+    """Compare the means of any numeric columns over all rows of `batch` with a given baseline.
+
+    There is one row per feature, even for an empty batch; `batch_drifted` says if any has drifted.
+    """
+    _require(features, batch.columns, "batch")
+    measures = [
+        F.struct(
+            F.lit(name).alias("feature"),
+            F.count("*").alias("row_count"),
+            F.avg(name).alias("window_mean"),
+            F.stddev(name).alias("batch_std"),
+        )
+        for name in dict.fromkeys(features)
+    ]
+    means = batch.agg(F.array(*measures).alias("measures")).select(F.inline("measures"))
+    return against_baseline(means, baseline_of(baseline, features), threshold).select(
+        *("feature", "row_count", "base_mean"),
+        F.col("window_mean").alias("batch_mean"),
+        *("batch_std", "rel_change", "drifted"),
+        F.bool_or("drifted").over(Window.partitionBy("row_count")).alias("batch_drifted"),
+    )
+
+
+def check_features(
+    history: DataFrame,
+    replay: Replay,
+    by: Sequence[str] = (),
+    features: Sequence[str] = MONITORED_FEATURES,
+) -> DataFrame:
     """Compare each window's features with the first window of its series of `by`.
 
     The first window stays the baseline even if it has no trading day, and nothing drifts then.
     """
-    statistics = window_statistics(replay.windowed(history), by=by)
+    statistics = window_statistics(replay.windowed(history), features, by)
     if by:
         # One shuffle by series then serves the comparison and every later grouping.
         statistics = statistics.repartition(*by)
     series = Window.partitionBy(*by, "feature").orderBy("window_start")
-    based = per_feature(statistics).withColumn("base_mean", F.first("window_mean").over(series))
+    means = per_feature(statistics, features)
+    based = means.withColumn("base_mean", F.first("window_mean").over(series))
     return _with_verdict(based, replay.threshold)
 
 
@@ -213,6 +258,11 @@ def check_with_rebaseline(history: DataFrame, replay: Replay, by: Sequence[str]
     )
 
 
+def _require(features: Sequence[str], present: Sequence[str], holder: str) -> None:
+    if absent := [name for name in features if name not in present]:
+        raise InvalidInputError(f"The {holder} has no feature {', '.join(absent)}")
+
+
 def _with_verdict(means: DataFrame, threshold: float) -> DataFrame:
     mean, base = F.col("window_mean"), F.col("base_mean")
     return means.withColumns(

@@ -1,5 +1,6 @@
 """Checking the history for drift, window by window, without training anything."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 from operator import or_
@@ -8,17 +9,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import date_literal
-from tillcast.functions.retail import is_trading, to_target
+from tillcast.functions.retail import is_closed, is_trading, to_target
 from tillcast.models.retraining import NEWEST_ROWS, RefitPolicy, plan_refits
+from tillcast.models.scoring import scenario_days
 from tillcast.operators import drift
 from tillcast.operators.drift import WHOLE_HISTORY, Replay
+from tillcast.operators.features import with_model_features
+from tillcast.operators.joins import with_stores
 from tillcast.operators.selection import between_dates
-from tillcast.sources.inputs import DAILY_SALES
+from tillcast.sources.inputs import (
+    DAILY_SALES,
+    FORECAST_REQUESTS,
+    SCORING_DAYS,
+    STORE_PROFILES,
+    WHAT_IF_SCENARIOS,
+)
 from tillcast.sources.outputs import Table
-from tillcast.workspace import scratch_folder
+from tillcast.sources.requests import distinct_requests
+from tillcast.workspace import scratch_folder, small_table
 
 BASELINE_FEATURES = (*drift.MONITORED_FEATURES, "school_holiday", "customers", "sales_amount")
 
+# The means that scoring inputs are expected to have, unless a saved baseline is given.
+EXPECTED_INPUT_MEANS = {
+    "day_of_week": 2.5,
+    "promo": 0.5,
+    "state_holiday": 0.0,
+    "school_holiday": 0.2,
+    "competition_distance": 10000.0,
+    "competition_open_time": 40.0,
+}
+
 
 def replay_window_stats(
     spark: SparkSession, data_dir: str, *, replay: Replay = WHOLE_HISTORY
@@ -30,10 +51,14 @@ def replay_window_stats(
 
 
 def drift_windows(
-    spark: SparkSession, data_dir: str, *, replay: Replay = WHOLE_HISTORY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    replay: Replay = WHOLE_HISTORY,
+    features: Sequence[str] = drift.MONITORED_FEATURES,
 ) -> DataFrame:
-    """Compare each window's mean weekday and promotion share with those of the first window."""
-    checks = drift.check_features(DAILY_SALES.read(spark, data_dir), replay)
+    """Compare each window's means, by default of weekday and promotion, with the first window's."""
+    checks = drift.check_features(DAILY_SALES.read(spark, data_dir), replay, features=features)
     return drift.with_window_verdict(checks).select(
         "window_start",
         "feature",
@@ -51,25 +76,69 @@ def drift_against_saved_baseline(
     *,
     start: date = drift.MONITORING_START,
     threshold: float = drift.DRIFT_THRESHOLD,
+    features: Sequence[str] = BASELINE_FEATURES,
+    saved_baseline: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Compare five features of each week from `start` on with all trading days before it.
+    """Compare the `features` of each week from `start` on with a baseline.
 
-    Their means and deviations replace the table `baseline` below `output`, and the check reads
-    them from there.
+    `saved_baseline` names a table of `feature`, `base_mean` and `base_std`, which is only read.
+    Without it, the trading days before `start` replace the table `baseline` below `output`.
     """
     history = DAILY_SALES.read(spark, data_dir)
-    measured = drift.measure_baseline(between_dates(history, end=start), BASELINE_FEATURES)
-    table = Table(spark, f"{output or scratch_folder(spark, 'drift')}/baseline")
-    baseline = table.replace(measured)
+    if saved_baseline:
+        baseline = drift.baseline_of(Table(spark, saved_baseline).read(), features)
+    else:
+        table = Table(spark, f"{output or scratch_folder(spark, 'drift')}/baseline")
+        baseline = table.replace(
+            drift.measure_baseline(between_dates(history, end=start), features)
+        )
 
-    statistics = drift.window_statistics(Replay(start).windowed(history), BASELINE_FEATURES)
-    means = drift.per_feature(statistics, BASELINE_FEATURES)
+    statistics = drift.window_statistics(Replay(start).windowed(history), features)
+    means = drift.per_feature(statistics, features)
     return drift.against_baseline(means, baseline, threshold).select(
         "window_start", "feature", "base_mean", "base_std", "window_mean", "rel_change", "drifted"
     )
 
 
+def scoring_input_drift(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    features: Sequence[str] = tuple(EXPECTED_INPUT_MEANS),
+    saved_baseline: str | None = None,
+    threshold: float = drift.DRIFT_THRESHOLD,
+) -> DataFrame:
+    """Check whether what the model is asked to score looks as expected.
+
+    The future store-days that are not closed, the accepted requests and the planners' scenarios are
+    each a `batch`. `saved_baseline` may name a table of `feature` and `base_mean`.
+    """
+    if saved_baseline:
+        baseline = Table(spark, saved_baseline).read()
+    else:
+        means = [
+            {"feature": name, "base_mean": mean} for name, mean in EXPECTED_INPUT_MEANS.items()
+        ]
+        baseline = small_table(spark, means, "feature string, base_mean double")
+    stores, asked_day = STORE_PROFILES.read(spark, data_dir), F.col("forecast_date")
+
+    def check(batch: str, days: DataFrame, row_id: str) -> DataFrame:
+        inputs = with_model_features(with_stores(days, stores, row_id))
+        checks = drift.check_batch(inputs, baseline, features, threshold)
+        return checks.select(F.lit(batch).alias("batch"), "*")
+
+    open_days = SCORING_DAYS.read(spark, data_dir).where(~is_closed())
+    requests = distinct_requests(FORECAST_REQUESTS.read(spark, data_dir))
+    accepted = requests.where(F.col("status") == "ok").withColumn("sale_date", asked_day)
+    scenarios = scenario_days(WHAT_IF_SCENARIOS.read(spark, data_dir), asked_day)
+    return (
+        check("scoring_days", open_days, "scoring_id")
+        .union(check("requests", accepted, "request_id"))
+        .union(check("scenarios", scenarios, "scenario_id"))
+    )
+
+
 def drift_with_rebaseline(
     spark: SparkSession, data_dir: str, *, replay: Replay = WHOLE_HISTORY
 ) -> DataFrame:
