@@ -4,13 +4,17 @@ import math
 from dataclasses import replace
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from tests.support import SMALL_MODEL, assert_same_rows, report, values
+from tests.support import SMALL_MODEL, UNSAMPLED_MODEL, assert_same_rows, report, values
 from tillcast.errors import MissingModelError, NoTrainingRowsError
-from tillcast.functions.retail import is_trading
+from tillcast.functions.metrics import rmse
+from tillcast.functions.retail import is_trading, to_target
+from tillcast.models import forecaster
 from tillcast.models.forecaster import Forecaster, ModelSettings
 from tillcast.operators.features import WARMUP_FEATURES
+from tillcast.plans import training
 from tillcast.sources.inputs import DAILY_SALES, SCORING_DAYS, STORE_PROFILES
 from tillcast.workspace import small_table
 
@@ -24,11 +28,54 @@ def trading_and_stores(spark, data_dir):
 def test_the_defaults_are_those_of_the_production_model():
     regressor = ModelSettings().regressor()
     names = ("maxIter", "maxDepth", "stepSize", "subsamplingRate", "featureSubsetStrategy", "seed")
-    assert [regressor.getOrDefault(name) for name in names] == [1000, 10, 0.05, 0.8, "0.8", 42]
+    assert [regressor.getOrDefault(name) for name in names] == [1000, 10, 0.025, 0.8, "0.8", 42]
 
 
-def test_store_levels_and_trees_each_lower_the_error(spark, model_dir):
-    summary = Forecaster.load(spark, model_dir).summary
+def test_a_further_tree_corrects_the_share_of_the_error_that_the_learning_rate_says(spark, awkward):
+    amounts = {(0, 0): 99, (0, 1): 199, (1, 0): 999, (1, 1): 1999}
+    reports = [
+        report(1, "2015-01-05", promo=promo, school_holiday=school, sales_amount=amount)
+        for (promo, school), amount in amounts.items()
+    ]
+    rows, stores = small_table(
+        spark, reports, DAILY_SALES.schema
+    ), STORE_PROFILES.read(spark, awkward)
+    model = Forecaster.fit(rows, stores, replace(UNSAMPLED_MODEL, max_depth=1))
+    assert model.summary.fit_error == pytest.approx((1 - 0.05) * math.log(2) / 2)
+
+
+@pytest.mark.parametrize("store_levels", [False, True])
+def test_a_feature_that_is_never_split_on_has_no_importance(spark, awkward, store_levels):
+    reports = [
+        report(1, "2015-01-05", store_id=store, promo=promo, sales_amount=store + 9000 * promo)
+        for store in (700, 900)
+        for promo in (0, 1)
+    ]
+    rows, stores = small_table(
+        spark, reports, DAILY_SALES.schema
+    ), STORE_PROFILES.read(spark, awkward)
+    stump = replace(UNSAMPLED_MODEL, trees=1, max_depth=1, store_levels=store_levels)
+    shares = Forecaster.fit(rows, stores, stump).importances()
+    assert {name: share for name, share in shares.items() if share} == {"promo": 1}
+
+
+def test_the_number_of_cores_does_not_change_the_model(spark, sample, monkeypatch):
+    monkeypatch.setattr(forecaster, "_PARTITION_STEP_ROWS", 500)
+    trading, stores = trading_and_stores(spark, sample)
+    assert forecaster._training_partitions(trading.count()) > 3
+    forecasts = []
+    for cores in (1, 6):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        model = Forecaster.fit(trading.repartition(cores), stores, SMALL_MODEL)
+        forecasts.append(model.predict(trading, stores))
+    assert_same_rows(*forecasts)
+
+
+def test_store_levels_and_trees_each_lower_the_error(spark, sample, output):
+    fitted = training.train_store_level_model(spark, sample, output, settings=SMALL_MODEL)
+    summary = Forecaster.load(spark, output).summary
+    error = rmse(to_target(F.col("sales_amount")), to_target(F.col("predicted")))
+    assert values(fitted, error) == pytest.approx([summary.fit_error])
     assert summary.fit_error < 0.85 * summary.start_error < 0.7 * summary.target_std
 
 
@@ -74,9 +121,8 @@ def test_forecasts_are_the_same_without_broadcasts(spark, sample, model_dir, req
     assert_same_rows(model.predict(trading, stores), with_broadcasts)
 
 
-def test_trees_alone_learn_without_store_levels(spark, sample):
-    settings = replace(SMALL_MODEL, store_levels=False)
-    summary = Forecaster.fit(*trading_and_stores(spark, sample), settings).summary
+def test_by_default_the_trees_alone_learn_the_target(spark, model_dir):
+    summary = Forecaster.load(spark, model_dir).summary
     assert summary.fit_error < 0.85 * summary.start_error == 0.85 * summary.target_std
 
 
@@ -85,7 +131,7 @@ def test_a_row_or_two_are_enough_for_a_model(spark, awkward, amounts):
     reports = [report(n, f"2015-01-0{n}", sales_amount=x) for n, x in enumerate(amounts, start=1)]
     rows = small_table(spark, reports, DAILY_SALES.schema)
     stores = STORE_PROFILES.read(spark, awkward)
-    model = Forecaster.fit(rows, stores, replace(SMALL_MODEL, trees=12))
+    model = Forecaster.fit(rows, stores, replace(SMALL_MODEL, trees=12, row_share=1.0))
     assert values(model.predict(rows, stores), "predicted") == pytest.approx(amounts, rel=0.1)
 
 
@@ -94,3 +140,9 @@ def test_there_is_no_model_without_training_rows_or_a_saved_one(spark, empty, ou
         Forecaster.fit(*trading_and_stores(spark, empty), SMALL_MODEL)
     with pytest.raises(MissingModelError, match="train one first"):
         Forecaster.load(spark, output)
+
+
+def test_few_rows_are_sampled_as_asked(spark, awkward):
+    trading, stores = trading_and_stores(spark, awkward)
+    model = Forecaster.fit(trading.orderBy("row_id").limit(40), stores, SMALL_MODEL)
+    assert model.settings.row_share == model.trees.getSubsamplingRate() == 0.8

@@ -6,8 +6,9 @@ import math
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, expected_frame, table_frame, values
+from tests.support import UNSAMPLED_MODEL, assert_same_rows, expected_frame, table_frame, values
 from tillcast.errors import MissingInputError, MissingModelError
+from tillcast.models.forecaster import Forecaster
 from tillcast.operators.features import FULL_FEATURES
 from tillcast.plans import forecasting, training
 from tillcast.sources.inputs import SCORING_DAYS, STORE_PROFILES, WHAT_IF_SCENARIOS
@@ -114,9 +115,10 @@ def test_a_strip_scores_each_day_around_the_scenario(spark, sample, model_dir):
         assert days.weekday_name.nunique() == 7 and days.forecast.nunique() > 1
 
 
-def test_a_breakdown_adds_up_and_credits_only_settings_that_are_on(spark, sample, model_dir):
-    parts = forecasting.forecast_breakdown(spark, sample, model_dir)
-    whole = forecasting.what_if_forecasts(spark, sample, model_dir)
+def test_a_breakdown_adds_up_and_credits_only_settings_that_are_on(spark, sample, output):
+    training.train_store_level_model(spark, sample, output, settings=UNSAMPLED_MODEL)
+    parts = forecasting.forecast_breakdown(spark, sample, output)
+    whole = forecasting.what_if_forecasts(spark, sample, output)
     assert_same_rows(*(rows.select("scenario_id", "forecast") for rows in (parts, whole)))
     rows = parts.toPandas().merge(table_frame(sample, WHAT_IF_SCENARIOS))
     effects = rows.holiday_effect + rows.school_effect + rows.promo_effect
@@ -167,7 +169,9 @@ def test_importances_are_ranked_shares(spark, model_dir):
     shares = dict(zip(ranked.feature, ranked.importance))
     assert tuple(ranked.sort_values("feature_no").feature) == FULL_FEATURES
     assert sum(shares.values()) == pytest.approx(1) and min(shares.values()) == 0
-    assert shares["store_id"] > shares["promo"] > 0 < shares["day_of_week"]
+    assert shares["promo"] > 0 < shares["day_of_week"]
+    gains = Forecaster.load(spark, model_dir).trees.featureImportances
+    assert [shares[name] for name in FULL_FEATURES] == list(gains.toArray())
     in_order = ranked.sort_values(["importance", "feature_no"], ascending=[False, True])
     assert list(in_order.importance_rank) == list(range(1, 27))
     assert list(in_order.in_top_20) == [True] * 20 + [False] * 6

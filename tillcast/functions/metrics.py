@@ -38,6 +38,16 @@ def error_metrics(actual: Column, forecast: Column) -> list[Column]:
     ]
 
 
+def accuracy_figures(actual: Column, forecast: Column, constant: Column) -> list[Column]:
+    """Both means, the errors, and the `constant_rmspe` of always forecasting `constant`."""
+    return [
+        F.avg(actual).alias("actual_mean"),
+        F.avg(F.when(actual.isNotNull(), forecast)).alias("predicted_mean"),
+        *error_metrics(actual, forecast)[1:],
+        rmspe(actual, constant).alias("constant_rmspe"),
+    ]
+
+
 def pooled_error_metrics() -> list[Column]:
     """The `error_metrics` of several groups of trading rows together, from those of each."""
     rows = F.col("row_count")

@@ -16,6 +16,7 @@ from tillcast.plans import (
     ingestion,
     monitoring,
     quality,
+    refresh,
     retraining,
     runs,
     training,
@@ -35,6 +36,7 @@ _MODULES = (
     training,
     experiments,
     forecasting,
+    refresh,
     monitoring,
     retraining,
     runs,

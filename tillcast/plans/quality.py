@@ -14,7 +14,7 @@ from tillcast.operators.distribution import Distribution, stack_columns
 from tillcast.operators.joins import join_lookup
 from tillcast.sources.inputs import DAILY_SALES, STORE_PROFILES
 from tillcast.sources.outputs import Table
-from tillcast.workspace import materialize, scratch_folder
+from tillcast.workspace import Scratch, materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -54,14 +54,19 @@ def validate_sales_history(
     for table in (DAILY_SALES, STORE_PROFILES):
         table.check(spark, data_dir)
     history, stores = DAILY_SALES.read(spark, data_dir), STORE_PROFILES.read(spark, data_dir)
+    return publish_validation(history, stores, output or scratch_folder(spark, "validation"))
 
+
+def publish_validation(history: DataFrame, stores: DataFrame, output: str) -> DataFrame:
+    """Replace the table `report` below `output` with the findings on `history`, and return it."""
     # All checks but the quartiles follow from one row per store and month.
     null_counts = [F.count_if(F.isnull(name)).alias(name) for name in _FIGURES]
     sales = [F.count("sales_amount").alias("amounts"), F.avg("sales_amount").alias("mean_sales")]
-    months = materialize(store_months(history, *sales, *null_counts))
-    findings = [*_store_findings(months, stores), _sales_findings(history), _early_trend(months)]
-    report = Table(spark, f"{output or scratch_folder(spark, 'validation')}/report")
-    result = report.replace(reduce(DataFrame.union, findings))
+    report = Table(history.sparkSession, f"{output}/report")
+    with Scratch(history.sparkSession) as scratch:
+        months = scratch.store(store_months(history, *sales, *null_counts))
+        found = [*_store_findings(months, stores), _sales_findings(history), _early_trend(months)]
+        result = report.replace(reduce(DataFrame.union, found))
     logger.info("Validation succeeded; the report is at %s", report.location)
     return result
 

@@ -1,6 +1,8 @@
 """Training the forecaster on the whole history, and reporting on the saved model."""
 
 import logging
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +15,15 @@ from tillcast.functions.retail import (
     is_trading,
 )
 from tillcast.models.benchmark import earlier_and_recent
+from tillcast.models.evaluation import evaluate_period
 from tillcast.models.forecaster import PRODUCTION, Forecaster, ModelSettings
 from tillcast.operators.accuracy import daily_accuracy, residual_distribution
 from tillcast.sizing import spread_if_small
-from tillcast.sources.inputs import DAILY_SALES, STORE_PROFILES
+from tillcast.sources.inputs import DAILY_SALES, SALES_FILE_LINES, STORE_PROFILES
 from tillcast.sources.outputs import Version, publish_tables
 from tillcast.sources.run_log import log_runs
-from tillcast.workspace import materialize, scratch_folder, small_table
+from tillcast.sources.sales_files import parse_sales_lines
+from tillcast.workspace import cached, scratch_folder, small_table
 
 logger = logging.getLogger(__name__)
 
@@ -71,20 +75,36 @@ def train_scaled_model(
     *,
     settings: ModelSettings = PRODUCTION,
     model_dir: str | None = None,
+    run_log: str | None = None,
 ) -> DataFrame:
     """Train the strict variant: only days reported open, and standardised features.
 
     The means and deviations are part of the model, so it scores unscaled store-days like any
-    other. It is saved if `model_dir` is given. Returns the training days with their forecasts.
+    other. It is saved if `model_dir` is given, and the run is recorded in `run_log`. Returns the
+    training days with their forecasts.
     """
     confirmed = DAILY_SALES.read(spark, data_dir).where(is_confirmed_trading())
     stores = STORE_PROFILES.read(spark, data_dir)
     model = Forecaster.fit(confirmed, stores, settings, standardize=True)
     if model_dir:
         model.save(spark, model_dir)
+    run_log = run_log or f"{model_dir or scratch_folder(spark, 'scaled')}/run_log"
+    log_runs(spark, run_log, [model.run_record("scaled_training_run")])
     return _fitted_days(model, confirmed, stores)
 
 
+def train_store_level_model(
+    spark: SparkSession, data_dir: str, model_dir: str, *, settings: ModelSettings = PRODUCTION
+) -> DataFrame:
+    """Train, save and log a model that starts from each store's own mean.
+
+    It needs far fewer trees for the same error, and every scoring job can use it. Returns the
+    training days with their forecasts.
+    """
+    levelled = replace(settings, store_levels=True)
+    return train_production_model(spark, data_dir, model_dir, settings=levelled)
+
+
 def evaluate_production_model(
     spark: SparkSession, data_dir: str, model_dir: str, *, output: str | None = None
 ) -> DataFrame:
@@ -97,22 +117,41 @@ def evaluate_production_model(
     model = Forecaster.load(spark, model_dir)
     _, recent = earlier_and_recent(DAILY_SALES.read(spark, data_dir))
     forecasts = model.predict(recent, STORE_PROFILES.read(spark, data_dir))
-    scored = materialize(forecasts.select("sale_date", "sales_amount", "predicted"))
-
-    daily = daily_accuracy(scored, "predicted")
-    residuals = residual_distribution(scored, "predicted")
-    tables = {
-        "daily": daily,
-        "overall": daily.agg(*pooled_error_metrics()),
-        "residual_histogram": residuals.histogram(),
-        "residual_density": residuals.density(),
-        "importances": _importance_table(spark, model),
-    }
-    report = publish_tables(spark, output or scratch_folder(spark, "evaluation"), tables)
+    with cached(forecasts.select("sale_date", "sales_amount", "predicted")) as scored:
+        daily = daily_accuracy(scored, "predicted")
+        residuals = residual_distribution(scored, "predicted")
+        tables = {
+            "daily": daily,
+            "overall": daily.agg(*pooled_error_metrics()),
+            "residual_histogram": residuals.histogram(),
+            "residual_density": residuals.density(),
+            "importances": _importance_table(spark, model),
+        }
+        report = publish_tables(spark, output or scratch_folder(spark, "evaluation"), tables)
     logger.info("Errors over the last 30 days: %s", report["overall"].first().asDict())
     return report["daily"]
 
 
+def evaluate_on_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str,
+    *,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """The saved model's errors on the delivered sales files, for the chain, each month and store.
+
+    Only days from `start` up to but not including `end` count. The history is taken to be what the
+    model was trained on, and serves to count the rows that it has not seen.
+    """
+    model = Forecaster.load(spark, model_dir)
+    lines = parse_sales_lines(SALES_FILE_LINES.read(spark, data_dir))
+    good = lines.where(F.col("verdict") == "good")
+    history, stores = DAILY_SALES.read(spark, data_dir), STORE_PROFILES.read(spark, data_dir)
+    return evaluate_period(model, good, stores, history, start, end)
+
+
 def forecast_band_coverage(
     spark: SparkSession, data_dir: str, model_dir: str, *, correction: float = CORRECTION_FACTOR
 ) -> DataFrame:
@@ -144,7 +183,7 @@ def forecast_band_coverage(
 
 
 def feature_importance(spark: SparkSession, model_dir: str) -> DataFrame:
-    """The saved model's features, ranked by their share of the fall in training error."""
+    """The saved model's features, ranked by their share of the gain from its splits."""
     return _importance_table(spark, Forecaster.load(spark, model_dir))
 
 
