@@ -55,6 +55,7 @@ def write_awkward_tables(folder: Path) -> None:
         (inputs.SCORING_DAYS, _future_days(chance)),
         (inputs.SALES_FILE_LINES, _deliveries()),
         (inputs.FORECAST_REQUESTS, _requests()),
+        (inputs.LIVE_REQUESTS, _requests()),
         (inputs.WHAT_IF_SCENARIOS, _scenarios()),
         (inputs.COUNTRY_SALES, _country_sales(chance)),
         (inputs.COUNTRY_HOLIDAYS, _country_holidays()),

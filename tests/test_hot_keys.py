@@ -7,11 +7,21 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, physical_plan, settings_changed, values
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    frame,
+    physical_plan,
+    report,
+    settings_changed,
+    values,
+)
 from tillcast.operators import joins
-from tillcast.operators.joins import join_lookup
+from tillcast.operators.joins import join_lookup, with_stores
 from tillcast.operators.ranking import latest_per_key, top_per_group, with_running_total
 from tillcast.sizing import fits_broadcast, spread_if_small, with_known_size
+from tillcast.sources.inputs import DAILY_SALES, STORE_PROFILES
+from tillcast.streaming.runner import CATCH_UP, append_to, run_streams
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -105,3 +115,18 @@ def test_only_small_inputs_are_spread(spark):
 def test_a_small_aggregate_of_a_large_table_turns_out_fit_to_broadcast(spark):
     totals = spark.range(5 * 10**6).groupBy(F.col("id") % 3).count().toDF("key", "rows")
     assert not fits_broadcast(totals) and fits_broadcast(with_known_size(totals))
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_stream_spreads_its_hot_store_however_large_the_profiles_are(
+    spark, data_dir, output, monkeypatch
+):
+    monkeypatch.setattr(joins, "COPY_ALL_BYTES", 0)
+    add_file(data_dir, DAILY_SALES, [report(n, "2015-01-01") for n in range(3000)])
+    add_file(data_dir, STORE_PROFILES, [{"store_id": 1, "store_type": "a"}])
+    typed = with_stores(DAILY_SALES.stream(spark, data_dir), STORE_PROFILES.read(spark, data_dir))
+    with settings_changed(spark, KEEP_PARTITIONS):
+        placed = typed.select("store_type", F.spark_partition_id().alias("task"))
+        run_streams({"placed": append_to(placed, f"{output}/placed")}, output, CATCH_UP)
+    sizes = spark.read.parquet(f"{output}/placed").where("store_type = 'a'").groupBy("task").count()
+    assert sum(values(sizes, "count")) == 3000 and max(values(sizes, "count")) < 900

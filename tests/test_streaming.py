@@ -3,13 +3,12 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, datetime
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import (
-    SMALL_MODEL,
     add_file,
     assert_matches_sql,
     assert_same_rows,
@@ -18,14 +17,12 @@ from tests.support import (
     report,
     values,
 )
-from tillcast.errors import MissingModelError
 from tillcast.plain_sql import plain_sql_statements
 from tillcast.plans.forecasting import score_requests
 from tillcast.sources import outputs
 from tillcast.sources.inputs import DAILY_SALES, FORECAST_REQUESTS, SALES_FILE_LINES, STORE_PROFILES
 from tillcast.sources.outputs import Table
 from tillcast.streaming import loading, windows
-from tillcast.streaming.live_loop import stream_retrain_on_drift
 from tillcast.streaming.runner import Pace
 from tillcast.streaming.serving import stream_score_requests
 
@@ -133,39 +130,11 @@ def test_a_stream_with_an_interval_picks_up_files_until_it_is_stopped(spark, dat
         assert running.result().count() == 2
 
 
-def test_the_live_loop_answers_with_the_newest_model_of_the_time(spark, tmp_path, data_dir):
-    def reports_on(days, promoted_stores, sales):
-        return [
-            report(day.toordinal() * 4 + store, day, store_id=store, sales_amount=sales)
-            | {"promo": int(store < promoted_stores)}
-            for day in days
-            for store in range(4)
-        ]
-
-    def request(day):
-        body = '{"Store": 1, "Date": "2014-01-20", "Promo": 1}'
-        return {"request_id": day, "received_at": datetime(2014, 1, day), "body": body}
-
-    def run(name):
-        output = str(tmp_path / name)
-        return stream_retrain_on_drift(spark, data_dir, settings=SMALL_MODEL, output=output)
-
-    add_file(data_dir, STORE_PROFILES, [])
-    add_file(data_dir, FORECAST_REQUESTS, [request(2), request(12)])
-    add_file(data_dir, DAILY_SALES, reports_on(days_from("2014-01-02", 3), 2, 1000))
-    with pytest.raises(MissingModelError):
-        run("live")
-    add_file(data_dir, DAILY_SALES, reports_on(days_from("2014-01-05", 11), 2, 1000))
-    assert values(run("live"), "predicted") == pytest.approx([1000, 1000])
-
-    # The week from the 16th has promotions everywhere, and closes at the start of the 24th.
-    add_file(data_dir, DAILY_SALES, reports_on(days_from("2014-01-16", 7), 4, 3000))
-    add_file(data_dir, DAILY_SALES, reports_on(days_from("2014-01-23", 3), 2, 1000))
-    add_file(data_dir, FORECAST_REQUESTS, [request(12), request(23), request(24)])
-    responses = run("live").orderBy("request_id")
-    assert values(responses, "model_from") == [date(2014, 1, 2)] * 3 + [date(2014, 1, 16)]
-    assert values(responses, "predicted") == pytest.approx([1000] * 3 + [3000], rel=0.05)
-
-    checks = Table(spark, f"{tmp_path}/live/checks").read().orderBy("window_start").collect()
-    assert [(c.drifted, c.train_rows) for c in checks] == [(False, 28), (False, None), (True, 84)]
-    assert_same_rows(run("backlog"), responses)
+def test_a_late_report_rewrites_only_its_day(spark, data_dir, output):
+    def files_after(reports):
+        add_file(data_dir, DAILY_SALES, reports)
+        return set(loading.stream_latest_store_days(spark, data_dir, output=output).inputFiles())
+
+    before = files_after([report(n, day) for n, day in enumerate(days_from("2015-01-01", 5))])
+    (rewritten,) = files_after([report(9, "2015-01-02")]) - before
+    assert "2015-01-02" in rewritten

@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import (
     SMALL_MODEL,
+    UNSAMPLED_MODEL,
     add_file,
     days_from,
     expected_frame,
@@ -106,8 +107,10 @@ def test_a_backtest_skips_folds_with_nothing_to_train_on(spark, awkward):
     assert set(values(rows, "fold")) == {1}
 
 
-def test_model_and_benchmark_are_compared_on_the_same_rows(spark, sample):
-    stores = quick.model_versus_benchmark(spark, sample).toPandas()
+def test_model_and_benchmark_are_compared_on_the_same_rows(spark, sample, output):
+    job = experiments.model_versus_benchmark
+    stores = job(spark, sample, settings=quick.QUICK, run_log=output).toPandas()
+    assert read_run_log(spark, output).first().params["trees"] == str(quick.QUICK.trees)
     accuracy = expected_frame("benchmark_accuracy", sample)
     expected = accuracy[accuracy.scope == "store"]
     both = stores.merge(expected.assign(store_id=expected.group_value.astype(int)))
@@ -181,7 +184,7 @@ def test_the_drill_notices_forced_promotions_and_replaces_the_model(spark, sampl
 
 
 def test_the_shared_model_is_trained_once_per_state_of_the_data(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(quick, "QUICK", SMALL_MODEL)
+    monkeypatch.setattr(quick, "QUICK", UNSAMPLED_MODEL)
     add_file(data_dir, STORE_PROFILES, [])
     for row_count in (1, 2):
         add_file(data_dir, DAILY_SALES, [report(row_count, "2015-01-01")])

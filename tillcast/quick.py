@@ -1,6 +1,6 @@
 """The jobs that train or need a model, in a form that asks for nothing but the data folder.
 
-They are meant for notebooks and first looks. They train few and shallow trees and keep their
+They are meant for notebooks and first looks. They train far fewer trees and keep their
 models in the application's scratch folder. The scoring jobs share one production model per data
 folder, which is trained when first needed and again when the history or the profiles change.
 """
@@ -11,13 +11,13 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.models.forecaster import ModelSettings
-from tillcast.plans import experiments, forecasting, retraining, training
-from tillcast.sources.inputs import DAILY_SALES, STORE_PROFILES
+from tillcast.plans import experiments, forecasting, refresh, retraining, training
+from tillcast.sources.inputs import DAILY_SALES, LIVE_REQUESTS, STORE_PROFILES
 from tillcast.sources.outputs import find_version
 from tillcast.streaming import live_loop, serving
 from tillcast.workspace import application_folder, scratch_folder
 
-QUICK = ModelSettings(trees=5, max_depth=6)
+QUICK = ModelSettings(trees=20, max_depth=8)
 
 # A model folder takes one writer at a time.
 _shared_model_lock = threading.Lock()
@@ -44,6 +44,23 @@ def train_scaled_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_scaled_model(spark, data_dir, settings=QUICK)
 
 
+def train_store_level_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train trees on top of each store's own mean; returns every trading day with its forecast."""
+    model_dir = scratch_folder(spark, "store-levels")
+    return training.train_store_level_model(spark, data_dir, model_dir, settings=QUICK)
+
+
+def refresh_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A forecast for every future store-day, from a new model of the history and the deliveries."""
+    model_dir = scratch_folder(spark, "refreshed")
+    return refresh.refresh_forecasts(spark, data_dir, model_dir, settings=QUICK)
+
+
+def evaluate_on_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shared model's errors on the delivered sales files."""
+    return training.evaluate_on_deliveries(spark, data_dir, production_model_dir(spark, data_dir))
+
+
 def evaluate_production_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily actual and forecast sales and the errors of the shared model over the last 30 days."""
     model_dir = production_model_dir(spark, data_dir)
@@ -137,6 +154,15 @@ def stream_retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_loop.stream_retrain_on_drift(spark, data_dir, settings=QUICK)
 
 
+def served_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the live loop on the live requests, and judge what it served by model and week."""
+    output = scratch_folder(spark, "live-loop")
+    live_loop.stream_retrain_on_drift(
+        spark, data_dir, request_table=LIVE_REQUESTS.name, settings=QUICK, output=output
+    )
+    return live_loop.served_forecast_accuracy(spark, data_dir, output)
+
+
 def _shared_model_dir(spark: SparkSession, data_dir: str) -> str:
     inputs = " ".join(table.fingerprint(spark, data_dir) for table in (DAILY_SALES, STORE_PROFILES))
     return f"{application_folder(spark)}/model-{hashlib.sha256(inputs.encode()).hexdigest()[:16]}"

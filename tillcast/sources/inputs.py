@@ -106,6 +106,7 @@ SALES_FILE_LINES = InputTable(
 FORECAST_REQUESTS = InputTable(
     "forecast_requests", "request_id bigint, received_at timestamp_ntz, body string"
 )
+LIVE_REQUESTS = InputTable("live_requests", FORECAST_REQUESTS.schema)
 WHAT_IF_SCENARIOS = InputTable(
     "what_if_scenarios",
     "scenario_id bigint, store_id bigint, forecast_date date, promo_active boolean, "
@@ -127,6 +128,7 @@ INPUT_TABLES = (
     SCORING_DAYS,
     SALES_FILE_LINES,
     FORECAST_REQUESTS,
+    LIVE_REQUESTS,
     WHAT_IF_SCENARIOS,
     COUNTRY_SALES,
     COUNTRY_HOLIDAYS,

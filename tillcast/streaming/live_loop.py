@@ -1,35 +1,36 @@
 """The live loop: check each week as it closes, retrain on drift, and serve the newest model.
 
-Time is told by `received_at`, not by the wall clock. As long as reports are read in the order of
-their arrival, working off a backlog gives the same checks and models as running live would have,
-and a request in the backlog gets the model that was the newest when it came in.
+Time is told by `received_at`, not by the wall clock or by the order in which files are read. The
+loop keeps a few sums per week and judges all closed weeks from them after every batch, so the same
+reports always end in the same checks and models. A request gets the model that was the newest
+when it came in, which has seen no report that arrived after it.
 """
 
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date
 from functools import lru_cache, partial, reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.errors import MissingModelError
-from tillcast.functions.dates import date_literal
-from tillcast.functions.retail import is_trading
+from tillcast.functions.dates import date_literal, window_start
+from tillcast.functions.metrics import accuracy_figures
+from tillcast.functions.retail import from_target, is_trading
+from tillcast.models.evaluation import with_reported_sales
 from tillcast.models.forecaster import PRODUCTION, Forecaster, ModelSettings
-from tillcast.models.retraining import REFIT_ROWS, FitOrder, fit_in_turn
-from tillcast.models.scoring import answer_requests
+from tillcast.models.retraining import FitOrder, fit_in_turn
+from tillcast.models.scoring import answer_requests, refuse_requests
 from tillcast.operators import drift
-from tillcast.operators.selection import between_dates, date_span, rows_before
-from tillcast.session import map_concurrently
-from tillcast.sources.inputs import DAILY_SALES, FORECAST_REQUESTS, STORE_PROFILES
-from tillcast.sources.outputs import Table
+from tillcast.sources.inputs import DAILY_SALES, FORECAST_REQUESTS, STORE_PROFILES, input_table
+from tillcast.sources.outputs import Table, stream_table
 from tillcast.streaming.runner import CATCH_UP, Pace, run_streams
 from tillcast.streaming.serving import arrival_day, unanswered_requests
 from tillcast.workspace import cached, scratch_folder, small_table
 
+_SUMS = ("on_time_rows", "weekday_sum", "promo_rows", "promo_sum", "arrived_rows")
 _CHECKS_SCHEMA = (
     "window_start date, closed_on date, weekday_mean double, promo_mean double, drifted boolean, "
-    "model_version int, train_rows bigint, fit_error double"
+    "train_rows bigint, model_version int, fit_error double"
 )
 
 
@@ -37,6 +38,8 @@ def stream_retrain_on_drift(
     spark: SparkSession,
     data_dir: str,
     *,
+    request_table: str = FORECAST_REQUESTS.name,
+    start: date = drift.MONITORING_START,
     settings: ModelSettings = PRODUCTION,
     threshold: float = drift.DRIFT_THRESHOLD,
     output: str | None = None,
@@ -44,121 +47,191 @@ def stream_retrain_on_drift(
 ) -> DataFrame:
     """Watch the reports for drift and answer each request with the newest model of its time.
 
-    Weeks run from the earliest reported day. The first sets the baseline and gets the first model;
-    every later one that drifts gets another, fitted on the newest reports that had arrived when it
-    closed. Below `output` lie the `models` and the tables `reports`, `baseline`, `checks` (one row
-    per closed week) and `responses`. Returns the responses, each with the version of the model
-    that gave it and the week that this model stems from.
+    One week begins on `start`. The weeks before it, or else the first week, set the baseline, and
+    the last of them gets the first model. Every later week that drifts gets another, fitted on all
+    reports that had arrived when it closed. A request from before the first model has the status
+    'no_model'. A response, once given, stands.
+
+    Below `output` lie the `models` and the tables `reports`, `weeks`, `checks` (one row per closed
+    week) and `responses`. Returns the responses, each with the version of the model that gave it,
+    the week that this model stems from and its mean training target.
     """
     output = output or scratch_folder(spark, "live-loop")
-    loop = _LiveLoop(STORE_PROFILES.read(spark, data_dir), settings, threshold, output)
+    loop = _LiveLoop(STORE_PROFILES.read(spark, data_dir), start, settings, threshold, output)
     reports = DAILY_SALES.stream(spark, data_dir, pace.files_per_batch)
-    requests = FORECAST_REQUESTS.stream(spark, data_dir, pace.files_per_batch)
+    requests = input_table(request_table).stream(spark, data_dir, pace.files_per_batch)
     monitor = {"monitor": reports.writeStream.foreachBatch(loop.monitor)}
     respond = {"respond": requests.writeStream.foreachBatch(loop.respond)}
 
     # Reports catch up first, so that no waiting request gets an outdated model.
     run_streams(monitor, output, replace(pace, interval=None))
-    if not loop.fitted_weeks():
-        raise MissingModelError("No week with reports on time has closed yet, so there is no model")
     run_streams(monitor | respond if pace.interval else respond, output, pace)
     return loop.responses.read()
 
 
+def served_forecast_accuracy(spark: SparkSession, data_dir: str, loop_output: str) -> DataFrame:
+    """Match what the live loop served with the sales reported since, by model and week forecast.
+
+    Only forecasts for days after the request count, and they are judged as stored in `loop_output`.
+    The errors cover the `matched_rows`, whose day was a trading day with the promotion asked for.
+    """
+    day, actual = F.col("forecast_date"), F.col("actual")
+    served = Table(spark, f"{loop_output}/responses").read()
+    ahead = served.where((F.col("status") == "success") & (day > F.col("received_at").cast("date")))
+    into_week = F.pmod(F.datediff(day, "model_from"), F.lit(drift.WINDOW_DAYS))
+    return (
+        with_reported_sales(ahead, DAILY_SALES.read(spark, data_dir))
+        .groupBy("model_from", F.date_sub(day, into_week).alias("window_start"))
+        .agg(
+            F.count("*").alias("responses"),
+            F.count(actual).alias("matched_rows"),
+            *accuracy_figures(actual, F.col("predicted"), from_target(F.col("model_mean"))),
+        )
+    )
+
+
 class _LiveLoop:
     """The two micro-batch steps. All their state is in tables, so either can run again."""
 
-    def __init__(self, stores: DataFrame, settings: ModelSettings, threshold: float, output: str):
+    def __init__(
+        self, stores: DataFrame, start: date, settings: ModelSettings, threshold: float, output: str
+    ):
         self.spark = stores.sparkSession
-        self.stores, self.settings, self.threshold = stores, settings, threshold
-        self.reports = Table(self.spark, f"{output}/reports")
-        self.baseline = Table(self.spark, f"{output}/baseline")
-        self.checks = Table(self.spark, f"{output}/checks")
-        self.responses = Table(self.spark, f"{output}/responses")
+        self.stores, self.start, self.settings, self.threshold = stores, start, settings, threshold
+        self.reports = stream_table(self.spark, f"{output}/reports")
+        self.weeks = stream_table(self.spark, f"{output}/weeks")
+        self.checks = stream_table(self.spark, f"{output}/checks")
+        self.responses = stream_table(self.spark, f"{output}/responses")
         self.model_dir = f"{output}/models"
         self.load_model = lru_cache(maxsize=2)(partial(Forecaster.load, self.spark, self.model_dir))
 
     def monitor(self, batch: DataFrame, batch_id: int) -> None:
-        """Store new reports, check the weeks that they close, and refit where needed."""
+        """Store new reports, check the closed weeks, and fit what is due or outdated."""
         self.reports.append(batch, batch_id)
-        (today,) = batch.agg(F.max("received_at").cast("date")).first()
-        if today is None:
-            return
-        arrived = self.reports.read()
-        weeks = self._check_weeks(arrived, self._first_unchecked_day(arrived), today)
-        if not weeks:
-            return
-
-        first_week = None if self.checks.exists() else weeks[0]
-        due = [week for week in weeks if week.drifted or week is first_week]
-        orders = map_concurrently(self.spark, partial(_order_at_close, arrived), due)
-        records = {week.window_start: week.asDict() for week in weeks}
-        for week, fit in zip(due, fit_in_turn(orders, self.stores, self.settings, self.model_dir)):
+        self.weeks.merge(_week_shares(batch, self.start), F.lit("all"), _summed, batch_id)
+        checks = [week.asDict() for week in sorted(self._verdicts().collect())]
+
+        # Reports are only ever added, so a model with as many rows as now has the same rows.
+        fitted = {(week.window_start, week.train_rows): week for week in self._fitted_weeks()}
+        orders: list[FitOrder | None] = []
+        for check in checks:
+            if known := fitted.get((check["window_start"], check["train_rows"])):
+                check.update(model_version=known.model_version, fit_error=known.fit_error)
+            orders.append(
+                self._order_at_close(check) if check["train_rows"] and not known else None
+            )
+        for check, fit in zip(
+            checks, fit_in_turn(orders, self.stores, self.settings, self.model_dir)
+        ):
             if fit:
-                records[week.window_start].update(
-                    model_version=fit.version,
-                    train_rows=fit.summary.rows,
-                    fit_error=fit.summary.fit_error,
-                )
-        self.checks.append(small_table(self.spark, records.values(), _CHECKS_SCHEMA), batch_id)
-
-    def fitted_weeks(self) -> list[Row]:
-        """The checks that led to a model, in date order."""
-        if not self.checks.exists():
-            return []
-        return sorted(self.checks.read().dropna(subset="model_version").collect())
+                check.update(model_version=fit.version, fit_error=fit.summary.fit_error)
+        self.checks.replace(small_table(self.spark, checks, _CHECKS_SCHEMA))
 
     def respond(self, batch: DataFrame, batch_id: int) -> None:
-        """Answer new requests. Those from before the first model get the first model."""
-        fits = self.fitted_weeks()
+        """Answer new requests."""
+        fits = {fit.model_version: fit for fit in self._fitted_weeks()}
         in_service = [
-            F.when(F.col("received_at").cast("date") >= fit.closed_on, fit.model_version)
-            for fit in reversed(fits)
+            F.when(_arrival_date() >= date_literal(fit.closed_on), version)
+            for version, fit in reversed(fits.items())
         ]
-        first = fits[0].model_version
-        requests = unanswered_requests(batch, self.responses).withColumn(
-            "model_version", F.coalesce(*in_service, F.lit(first))
-        )
+        version = F.coalesce(*in_service, F.lit(None).cast("int"))
+        requests = unanswered_requests(batch, self.responses).withColumn("model_version", version)
         with cached(requests):
-            versions = requests.select("model_version").distinct().collect()
-            needed = {version for (version,) in versions} or {first}
-            answers = [self._answers(requests, fit) for fit in fits if fit.model_version in needed]
-            self.responses.append(reduce(DataFrame.union, answers), batch_id, arrival_day())
+            needed = requests.select("model_version").dropna().distinct().collect()
+            answers = [self._answers(requests, fits[version]) for (version,) in needed]
+            refused = refuse_requests(
+                requests.where(F.isnull("model_version")), "no_model", "promo"
+            )
+            responses = reduce(DataFrame.union, answers, _from_model(refused, None, None, None))
+            self.responses.append(responses, batch_id, arrival_day())
+
+    def _verdicts(self) -> DataFrame:
+        """The closed weeks that have reports on time, with `train_rows` where a model is due."""
+        # These windows see one row per week of the calendar.
+        all_weeks = Window.partitionBy(F.isnull("window_start"))
+        week, arrived = F.col("window_start"), F.sum("arrived_rows")
+        weeks = self.weeks.read().withColumns(
+            {
+                "closed_on": drift.closing_day(),
+                "today": F.max("last_arrival").over(all_weeks),
+                "rows_so_far": arrived.over(all_weeks.orderBy(week)),
+            }
+        )
+        closed = weeks.where((F.col("closed_on") <= F.col("today")) & (F.col("on_time_rows") > 0))
+        before_start = F.date_sub(date_literal(self.start), drift.WINDOW_DAYS)
+        first_model = F.min(F.when(week >= before_start, week)).over(all_weeks)
+        closed = closed.withColumn("first_model", first_model)
+        monitored = F.coalesce(week > F.col("first_model"), F.lit(False))
+
+        def mean_and_drift(total: str, rows: str) -> tuple[Column, Column]:
+            in_base = (F.sum(F.when(~monitored, F.col(n))).over(all_weeks) for n in (total, rows))
+            mean = F.try_divide(total, rows)
+            return mean, monitored & drift.has_drifted(mean, F.try_divide(*in_base), self.threshold)
+
+        weekday_mean, weekday_drifted = mean_and_drift("weekday_sum", "on_time_rows")
+        promo_mean, promo_drifted = mean_and_drift("promo_sum", "promo_rows")
+        is_due = F.col("drifted") | (week == F.col("first_model"))
+        return closed.withColumn("drifted", weekday_drifted | promo_drifted).select(
+            *("window_start", "closed_on", "drifted"),
+            weekday_mean.alias("weekday_mean"),
+            promo_mean.alias("promo_mean"),
+            F.when(is_due, F.col("rows_so_far")).alias("train_rows"),
+        )
 
-    def _first_unchecked_day(self, arrived: DataFrame) -> date:
+    def _order_at_close(self, check: dict) -> FitOrder:
+        arrived = self.reports.read().where(_arrival_date() < date_literal(check["closed_on"]))
+        return FitOrder(f"the week from {check['window_start']}", arrived)
+
+    def _fitted_weeks(self) -> list[Row]:
+        """The checks that led to a model, in date order."""
         if not self.checks.exists():
-            return date_span(arrived).first
-        (checked,) = self.checks.read().agg(F.max("window_start")).first()
-        return checked + timedelta(drift.WINDOW_DAYS)
-
-    def _check_weeks(self, arrived: DataFrame, earliest: date, today: date) -> list[Row]:
-        """The verdicts, in date order, on the weeks from `earliest` on that closed by `today`."""
-        closed_on = drift.closing_day()
-        counted = (
-            drift.with_window(between_dates(arrived, earliest), origin=earliest)
-            .where(closed_on <= date_literal(today))
-            .where(is_trading() & drift.is_on_time())
-        )
-        with cached(drift.window_statistics(counted)) as weeks:
-            if weeks.isEmpty():
-                return []
-            if not self.baseline.exists():
-                self.baseline.replace(drift.as_baseline(weeks.orderBy("window_start").limit(1)))
-            means = drift.per_feature(weeks)
-            checks = drift.against_baseline(means, self.baseline.read(), self.threshold)
-            return sorted(drift.per_window(checks).withColumn("closed_on", closed_on).collect())
+            return []
+        return sorted(self.checks.read().dropna(subset="model_version").collect())
 
     def _answers(self, requests: DataFrame, fit: Row) -> DataFrame:
+        model = self.load_model(fit.model_version)
         own = requests.where(F.col("model_version") == fit.model_version)
-        return (
-            answer_requests(self.load_model(fit.model_version), own, self.stores)
-            .withColumn("model_version", F.lit(fit.model_version))
-            .withColumn("model_from", date_literal(fit.window_start))
+        answers = answer_requests(model, own, self.stores, "promo")
+        return _from_model(
+            answers, fit.model_version, fit.window_start, model.preparation.target_mean
         )
 
 
-def _order_at_close(arrived: DataFrame, week: Row) -> FitOrder:
-    """A fit on the newest reports, up to the end of `week`, that had arrived when it closed."""
-    in_time = arrived.where(F.col("received_at").cast("date") < date_literal(week.closed_on))
-    reports = rows_before(in_time, week.window_start + timedelta(drift.WINDOW_DAYS), REFIT_ROWS)
-    return FitOrder(f"the week from {week.window_start}", reports)
+def _from_model(
+    responses: DataFrame, version: int | None, week: date | None, mean: float | None
+) -> DataFrame:
+    return responses.withColumns(
+        {
+            "model_version": F.lit(version).cast("int"),
+            "model_from": date_literal(week),
+            "model_mean": F.lit(mean).cast("double"),
+        }
+    )
+
+
+def _arrival_date() -> Column:
+    return F.col("received_at").cast("date")
+
+
+def _week_shares(reports: DataFrame, start: date) -> DataFrame:
+    """What each report adds to the week of its day, and to the next week that closes."""
+    counted = drift.with_window(reports, start).where(is_trading() & drift.is_on_time())
+    of_day = counted.select(
+        "window_start",
+        F.lit(1).alias("on_time_rows"),
+        F.weekday("sale_date").alias("weekday_sum"),
+        F.isnotnull("promo").cast("int").alias("promo_rows"),
+        F.col("promo").alias("promo_sum"),
+    )
+    still_open = F.date_sub(_arrival_date(), drift.GRACE_DAYS)
+    of_arrival = reports.select(
+        window_start(still_open, start, drift.WINDOW_DAYS).alias("window_start"),
+        is_trading().cast("int").alias("arrived_rows"),
+        _arrival_date().alias("last_arrival"),
+    )
+    return of_day.unionByName(of_arrival, allowMissingColumns=True)
+
+
+def _summed(shares: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in _SUMS)
+    return shares.groupBy("window_start").agg(*sums, F.max("last_arrival").alias("last_arrival"))

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.dates import month_label
 from tillcast.operators.cleaning import STORE_DAY, latest_reports
 from tillcast.operators.features import RETRAIN_FEATURES, training_table
 from tillcast.operators.joins import with_stores
 from tillcast.sources.inputs import DAILY_SALES, SALES_FILE_LINES, STORE_PROFILES
-from tillcast.sources.outputs import Table
+from tillcast.sources.outputs import stream_table
 from tillcast.sources.sales_files import good_and_rejected, parse_sales_lines
 from tillcast.streaming.runner import CATCH_UP, Pace, append_to, run_streams
 from tillcast.workspace import scratch_folder
@@ -23,7 +22,9 @@ def stream_ingest_sales_files(
     and bad ones to `quarantine`. Returns both: what became of every line that is not skipped.
     """
     output = output or scratch_folder(spark, "stream-ingest")
-    sales, quarantine = Table(spark, f"{output}/sales"), Table(spark, f"{output}/quarantine")
+    sales, quarantine = (
+        stream_table(spark, f"{output}/{name}") for name in ("sales", "quarantine")
+    )
     stores = STORE_PROFILES.read(spark, data_dir)
 
     def load(lines: DataFrame, batch_id: int) -> None:
@@ -48,16 +49,16 @@ def stream_latest_store_days(
     """Keep the latest report of each store and day, and the number of reports seen for it.
 
     No report is too late, so state per store-day could never be dropped. The table `store_days`
-    below `output` is therefore the only state: each micro-batch is merged into its months.
+    below `output` is therefore the only state: each micro-batch is merged into its days.
     """
     output = output or scratch_folder(spark, "stream-latest")
-    table = Table(spark, f"{output}/store_days")
+    table = stream_table(spark, f"{output}/store_days")
 
     def keep_latest(rows: DataFrame) -> DataFrame:
         return latest_reports(rows, report_count=F.sum("report_count"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, month_label(F.col("sale_date")), keep_latest, batch_id)
+        table.merge(batch, F.col("sale_date").cast("string"), keep_latest, batch_id)
 
     reports = DAILY_SALES.stream(spark, data_dir, pace.files_per_batch).select(
         *STORE_DAY,

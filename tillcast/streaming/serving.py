@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillcast.models.forecaster import Forecaster
 from tillcast.models.scoring import answer_requests
 from tillcast.sources.inputs import FORECAST_REQUESTS, STORE_PROFILES
-from tillcast.sources.outputs import Table
+from tillcast.sources.outputs import Table, stream_table
 from tillcast.sources.requests import distinct_requests
 from tillcast.streaming.runner import CATCH_UP, Pace, run_streams
 from tillcast.workspace import scratch_folder
@@ -27,7 +27,7 @@ def stream_score_requests(
     """
     model, stores = Forecaster.load(spark, model_dir), STORE_PROFILES.read(spark, data_dir)
     output = output or scratch_folder(spark, "stream-responses")
-    responses = Table(spark, f"{output}/responses")
+    responses = stream_table(spark, f"{output}/responses")
 
     def respond(batch: DataFrame, batch_id: int) -> None:
         requests = unanswered_requests(batch, responses)
@@ -42,12 +42,19 @@ def unanswered_requests(batch: DataFrame, responses: Table) -> DataFrame:
     """The distinct, parsed requests of a micro-batch that have no response yet.
 
     Remembering every id in the stream's state would grow without end. A copy has the same
-    `received_at` as its original, so it is enough to read the responses of the batch's own days.
+    `received_at` as its original, so only the responses from the batch's own span of time are read.
     """
     requests = distinct_requests(batch)
     if not responses.exists():
         return requests
-    return requests.join(responses.read_alongside(batch, arrival_day()), "request_id", "left_anti")
+    arrival = F.col("received_at")
+    spans = batch.groupBy(arrival_day()).agg(*(f(arrival).cast("string") for f in (F.min, F.max)))
+    days = sorted(spans.collect())
+    if not days:
+        return requests
+    first, last = (F.lit(time).cast("timestamp_ntz") for time in (days[0][1], days[-1][2]))
+    answered = responses.read({day for day, _, _ in days}).where(arrival.between(first, last))
+    return requests.join(answered, "request_id", "left_anti")
 
 
 def arrival_day() -> Column:

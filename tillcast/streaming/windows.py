@@ -15,7 +15,7 @@ from tillcast.operators.encoding import MISSING_LABEL
 from tillcast.operators.joins import with_stores
 from tillcast.operators.selection import between_dates
 from tillcast.sources.inputs import DAILY_SALES, STORE_PROFILES
-from tillcast.sources.outputs import Table
+from tillcast.sources.outputs import Table, stream_table
 from tillcast.streaming.runner import CATCH_UP, Pace, append_to, run_streams
 from tillcast.workspace import scratch_folder
 
@@ -26,7 +26,9 @@ def stream_window_stats(
     """Keep weekly statistics per store type in the table `statistics` below `output`."""
     output = output or scratch_folder(spark, "stream-statistics")
     reports = DAILY_SALES.stream(spark, data_dir, pace.files_per_batch)
-    typed = with_stores(reports, STORE_PROFILES.read(spark, data_dir))
+    typed = with_stores(
+        reports, STORE_PROFILES.read(spark, data_dir).select("store_id", "store_type")
+    )
     statistics = drift.window_statistics(
         drift.with_window(typed.fillna(MISSING_LABEL, "store_type")),
         [*drift.MONITORED_FEATURES, "sales_amount"],
@@ -41,7 +43,7 @@ def stream_window_stats(
         F.col("sales_amount_mean").alias("sales_mean"),
         F.col("sales_amount_std").alias("sales_std"),
     )
-    table = Table(spark, f"{output}/statistics")
+    table = stream_table(spark, f"{output}/statistics")
     run_streams({"statistics": _keep_in(table, statistics)}, output, pace)
     return table.read()
 
@@ -66,7 +68,7 @@ def stream_on_time_windows(
         )
         .select("window_start", "on_time_rows", "late_rows", "weekday_mean", "promo_mean")
     )
-    table = Table(spark, f"{output}/windows")
+    table = stream_table(spark, f"{output}/windows")
     writers = {
         "windows": _keep_in(table, windows),
         "late_reports": append_to(reports.where(~on_time), f"{output}/late_reports"),
@@ -91,7 +93,7 @@ def stream_drift_alerts(
     alert that late reports undo is withdrawn.
     """
     output = output or scratch_folder(spark, "stream-alerts")
-    baseline, alerts = Table(spark, f"{output}/baseline"), Table(spark, f"{output}/alerts")
+    baseline, alerts = Table(spark, f"{output}/baseline"), stream_table(spark, f"{output}/alerts")
     if not baseline.exists():
         warm_up = between_dates(DAILY_SALES.read(spark, data_dir), end=start)
         baseline.replace(drift.measure_baseline(warm_up))
