@@ -16,7 +16,7 @@ from tests.llm.corpora import (
     two_letter_corpus,
     with_clashing_columns,
 )
-from tillcast.llm import suffix_trees
+from tillcast.llm import passages
 from tillcast.llm.suffix_trees import deep_nodes, maximal_repeats, remove_repeats
 
 
@@ -50,7 +50,8 @@ def test_copies_passages_and_odd_texts(spark):
 
 @pytest.mark.parametrize("sieve", [True, False])
 def test_long_prefixes_crowded_windows_and_waves_change_nothing(spark, monkeypatch, sieve):
-    monkeypatch.setattr(suffix_trees, "BYTES_PER_WAVE", 40_000)
+    monkeypatch.setattr(passages, "BYTES_PER_WAVE", 15_000)
+    monkeypatch.setattr(passages, "RECORDS_PER_BUCKET", 100)
     corpus = two_letter_corpus(" ")
     result = remove_repeats(documents(spark, corpus), 12, suffixes_per_group=300, sieve=sieve)
     assert_matches_brute_force(result, corpus, 12)
@@ -59,7 +60,9 @@ def test_long_prefixes_crowded_windows_and_waves_change_nothing(spark, monkeypat
 def test_a_maximal_repeat_names_its_source(spark):
     corpus = {1: "x a b c d e y", 2: "a b c d e z p q r p q r", 3: "x a b c d e y"}
     repeats = maximal_repeats(documents(spark, corpus), window=3)
-    assert sorted(map(tuple, repeats.collect())) == [(2, 0, 5, 1, 1), (2, 9, 12, 2, 6), (3, 0, 7, 1, 0)]
+    assert sorted(map(tuple, repeats.collect())) == [
+        (2, 0, 5, 1, 1), (2, 9, 12, 2, 6), (3, 0, 7, 1, 0)
+    ]
 
 
 def test_spacing_stays_and_repeated_rows_or_missing_ids_are_no_repeats(spark):

@@ -17,6 +17,7 @@ would overfill any home, so theirs is the `COMMON_HOME`, which may be of any siz
 """
 
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,10 @@ RECORDS_PER_BUCKET = 2**19
 COMMON_HOME = 0
 SYMBOLS_PER_HOME = 2048
 
+# A large shuffle runs in up to this many waves, so that only one is on disk at a time.
+MOST_WAVES = 4
+BYTES_PER_WAVE = 2**30
+
 _HOMED_SPAN = np.dtype([*SPAN.descr, ("home", "i4")])
 # The windows of one text that share an anchor. An empty range says that the tag is frequent.
 _ANCHOR = np.dtype([("tag", "u4"), ("owner", "i8"), ("start", "i4"), ("end", "i4")])
@@ -45,7 +50,7 @@ _PLACE_BITS = np.uint64(2**32 - 1)
 class Candidates:
     """What is left to index, as tables of the caller's scratch block.
 
-    `passages` has `doc_id`, `start`, `size`, `home` and the `passage`. `copies` has the `doc_id` and
+    `passages` has `doc_id`, `start`, `size`, `home` and `passage`. `copies` has the `doc_id` and
     `size` of each text that holds a window and equals that of an earlier document, `source_id`.
     """
 
@@ -85,7 +90,7 @@ def find_candidates(
     )
     if sieve:
         symbols = digests.agg(F.sum("size")).first()[0] or 0
-        spans = scratch.store(_spans_with_shared_anchors(texts, unit, window, symbols, frequent))
+        spans = _spans_with_shared_anchors(texts, unit, window, symbols, frequent, scratch)
         spans = spans.join(distinct, "text_key")
     else:
         edges = F.lit(0).alias("start"), F.col("size").alias("end")
@@ -97,20 +102,27 @@ def find_candidates(
     return Candidates(passages, copies)
 
 
+def waves_for(shuffled_bytes: int) -> int:
+    """The number of waves in which to shuffle so many bytes."""
+    return min(shuffled_bytes // BYTES_PER_WAVE + 1, MOST_WAVES)
+
+
 def _spans_with_shared_anchors(
-    texts: DataFrame, unit: Unit, window: int, symbols: int, frequent: int
+    texts: DataFrame, unit: Unit, window: int, symbols: int, frequent: int, scratch: Scratch
 ) -> DataFrame:
     """For each `text_key`, the `spans` of windows whose anchor is chosen somewhere else too."""
     gram = max(1, window * 4 // 7)
-    buckets = 2 * symbols // (window - gram + 2) // RECORDS_PER_BUCKET + 1
+    expected = 2 * symbols // (window - gram + 2)
+    buckets, waves = expected // RECORDS_PER_BUCKET + 1, waves_for(expected * _ANCHOR.itemsize)
     hashed = np.dtype([("tag", "u8"), *_ANCHOR.descr[1:]])
 
-    def send_anchors(batches: Batches) -> Batches:
+    def send_anchors(wave: int, batches: Batches) -> Batches:
         found = (
             _anchors(unit.of(batch["text"]), batch["text_key"].to_numpy(), window, gram, hashed)
             for batch in tasks.sliced(batches, "text")
         )
-        for anchors in tasks.gathered(found, RECORDS_PER_BUCKET):
+        in_wave = (part.compress((part["tag"] >> 32) % buckets % waves == wave) for part in found)
+        for anchors in tasks.gathered(in_wave, RECORDS_PER_BUCKET):
             common, others = _sift(anchors, frequent)
             # The upper half of a hash picks the bucket, and only the lower half is sent.
             yield tasks.pack((others["tag"] >> 32) % buckets, others.astype(_ANCHOR))
@@ -129,8 +141,11 @@ def _spans_with_shared_anchors(
         yield by_owner(_with_homes(others), buckets)
 
     keyed = texts.select(F.xxhash64("text").alias("text_key"), "text")
-    anchors = tasks.map_batches(keyed, send_anchors, PACKED)
-    return spans_per_owner(tasks.map_buckets(anchors, find_shared, PACKED), "text_key", _HOMED_SPAN)
+    sent = (tasks.map_batches(keyed, partial(send_anchors, wave), PACKED) for wave in range(waves))
+    shared = [scratch.store(tasks.map_buckets(anchors, find_shared, PACKED)) for anchors in sent]
+    spans = scratch.store(spans_per_owner(reduce(DataFrame.union, shared), "text_key", _HOMED_SPAN))
+    scratch.release(*shared)
+    return spans
 
 
 def _anchors(

@@ -12,7 +12,7 @@ small and are gathered into shards, whose sorts run side by side without any fur
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm import difference_cover, tasks
@@ -36,13 +36,14 @@ from tillcast.workspace import Scratch
 FREQUENT_ANCHOR = 256
 
 # One wave of a sort shuffles this many times the indexed bytes, or else the least bytes below.
-WAVE_FACTOR = 12
+WAVE_FACTOR = 8
 LEAST_WAVE_BYTES = 2**28
 
 # A suffix that begins like a splitter is answered with the splitter's range, which is odd.
 _REPEATED = 2
 # Suffixes yield few ranges, so those of this many tasks fit one.
 _TASKS_PER_BUCKET = 4
+_LEAST_RANGE = 2**15
 
 
 def remove_repeated_bytes(
@@ -86,14 +87,23 @@ def repeated_spans(
         shards = sizes.get(False, 0) // suffixes_per_task + 1
         ranges = _index_shards(found.passages.where(~is_common), shards, window, buckets)
         if size := sizes.get(True):
-            wave_bytes = max(WAVE_FACTOR * size, LEAST_WAVE_BYTES)
-            sorter = RangeSorter(scratch, size // suffixes_per_task + 1, suffixes_per_task, wave_bytes)
+            sorter = _sorter(docs.sparkSession, scratch, size, suffixes_per_task)
             common = _index_across(sorter, found.passages.where(is_common), size, window, buckets)
             ranges = ranges.union(common)
 
         whole = F.array(F.struct(F.lit(0).alias("start"), F.col("size").alias("end")))
         spans = spans_per_owner(ranges, "doc_id").union(found.copies.select("doc_id", whole))
-        return scratch.keep(scratch.store(spans.groupBy("doc_id").agg(F.min("spans").alias("spans"))))
+        return scratch.keep(
+            scratch.store(spans.groupBy("doc_id").agg(F.min("spans").alias("spans")))
+        )
+
+
+def _sorter(spark: SparkSession, scratch: Scratch, size: int, per_task: int) -> RangeSorter:
+    """A sorter whose ranges fit a task, and are small enough to give every task one."""
+    share = size // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    range_size = min(max(share, _LEAST_RANGE), per_task)
+    wave_bytes = max(WAVE_FACTOR * size, LEAST_WAVE_BYTES)
+    return RangeSorter(scratch, size // per_task + 1, range_size, wave_bytes)
 
 
 def _index_shards(passages: DataFrame, shards: int, window: int, buckets: int) -> DataFrame:

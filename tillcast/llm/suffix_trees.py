@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm import tasks
-from tillcast.llm.passages import RECORDS_PER_BUCKET, find_candidates
+from tillcast.llm.passages import RECORDS_PER_BUCKET, find_candidates, waves_for
 from tillcast.llm.spans import SPAN, SPANS_TYPE, by_owner, flat_spans, spans_column, united
 from tillcast.llm.tasks import PACKED, Batches
 from tillcast.llm.texts import Words, covered, scramble, windows
@@ -27,9 +27,6 @@ from tillcast.workspace import Scratch
 
 # The prefixes to lengthen are broadcast. There are at most this many of each length.
 MOST_CROWDED_PREFIXES = 2**18
-# Groups are built in up to this many waves, so that only one wave's suffixes are on disk at a time.
-MOST_WAVES = 4
-BYTES_PER_WAVE = 2**30
 
 _SAMPLED_PER_CROWDED_PREFIX = 24
 _PREFIXES_PER_GROUP = 8
@@ -53,7 +50,9 @@ def remove_repeats(
     are left alone. An id names one document: repeated rows are not repeats of each other.
     """
     repeats = maximal_repeats(docs, window, suffixes_per_group=suffixes_per_group, sieve=sieve)
-    ranges = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("removed"))
+    ranges = repeats.groupBy("doc_id").agg(
+        F.collect_list(F.struct("start", "end")).alias("removed")
+    )
     cut = F.col("removed")
     fields = f"n_words long, n_removed long, kept_text string, removed {SPANS_TYPE}"
     return (
@@ -85,7 +84,7 @@ def maximal_repeats(
         crowded = _crowded_prefixes(found.passages, window, limit)
         shared = spark.sparkContext.broadcast(crowded)
 
-        waves = min(size * window // BYTES_PER_WAVE + 1, MOST_WAVES)
+        waves = waves_for(size * window)
         schedule = [range(wave, groups, waves) for wave in range(waves)]
         if len(crowded[-1]):
             schedule.append(range(_SCATTERED, 0))
@@ -223,7 +222,9 @@ def _later_scattered_leaves(suffixes: DataFrame, buckets: int) -> DataFrame:
         F.min(F.struct("doc_id", "start")).alias("first"),
         F.size(F.split(F.col("words").cast("string"), " ")).alias("depth"),
     )
-    leaves = suffixes.join(F.broadcast(nodes), "words").select("doc_id", "start", "first.*", "depth")
+    leaves = suffixes.join(F.broadcast(nodes), "words").select(
+        "doc_id", "start", "first.*", "depth"
+    )
     leaves = leaves.toDF("doc_id", "start", "source_id", "source_start", "depth")
     return tasks.map_batches(leaves, link_leaves, PACKED)
 
