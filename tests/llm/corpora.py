@@ -28,7 +28,9 @@ def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame of three partitions from tuples."""
     columns = StructType.fromDDL(schema)
     records = [dict(zip(columns.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns).coalesce(3)
+    return spark.createDataFrame(
+        pa.Table.from_pylist(records, to_arrow_schema(columns)), columns
+    ).coalesce(3)
 
 
 def documents(spark: SparkSession, corpus: Mapping[int, str | None]) -> DataFrame:
@@ -84,7 +86,7 @@ def repetitive_corpus() -> dict[int, str | None]:
 
 
 def two_letter_corpus(separator: str) -> dict[int, str | None]:
-    """Random texts of two symbols, in which short runs repeat everywhere and long ones by chance."""
+    """Random texts of two symbols, in which even long runs repeat by chance."""
     chance = random.Random(5)
     ids = chance.sample(range(-500, 500), 70)
     return {n: separator.join(chance.choices("ab", [4, 1], k=chance.randint(0, 90))) for n in ids}

@@ -82,7 +82,9 @@ def test_ids_equal_those_of_the_library_and_decode_to_the_text(spark, tokenizer,
     library = tokenizers.Tokenizer.from_file(f"{folder}/{DEFAULT_TOKENIZER}")
     docs = with_clashing_columns(documents(spark, dict(enumerate(texts))))
     encoded = docs.withColumn("ids", tokenizer.encode("text"))
-    rows = encoded.select("ids", tokenizer.count("text"), packed_ids("ids"), tokenizer.decode("ids"))
+    rows = encoded.select(
+        "ids", tokenizer.count("text"), packed_ids("ids"), tokenizer.decode("ids")
+    )
     for text, row in zip(texts, rows.collect(), strict=True):
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert tuple(row) == (ids, len(ids), struct.pack(f"<{len(ids)}I", *ids), text or "")

@@ -35,7 +35,8 @@ def test_ngrams_depend_neither_on_other_texts_nor_on_how_a_text_is_cut(monkeypat
 
 @pytest.fixture(scope="module")
 def languages(spark):
-    rows = [(name, prose(n, 40, name)) for name in SYLLABLES for n in range(40 if name == "south" else 2)]
+    texts = {"north": 2, "south": 40, "east": 2}
+    rows = [(name, prose(n, 40, name)) for name, count in texts.items() for n in range(count)]
     odd = [(None, prose(1, 500, "east")), ("south", None), ("south", ""), rows[0]]
     return LanguageModel.fit(with_clashing_columns(table(spark, LABELLED, rows + odd)))
 
@@ -81,11 +82,17 @@ def test_toxic_texts_are_caught_and_clean_ones_left_alone(spark):
     corpus = {n: (prose if n % 5 else abusive)(n, 30 + n % 90) for n in range(400)}
     odd = {1001: None, 1002: "", 1003: prose(3, 60_000), 1005: abusive(5, 60_000)}
     docs = documents(spark, corpus | odd | {1010: f"{prose(6, 9)} {INSULTS[0].upper()}!!"})
-    labels = [(n, int(n % 5 == 0)) for n in range(300)] + [(0, 1), (301, None), (1001, 1), (None, 1)]
-    model = ToxicityModel.fit(with_clashing_columns(docs), table(spark, LABELS, labels), most_rows=250)
+    labels = [(n, int(n % 5 == 0)) for n in range(300)] + [
+        (0, 1), (301, None), (1001, 1), (None, 1)
+    ]
+    model = ToxicityModel.fit(
+        with_clashing_columns(docs), table(spark, LABELS, labels), most_rows=250
+    )
     rows = by_id(model.predict(with_clashing_columns(docs.where("doc_id >= 300"))))
     assert {n for n, row in rows.items() if row.predicted} == {n for n in rows if n % 5 == 0}
-    assert all(0 <= row.score <= 1 for row in rows.values()) and rows[1001].score == rows[1002].score
+    assert all(
+        0 <= row.score <= 1 for row in rows.values()
+    ) and rows[1001].score == rows[1002].score
     assert np.all(model.features.ratios > 0)
     assert model.predict(documents(spark, {})).collect() == []
 

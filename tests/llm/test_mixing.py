@@ -18,7 +18,9 @@ RECIPE = Recipe(weights=(5, 2, 1), volume=1.5, block_size=16, blocks_per_shard=2
 
 def test_what_a_small_source_cannot_give_goes_to_the_others_by_weight():
     sizes = {None: 100, "a": 600, "Z": 10, "é": 290}
-    assert RECIPE.targets(sizes) == pytest.approx({"Z": 20, "a": 2560 / 3, "é": 1280 / 3, None: 200})
+    assert RECIPE.targets(sizes) == pytest.approx(
+        {"Z": 20, "a": 2560 / 3, "é": 1280 / 3, None: 200}
+    )
     assert Recipe({"a": 1}, volume=9).targets({"a": 5, "b": 5}) == {"a": 10, "b": 0}
 
 
@@ -34,7 +36,9 @@ def test_shards_are_full_and_meet_the_quotas(quotas, size):
     so_far = np.zeros(len(quotas), int)
     for shard in range(-(-sum(quotas) // size)):
         before, counts = shard_counts(np.array(quotas), shard, size, seed=1)
-        assert list(before) == list(so_far) and counts.sum() == min(size, sum(quotas) - shard * size)
+        assert list(before) == list(so_far) and counts.sum() == min(
+            size, sum(quotas) - shard * size
+        )
         so_far += counts
     assert list(so_far) == quotas
 
@@ -62,7 +66,9 @@ def mix(docs):
 
 def test_each_source_gives_its_target(mix, rows):
     usage = by_id(mix.usage())
-    assert {n: row.size for n, row in usage.items()} == {n: len((t or "").split()) for n, _, t in rows}
+    assert {n: row.size for n, row in usage.items()} == {
+        n: len((t or "").split()) for n, _, t in rows
+    }
     assert all(0 <= row.taken <= 2 * row.size for row in usage.values())
     for source, size, target in {(r.source, r.source_size, r.target) for r in usage.values()}:
         own = [row for row in usage.values() if row.source == source]

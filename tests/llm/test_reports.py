@@ -48,7 +48,9 @@ def test_repeated_bytes(spark, sample, corpus):
 
 def test_near_duplicates(spark, sample, corpus):
     prints = {n: brute_force.simhash_of(text) for n, text in corpus.items()}
-    expected = {(n, f"{prints[n]:016x}", root) for n, root in brute_force.components_of(prints, 2).items()}
+    expected = {
+        (n, f"{prints[n]:016x}", root) for n, root in brute_force.components_of(prints, 2).items()
+    }
     assert set(map(tuple, reports.near_duplicates(spark, sample).collect())) == expected
 
 
@@ -71,7 +73,9 @@ def test_held_out_labels_never_reach_the_toxicity_model(spark, sample, data_dir)
     rows = by_id(reports.toxicity_scores(spark, sample))
     labels = records_of(sample, LABELS)
     add_file(data_dir, DOCUMENTS, records_of(sample, DOCUMENTS))
-    add_file(data_dir, LABELS, [x | {"toxic": 1} if rows[x["doc_id"]].held_out else x for x in labels])
+    add_file(
+        data_dir, LABELS, [x | {"toxic": 1} if rows[x["doc_id"]].held_out else x for x in labels]
+    )
     for n, row in by_id(reports.toxicity_scores(spark, data_dir)).items():
         assert row.score == pytest.approx(rows[n].score, abs=0.01)
         assert row.held_out == (zlib.crc32(str(n).encode()) % 4 == 2)
@@ -80,7 +84,9 @@ def test_held_out_labels_never_reach_the_toxicity_model(spark, sample, data_dir)
 
 def test_the_production_mix_has_half_as_many_words_again(spark, sample, corpus):
     taken = sum(row.taken for row in reports.mix_usage(spark, sample).collect())
-    assert taken == pytest.approx(1.5 * sum(len(words_of(text)) for text in corpus.values()), abs=10)
+    assert taken == pytest.approx(
+        1.5 * sum(len(words_of(text)) for text in corpus.values()), abs=10
+    )
 
 
 @needs_tokenizer

@@ -6,7 +6,14 @@ from itertools import combinations, pairwise
 import pytest
 
 from tests.llm.brute_force import components_of, simhash_of
-from tests.llm.corpora import by_id, documents, prose, repetitive_corpus, table, with_clashing_columns
+from tests.llm.corpora import (
+    by_id,
+    documents,
+    prose,
+    repetitive_corpus,
+    table,
+    with_clashing_columns,
+)
 from tillcast.llm.components import connected_components
 from tillcast.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
 from tillcast.workspace import Scratch

@@ -55,7 +55,9 @@ def test_suffixes_that_begin_like_a_splitter_have_a_range_of_their_own():
 
 def test_ranks_hold_across_blocks_ranges_and_levels(spark):
     chance, depth = np.random.default_rng(1), 20
-    texts = [bytes(chance.choice([1, 2], size, p=[0.85, 0.15]).tolist()) for size in (1, 899, 900, 901)]
+    texts = [
+        bytes(chance.choice([1, 2], size, p=[0.85, 0.15]).tolist()) for size in (1, 899, 900, 901)
+    ]
     strings = Strings(lambda block: np.frombuffer(block["text"], np.uint8), 2701, 255, depth)
     blocks = table(spark, "block long, text binary", enumerate(texts))
     with Scratch(spark) as scratch:

@@ -34,11 +34,15 @@ def test_few_dimensions_need_only_a_small_part_of_the_lists():
 
 
 def test_shards_and_blocks_give_the_result_of_one_search(spark):
-    vectors = dict(enumerate(np.random.default_rng(2).integers(-3, 4, (300, 6)).tolist(), start=-40))
+    vectors = dict(
+        enumerate(np.random.default_rng(2).integers(-3, 4, (300, 6)).tolist(), start=-40)
+    )
     vectors |= {400: [0] * 6, 420: [], 440: [5, -5], 441: [1] * 9}
     ignored = [(460, None), (480, [1, None]), (None, [9] * 6), (0, vectors[0])]
     rows = with_clashing_columns(table(spark, VECTORS, [*vectors.items(), *ignored]))
-    found = top_inner_products(rows.where("vec_id % 20 = 0"), rows, 7, shard_size=80, queries_per_task=8)
+    found = top_inner_products(
+        rows.where("vec_id % 20 = 0"), rows, 7, shard_size=80, queries_per_task=8
+    )
     queries = {vec_id: vector for vec_id, vector in vectors.items() if vec_id % 20 == 0}
     assert sorted(map(tuple, found.collect())) == best_matches(queries, vectors, 7)
 

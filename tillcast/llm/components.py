@@ -46,6 +46,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that hangs on another has no further edge."""
-    ends = edges.select("node", F.lit(True).alias("hangs")).union(edges.select("root", F.lit(False)))
+    ends = edges.select("node", F.lit(True).alias("hangs")).union(
+        edges.select("root", F.lit(False))
+    )
     tangled = F.bool_or("hangs") & (F.count("*") > 1)
     return ends.groupBy("node").agg(tangled.alias("tangled")).where("tangled").isEmpty()

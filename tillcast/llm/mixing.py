@@ -22,7 +22,6 @@ from tillcast.llm import tasks
 from tillcast.llm.corpus import words
 from tillcast.llm.tasks import Batches
 from tillcast.llm.texts import Words, scramble, spread
-from tillcast.operators.joins import join_lookup
 from tillcast.operators.ranking import with_running_total
 from tillcast.sizing import spread_if_small
 from tillcast.workspace import Scratch, small_table
@@ -109,10 +108,14 @@ class Mix:
             F.sort_array(F.collect_list(F.struct("start", "length"))).alias("pieces"),
             (F.sum("length") == F.max("size")).alias("whole"),
         )
-        rows = _one_row_per_id(docs).select("doc_id", F.struct("*").alias("row")).join(taken, "doc_id")
+        rows = _one_row_per_id(docs).select(
+            "doc_id", F.struct("*").alias("row")
+        ).join(taken, "doc_id")
         split = F.explode(F.array(F.when(~F.col("whole"), words("row.text"))))
         cut = F.transform("pieces", lambda p: F.slice("words", p.start + 1, p.length))
-        text = F.when(F.col("whole"), F.col("row.text")).otherwise(F.array_join(F.flatten(cut), " "))
+        text = F.when(F.col("whole"), F.col("row.text")).otherwise(
+            F.array_join(F.flatten(cut), " ")
+        )
         changed = F.col("row").withField("text", text).alias("row")
         return rows.withColumn("words", split).select(changed).select("row.*")
 
@@ -148,7 +151,9 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
         schema = "name string, source_no long, source_size long, target double, runs long"
         sources = F.broadcast(small_table(spark, records, schema))
         known = sized.join(sources, F.col("source").eqNullSafe(F.col("name")))
-        laid_out = scratch.keep(scratch.store(_with_offsets(known, sum(runs.values()), recipe.seed)))
+        laid_out = scratch.keep(
+            scratch.store(_with_offsets(known, sum(runs.values()), recipe.seed))
+        )
 
     quotas = [(sizes[name], round(target)) for name, target in targets.items()]
     slots = _slots(spark, *np.array(quotas, np.int64).reshape(-1, 2).T, recipe)
@@ -207,7 +212,9 @@ def _with_offsets(docs: DataFrame, run_count: int, seed: int) -> DataFrame:
     docs, run = docs.withColumn("run", F.pmod(luck, "runs")), ["source_no", "run"]
     totals = docs.groupBy(run).agg(F.sum("size").alias("run_size"))
     ends = with_running_total(totals, ["source_no"], "run", F.col("run_size"), run_count)
-    from_here = Window.partitionBy(run).orderBy(luck, "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    from_here = Window.partitionBy(run).orderBy(luck, "doc_id").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
     offset = F.col("running_total") - F.sum("size").over(from_here)
     return docs.join(ends, run).select(
         "doc_id", "source", "source_no", "size", "source_size", "target", offset.alias("offset")
@@ -250,7 +257,9 @@ def _slots(spark: SparkSession, sizes: np.ndarray, takes: np.ndarray, recipe: Re
 
 def _pieces(laid_out: DataFrame, slots: DataFrame, block_size: int) -> DataFrame:
     first, last = (F.expr(f"({word}) div {block_size}") for word in ("offset", "offset + size - 1"))
-    overlaps = laid_out.where(F.col("size") > 0).withColumn("block", F.explode(F.sequence(first, last)))
+    overlaps = laid_out.where(F.col("size") > 0).withColumn(
+        "block", F.explode(F.sequence(first, last))
+    )
     block_start = F.col("block") * block_size
     start = F.greatest("offset", block_start)
     end = F.least(F.col("offset") + F.col("size"), block_start + F.col("holds"))

@@ -180,7 +180,12 @@ class RangeSorter:
         ]
 
     def attach(
-        self, blocks: DataFrame, waves: list[DataFrame], name: str, largest: int, alone: bool = False
+        self,
+        blocks: DataFrame,
+        waves: list[DataFrame],
+        name: str,
+        largest: int,
+        alone: bool = False,
     ) -> DataFrame:
         """Store the answers by place as a binary column, `alone` or beside those of `blocks`."""
         blocks, dtype = blocks.select("block") if alone else blocks, np.min_scalar_type(largest)
@@ -254,7 +259,9 @@ def _wave(
             places, found = step.splitters.select(symbols, step.wanted(block, length), ranges)
             tied = found & 1 == 1
             # These are answered here, and only pass through a bucket of their own block.
-            known = tasks.records_of(answer, place=places[tied], value=step.answer_tied(found[tied]))
+            known = tasks.records_of(
+                answer, place=places[tied], value=step.answer_tied(found[tied])
+            )
             yield tasks.pack(np.full(len(known), -1 - block["block"]), known)
             places, found = places[~tied], found[~tied]
             fields = step.describe(block, symbols, places)
@@ -284,7 +291,9 @@ def _wave(
             }
         )
 
-    answers = tasks.map_buckets(tasks.map_batches(blocks, send_suffixes, PACKED), sort_range, PACKED)
+    answers = tasks.map_buckets(
+        tasks.map_batches(blocks, send_suffixes, PACKED), sort_range, PACKED
+    )
     schema = "block long, length long, mask binary, values binary"
     return tasks.map_buckets(answers, order_answers, schema)
 

@@ -43,7 +43,9 @@ def simhash(text: Column | str, shingle_words: int = 3) -> Column:
         words = Words.of(pc.ascii_lower(texts))
         rows, starts, ends = words.shingles(shingle_words)
         digest = xxhash.xxh64_intdigest
-        hashes = np.array([digest(shingle, SEED) for shingle in words.excerpts(starts, ends)], "<u8")
+        hashes = np.array(
+            [digest(shingle, SEED) for shingle in words.excerpts(starts, ends)], "<u8"
+        )
         votes = [
             np.bincount(rows * 256 + byte, minlength=len(words) * 256).reshape(-1, 256)
             @ _BITS_OF_BYTE

@@ -27,7 +27,7 @@ HASH_BITS = 63 - (SLICE_ROWS - 1).bit_length()
 def sketch(
     text: Column | str, size: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORDS
 ) -> Column:
-    """The sketch of a text. A shorter text is one shingle; null or no words give an empty sketch."""
+    """The sketch of a text. A shorter text is one shingle; null or no words give an empty one."""
 
     def bottom_hashes(texts: pa.Array) -> pa.Array:
         words = Words.of(texts)

@@ -55,8 +55,8 @@ def revisions(before: DataFrame, after: DataFrame) -> DataFrame:
 class TokenLedger:
     """The totals stored at `location`, together with the ids of the batches that they include.
 
-    Both are published in one step, so a commit that stops halfway has no effect and can be repeated.
-    Of two commits at the same time, one fails and can be repeated too.
+    Both are published in one step, so a commit that stops halfway has no effect and can be
+    repeated. Of two commits at the same time, one fails and can be repeated too.
     """
 
     spark: SparkSession

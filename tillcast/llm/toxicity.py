@@ -96,7 +96,9 @@ class ToxicityModel:
         kinds, the model gives every text the same score, near the share of toxic ones.
         """
         with Scratch(docs.sparkSession) as scratch:
-            labelled = docs.select("doc_id", "text").dropna().join(_sample(labels, most_rows), "doc_id")
+            labelled = docs.select("doc_id", "text").dropna().join(
+                _sample(labels, most_rows), "doc_id"
+            )
             training = scratch.store(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
             texts, toxic = training.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
             count = int(np.clip(_FEATURES_PER_TOXIC_TEXT * toxic, *_FEATURE_LIMITS))
