@@ -20,12 +20,12 @@ from tillcast.workspace import Scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without letters or a likely language, and set `lang` to the identified one.
+    """Drop texts without letters or a likely language, and fill in a missing `lang`.
 
     The model is fitted to the documents' own labels, so nothing is kept if none has a `lang`.
     """
     identified = LanguageModel.fit(docs).keep_identified(docs, min_score=0.5)
-    return _as_documents(identified.withColumn("lang", F.col("lang_pred")))
+    return _as_documents(identified.withColumn("lang", F.coalesce("lang", "lang_pred")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,7 +37,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     """Cut out runs of 20 words that came earlier, and drop the documents that lose every word."""
     cut = suffix_trees.remove_repeats(docs, window=20)
     left = cut.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
-    return _as_documents(left.withColumns({"text": F.col("kept_text"), "n_chars": _length("kept_text")}))
+    return _as_documents(
+        left.withColumns({"text": F.col("kept_text"), "n_chars": _length("kept_text")})
+    )
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
