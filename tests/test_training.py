@@ -1,6 +1,7 @@
 """The jobs that fit models: their accuracy on unseen rows, and what they save and log."""
 
 import math
+from dataclasses import replace
 from datetime import date, timedelta
 
 import numpy as np
@@ -139,6 +140,19 @@ def test_the_best_depth_is_saved(spark, sample, output):
     assert read_run_log(spark, f"{output}/run_log").count() == 2
 
 
+def test_each_point_of_a_learning_curve_is_the_model_with_so_many_trees(spark, sample, output):
+    longer = replace(SMALL_MODEL, trees=4)
+    curve = experiments.learning_curve(spark, sample, output, settings=longer).toPandas()
+    assert list(curve.tree_count) == [1, 2, 3, 4] and curve.train_error.is_monotonic_decreasing
+    assert curve.is_best.equals(curve.rmspe == curve.rmspe.min())
+    assert curve.train_error[3] == pytest.approx(Forecaster.load(spark, output).summary.fit_error)
+
+    job, depths = experiments.tree_depth_trials, [SMALL_MODEL.max_depth]
+    (shorter,) = job(spark, sample, output, settings=SMALL_MODEL, depths=depths).collect()
+    for figure in ("train_error", "test_error", "rmspe", "constant_error"):
+        assert curve[figure][1] == pytest.approx(shorter[figure])
+
+
 def test_a_replay_refits_as_planned_and_in_date_order(spark, sample, output):
     choices = {"replay": Replay(date(2013, 5, 6), date(2014, 1, 1)), "policy": RefitPolicy(900)}
     plan = monitoring.retrain_plan(spark, sample, **choices).orderBy("window_start")

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from tillcast.errors import NoTrainingRowsError
 from tillcast.functions.dates import date_literal
 from tillcast.functions.metrics import error_metrics, mae, rmse, rmspe
+from tillcast.functions.numbers import weighted_mean
 from tillcast.functions.retail import is_trading, to_target
 from tillcast.models.benchmark import earlier_and_recent, with_benchmark
 from tillcast.models.forecaster import PRODUCTION, Forecaster, ModelSettings
+from tillcast.models.learning_curve import staged_errors, target_errors
 from tillcast.operators.features import FEATURE_SETS, FULL_FEATURES
 from tillcast.operators.selection import (
     RECENT_DAYS,
@@ -186,6 +188,47 @@ def tree_depth_trials(
     )
 
 
+def learning_curve(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str,
+    *,
+    settings: ModelSettings = PRODUCTION,
+    run_log: str | None = None,
+) -> DataFrame:
+    """Train without the last 30 days, and show on them how many of the model's trees pay off.
+
+    There is one row for each `tree_count`, and `is_best` marks the fewest with the lowest RMSPE.
+    The errors of each store's mean in training and of the overall mean in testing are yardsticks.
+    The whole model is saved to `model_dir` and recorded in `run_log`.
+    """
+    earlier, recent = earlier_and_recent(DAILY_SALES.read(spark, data_dir))
+    stores = STORE_PROFILES.read(spark, data_dir)
+    (trial,) = _run_trials(spark, data_dir, [(settings, FULL_FEATURES)])
+    saved = trial.model.save(spark, model_dir)
+    log_runs(spark, run_log or f"{model_dir}/run_log", [trial.run_record("learning_curve")])
+
+    variance = F.var_pop(to_target(F.col("sales_amount"))).alias("variance")
+    per_store = earlier.groupBy("store_id").agg(variance, F.count("*").alias("rows"))
+    (spread,) = per_store.agg(F.sqrt(weighted_mean(F.col("variance"), F.col("rows")))).first()
+    staged = staged_errors(trial.model, saved, recent, stores).collect()
+    on_test = {stage.tree_count: stage.asDict() for stage in staged}
+    points = [
+        trial.figures()
+        | on_test.get(count, {})
+        | {"tree_count": count, "train_error": error, "store_mean_error": spread}
+        for count, error in enumerate(target_errors(trial.model, earlier, stores), start=1)
+    ]
+    best = min(points, key=lambda point: point["rmspe"] or 0.0)
+    return small_table(
+        spark,
+        [point | {"is_best": point is best} for point in points],
+        "tree_count int, train_rows bigint, test_rows bigint, store_mean_error double, "
+        "constant_error double, train_error double, test_error double, rmspe double, "
+        "is_best boolean",
+    )
+
+
 @dataclass(frozen=True)
 class _Trial:
     """A model and its errors on the test rows."""

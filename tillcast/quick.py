@@ -73,7 +73,7 @@ def forecast_band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shared model's features, ranked by how much they lower its training error."""
+    """The shared model's features, ranked by the gain from its splits."""
     return training.feature_importance(spark, production_model_dir(spark, data_dir))
 
 
@@ -138,6 +138,12 @@ def tree_depth_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.tree_depth_trials(spark, data_dir, model_dir, settings=QUICK)
 
 
+def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors on 30 unseen days after each tree of one model."""
+    model_dir = scratch_folder(spark, "learning-curve")
+    return experiments.learning_curve(spark, data_dir, model_dir, settings=QUICK)
+
+
 def replay_and_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every week of the history, whether it drifted, and the refit that followed."""
     model_dir = scratch_folder(spark, "replay")
