@@ -49,9 +49,8 @@ def run(spark, folder, reports=(), requests=(), pace=CATCH_UP, settings=UNSAMPLE
 
 
 def checks_in(spark, folder):
-    return Table(
-        spark, f"{folder}/loop/checks"
-    ).read().drop("model_version").orderBy("window_start")
+    checks = Table(spark, f"{folder}/loop/checks").read()
+    return checks.drop("model_version").orderBy("window_start")
 
 
 @pytest.fixture(scope="module")

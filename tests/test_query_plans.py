@@ -104,6 +104,5 @@ def test_the_empty_bins_of_a_histogram_are_listed_by_many_tasks(spark):
     amounts = frame(spark, "value bigint", [*range(100), 10**6]).withColumn("chain", F.lit(1))
     bins = Distribution.of(amounts, ["chain"]).histogram()
     assert re.search(r"hashpartitioning\(.*first_bin", physical_plan(bins))
-    assert tuple(
-        bins.agg(F.count("*"), F.max("bin_no"), F.sum("row_count")).first()
-    ) == (46571, 46570, 101)
+    totals = bins.agg(F.count("*"), F.max("bin_no"), F.sum("row_count")).first()
+    assert tuple(totals) == (46571, 46570, 101)

@@ -27,11 +27,9 @@ def staged_errors(
     This takes a row for each report and tree, so it is meant for a test period, not the history.
     """
     marking = model.trees.copy().setLeafCol("leaves")
-    reached = marking.transform(_vectors(model, reports, stores)).select(
-        "row_id", "sales_amount", "start", F.posexplode(
-            vector_to_array("leaves")
-        ).alias("tree", "leaf")
-    )
+    per_tree = F.posexplode(vector_to_array("leaves")).alias("tree", "leaf")
+    marked = marking.transform(_vectors(model, reports, stores))
+    reached = marked.select("row_id", "sales_amount", "start", per_tree)
     leaves = _leaf_values(reports.sparkSession, model, saved)
     valued = join_lookup(reached, leaves, ["tree", "leaf"], spread_by="row_id", copy_all=False)
     so_far = F.sum("value").over(Window.partitionBy("row_id").orderBy("tree"))

@@ -17,7 +17,7 @@ from tillcast.sources.outputs import find_version
 from tillcast.streaming import live_loop, serving
 from tillcast.workspace import application_folder, scratch_folder
 
-QUICK = ModelSettings(trees=20, max_depth=8)
+QUICK = ModelSettings(trees=12, max_depth=8, max_bins=128)
 
 # A model folder takes one writer at a time.
 _shared_model_lock = threading.Lock()
