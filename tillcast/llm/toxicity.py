@@ -1,7 +1,7 @@
 """A toxicity classifier: logistic regression on naive Bayes features (Wang and Manning, 2012).
 
 A feature is the density of a character n-gram in a text, on a log scale, times the log of how much
-more often toxic texts hold that n-gram than clean ones. Density rather than presence keeps a long
+more often toxic texts use that n-gram than clean ones. Density rather than presence keeps a long
 clean text from collecting suspicious n-grams by chance. Only n-grams that speak for toxicity are
 features, so adding harmless words cannot vouch for a text.
 """
@@ -27,8 +27,10 @@ NGRAMS = NGrams(shortest=4, longest=6, bits=22)
 MOST_TRAINING_ROWS = 200_000
 
 # Few toxic examples support only few features.
-_FEATURES_PER_TOXIC_TEXT = 6
+_FEATURES_PER_TOXIC_TEXT = 24
 _FEATURE_LIMITS = (128, 4096)
+# Abuse recurs within a text, but one text that repeats a word endlessly must not outvote others.
+_MOST_COUNTS_PER_TEXT = 4
 # Density is occurrences in this many characters; the second figure damps it in very short texts.
 _DENSITY_SPAN, _DAMPING = 2000, 500
 
@@ -46,18 +48,19 @@ class Features:
         """The `count` n-grams whose excess in toxic texts is least likely to be chance."""
 
         def cells_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-            rows, columns, _ = ngrams.tallies(batch["text"])
-            yield batch["toxic"].to_numpy()[rows] * ngrams.width + columns
-
-        holders = tasks.count_cells(training, cells_of, 2 * ngrams.width).reshape(2, -1)
-        holders[:, IGNORED] = 0
-        columns = np.flatnonzero(holders[1])
-        shares = (holders.sum(axis=1, keepdims=True) + 1) / (holders.sum() + 2)
-        holders = holders[:, columns]
-        clean, toxic = np.log(holders / shares + 2)
+            rows, columns, counts = ngrams.tallies(batch["text"])
+            cells = batch["toxic"].to_numpy()[rows] * ngrams.width + columns
+            yield np.repeat(cells, np.minimum(counts, _MOST_COUNTS_PER_TEXT))
+
+        totals = tasks.count_cells(training, cells_of, 2 * ngrams.width).reshape(2, -1)
+        totals[:, IGNORED] = 0
+        columns = np.flatnonzero(totals[1])
+        shares = (totals.sum(axis=1, keepdims=True) + 1) / (totals.sum() + 2)
+        totals = totals[:, columns]
+        clean, toxic = np.log(totals / shares + 2)
         ratios = toxic - clean
-        expected = shares * holders.sum(axis=0)
-        surprise = (holders * np.log(np.maximum(holders, 1) / expected)).sum(axis=0)
+        expected = shares * totals.sum(axis=0)
+        surprise = (totals * np.log(np.maximum(totals, 1) / expected)).sum(axis=0)
         ranked = np.argsort(-surprise, kind="stable")
         chosen = np.sort(ranked[ratios[ranked] > 0][:count])
         return cls(ngrams, columns[chosen], ratios[chosen])
@@ -96,9 +99,8 @@ class ToxicityModel:
         kinds, the model gives every text the same score, near the share of toxic ones.
         """
         with Scratch(docs.sparkSession) as scratch:
-            labelled = docs.select("doc_id", "text").dropna().join(
-                _sample(labels, most_rows), "doc_id"
-            )
+            texts = docs.select("doc_id", "text").dropna()
+            labelled = texts.join(_sample(labels, most_rows), "doc_id")
             training = scratch.store(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
             texts, toxic = training.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
             count = int(np.clip(_FEATURES_PER_TOXIC_TEXT * toxic, *_FEATURE_LIMITS))
