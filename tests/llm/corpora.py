@@ -28,9 +28,8 @@ def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame of three partitions from tuples."""
     columns = StructType.fromDDL(schema)
     records = [dict(zip(columns.names, row)) for row in rows]
-    return spark.createDataFrame(
-        pa.Table.from_pylist(records, to_arrow_schema(columns)), columns
-    ).coalesce(3)
+    local = pa.Table.from_pylist(records, to_arrow_schema(columns))
+    return spark.createDataFrame(local, columns).coalesce(3)
 
 
 def documents(spark: SparkSession, corpus: Mapping[int, str | None]) -> DataFrame:

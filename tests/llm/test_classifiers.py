@@ -90,9 +90,8 @@ def test_toxic_texts_are_caught_and_clean_ones_left_alone(spark):
     )
     rows = by_id(model.predict(with_clashing_columns(docs.where("doc_id >= 300"))))
     assert {n for n, row in rows.items() if row.predicted} == {n for n in rows if n % 5 == 0}
-    assert all(
-        0 <= row.score <= 1 for row in rows.values()
-    ) and rows[1001].score == rows[1002].score
+    assert all(0 <= row.score <= 1 for row in rows.values())
+    assert rows[1001].score == rows[1002].score
     assert np.all(model.features.ratios > 0)
     assert model.predict(documents(spark, {})).collect() == []
 

@@ -108,14 +108,12 @@ class Mix:
             F.sort_array(F.collect_list(F.struct("start", "length"))).alias("pieces"),
             (F.sum("length") == F.max("size")).alias("whole"),
         )
-        rows = _one_row_per_id(docs).select(
-            "doc_id", F.struct("*").alias("row")
-        ).join(taken, "doc_id")
+        packed = _one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
+        rows = packed.join(taken, "doc_id")
         split = F.explode(F.array(F.when(~F.col("whole"), words("row.text"))))
         cut = F.transform("pieces", lambda p: F.slice("words", p.start + 1, p.length))
-        text = F.when(F.col("whole"), F.col("row.text")).otherwise(
-            F.array_join(F.flatten(cut), " ")
-        )
+        part = F.array_join(F.flatten(cut), " ")
+        text = F.when(F.col("whole"), F.col("row.text")).otherwise(part)
         changed = F.col("row").withField("text", text).alias("row")
         return rows.withColumn("words", split).select(changed).select("row.*")
 
@@ -151,9 +149,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
         schema = "name string, source_no long, source_size long, target double, runs long"
         sources = F.broadcast(small_table(spark, records, schema))
         known = sized.join(sources, F.col("source").eqNullSafe(F.col("name")))
-        laid_out = scratch.keep(
-            scratch.store(_with_offsets(known, sum(runs.values()), recipe.seed))
-        )
+        placed = _with_offsets(known, sum(runs.values()), recipe.seed)
+        laid_out = scratch.keep(scratch.store(placed))
 
     quotas = [(sizes[name], round(target)) for name, target in targets.items()]
     slots = _slots(spark, *np.array(quotas, np.int64).reshape(-1, 2).T, recipe)
@@ -212,9 +209,7 @@ def _with_offsets(docs: DataFrame, run_count: int, seed: int) -> DataFrame:
     docs, run = docs.withColumn("run", F.pmod(luck, "runs")), ["source_no", "run"]
     totals = docs.groupBy(run).agg(F.sum("size").alias("run_size"))
     ends = with_running_total(totals, ["source_no"], "run", F.col("run_size"), run_count)
-    from_here = Window.partitionBy(run).orderBy(luck, "doc_id").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
+    from_here = Window.partitionBy(run).orderBy(luck, "doc_id")
     offset = F.col("running_total") - F.sum("size").over(from_here)
     return docs.join(ends, run).select(
         "doc_id", "source", "source_no", "size", "source_size", "target", offset.alias("offset")

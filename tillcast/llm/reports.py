@@ -20,11 +20,9 @@ PRODUCTION_MIX = Recipe(weights=(5, 2, 1), volume=1.5, max_epochs=2)
 
 def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to runs of 20 words that came earlier."""
-    return suffix_trees.remove_repeats(DOCUMENTS.read(spark, data_dir), window=20).select(
-        "doc_id", "n_words", "n_removed", F.sha2(
-            single_spaced("kept_text"), 256
-        ).alias("kept_sha256")
-    )
+    cut = suffix_trees.remove_repeats(DOCUMENTS.read(spark, data_dir), window=20)
+    digest = F.sha2(single_spaced("kept_text"), 256)
+    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
