@@ -24,7 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     The model is fitted to the documents' own labels, so nothing is kept if none has a `lang`.
     """
-    identified = LanguageModel.fit(docs).keep_identified(docs, min_score=0.5)
+    identified = LanguageModel.fit(docs).keep_identified(docs, min_score=0.8)
     return _as_documents(identified.withColumn("lang", F.coalesce("lang", "lang_pred")))
 
 
