@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import documents, prose, table, with_clashing_columns
 from tillcast.errors import InvalidInputError, MissingInputError
-from tillcast.llm.bpe import DEFAULT_TOKENIZER, Tokenizer, packed_ids
+from tillcast.llm.bpe import DEFAULT_TOKENIZER, Tokenizer
 from tillcast.llm.token_automaton import TokenAutomaton
 
 BYTES = [bytes([byte]) for byte in range(256)]
@@ -78,16 +78,17 @@ def test_ids_equal_those_of_the_library_and_decode_to_the_text(spark, tokenizer,
         prose(1, 9000).replace(" ", ""),
         prose(2, 60_000, "north"),
         "".join(map(chr, range(1, 0x3000))),
+        " ".join(f"a{c}a 1{c}1 !{c}! {c}{c}" for c in map(chr, range(0x180))),
     ]
     library = tokenizers.Tokenizer.from_file(f"{folder}/{DEFAULT_TOKENIZER}")
     docs = with_clashing_columns(documents(spark, dict(enumerate(texts))))
     encoded = docs.withColumn("ids", tokenizer.encode("text"))
-    rows = encoded.select(
-        "ids", tokenizer.count("text"), packed_ids("ids"), tokenizer.decode("ids")
-    )
+    both = tokenizer.round_trip("text", packed=True)
+    rows = encoded.select("ids", tokenizer.count("text"), tokenizer.decode("ids"), both)
     for text, row in zip(texts, rows.collect(), strict=True):
         ids = library.encode(text or "", add_special_tokens=False).ids
-        assert tuple(row) == (ids, len(ids), struct.pack(f"<{len(ids)}I", *ids), text or "")
+        assert row[:3] == (ids, len(ids), text or "")
+        assert tuple(row[3]) == (struct.pack(f"<{len(ids)}I", *ids), text or "")
 
 
 def test_decoding_skips_unknown_ids_and_replaces_broken_characters(spark, tokenizer):

@@ -25,10 +25,12 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 REMEMBERED_STRETCHES = 400_000
 LONGEST_REMEMBERED = 48
 
-# The byte-level split into words, for ASCII. Other text is split by the tokenizers library,
-# because what counts as a letter depends on its version of Unicode.
-_ASCII_WORD = re.compile(
-    rb"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"
+# The byte-level split into words, for Latin-1. Other text is split by the tokenizers library,
+# because what counts as a letter there depends on its version of Unicode.
+_LETTERS, _DIGITS, _SPACES = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼-¾", r"\t-\r \x85\xa0"
+_LATIN_WORD = re.compile(
+    f"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTERS}]+| ?[{_DIGITS}]+| ?[^{_SPACES}{_LETTERS}{_DIGITS}]+"
+    f"|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+"
 )
 # A space before a visible character always begins a word, whatever came before it.
 _STRETCH_START = re.compile(r" (?=\S)")
@@ -86,15 +88,23 @@ class Tokenizer:
 
         return per_text(decode_ids, "string", ids)
 
+    def round_trip(self, text: Column | str, packed: bool = False) -> Column:
+        """A struct of a text's `ids` and the text `decoded` from them, in one Python worker.
 
-def packed_ids(ids: Column | str) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, the form that training jobs read."""
+        With `packed`, the ids are little-endian unsigned 32-bit integers in one binary value.
+        """
+        codec = self.codec
 
-    def pack_ids(lists: pa.Array) -> pa.Array:
-        sizes = lists.value_lengths().fill_null(0).to_numpy()
-        return binary_column(lists.flatten().to_numpy().astype("<u4"), 4 * offsets_of(sizes))
+        def encode_and_decode(texts: pa.Array) -> pa.Array:
+            ids = codec.value.encode(texts)
+            decoded = codec.value.decode(ids)
+            if packed:
+                values = ids.values.to_numpy().astype("<u4")
+                ids = binary_column(values, values.itemsize * ids.offsets.to_numpy())
+            return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
-    return per_text(pack_ids, "binary", ids)
+        ids_type = "binary" if packed else "array<int>"
+        return per_text(encode_and_decode, f"ids {ids_type}, decoded string", text)
 
 
 @dataclass(frozen=True)
@@ -176,7 +186,10 @@ class _Stretches(dict):
         self._splitter = ByteLevel(add_prefix_space=False)
 
     def __missing__(self, stretch: str) -> bytes:
-        ids = self.encode(f" {stretch}")
+        words = self._split(f" {stretch}")
+        # A word with punctuation after it is often known without.
+        known = self.get(words[0][1:])
+        ids = self._packed(words) if known is None else known + self._packed(words[1:])
         if len(self) >= REMEMBERED_STRETCHES:
             # Frequent words were met early, so the newest entries are the ones to give up.
             for _ in range(REMEMBERED_STRETCHES // 4):
@@ -187,15 +200,18 @@ class _Stretches(dict):
 
     def encode(self, text: str) -> bytes:
         """The packed ids of a text without special tokens."""
-        if text.isascii():
-            words = _ASCII_WORD.findall(text.encode())
-        else:
-            found = self._splitter.pre_tokenize_str(text)
-            words = [text[start:end].encode() for _, (start, end) in found]
-        ids = array("i")
+        return self._packed(self._split(text))
+
+    def _split(self, text: str) -> list[str]:
+        if text.isascii() or max(text) <= "ÿ":
+            return _LATIN_WORD.findall(text)
+        return [text[start:end] for _, (start, end) in self._splitter.pre_tokenize_str(text)]
+
+    def _packed(self, words: list[str]) -> bytes:
+        ids: list[int] = []
         for word in words:
-            ids.extend(self._automaton.encode(word))
-        return ids.tobytes()
+            ids += self._automaton.encode(word.encode())
+        return array("i", ids).tobytes()
 
 
 def _check_supported(settings: dict) -> None:

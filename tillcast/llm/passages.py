@@ -129,18 +129,19 @@ def _spans_with_shared_anchors(
             relays = scramble(common["owner"].copy()) % buckets
             yield tasks.pack(-1 - relays.astype(np.int64), common)
 
-    def find_shared(batches: Batches) -> Batches:
-        others = np.empty(0, _ANCHOR)
-        for batch in batches:
-            if batch["bucket"][0].as_py() < 0:
-                common = tasks.unpack(batch, _HOMED_SPAN)
-            else:
-                anchors = tasks.joined([others, tasks.unpack(batch, _ANCHOR)], _ANCHOR)
-                common, others = _sift(anchors, frequent)
+    def find_shared(bucket: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
+        if bucket[0].as_py() < 0:
+            yield from (by_owner(tasks.unpack(batch, _HOMED_SPAN), buckets) for batch in batches)
+            return
+        others, received = np.empty(0, _ANCHOR), (tasks.unpack(rows, _ANCHOR) for rows in batches)
+        for anchors in tasks.gathered(received, 2 * RECORDS_PER_BUCKET):
+            common, others = _sift(tasks.joined([others, anchors], _ANCHOR), frequent)
             yield by_owner(common, buckets)
         yield by_owner(_with_homes(others), buckets)
 
+    # What a task sends depends on which texts it sees together, also when it has to run again.
     keyed = texts.select(F.xxhash64("text").alias("text_key"), "text")
+    keyed = keyed.sortWithinPartitions("text_key")
     sent = (tasks.map_batches(keyed, partial(send_anchors, wave), PACKED) for wave in range(waves))
     shared = [scratch.store(tasks.map_buckets(anchors, find_shared, PACKED)) for anchors in sent]
     spans = scratch.store(spans_per_owner(reduce(DataFrame.union, shared), "text_key", _HOMED_SPAN))

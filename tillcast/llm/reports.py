@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm import simhash, suffix_array, suffix_trees, top_k
-from tillcast.llm.bpe import Tokenizer, packed_ids
+from tillcast.llm.bpe import Tokenizer
 from tillcast.llm.corpus import DOCUMENTS, EMBEDDINGS, LABELS, in_fold
 from tillcast.llm.language import LanguageModel
 from tillcast.llm.mixing import Recipe, plan_mix
@@ -77,9 +77,9 @@ def token_round_trip(
     """Each document's token ids, and the text that they decode to."""
     tokenizer = Tokenizer.load(spark, tokenizer_path)
     docs = spread_if_small(DOCUMENTS.read(spark, data_dir))
-    return docs.select("doc_id", tokenizer.encode("text").alias("ids")).select(
+    return docs.select("doc_id", tokenizer.round_trip("text", packed=True).alias("trip")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids("ids"), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        (F.octet_length("trip.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )

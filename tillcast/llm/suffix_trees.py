@@ -245,9 +245,9 @@ def _links(
 
 
 def _chain_leaves(batches: Batches) -> Batches:
-    repeats = np.empty(0, _REPEAT)
-    for batch in batches:
-        repeats = united(tasks.joined([repeats, tasks.unpack(batch, _REPEAT)], _REPEAT))
+    repeats, received = np.empty(0, _REPEAT), (tasks.unpack(rows, _REPEAT) for rows in batches)
+    for links in tasks.gathered(received, RECORDS_PER_BUCKET):
+        repeats = united(tasks.joined([repeats, links], _REPEAT))
     yield pa.record_batch(
         {
             "doc_id": repeats["owner"].copy(),

@@ -9,7 +9,6 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,12 +21,25 @@ Unit = type[Texts] | type[Words]
 
 PACKED = "bucket long, records binary"
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**22
+
 _CELLS_PER_BUCKET = 2**15
 
 
+def prepare(spark: SparkSession) -> None:
+    """Send the library to the executors, and limit Arrow batches unless the session does already.
+
+    A worker holds several copies of a batch and its results, outside the memory that Spark manages.
+    """
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def per_text(compute: Callable[..., pa.Array], result_type: str, *columns: Column | str) -> Column:
     """The result of `compute` on slices of the columns, the first of which holds texts."""
-    ship_library(SparkSession.active())
+    prepare(SparkSession.active())
 
     def apply(*arrays: pa.Array) -> pa.Array:
         parts = (compute(*(array[rows] for array in arrays)) for rows in slices(arrays[0]))
@@ -52,9 +64,8 @@ def single_spaced(text: Column | str) -> Column:
 
     def join_words(texts: pa.Array) -> pa.Array:
         words = Words.of(texts)
-        starts, ends = words.bounds[:-1], words.bounds[1:]
-        spaced = pa.array(words.excerpts(starts, ends), pa.binary()).view(pa.string())
-        return pc.if_else(ends > starts, spaced, "")
+        spaced = words.excerpts(words.bounds[:-1], words.bounds[1:])
+        return pa.array(spaced, pa.binary()).view(pa.string())
 
     return per_text(join_words, "string", text)
 
@@ -63,13 +74,13 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """Apply `compute` to the Arrow batches of each partition."""
-    ship_library(rows.sparkSession)
+    prepare(rows.sparkSession)
     return rows.mapInArrow(compute, schema)
 
 
 def map_buckets(rows: DataFrame, compute: Callable, schema: str) -> DataFrame:
     """Shuffle by `bucket` and apply `compute` to each bucket's table, or to its batches."""
-    ship_library(rows.sparkSession)
+    prepare(rows.sparkSession)
     return rows.groupBy("bucket").applyInArrow(compute, schema)
 
 
@@ -78,7 +89,7 @@ def count_cells(
 ) -> np.ndarray:
     """How often `cells_of` names each of `size` cells, over all slices of a table with a `text`.
 
-    Each task sums its own rows first, and the driver receives no more than `size` counts.
+    Each task sums its own rows first, and no more than `size` counts are collected.
     """
     tally = np.dtype([("cell", "u4"), ("count", "i8")])
 

@@ -93,7 +93,7 @@ class Words:
         is_letter[places[1:] - 1] = False
         spaced = np.full(places[-1], _SPACE, np.uint8)
         spaced[is_letter] = self.texts.data[_in_word(self.texts.data)]
-        return Texts(spaced, places).excerpts(places[starts], places[ends] - 1)
+        return Texts(spaced, places).excerpts(places[starts], places[ends] - (ends > starts))
 
     def shingles(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, first word and end of every run of `length` words.

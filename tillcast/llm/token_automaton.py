@@ -47,7 +47,8 @@ class TokenAutomaton:
         """Build the automaton. Each merge must make a new token out of earlier ones."""
         labels = _labels(vocabulary, merges)
         column, last_column = _columns(merges)
-        missing = dict.fromkeys(labels[:256], array("i"))
+        no_gaps = array("H" if len(labels) < 2**16 else "i")
+        missing = dict.fromkeys(labels[:256], no_gaps)
         newest: dict[bytes, bytes] = {}
         for left, right in merges:
             merged = left + right
@@ -64,7 +65,7 @@ class TokenAutomaton:
         reachable = {vocabulary[label]: label for label in labels if missing[label] is not None}
         longest = _longest_labels({label: token for token, label in reachable.items()})
         columns, shorter, lengths = (array("i", [_NONE]) * size for _ in range(3))
-        rows, gaps = array("i", [0]), array("i")
+        rows, gaps = array("i", [0]), no_gaps[:]
         for token in range(size):
             if label := reachable.get(token):
                 columns[token], lengths[token] = column[label], len(label)
@@ -137,7 +138,7 @@ def _with_range(ranges: array, start: int, end: int) -> array:
     """A copy of the sorted starts and ends of some ranges, with one more range joined in."""
     low, high = bisect_left(ranges, start), bisect_right(ranges, end)
     edges = [edge for edge, place in ((start, low), (end, high)) if place % 2 == 0]
-    return ranges[:low] + array("i", edges) + ranges[high:]
+    return ranges[:low] + array(ranges.typecode, edges) + ranges[high:]
 
 
 def _longest_labels(tokens: Mapping[bytes, int]) -> dict[bytes, int]:

@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.llm.tasks import prepare
 from tillcast.llm.texts import spread
 from tillcast.operators.ranking import top_per_group
-from tillcast.workspace import ship_library
 
 _LONG = np.iinfo(np.int64)
 # Vectors are scored this many at a time, which bounds the matrix of scores.
@@ -67,7 +67,7 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("Ask for at least one match")
-    ship_library(vectors.sparkSession)
+    prepare(vectors.sparkSession)
     queries, vectors = _usable(queries), _usable(vectors)
     shards = vectors.count() // shard_size + 1
     blocks = queries.count() // queries_per_task + 1
