@@ -26,7 +26,7 @@ from tillcast.operators.ranking import with_running_total
 from tillcast.sizing import spread_if_small
 from tillcast.workspace import Scratch, small_table
 
-# The driver shares out the budget, and broadcasts one row for each source.
+# One row for each source is collected to share out the budget, and then broadcast.
 MOST_SOURCES = 100_000
 # A source is laid out in runs of about this many documents, so no task sorts a whole source.
 DOCUMENTS_PER_RUN = 1000

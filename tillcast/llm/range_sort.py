@@ -21,7 +21,7 @@ from tillcast.llm.tasks import PACKED, Batches
 from tillcast.llm.texts import Texts
 from tillcast.workspace import Scratch
 
-# Bounds the sample that the driver sorts and the splitters that it broadcasts.
+# Bounds the sample that is collected and the splitters that are broadcast.
 MOST_RANGES = 2**16
 SAMPLES_PER_RANGE = 32
 
