@@ -50,12 +50,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Give each row its `token_ids`, and say whether they decode to its text; null is empty."""
-    tokenizer = Tokenizer.load(spark)
-    is_lossless = tokenizer.decode("token_ids") == F.coalesce("text", F.lit(""))
-    return docs.withColumn("token_ids", tokenizer.encode("text")).select(
-        *("doc_id", "lang", "source", "token_ids"),
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        is_lossless.alias("decodes_to_text"),
+    return docs.withColumn("trip", Tokenizer.load(spark).round_trip("text")).select(
+        *("doc_id", "lang", "source"),
+        F.col("trip.ids").alias("token_ids"),
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        (F.col("trip.decoded") == F.coalesce("text", F.lit(""))).alias("decodes_to_text"),
     )
 
 
