@@ -85,7 +85,7 @@ def remove(spark: SparkSession, folder: str) -> None:
 
 
 def remove_on_exit(spark: SparkSession, folder: str) -> None:
-    """Have a scratch folder that this run has made deleted when the driver ends."""
+    """Have a scratch folder that this run has made deleted when the application ends."""
     file_system, location = _resolve(spark, folder)
     file_system.deleteOnExit(location)
 
