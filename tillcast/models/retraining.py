@@ -57,20 +57,28 @@ class FitOrder:
 
 
 def plan_refits(
-    history: DataFrame, replay: Replay, policy: RefitPolicy = NEWEST_ROWS
+    history: DataFrame,
+    replay: Replay,
+    policy: RefitPolicy = NEWEST_ROWS,
+    day_sizes: dict[date, int] | None = None,
 ) -> tuple[list[Row], dict[date, Column]]:
     """The checked windows in date order, and the filter for the refit of each that drifted."""
     check = check_with_rebaseline if policy.rebaseline else check_windows
     windows = sorted(check(history, replay).collect(), key=lambda window: window.window_start)
     drifted = [window.window_start for window in windows if window.drifted]
-    return windows, filters_before(history, drifted, policy.rows, oldest=policy.oldest)
+    return windows, filters_before(
+        history, drifted, policy.rows, oldest=policy.oldest, day_sizes=day_sizes
+    )
 
 
 def replay_steps(
-    history: DataFrame, replay: Replay, policy: RefitPolicy = NEWEST_ROWS
+    history: DataFrame,
+    replay: Replay,
+    policy: RefitPolicy = NEWEST_ROWS,
+    day_sizes: dict[date, int] | None = None,
 ) -> list[tuple[Row, FitOrder | None]]:
     """The checked windows in date order, each with the refit that it calls for, if any."""
-    windows, filters = plan_refits(history, replay, policy)
+    windows, filters = plan_refits(history, replay, policy, day_sizes)
     orders = {}
     for start, chosen in filters.items():
         logger.warning("Drift in the window from %s calls for retraining", start)

@@ -65,20 +65,36 @@ def split_at(rows: DataFrame, cutoff: date | None) -> tuple[DataFrame, DataFrame
     return rows.where(~later), rows.where(later)
 
 
+def rows_per_day(rows: DataFrame, end: date) -> dict[date, int]:
+    """The number of rows on each day before `end`."""
+    days = between_dates(rows, end=end).select(F.col("sale_date").alias("bucket"))
+    return dict(_bucket_sizes(days))
+
+
 def rows_before(rows: DataFrame, cutoff: date, size: int, *, oldest: bool = False) -> DataFrame:
     """The `size` newest (or oldest) rows dated before `cutoff`, by `sale_date` and `row_id`."""
     return rows.where(filters_before(rows, [cutoff], size, oldest=oldest)[cutoff])
 
 
 def filters_before(
-    rows: DataFrame, cutoffs: Sequence[date], size: int, *, oldest: bool = False
+    rows: DataFrame,
+    cutoffs: Sequence[date],
+    size: int,
+    *,
+    oldest: bool = False,
+    day_sizes: dict[date, int] | None = None,
 ) -> dict[date, Column]:
-    """For each cutoff, the filter behind `rows_before`. All are found in the same two scans."""
+    """For each cutoff, the filter behind `rows_before`.
+
+    All are found in the same two scans, or in one if `day_sizes` gives the `rows_per_day`.
+    """
     if not cutoffs:
         return {}
     day, row_id = F.col("sale_date"), F.col("row_id")
     keyed = between_dates(rows, end=max(cutoffs)).select(day.alias("bucket"), row_id.alias("key"))
-    days = sorted(_bucket_sizes(keyed), reverse=not oldest)
+    if day_sizes is None:
+        day_sizes = rows_per_day(rows, max(cutoffs))
+    days = sorted(day_sizes.items(), reverse=not oldest)
     edges = {cutoff: _edge((d for d in days if d[0] < cutoff), size) for cutoff in cutoffs}
     last_ids = _last_keys(keyed, filter(None, edges.values()), descending=not oldest)
 

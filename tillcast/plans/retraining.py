@@ -17,7 +17,7 @@ from tillcast.models.retraining import (
 )
 from tillcast.operators.drift import MONITORING_START, WHOLE_HISTORY, Replay
 from tillcast.operators.features import WARMUP_FEATURES
-from tillcast.operators.selection import rows_before
+from tillcast.operators.selection import filters_before, rows_per_day
 from tillcast.sources.inputs import DAILY_SALES, STORE_PROFILES
 from tillcast.workspace import small_table
 
@@ -78,12 +78,17 @@ def drift_drill(
     error of the model then current.
     """
     history, stores = DAILY_SALES.read(spark, data_dir), STORE_PROFILES.read(spark, data_dir)
-    first_rows = rows_before(history, start, REFIT_ROWS, oldest=True)
     calm = Replay(start, start + timedelta(CALM_DAYS))
     injected = Replay(calm.end, start + timedelta(DRILL_DAYS), threshold=INJECTED_THRESHOLD)
     forced = with_forced_promo(history, start + timedelta(FORCED_PROMO_DAY))
-    phases = {"calm": replay_steps(history, calm), "injected": replay_steps(forced, injected)}
-    steps = [(phase, *step) for phase, planned in phases.items() for step in planned]
+    day_sizes = rows_per_day(history, injected.end)
+    is_first = filters_before(history, [start], REFIT_ROWS, oldest=True, day_sizes=day_sizes)[start]
+    first_rows = history.where(is_first)
+    steps = [
+        (phase, *step)
+        for phase, reports, replay in [("calm", history, calm), ("injected", forced, injected)]
+        for step in replay_steps(reports, replay, day_sizes=day_sizes)
+    ]
     orders = [FitOrder("warm-up", first_rows, WARMUP_FEATURES), *(order for *_, order in steps)]
     warm_up, *refits = fit_in_turn(orders, stores, settings, model_dir)
 
