@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillcast.models.forecaster import ModelSettings
 from tillcast.plain_sql import plain_sql_statements
-from tillcast.sources.inputs import INPUT_TABLES, InputTable
+from tillcast.sources.inputs import InputTable
 
 SMALL_MODEL = ModelSettings(trees=2, max_depth=7)
 
@@ -99,9 +99,9 @@ def records_of(data_dir: str, table: InputTable) -> list[dict[str, Any]]:
 def run_sql(statement: str, data_dir: Path | str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            if re.search(rf"\b{table.name}\b", statement):
-                connection.register(table.name, pq.read_table(table.path(str(data_dir))))
+        for table in Path(data_dir).glob("*.parquet"):
+            if re.search(rf"\b{table.stem}\b", statement):
+                connection.register(table.stem, pq.read_table(table))
         return connection.sql(statement).to_arrow_table()
 
 

@@ -70,10 +70,15 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a file made by `write_json`."""
+    return json.loads(read_bytes(spark, path))
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, location = _resolve(spark, path)
     stream = file_system.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
