@@ -6,7 +6,7 @@ small. Subtrees are gathered into groups that fit a task's memory, and each is b
 An internal node `window` words deep is a window that repeats, and its leaves are the occurrences.
 The deep nodes along one longer repeat are chained into a maximal repeat, so no subtree is expanded
 further and a suffix travels with only its first `window` words. Words are compared as they are;
-hashes decide only where a suffix goes.
+hashes decide only where a suffix goes. A window too frequent for one task is told by its SHA-256.
 """
 
 from functools import reduce
@@ -93,7 +93,7 @@ def maximal_repeats(
         for wave in schedule:
             suffixes = _suffixes(found.passages, window, shared, groups, wave)
             later_leaves = _later_scattered_leaves if _SCATTERED in wave else _later_leaves
-            leaves.append(scratch.store(later_leaves(suffixes, buckets)))
+            leaves.append(scratch.store(later_leaves(suffixes, window, buckets)))
 
         repeats = tasks.map_buckets(reduce(DataFrame.union, leaves), _chain_leaves, _REPEATS)
         copies = found.copies.select("doc_id", F.lit(0), "size", "source_id", F.lit(0))
@@ -193,7 +193,7 @@ def _suffixes(
     return tasks.map_batches(passages, send_suffixes, schema)
 
 
-def _later_leaves(suffixes: DataFrame, buckets: int) -> DataFrame:
+def _later_leaves(suffixes: DataFrame, window: int, buckets: int) -> DataFrame:
     """Build each group's subtrees, and link every leaf of a deep node to the node's first leaf."""
 
     def build_subtrees(group: pa.Table) -> pa.Table:
@@ -204,28 +204,26 @@ def _later_leaves(suffixes: DataFrame, buckets: int) -> DataFrame:
         doc_ids, starts = group["doc_id"].to_numpy()[leaves], group["start"].to_numpy()[leaves]
         order = np.lexsort([starts, doc_ids, firsts])
         doc_ids, starts = doc_ids[order], starts[order]
-        links = _links(doc_ids, starts, doc_ids[firsts], starts[firsts], symbols.shape[1])
+        links = _links(doc_ids, starts, doc_ids[firsts], starts[firsts], window)
         return pa.table(by_owner(links, buckets))
 
     return tasks.map_buckets(suffixes, build_subtrees, PACKED)
 
 
-def _later_scattered_leaves(suffixes: DataFrame, buckets: int) -> DataFrame:
+def _later_scattered_leaves(suffixes: DataFrame, window: int, buckets: int) -> DataFrame:
     """The same for deep nodes with too many leaves for one task, which stay where they are."""
 
     def link_leaves(batches: Batches) -> Batches:
         for batch in batches:
-            yield by_owner(_links(*(column.to_numpy() for column in batch.columns)), buckets)
-
-    # There is one row for each crowded window, so no more than `MOST_CROWDED_PREFIXES`.
-    nodes = suffixes.groupBy("words").agg(
-        F.min(F.struct("doc_id", "start")).alias("first"),
-        F.size(F.split(F.col("words").cast("string"), " ")).alias("depth"),
-    )
-    leaves = suffixes.join(F.broadcast(nodes), "words").select(
-        "doc_id", "start", "first.*", "depth"
-    )
-    leaves = leaves.toDF("doc_id", "start", "source_id", "source_start", "depth")
+            columns = (column.to_numpy() for column in batch.columns)
+            yield by_owner(_links(*columns, window), buckets)
+
+    # Words may be of any length, so a node is named by their digest. That leaves 48 bytes to
+    # broadcast for each crowded window, of which there are no more than `MOST_CROWDED_PREFIXES`.
+    named = suffixes.select("doc_id", "start", F.unhex(F.sha2("words", 256)).alias("node"))
+    place = F.struct(F.col("doc_id").alias("source_id"), F.col("start").alias("source_start"))
+    nodes = named.groupBy("node").agg(F.min(place).alias("first"))
+    leaves = named.join(F.broadcast(nodes), "node").select("doc_id", "start", "first.*")
     return tasks.map_batches(leaves, link_leaves, PACKED)
 
 
@@ -234,7 +232,7 @@ def _links(
     starts: np.ndarray,
     source_ids: np.ndarray,
     source_starts: np.ndarray,
-    depth: np.ndarray | int,
+    depth: int,
 ) -> np.ndarray:
     """A repeat of one window for each leaf that is not the first of its node."""
     shifts = source_starts - starts
