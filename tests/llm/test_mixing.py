@@ -104,3 +104,20 @@ def test_nothing_to_mix(spark, silent):
     mix = plan_mix(docs, RECIPE)
     assert [row.taken for row in mix.usage().collect()] == [0] * len(silent)
     assert mix.as_documents(docs).collect() == []
+
+
+def test_the_plan_and_the_texts_agree_on_one_of_the_rows_with_the_same_id(spark):
+    rows = [(1, "web", "a"), (1, "books", "b c d"), (1, "news", "e f"), (1, None, "e f")]
+    mix = plan_mix(table(spark, DOCS, rows), Recipe(weights=(1,)))
+    backwards = table(spark, DOCS, reversed(rows))
+    (planned,), (filled,) = mix.usage().collect(), mix.as_documents(backwards).collect()
+    assert (filled.source, len(filled.text.split())) == (planned.source, planned.taken)
+    assert [block.tokens for block in mix.blocks(backwards).collect()] == [filled.text.split()]
+
+
+@pytest.mark.parametrize(
+    "change", [{"weights": ()}, {"weights": {"a": -1}}, {"volume": np.nan}, {"block_size": 0}]
+)
+def test_a_recipe_that_cannot_be_mixed_is_refused(change):
+    with pytest.raises(ValueError, match="A mix needs"):
+        replace(RECIPE, **change)

@@ -62,5 +62,11 @@ def test_one_row_of_each_group_stays(spark):
     assert kept.columns == docs.columns
 
 
+def test_the_row_that_stays_for_an_id_does_not_depend_on_the_order_of_the_rows(spark):
+    rows = [(1, "a b c"), (1, "A B C"), (1, "a  b  c")]
+    one, other = (table(spark, "doc_id long, text string", order) for order in (rows, rows[::-1]))
+    assert drop_near_duplicates(one).collect() == drop_near_duplicates(other).collect()
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, {})).collect() == []

@@ -1,6 +1,6 @@
 """The tables of a corpus, and the column expressions that its operators share."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.sources.inputs import InputTable
@@ -20,6 +20,15 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
 
 
+def one_row_per_id(docs: DataFrame, *order: Column | str) -> DataFrame:
+    """Each `doc_id` with the first of its rows by `order`, as the struct `row`.
+
+    Unlike `dropDuplicates`, this chooses the same row however the table is stored or recomputed.
+    """
+    rows = docs.select("doc_id", F.struct("*").alias("row"), F.struct(*order).alias("order"))
+    return rows.groupBy("doc_id").agg(F.min_by("row", "order").alias("row"))
+
+
 def in_fold(doc_id: Column, fold: int, folds: int) -> Column:
     """Whether a document belongs to the given one of `folds` parts, by the CRC-32 of its id."""
     return F.crc32(doc_id.cast("string")) % folds == fold

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillcast.errors import InvalidInputError
 from tillcast.llm import tasks
-from tillcast.llm.corpus import words
+from tillcast.llm.corpus import one_row_per_id, words
 from tillcast.llm.tasks import Batches
 from tillcast.llm.texts import Words, scramble, spread
 from tillcast.operators.ranking import with_running_total
@@ -48,6 +48,13 @@ class Recipe:
     blocks_per_shard: int = 4096
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
+        if not weights or not all(0 <= share < math.inf for share in (*weights, self.volume)):
+            raise ValueError("A mix needs weights and a volume that are finite and not negative")
+        if min(self.max_epochs, self.block_size, self.blocks_per_shard) < 1:
+            raise ValueError("A mix needs at least one epoch, word in a block and block in a shard")
+
     def targets(self, sizes: Mapping[str | None, int]) -> dict[str | None, Fraction]:
         """The words to take of each source. What one cannot give is shared among the others."""
         names = sorted(sizes, key=lambda name: (name is None, name))
@@ -89,9 +96,11 @@ class Mix:
         cut = F.transform(
             "pieces", lambda p: p.withField("tokens", F.slice("words", p.start + 1, p.length))
         )
+        texts = one_row_per_id(docs.select("doc_id", "text"), F.xxhash64("text"))
         # Going through a generator splits each text once rather than once for every piece.
-        texts = _one_row_per_id(docs.select("doc_id", "text")).join(wanted, "doc_id")
-        split = texts.select("pieces", F.explode(F.array(words("text"))).alias("words"))
+        split = texts.join(wanted, "doc_id").select(
+            "pieces", F.explode(F.array(words("row.text"))).alias("words")
+        )
         in_order = F.sort_array(F.collect_list(F.struct("place", "tokens")))
         return (
             split.select(F.inline(cut))
@@ -108,8 +117,7 @@ class Mix:
             F.sort_array(F.collect_list(F.struct("start", "length"))).alias("pieces"),
             (F.sum("length") == F.max("size")).alias("whole"),
         )
-        packed = _one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
-        rows = packed.join(taken, "doc_id")
+        rows = one_row_per_id(docs, F.xxhash64("text"), "source").join(taken, "doc_id")
         split = F.explode(F.array(F.when(~F.col("whole"), words("row.text"))))
         cut = F.transform("pieces", lambda p: F.slice("words", p.start + 1, p.length))
         part = F.array_join(F.flatten(cut), " ")
@@ -123,13 +131,15 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
 
     Each source gives its target to the nearest word. For that the last block of an epoch may be
     short; all others are full. Null is a source like any other, a null or empty text has size 0,
-    repeated rows count once, and rows without an id take no part.
+    and rows without an id take no part. Of rows with the same id one counts, chosen by its text and
+    source, so the plan and the texts that fill it always agree.
     """
     spark = docs.sparkSession
     with Scratch(spark) as scratch:
         texts = spread_if_small(docs.select("doc_id", "source", "text").dropna(subset=["doc_id"]))
-        sized = texts.select("doc_id", "source", tasks.size_in(Words, "text").alias("size"))
-        sized = scratch.store(_one_row_per_id(sized))
+        measures = tasks.size_in(Words, "text").alias("size"), F.xxhash64("text").alias("text_key")
+        chosen = one_row_per_id(texts.select("doc_id", "source", *measures), "text_key", "source")
+        sized = scratch.store(chosen.select("doc_id", "row.source", "row.size"))
         totals = sized.groupBy("source").agg(F.sum("size"), F.count("*")).take(MOST_SOURCES + 1)
         if len(totals) > MOST_SOURCES:
             raise InvalidInputError(f"A mix takes no more than {MOST_SOURCES} sources")
@@ -199,10 +209,6 @@ def permuted(indexes: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> np.nd
     return result.astype(np.int64)
 
 
-def _one_row_per_id(docs: DataFrame) -> DataFrame:
-    return docs.dropDuplicates(["doc_id"])
-
-
 def _with_offsets(docs: DataFrame, run_count: int, seed: int) -> DataFrame:
     """Add each document's `offset` in the words of its source, in a pseudorandom order."""
     luck = F.xxhash64("doc_id", F.lit(seed))

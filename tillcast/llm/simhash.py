@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.components import connected_components
+from tillcast.llm.corpus import one_row_per_id
 from tillcast.llm.tasks import per_text
 from tillcast.llm.texts import Words
 from tillcast.operators.joins import join_lookup
@@ -85,11 +86,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group of near duplicates, the one with the smallest id, with all columns.
 
-    Of repeated rows one stays, and rows without an id go.
+    Of rows with the same id one stays, chosen by its text, and rows without an id go.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     leaders = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(leaders, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = docs.join(leaders, "doc_id", "left_semi")
+    return one_row_per_id(kept, F.xxhash64("text")).select("row.*")
 
 
 def close_pairs(
