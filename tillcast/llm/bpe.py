@@ -19,6 +19,7 @@ from tillcast.errors import InvalidInputError, MissingInputError
 from tillcast.llm.tasks import per_text
 from tillcast.llm.texts import binary_column, offsets_of
 from tillcast.llm.token_automaton import TokenAutomaton
+from tillcast.sources import files
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Each Python worker remembers the ids of up to this many stretches of text of up to this length.
@@ -47,12 +48,16 @@ class Tokenizer:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str | None = None) -> "Tokenizer":
-        """Read a JSON file of the tokenizers library, by default from `$TOKENIZER_DIR`."""
-        file = Path(path or Path(os.environ.get("TOKENIZER_DIR", ""), DEFAULT_TOKENIZER))
-        if not file.is_file():
-            raise MissingInputError(f"There is no tokenizer at {file}; is TOKENIZER_DIR set?")
-        codec = Codec.parse(file.read_text(encoding="utf-8"))
-        return cls(file.stem, spark.sparkContext.broadcast(codec))
+        """Read a JSON file of the tokenizers library, by default from `$TOKENIZER_DIR`.
+
+        A plain path is one on this machine; a URI may name any store that Spark reads.
+        """
+        path = str(path or os.path.join(os.environ.get("TOKENIZER_DIR", ""), DEFAULT_TOKENIZER))
+        location = path if "://" in path else f"file://{Path(path).absolute()}"
+        if not files.exists(spark, location) or files.is_folder(spark, location):
+            raise MissingInputError(f"There is no tokenizer at {path}; is TOKENIZER_DIR set?")
+        codec = Codec.parse(files.read_bytes(spark, location).decode())
+        return cls(Path(path).stem, spark.sparkContext.broadcast(codec))
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a whole text; null has none.
