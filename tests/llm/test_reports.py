@@ -13,8 +13,8 @@ import corpus_pipeline
 from tests.llm import brute_force
 from tests.llm.brute_force import unmarked, words_of
 from tests.llm.corpora import by_id, prose, table, with_clashing_columns
-from tests.support import add_file, records_of
-from tillcast.llm import reports
+from tests.support import add_file, assert_matches_sql, assert_same_rows, records_of
+from tillcast.llm import report_sql, reports
 from tillcast.llm.bpe import DEFAULT_TOKENIZER
 from tillcast.llm.corpus import DOCUMENTS, EMBEDDINGS, LABELS
 from tillcast.workspace import materialize
@@ -62,6 +62,25 @@ def test_nearest_embeddings(spark, sample):
     assert found == brute_force.best_matches(queries, vectors, 20)
 
 
+@pytest.mark.parametrize(
+    ("report", "statement"),
+    [
+        (reports.repeated_words, report_sql.REPEATED_WORDS_SQL),
+        (reports.repeated_bytes, report_sql.REPEATED_BYTES_SQL),
+        (reports.nearest_embeddings, report_sql.NEAREST_EMBEDDINGS_SQL),
+    ],
+    ids=["words", "bytes", "embeddings"],
+)
+def test_odd_rows_give_what_plain_sql_gives(spark, data_dir, report, statement):
+    passage = prose(1, 30, "east")
+    texts = [None, "", " \t", passage, passage, f"{prose(2, 9)}\n{passage} 🙂", "ha " * 45, "ha"]
+    add_file(data_dir, DOCUMENTS, [{"doc_id": n - 3, "text": text} for n, text in enumerate(texts)])
+    vectors = [[1, -0.3], None, [None, 1], [math.nan, 1], [0, 0], [math.inf, 1], [2], [2, 0], []]
+    rows = [{"vec_id": 10 * n - 20, "embedding": vector} for n, vector in enumerate(vectors)]
+    add_file(data_dir, EMBEDDINGS, rows)
+    assert_matches_sql(report(spark, data_dir), statement, data_dir)
+
+
 def test_languages_of_held_out_documents(spark, sample):
     rows = by_id(reports.predicted_languages(spark, sample))
     assert all(row.held_out == (zlib.crc32(str(n).encode()) % 3 == 1) for n, row in rows.items())
@@ -99,6 +118,14 @@ def test_token_round_trip(spark, sample, corpus):
         assert tuple(rows[n]) == (n, len(ids), sha256(packed), sha256(text.encode()))
 
 
+@needs_tokenizer
+def test_a_tokenizer_may_be_named_by_a_uri(spark, data_dir):
+    add_file(data_dir, DOCUMENTS, [{"doc_id": 1, "text": prose(1, 20)}])
+    uri = f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_TOKENIZER}"
+    by_default = reports.token_round_trip(spark, data_dir)
+    assert_same_rows(reports.token_round_trip(spark, data_dir, uri), by_default)
+
+
 @needs_tokenizer
 def test_each_stage_of_the_pipeline_takes_effect(spark):
     article, passage, ending = prose(1, 900), prose(2, 60, "north"), prose(3, 50, "north")
