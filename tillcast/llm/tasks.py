@@ -14,29 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.llm.texts import Texts, Words, binary_column, slices
-from tillcast.workspace import ship_library
+from tillcast.workers import prepare
 
 Batches = Iterator[pa.RecordBatch]
 Unit = type[Texts] | type[Words]
 
 PACKED = "bucket long, records binary"
 
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 2**22
-
 _CELLS_PER_BUCKET = 2**15
 
 
-def prepare(spark: SparkSession) -> None:
-    """Send the library to the executors, and limit Arrow batches unless the session does already.
-
-    A worker holds several copies of a batch and its results, outside the memory that Spark manages.
-    """
-    ship_library(spark)
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
-
-
 def per_text(compute: Callable[..., pa.Array], result_type: str, *columns: Column | str) -> Column:
     """The result of `compute` on slices of the columns, the first of which holds texts."""
     prepare(SparkSession.active())
