@@ -112,3 +112,23 @@ def test_a_learning_curve_ends_at_the_errors_of_its_packed_model(spark, chain, o
     error = rmse(to_target(F.col("sales_amount")), to_target(F.col("predicted")))
     (unseen,) = values(model.predict(rows.where("sale_date > '2015-01-30'"), stores), error)
     assert (last.train_error, last.test_error) == pytest.approx((model.summary.fit_error, unseen))
+
+
+@pytest.mark.usefixtures("as_if_long")
+def test_only_one_of_several_trials_has_its_blocks_on_disk(spark, chain, output, monkeypatch):
+    steps, pack_examples, boost = [], forecaster.pack_examples, forecaster.boost
+
+    def pack_and_note(*arguments):
+        steps.append("begun")
+        return pack_examples(*arguments)
+
+    def boost_and_note(*arguments):
+        fitted = boost(*arguments)
+        steps.append("ended")
+        return fitted
+
+    monkeypatch.setattr(forecaster, "pack_examples", pack_and_note)
+    monkeypatch.setattr(forecaster, "boost", boost_and_note)
+    settings = replace(SMALL_MODEL, trees=1)
+    experiments.tree_depth_trials(spark, chain, output, settings=settings, depths=[1, 2])
+    assert steps == ["begun", "ended"] * 2
