@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,8 @@ SLICE_ROWS = 1024
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
 _SPACE = 0x20
+# A worker keeps this many powers of the base between tasks; those for a longer text are not kept.
+_KEPT_POWERS = 2 * SLICE_BYTES
 
 
 @dataclass(frozen=True)
@@ -175,13 +177,17 @@ def _in_word(data: np.ndarray) -> np.ndarray:
 
 
 def _prefix_sums(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    powers, inverses = _powers(max(len(symbols) + 1, 8 * SLICE_BYTES))
+    powers, inverses = _usual_powers() if len(symbols) < _KEPT_POWERS else _powers(len(symbols) + 1)
     sums = np.zeros(len(symbols) + 1, np.uint64)
     np.multiply(symbols, powers[: len(symbols)], out=sums[1:])
     return np.cumsum(sums, out=sums), inverses
 
 
-@lru_cache(maxsize=1)
+@cache
+def _usual_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(_KEPT_POWERS)
+
+
 def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     powers = np.cumprod(np.full(count, _BASE, np.uint64)) * _BASE
     return powers, np.cumprod(np.full(count, _INVERSE_BASE, np.uint64))
