@@ -11,7 +11,6 @@ from tillcast.llm.bpe import Tokenizer
 from tillcast.llm.corpus import DOCUMENTS, EMBEDDINGS, LABELS, in_fold
 from tillcast.llm.language import LanguageModel
 from tillcast.llm.mixing import Recipe, plan_mix
-from tillcast.llm.tasks import single_spaced
 from tillcast.llm.toxicity import ToxicityModel
 from tillcast.sizing import spread_if_small
 
@@ -20,8 +19,9 @@ PRODUCTION_MIX = Recipe(weights=(5, 2, 1), volume=1.5, max_epochs=2)
 
 def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to runs of 20 words that came earlier."""
-    cut = suffix_trees.remove_repeats(DOCUMENTS.read(spark, data_dir), window=20)
-    digest = F.sha2(single_spaced("kept_text"), 256)
+    docs = DOCUMENTS.read(spark, data_dir)
+    cut = suffix_trees.remove_repeats(docs, window=20, single_spaced=True)
+    digest = F.sha2(F.coalesce("kept_text", F.lit("")), 256)
     return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 

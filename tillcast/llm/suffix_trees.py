@@ -30,6 +30,7 @@ MOST_CROWDED_PREFIXES = 2**18
 
 _SAMPLED_PER_CROWDED_PREFIX = 24
 _PREFIXES_PER_GROUP = 8
+_SUFFIXES_PER_SPLIT = 4096
 # The group of suffixes whose whole window is too frequent for one task.
 _SCATTERED = -1
 
@@ -38,13 +39,19 @@ _REPEATS = "doc_id long, start int, end int, source_id long, source_start int"
 
 
 def remove_repeats(
-    docs: DataFrame, window: int = 20, *, suffixes_per_group: int = 100_000, sieve: bool = True
+    docs: DataFrame,
+    window: int = 20,
+    *,
+    suffixes_per_group: int = 100_000,
+    sieve: bool = True,
+    single_spaced: bool = False,
 ) -> DataFrame:
     """Cut out every word that lies in a run of `window` words which also starts earlier.
 
     Earlier means in a smaller `doc_id` or further up in the same `text`, judged on the input. Adds
     or replaces `n_words`, `n_removed`, `removed` (maximal ranges of word numbers, from 0, without
-    their end) and `kept_text`, in which the remaining words keep their spacing.
+    their end) and `kept_text`, in which the remaining words keep their spacing, or are joined by
+    one space if `single_spaced`.
 
     A null text has no words and stays null. Texts shorter than the window and rows without an id
     are left alone. An id names one document: repeated rows are not repeats of each other.
@@ -53,12 +60,16 @@ def remove_repeats(
     ranges = repeats.groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "end")).alias("removed")
     )
+
+    def cut_words(texts: pa.Array, removed: pa.Array) -> pa.Array:
+        return _cut_words(texts, removed, single_spaced)
+
     cut = F.col("removed")
     fields = f"n_words long, n_removed long, kept_text string, removed {SPANS_TYPE}"
     return (
         docs.drop("removed")
         .join(ranges, "doc_id", "left")
-        .withColumn("removed", tasks.per_text(_cut_words, fields, "text", "removed"))
+        .withColumn("removed", tasks.per_text(cut_words, fields, "text", "removed"))
         .withColumns({name: cut[name] for name in ("n_words", "n_removed", "kept_text", "removed")})
     )
 
@@ -197,9 +208,7 @@ def _later_leaves(suffixes: DataFrame, window: int, buckets: int) -> DataFrame:
     """Build each group's subtrees, and link every leaf of a deep node to the node's first leaf."""
 
     def build_subtrees(group: pa.Table) -> pa.Table:
-        words = pc.split_pattern(group["words"].combine_chunks(), b" ").flatten()
-        symbols = words.dictionary_encode().indices.to_numpy().reshape(len(group), -1)
-        leaves, nodes = deep_nodes(symbols)
+        leaves, nodes = deep_nodes(_word_numbers(group).reshape(len(group), -1))
         firsts = tasks.over_runs(nodes, nodes, len(leaves))
         doc_ids, starts = group["doc_id"].to_numpy()[leaves], group["start"].to_numpy()[leaves]
         order = np.lexsort([starts, doc_ids, firsts])
@@ -210,6 +219,13 @@ def _later_leaves(suffixes: DataFrame, window: int, buckets: int) -> DataFrame:
     return tasks.map_buckets(suffixes, build_subtrees, PACKED)
 
 
+def _word_numbers(group: pa.Table) -> np.ndarray:
+    """A number for each word of each suffix, the same for equal words."""
+    parts = group.to_batches(_SUFFIXES_PER_SPLIT)
+    words = pa.chunked_array(pc.split_pattern(part["words"], b" ").flatten() for part in parts)
+    return np.concatenate([part.indices.to_numpy() for part in words.dictionary_encode().chunks])
+
+
 def _later_scattered_leaves(suffixes: DataFrame, window: int, buckets: int) -> DataFrame:
     """The same for deep nodes with too many leaves for one task, which stay where they are."""
 
@@ -257,7 +273,7 @@ def _chain_leaves(batches: Batches) -> Batches:
     )
 
 
-def _cut_words(texts: pa.Array, repeats: pa.Array) -> pa.Array:
+def _cut_words(texts: pa.Array, repeats: pa.Array, single_spaced: bool) -> pa.Array:
     words = Words.of(texts)
     rows, starts, ends = flat_spans(repeats, words.bounds)
     spans = united(tasks.records_of(SPAN, owner=rows, start=starts, end=ends)[starts < ends])
@@ -268,11 +284,14 @@ def _cut_words(texts: pa.Array, repeats: pa.Array) -> pa.Array:
     cut_from = np.where(starts > first, words.ends[starts - 1], words.starts[starts])
     next_word = words.starts.take(ends, mode="clip")
     cut_to = np.where((starts == first) & (ends < last), next_word, words.ends[ends - 1])
-    kept = words.texts.keep(~covered(len(words.texts.data), cut_from, cut_to)).view(pa.string())
+    kept = words.texts.keep(~covered(len(words.texts.data), cut_from, cut_to))
+    if single_spaced:
+        left = Words.of(kept)
+        kept = pa.array(left.excerpts(left.bounds[:-1], left.bounds[1:]), pa.binary())
     fields = {
         "n_words": np.diff(words.bounds),
         "n_removed": np.bincount(rows, ends - starts, len(words)).astype(np.int64),
-        "kept_text": pc.if_else(texts.is_valid(), kept, None),
+        "kept_text": pc.if_else(texts.is_valid(), kept.view(pa.string()), None),
         "removed": spans_column(
             np.searchsorted(rows, np.arange(len(words) + 1)), start=starts - first, end=ends - first
         ),

@@ -46,17 +46,6 @@ def size_in(unit: Unit, text: Column | str) -> Column:
     return per_text(size, "long", text)
 
 
-def single_spaced(text: Column | str) -> Column:
-    """The words of a text joined by single spaces; null has none."""
-
-    def join_words(texts: pa.Array) -> pa.Array:
-        words = Words.of(texts)
-        spaced = words.excerpts(words.bounds[:-1], words.bounds[1:])
-        return pa.array(spaced, pa.binary()).view(pa.string())
-
-    return per_text(join_words, "string", text)
-
-
 def map_batches(
     rows: DataFrame, compute: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
