@@ -16,7 +16,7 @@ from tests.llm.corpora import (
     two_letter_corpus,
     with_clashing_columns,
 )
-from tillcast.llm import passages
+from tillcast.llm import passages, tasks
 from tillcast.llm.suffix_trees import deep_nodes, maximal_repeats, remove_repeats
 
 
@@ -57,6 +57,22 @@ def test_long_prefixes_crowded_windows_and_waves_change_nothing(spark, monkeypat
     assert_matches_brute_force(result, corpus, 12)
 
 
+def test_a_common_passage_takes_no_row_for_each_of_its_windows(spark, monkeypatch):
+    sizes, map_batches = [], tasks.map_batches
+
+    def map_and_count(*arguments):
+        mapped = map_batches(*arguments)
+        sizes.append(mapped.count())
+        return mapped
+
+    monkeypatch.setattr(tasks, "map_batches", map_and_count)
+    common = " ".join(f"w{number}" for number in range(60))
+    corpus = {doc_id: f"a{doc_id} {common} z{doc_id}" for doc_id in range(300, 0, -1)}
+    repeats = maximal_repeats(documents(spark, corpus), 2, suffixes_per_group=1000, sieve=False)
+    assert sorted(map(tuple, repeats.collect())) == [(n, 1, 61, 1, 1) for n in range(2, 301)]
+    assert max(sizes) < len(corpus) * 59 / 2
+
+
 def test_a_maximal_repeat_names_its_source(spark):
     corpus = {1: "x a b c d e y", 2: "a b c d e z p q r p q r", 3: "x a b c d e y"}
     repeats = maximal_repeats(documents(spark, corpus), window=3)

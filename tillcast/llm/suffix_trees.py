@@ -9,7 +9,9 @@ further and a suffix travels with only its first `window` words. Words are compa
 hashes decide only where a suffix goes. A window too frequent for one task is told by its SHA-256.
 """
 
+from collections.abc import Iterator
 from functools import reduce
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -96,15 +98,14 @@ def maximal_repeats(
         shared = spark.sparkContext.broadcast(crowded)
 
         waves = waves_for(size * window)
-        schedule = [range(wave, groups, waves) for wave in range(waves)]
-        if len(crowded[-1]):
-            schedule.append(range(_SCATTERED, 0))
         buckets = count // RECORDS_PER_BUCKET + 1
         leaves = []
-        for wave in schedule:
-            suffixes = _suffixes(found.passages, window, shared, groups, wave)
-            later_leaves = _later_scattered_leaves if _SCATTERED in wave else _later_leaves
-            leaves.append(scratch.store(later_leaves(suffixes, window, buckets)))
+        for wave in range(waves):
+            suffixes = _suffixes(found.passages, window, shared, groups, range(wave, groups, waves))
+            leaves.append(scratch.store(_later_leaves(suffixes, window, buckets)))
+        if len(crowded[-1]):
+            scattered = _later_scattered_leaves(found.passages, window, shared, buckets)
+            leaves.append(scratch.store(scattered))
 
         repeats = tasks.map_buckets(reduce(DataFrame.union, leaves), _chain_leaves, _REPEATS)
         copies = found.copies.select("doc_id", F.lit(0), "size", "source_id", F.lit(0))
@@ -183,27 +184,33 @@ def _suffixes(
     """The suffixes of the groups in `wave`, each cut off after `window` words."""
 
     def send_suffixes(batches: Batches) -> Batches:
-        wanted = np.zeros(groups + 1, bool)
-        wanted[wave] = True
-        for batch in tasks.sliced(batches, "passage"):
-            words = Words.of(batch["passage"])
-            doc_ids, starts, places = _places(batch, words, window)
-            group = _group_of(words.symbols(), places, crowded.value, groups)
-            sent = np.flatnonzero(wanted[group])
-            edges = words.starts[places[sent]], words.ends[places[sent] + window - 1]
-            yield pa.record_batch(
-                {
-                    "bucket": group[sent],
-                    "doc_id": doc_ids[sent],
-                    "start": starts[sent],
-                    "words": pa.array(words.texts.excerpts(*edges), pa.binary()),
-                }
-            )
+        return _cut_suffixes(batches, window, crowded.value, groups, wave)
 
     schema = "bucket long, doc_id long, start long, words binary"
     return tasks.map_batches(passages, send_suffixes, schema)
 
 
+def _cut_suffixes(
+    passages: Batches, window: int, crowded: list[np.ndarray], groups: int, wave: range
+) -> Batches:
+    wanted = np.zeros(groups + 1, bool)
+    wanted[wave] = True
+    for batch in tasks.sliced(passages, "passage"):
+        words = Words.of(batch["passage"])
+        doc_ids, starts, places = _places(batch, words, window)
+        group = _group_of(words.symbols(), places, crowded, groups)
+        sent = np.flatnonzero(wanted[group])
+        edges = words.starts[places[sent]], words.ends[places[sent] + window - 1]
+        yield pa.record_batch(
+            {
+                "bucket": group[sent],
+                "doc_id": doc_ids[sent],
+                "start": starts[sent],
+                "words": pa.array(words.texts.excerpts(*edges), pa.binary()),
+            }
+        )
+
+
 def _later_leaves(suffixes: DataFrame, window: int, buckets: int) -> DataFrame:
     """Build each group's subtrees, and link every leaf of a deep node to the node's first leaf."""
 
@@ -226,21 +233,46 @@ def _word_numbers(group: pa.Table) -> np.ndarray:
     return np.concatenate([part.indices.to_numpy() for part in words.dictionary_encode().chunks])
 
 
-def _later_scattered_leaves(suffixes: DataFrame, window: int, buckets: int) -> DataFrame:
-    """The same for deep nodes with too many leaves for one task, which stay where they are."""
+def _later_scattered_leaves(
+    passages: DataFrame, window: int, crowded: Broadcast, buckets: int
+) -> DataFrame:
+    """The same for deep nodes with too many leaves for one task, which stay where they are.
+
+    Such leaves never become rows. A batch of passages reports its first leaf of each node, and
+    later links its leaves to the first of all, as one range for each stretch that repeats.
+    """
+
+    def named_leaves(batches: Batches) -> Iterator[tuple]:
+        for leaves in _cut_suffixes(batches, window, crowded.value, 1, range(_SCATTERED, 0)):
+            if len(leaves):
+                nodes = leaves["words"].dictionary_encode()
+                names = [sha256(words).digest() for words in nodes.dictionary.to_pylist()]
+                columns = nodes.indices, leaves["doc_id"], leaves["start"]
+                yield names, *(column.to_numpy() for column in columns)
 
-    def link_leaves(batches: Batches) -> Batches:
-        for batch in batches:
-            columns = (column.to_numpy() for column in batch.columns)
-            yield by_owner(_links(*columns, window), buckets)
+    def first_leaves(batches: Batches) -> Batches:
+        for names, nodes, doc_ids, starts in named_leaves(batches):
+            order = np.lexsort([starts, doc_ids, nodes])
+            own = order[tasks.run_starts(nodes[order])]
+            yield pa.record_batch({"node": names, "doc_id": doc_ids[own], "start": starts[own]})
 
     # Words may be of any length, so a node is named by their digest. That leaves 48 bytes to
     # broadcast for each crowded window, of which there are no more than `MOST_CROWDED_PREFIXES`.
-    named = suffixes.select("doc_id", "start", F.unhex(F.sha2("words", 256)).alias("node"))
-    place = F.struct(F.col("doc_id").alias("source_id"), F.col("start").alias("source_start"))
-    nodes = named.groupBy("node").agg(F.min(place).alias("first"))
-    leaves = named.join(F.broadcast(nodes), "node").select("doc_id", "start", "first.*")
-    return tasks.map_batches(leaves, link_leaves, PACKED)
+    reported = tasks.map_batches(passages, first_leaves, "node binary, doc_id long, start long")
+    earliest = reported.groupBy("node").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+    digests, *places = earliest.select("node", "first.*").toArrow().sort_by("node").columns
+    firsts = passages.sparkSession.sparkContext.broadcast(
+        [np.array(digests.to_pylist(), "S32"), *(column.to_numpy() for column in places)]
+    )
+
+    def link_leaves(batches: Batches) -> Batches:
+        known, source_ids, source_starts = firsts.value
+        for names, nodes, doc_ids, starts in named_leaves(batches):
+            rows = np.searchsorted(known, np.array(names, known.dtype))[nodes]
+            links = _links(doc_ids, starts, source_ids[rows], source_starts[rows], window)
+            yield by_owner(links, buckets)
+
+    return tasks.map_batches(passages, link_leaves, PACKED)
 
 
 def _links(
