@@ -20,11 +20,11 @@ from tests.support import (
 )
 from tillcast.functions.metrics import rmse
 from tillcast.functions.retail import to_target
-from tillcast.models import blocks, forecaster, histograms
+from tillcast.models import blocks, boosting, forecaster, histograms
 from tillcast.models.forecaster import Forecaster
 from tillcast.plans import experiments
 from tillcast.sources.inputs import DAILY_SALES, STORE_PROFILES
-from tillcast.workspace import application_folder
+from tillcast.workspace import Scratch, application_folder
 
 
 @pytest.fixture(scope="module")
@@ -132,3 +132,22 @@ def test_only_one_of_several_trials_has_its_blocks_on_disk(spark, chain, output,
     settings = replace(SMALL_MODEL, trees=1)
     experiments.tree_depth_trials(spark, chain, output, settings=settings, depths=[1, 2])
     assert steps == ["begun", "ended"] * 2
+
+
+@pytest.mark.usefixtures("as_if_long")
+def test_residuals_are_stored_only_now_and_then_and_none_stay_cached(spark, chain, monkeypatch):
+    stored, store = [], Scratch.store
+
+    def store_and_note(scratch, rows, **options):
+        stored.append("residuals" in rows.columns)
+        return store(scratch, rows, **options)
+
+    monkeypatch.setattr(Scratch, "store", store_and_note)
+    (rows, stores), settings = tables(spark, chain), replace(SMALL_MODEL, trees=4, max_depth=2)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    first = Forecaster.fit(rows, stores, settings)
+    assert sum(stored) == 1
+    monkeypatch.setattr(boosting, "TREES_PER_TABLE", 2)
+    second = Forecaster.fit(rows, stores, settings)
+    assert sum(stored) == 3 and set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+    assert_same_rows(first.predict(rows, stores), second.predict(rows, stores))
