@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark import SparkContext
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -151,3 +151,20 @@ def test_residuals_are_stored_only_now_and_then_and_none_stay_cached(spark, chai
     second = Forecaster.fit(rows, stores, settings)
     assert sum(stored) == 3 and set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
     assert_same_rows(first.predict(rows, stores), second.predict(rows, stores))
+
+
+@pytest.mark.usefixtures("as_if_long")
+@pytest.mark.parametrize("depth", [0, 6])
+def test_forecasts_in_batches_equal_those_of_spark_ml(spark, chain, output, monkeypatch, depth):
+    rows, stores = tables(spark, chain)
+    fitted = Forecaster.fit(rows, stores, replace(SMALL_MODEL, max_depth=depth))
+    fitted.save(spark, output)
+    unclear = stores.replace(300.0, float("nan"), "competition_distance")
+
+    def forecasts(model):
+        return values(model.predict(rows, unclear).orderBy("row_id"), "predicted")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(GBTRegressionModel, "transform", lambda *_: pytest.fail("Row by row"))
+        direct, reloaded = forecasts(fitted), forecasts(Forecaster.load(spark, output))
+    assert direct == reloaded == pytest.approx(forecasts(replace(fitted, forest=None)), rel=1e-12)
