@@ -44,6 +44,23 @@ def test_a_small_lookup_is_broadcast(spark):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize(
+    ("limit", "row_count", "key_count", "broadcast"),
+    [
+        ("1k", 10**9, 10**4, True),
+        ("1k", 10**4, 10**4, False),
+        ("1k", 10**9, 15 * 10**5, False),
+        ("-1", 10**9, 10**4, False),
+    ],
+)
+def test_a_long_table_is_not_shuffled_to_meet_a_short_lookup(
+    spark, limit, row_count, key_count, broadcast
+):
+    with settings_changed(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        joined = join_lookup(spark.range(row_count), spark.range(key_count), ["id"], spread_by="id")
+        assert ("hashpartitioning" not in physical_plan(joined)) == broadcast
+
+
 def test_a_large_lookup_is_neither_broadcast_nor_copied_whole(spark):
     lookup = spark.range(10**9).withColumn("name", F.lit("many"))
     plan = physical_plan(join_lookup(spark.range(10), lookup, ["id"], spread_by="id"))
