@@ -15,6 +15,7 @@ from tests.support import (
     add_file,
     assert_same_rows,
     days_from,
+    physical_plan,
     report,
     values,
 )
@@ -22,6 +23,7 @@ from tillcast.functions.metrics import rmse
 from tillcast.functions.retail import to_target
 from tillcast.models import blocks, boosting, forecaster, histograms
 from tillcast.models.forecaster import Forecaster
+from tillcast.models.learning_curve import staged_errors, target_errors
 from tillcast.plans import experiments
 from tillcast.sources.inputs import DAILY_SALES, STORE_PROFILES
 from tillcast.workspace import Scratch, application_folder
@@ -168,3 +170,20 @@ def test_forecasts_in_batches_equal_those_of_spark_ml(spark, chain, output, monk
         patch.setattr(GBTRegressionModel, "transform", lambda *_: pytest.fail("Row by row"))
         direct, reloaded = forecasts(fitted), forecasts(Forecaster.load(spark, output))
     assert direct == reloaded == pytest.approx(forecasts(replace(fitted, forest=None)), rel=1e-12)
+
+
+@pytest.mark.usefixtures("as_if_long")
+def test_errors_after_each_tree_need_neither_vectors_nor_a_sort(spark, chain, output, monkeypatch):
+    rows, stores = tables(spark, chain)
+    model = Forecaster.fit(rows, stores, replace(SMALL_MODEL, trees=3, max_depth=2))
+    saved = model.save(spark, output)
+    with monkeypatch.context() as patch:
+        patch.setattr(forecaster, "array_to_vector", lambda *_: pytest.fail("Row by row"))
+        errors = target_errors(model, rows, stores)
+        staged = staged_errors(model, saved, rows, stores).orderBy("tree_count")
+    assert "Window" not in physical_plan(staged)
+
+    plain = replace(model, forest=None)
+    assert errors == pytest.approx(target_errors(plain, rows, stores))
+    expected = sorted(staged_errors(plain, saved, rows, stores).collect())
+    assert list(map(tuple, staged.collect())) == [pytest.approx(tuple(row)) for row in expected]

@@ -1,12 +1,18 @@
 """How the error of a saved forecaster falls as its trees are added one by one."""
 
+from itertools import accumulate
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.metrics import rmse, rmspe
 from tillcast.functions.retail import from_target, to_target
+from tillcast.models.blocks import Batches
 from tillcast.models.forecaster import Forecaster
+from tillcast.models.forest import Forest
 from tillcast.operators.joins import join_lookup
 from tillcast.sources import files
 from tillcast.sources.outputs import Version
@@ -15,6 +21,9 @@ from tillcast.sources.outputs import Version
 def target_errors(model: Forecaster, reports: DataFrame, stores: DataFrame) -> list[float]:
     """The root mean squared error on the target after each tree, in one pass over `reports`."""
     label = to_target(F.col("sales_amount")) - F.col("start")
+    if model.forest is not None:
+        labelled = _arrays(model, reports, stores).select("features", label.alias("label"))
+        return _batch_errors(model.forest, labelled)
     examples = _vectors(model, reports, stores).withColumns({"label": label, "weight": F.lit(1.0)})
     return [error**0.5 for error in model.trees.evaluateEachIteration(examples, "squared")]
 
@@ -26,6 +35,42 @@ def staged_errors(
 
     This takes a row for each report and tree, so it is meant for a test period, not the history.
     """
+    outputs = _staged_outputs(model, saved, reports, stores)
+    actual, output = F.col("sales_amount"), F.col("start") + F.col("so_far")
+    return outputs.groupBy((F.col("tree") + 1).alias("tree_count")).agg(
+        rmse(to_target(actual), output).alias("test_error"),
+        rmspe(actual, from_target(output)).alias("rmspe"),
+    )
+
+
+def _batch_errors(forest: Forest, examples: DataFrame) -> list[float]:
+    def sum_squares(batches: Batches) -> Batches:
+        for batch in batches:
+            labels, stages = batch["label"].to_numpy(), accumulate(forest.steps(batch["features"]))
+            squares = [np.square(labels - so_far).sum() for so_far in stages]
+            sizes = [len(batch)] * len(squares)
+            yield pa.record_batch({"tree": range(len(squares)), "squares": squares, "rows": sizes})
+
+    sums = examples.mapInArrow(sum_squares, "tree long, squares double, rows long")
+    errors = sums.groupBy("tree").agg(F.sqrt(F.sum("squares") / F.sum("rows")))
+    return [error for _, error in sorted(errors.collect())]
+
+
+def _staged_outputs(
+    model: Forecaster, saved: Version, reports: DataFrame, stores: DataFrame
+) -> DataFrame:
+    """For each report and `tree`, what the trees have added to its `start` value `so_far`."""
+    if (forest := model.forest) is not None:
+
+        @F.arrow_udf("array<double>")
+        def stages(rows: pa.Array) -> pa.Array:
+            so_far = np.column_stack(list(accumulate(forest.steps(rows))))
+            offsets = np.arange(len(rows) + 1) * len(forest.trees)
+            return pa.ListArray.from_arrays(offsets, so_far.ravel())
+
+        staged = F.posexplode(stages("features")).alias("tree", "so_far")
+        return _arrays(model, reports, stores).select("sales_amount", "start", staged)
+
     marking = model.trees.copy().setLeafCol("leaves")
     per_tree = F.posexplode(vector_to_array("leaves")).alias("tree", "leaf")
     marked = marking.transform(_vectors(model, reports, stores))
@@ -33,15 +78,11 @@ def staged_errors(
     leaves = _leaf_values(reports.sparkSession, model, saved)
     valued = join_lookup(reached, leaves, ["tree", "leaf"], spread_by="row_id", copy_all=False)
     so_far = F.sum("value").over(Window.partitionBy("row_id").orderBy("tree"))
-    actual, output = F.col("sales_amount"), F.col("output")
-    return (
-        valued.withColumn("output", F.col("start") + so_far)
-        .groupBy((F.col("tree") + 1).alias("tree_count"))
-        .agg(
-            rmse(to_target(actual), output).alias("test_error"),
-            rmspe(actual, from_target(output)).alias("rmspe"),
-        )
-    )
+    return valued.withColumn("so_far", so_far)
+
+
+def _arrays(model: Forecaster, reports: DataFrame, stores: DataFrame) -> DataFrame:
+    return model.preparation.with_array(model.preparation.look_up(reports, stores, "row_id"))
 
 
 def _vectors(model: Forecaster, reports: DataFrame, stores: DataFrame) -> DataFrame:
