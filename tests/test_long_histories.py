@@ -187,3 +187,20 @@ def test_errors_after_each_tree_need_neither_vectors_nor_a_sort(spark, chain, ou
     assert errors == pytest.approx(target_errors(plain, rows, stores))
     expected = sorted(staged_errors(plain, saved, rows, stores).collect())
     assert list(map(tuple, staged.collect())) == [pytest.approx(tuple(row)) for row in expected]
+
+
+@pytest.mark.usefixtures("as_if_long")
+def test_blocks_of_a_task_share_their_days_and_are_cached_uncompressed(spark, chain, monkeypatch):
+    seen, sum_by_bin = [], boosting.sum_by_bin
+
+    def sum_and_note(samples, *arguments):
+        seen.append((samples.getStorageLevel().deserialized, samples.collect()))
+        return sum_by_bin(samples, *arguments)
+
+    monkeypatch.setattr(boosting, "sum_by_bin", sum_and_note)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    Forecaster.fit(*tables(spark, chain), replace(SMALL_MODEL, trees=1, max_depth=1))
+    ((is_uncompressed, samples),) = seen
+    assert is_uncompressed and len(samples) > 1
+    assert len({block.day_bins.tobytes() for block, _ in samples}) == 1
+    assert sum(block.weights.sum() for block, _ in samples) == 600

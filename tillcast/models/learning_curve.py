@@ -8,9 +8,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillcast.batches import Batches
 from tillcast.functions.metrics import rmse, rmspe
 from tillcast.functions.retail import from_target, to_target
-from tillcast.models.blocks import Batches
 from tillcast.models.forecaster import Forecaster
 from tillcast.models.forest import Forest
 from tillcast.operators.joins import join_lookup
