@@ -204,3 +204,27 @@ def test_blocks_of_a_task_share_their_days_and_are_cached_uncompressed(spark, ch
     assert is_uncompressed and len(samples) > 1
     assert len({block.day_bins.tobytes() for block, _ in samples}) == 1
     assert sum(block.weights.sum() for block, _ in samples) == 600
+
+
+@pytest.fixture
+def gatherings(monkeypatch):
+    """The scratch tables into which reports have been shuffled."""
+    gathered, store = [], Scratch.store
+
+    def store_and_note(scratch, rows, **options):
+        stored = store(scratch, rows, **options)
+        if "FlatMapGroupsInArrow" in physical_plan(rows):
+            gathered.append(Path(stored.inputFiles()[0].removeprefix("file:")).parent)
+        return stored
+
+    monkeypatch.setattr(Scratch, "store", store_and_note)
+    return gathered
+
+
+@pytest.mark.usefixtures("as_if_long")
+def test_trials_shuffle_their_reports_once(spark, chain, output, gatherings):
+    (rows, stores), settings = tables(spark, chain), replace(SMALL_MODEL, trees=1, max_depth=2)
+    trials = experiments.tree_depth_trials(spark, chain, output, settings=settings, depths=[1, 2])
+    assert [folder.exists() for folder in gatherings] == [False]
+    alone = Forecaster.fit(rows.where("sale_date <= '2015-01-30'"), stores, settings)
+    assert values(trials, "train_error")[1] == pytest.approx(alone.summary.fit_error, rel=1e-12)

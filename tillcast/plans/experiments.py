@@ -15,7 +15,7 @@ from tillcast.functions.metrics import error_metrics, mae, rmse, rmspe
 from tillcast.functions.numbers import weighted_mean
 from tillcast.functions.retail import is_trading, to_target
 from tillcast.models.benchmark import earlier_and_recent, with_benchmark
-from tillcast.models.forecaster import PRODUCTION, Forecaster, ModelSettings
+from tillcast.models.forecaster import PRODUCTION, Forecaster, ModelSettings, SharedExamples
 from tillcast.models.learning_curve import staged_errors, target_errors
 from tillcast.operators.features import FEATURE_SETS, FULL_FEATURES
 from tillcast.operators.selection import (
@@ -255,10 +255,10 @@ def _run_trials(
     spark: SparkSession, data_dir: str, variants: Sequence[tuple[ModelSettings, Sequence[str]]]
 ) -> list[_Trial]:
     earlier, recent = earlier_and_recent(DAILY_SALES.read(spark, data_dir))
-    stores = STORE_PROFILES.read(spark, data_dir)
+    stores, shared = STORE_PROFILES.read(spark, data_dir), SharedExamples(earlier)
 
     def run(variant: tuple[ModelSettings, Sequence[str]]) -> _Trial:
-        model = Forecaster.fit(earlier, stores, *variant)
+        model = Forecaster.fit(earlier, stores, *variant, gather=shared.whole())
         actual, predicted = F.col("sales_amount"), F.col("predicted")
         measured = model.predict(recent, stores).agg(
             F.count("*").alias("test_rows"),
@@ -270,7 +270,8 @@ def _run_trials(
         errors = measured.first().asDict()
         return _Trial(model, errors.pop("test_rows"), errors)
 
-    return map_concurrently(spark, run, variants)
+    with shared:
+        return map_concurrently(spark, run, variants)
 
 
 def _report_errors(scored: DataFrame, by: Sequence[str], output: str) -> None:
