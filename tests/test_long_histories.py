@@ -26,6 +26,7 @@ from tillcast.models.forecaster import Forecaster
 from tillcast.models.learning_curve import staged_errors, target_errors
 from tillcast.plans import experiments
 from tillcast.sources.inputs import DAILY_SALES, STORE_PROFILES
+from tillcast.sources.run_log import read_run_log
 from tillcast.workspace import Scratch, application_folder
 
 
@@ -228,3 +229,18 @@ def test_trials_shuffle_their_reports_once(spark, chain, output, gatherings):
     assert [folder.exists() for folder in gatherings] == [False]
     alone = Forecaster.fit(rows.where("sale_date <= '2015-01-30'"), stores, settings)
     assert values(trials, "train_error")[1] == pytest.approx(alone.summary.fit_error, rel=1e-12)
+
+
+@pytest.mark.usefixtures("as_if_long")
+def test_folds_share_one_shuffle_but_no_later_amounts(spark, chain, output, gatherings):
+    (rows, stores), settings = tables(spark, chain), replace(UNSAMPLED_MODEL, trees=1, max_depth=3)
+    forecasts = experiments.rolling_backtest(
+        spark, chain, settings=settings, folds=2, horizon_days=20, output=output
+    )
+    assert [folder.exists() for folder in gatherings] == [False]
+    alone = Forecaster.fit(rows.where("sale_date <= '2015-01-20'"), stores, settings)
+    expected = alone.predict(rows.where("sale_date BETWEEN '2015-01-21' AND '2015-02-09'"), stores)
+    columns = "row_id", "predicted"
+    assert_same_rows(forecasts.where("fold = 2").select(*columns), expected.select(*columns))
+    run = read_run_log(spark, f"{output}/run_log").where("run_name = 'backtest_fold_2'").first()
+    assert run.metrics["fit_error"] == pytest.approx(alone.summary.fit_error)

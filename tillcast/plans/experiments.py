@@ -85,13 +85,16 @@ def rolling_backtest(
     )
 
     records = []
+    longest, _ = split_at(history.where(is_trading()), span.before_last(horizon_days))
+    shared = SharedExamples(longest)
 
     def forecast_fold(fold: int) -> DataFrame:
         cutoff = span.before_last(horizon_days * fold)
         known, later = split_at(history.where(is_trading()), cutoff)
         period, _ = split_at(later, span.before_last(horizon_days * (fold - 1)))
+        gather = shared.whole() if fold == 1 else shared.until(cutoff)
         try:
-            model = Forecaster.fit(known, stores, settings)
+            model = Forecaster.fit(known, stores, settings, gather=gather)
         except NoTrainingRowsError:
             logger.warning("Skipping fold %d, which has no trading days up to %s", fold, cutoff)
             return no_forecasts
@@ -104,7 +107,8 @@ def rolling_backtest(
         return model.predict(period, stores).withColumns(labels).select(no_forecasts.columns)
 
     output = output or scratch_folder(spark, "backtest")
-    per_fold = map_concurrently(spark, forecast_fold, range(1, folds + 1))
+    with shared:
+        per_fold = map_concurrently(spark, forecast_fold, range(1, folds + 1))
     log_runs(spark, f"{output}/run_log", records)
     table = Table(spark, f"{output}/forecasts")
     forecasts = table.replace(reduce(DataFrame.union, per_fold, no_forecasts))
