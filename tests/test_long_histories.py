@@ -24,7 +24,7 @@ from tillcast.functions.retail import to_target
 from tillcast.models import blocks, boosting, forecaster, histograms
 from tillcast.models.forecaster import Forecaster
 from tillcast.models.learning_curve import staged_errors, target_errors
-from tillcast.plans import experiments
+from tillcast.plans import experiments, training
 from tillcast.sources.inputs import DAILY_SALES, STORE_PROFILES
 from tillcast.sources.run_log import read_run_log
 from tillcast.workspace import Scratch, application_folder
@@ -244,3 +244,14 @@ def test_folds_share_one_shuffle_but_no_later_amounts(spark, chain, output, gath
     assert_same_rows(forecasts.where("fold = 2").select(*columns), expected.select(*columns))
     run = read_run_log(spark, f"{output}/run_log").where("run_name = 'backtest_fold_2'").first()
     assert run.metrics["fit_error"] == pytest.approx(alone.summary.fit_error)
+
+
+@pytest.mark.usefixtures("as_if_long")
+def test_a_whole_history_is_forecast_without_waves_for_each_row(spark, chain, output):
+    fitted = training.train_store_level_model(spark, chain, output, settings=SMALL_MODEL)
+    assert "SIN(" not in physical_plan(fitted)
+    model, (rows, stores) = Forecaster.load(spark, output), tables(spark, chain)
+    assert_same_rows(fitted, model.predict(rows, stores).select(fitted.columns))
+    undated = rows.withColumn("sale_date", F.when(F.col("row_id") > 9, F.col("sale_date")))
+    for some in (undated, rows.limit(0)):
+        assert_same_rows(model.predict(some, stores, stored=True), model.predict(some, stores))
