@@ -255,3 +255,11 @@ def test_a_whole_history_is_forecast_without_waves_for_each_row(spark, chain, ou
     undated = rows.withColumn("sale_date", F.when(F.col("row_id") > 9, F.col("sale_date")))
     for some in (undated, rows.limit(0)):
         assert_same_rows(model.predict(some, stores, stored=True), model.predict(some, stores))
+
+
+@pytest.mark.usefixtures("as_if_long")
+def test_a_holdout_is_forecast_without_waves_for_each_row(spark, chain):
+    settings = replace(SMALL_MODEL, trees=1, max_depth=2)
+    scored = experiments.random_holdout_evaluation(spark, chain, settings=settings)
+    assert "SIN(" not in physical_plan(scored)
+    assert tuple(scored.agg(F.count("predicted"), F.count_if("is_test")).first()) == (600, 120)

@@ -54,7 +54,8 @@ def random_holdout_evaluation(
     stores = STORE_PROFILES.read(spark, data_dir)
     split = with_random_split(trading, test_share, settings.seed)
     model = Forecaster.fit(split.where(~F.col("is_test")), stores, settings)
-    scored, output = model.predict(split, stores), output or scratch_folder(spark, "holdout")
+    scored = model.predict(split, stores, stored=True)
+    output = output or scratch_folder(spark, "holdout")
     log_runs(spark, f"{output}/run_log", [model.run_record("random_holdout")])
     _report_errors(scored.where("is_test"), [], output)
     return scored.select("row_id", "store_id", "sale_date", "sales_amount", "is_test", "predicted")
