@@ -24,6 +24,7 @@ from tillcast.functions.retail import to_target
 from tillcast.models import blocks, boosting, forecaster, histograms
 from tillcast.models.forecaster import Forecaster
 from tillcast.models.learning_curve import staged_errors, target_errors
+from tillcast.operators.encoding import Scaling
 from tillcast.plans import experiments, training
 from tillcast.sources.inputs import DAILY_SALES, STORE_PROFILES
 from tillcast.sources.run_log import read_run_log
@@ -263,3 +264,22 @@ def test_a_holdout_is_forecast_without_waves_for_each_row(spark, chain):
     scored = experiments.random_holdout_evaluation(spark, chain, settings=settings)
     assert "SIN(" not in physical_plan(scored)
     assert tuple(scored.agg(F.count("predicted"), F.count_if("is_test")).first()) == (600, 120)
+
+
+@pytest.mark.usefixtures("as_if_long")
+def test_the_scaling_of_all_reports_is_measured_on_fewer_rows(spark, chain, monkeypatch):
+    (rows, stores), measured, fit = tables(spark, chain), [], Scaling.fit
+
+    def fit_and_note(some, *arguments, **options):
+        measured.append(some.count())
+        return fit(some, *arguments, **options)
+
+    monkeypatch.setattr(Scaling, "fit", fit_and_note)
+    stump = replace(SMALL_MODEL, trees=1, max_depth=1)
+    model = Forecaster.fit(rows, stores, stump, standardize=True)
+    assert max(measured) < rows.count()
+    learnt = model.preparation
+    expected = fit(replace(learnt, scaling=None).describe(rows, stores), learnt.features)
+    assert learnt.scaling.means == pytest.approx(expected.means, rel=1e-12)
+    assert learnt.scaling.deviations == pytest.approx(expected.deviations, rel=1e-12)
+    assert_same_rows(model.predict(rows, stores, stored=True), model.predict(rows, stores))
