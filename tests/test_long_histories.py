@@ -21,7 +21,7 @@ from tests.support import (
 )
 from tillcast.functions.metrics import rmse
 from tillcast.functions.retail import to_target
-from tillcast.models import blocks, boosting, forecaster, histograms
+from tillcast.models import blocks, boosting, evaluation, forecaster, histograms
 from tillcast.models.forecaster import Forecaster
 from tillcast.models.learning_curve import staged_errors, target_errors
 from tillcast.operators.encoding import Scaling
@@ -283,3 +283,19 @@ def test_the_scaling_of_all_reports_is_measured_on_fewer_rows(spark, chain, monk
     assert learnt.scaling.means == pytest.approx(expected.means, rel=1e-12)
     assert learnt.scaling.deviations == pytest.approx(expected.deviations, rel=1e-12)
     assert_same_rows(model.predict(rows, stores, stored=True), model.predict(rows, stores))
+
+
+def test_deliveries_meet_one_row_for_each_store_and_delivered_month(spark, chain, monkeypatch):
+    (rows, stores), met, join_lookup = tables(spark, chain), [], evaluation.join_lookup
+
+    def join_and_note(days, lookup, *arguments, **options):
+        met.append(lookup.count())
+        return join_lookup(days, lookup, *arguments, **options)
+
+    monkeypatch.setattr(evaluation, "join_lookup", join_and_note)
+    trained_on = rows.where("sale_date != '2015-01-30' OR store_id > 3")
+    model = Forecaster.fit(trained_on, stores, replace(SMALL_MODEL, trees=1, max_depth=1))
+    delivered = rows.where("sale_date BETWEEN '2015-01-29' AND '2015-01-31'")
+    errors = evaluation.evaluate_period(model, delivered, stores, trained_on)
+    overall = errors.where("scope = 'chain'").first()
+    assert (met, overall.row_count, overall.unseen_rows) == ([8], 30, 5)

@@ -11,8 +11,11 @@ from tillcast.functions.metrics import accuracy_figures
 from tillcast.functions.retail import is_trading
 from tillcast.models.forecaster import DAY_COLUMNS, Forecaster
 from tillcast.operators.cleaning import ARRIVAL_ORDER, STORE_DAY, latest_reports
+from tillcast.operators.continuity import store_months
 from tillcast.operators.joins import join_lookup
 from tillcast.operators.selection import between_dates
+from tillcast.sizing import with_known_size
+from tillcast.workspace import materialize
 
 
 def evaluate_period(
@@ -29,13 +32,14 @@ def evaluate_period(
     whose store-day is no trading day of `trained_on`. Nothing is fitted.
     """
     days = between_dates(labelled, start, end).where(is_trading())
-    days = days.select(*DAY_COLUMNS, "sales_amount", F.xxhash64("*").alias("row_id"))
-    known = between_dates(trained_on, start, end).where(is_trading())
-    seen = known.select(*STORE_DAY).distinct().withColumn("seen", F.lit(True))
-    forecasts = model.predict(days, stores)
-    scored = join_lookup(
-        forecasts, seen, STORE_DAY, spread_by="row_id", same_keys=days, copy_all=False
-    )
+    days = materialize(days.select(*DAY_COLUMNS, "sales_amount", F.xxhash64("*").alias("row_id")))
+    known = _on_dates_of(trained_on.where(is_trading()), days)
+    month = ("store_id", "month_start")
+    trained = with_known_size(store_months(known).select(*month, "day_bits"))
+    days = days.withColumn("month_start", F.trunc("sale_date", "month"))
+    seen = F.when(F.getbit("day_bits", F.dayofmonth("sale_date") - 1) == 1, True)
+    marked = join_lookup(days, trained, month, spread_by="row_id", copy_all=False)
+    scored = model.predict(marked.withColumn("seen", seen), stores, stored=True)
     scopes = {
         "chain": F.lit("all"),
         "month": month_label(F.col("sale_date")),
@@ -70,3 +74,8 @@ def with_reported_sales(responses: DataFrame, history: DataFrame) -> DataFrame:
     )
     keys = ["store_id", "forecast_date", "promo"]
     return join_lookup(responses, outcomes, keys, spread_by="request_id", copy_all=False)
+
+
+def _on_dates_of(reports: DataFrame, days: DataFrame) -> DataFrame:
+    """The `reports` on a date that occurs in `days`. The calendar bounds what is broadcast."""
+    return reports.join(F.broadcast(days.select("sale_date").distinct()), "sale_date", "left_semi")
