@@ -21,6 +21,15 @@ _INTEGER_FIELDS = ("store_id", "promo", "school_holiday")
 _INTEGER = r"\A-?[0-9]{1,18}\z"
 _LARGEST = 10**18 - 1
 
+# Most bodies have only these members, with plain numbers and words. A pattern reads those far
+# faster than the JSON parser, which gets all other bodies. A word is taken with its opening quote.
+_NUMBER, _WORD = r"(0|-?[1-9][0-9]{0,17})", r'("[0-9A-Za-z-]{0,32})"'
+_PLAIN_MEMBER = "|".join(
+    f'{name}": ?{value}' for name, value in zip(_MEMBERS, (_NUMBER, _WORD, _NUMBER, _WORD, _NUMBER))
+)
+# Braces are given by their codes, because unpaired ones break Spark's listing of generated code.
+_PLAIN_BODY = rf'\A\x7B(?:"(?:{_PLAIN_MEMBER})(?:, ?(?=")|(?=\x7D))){{1,5}}\x7D\z'
+
 REQUEST_FIELDS = (
     "store_id",
     "forecast_date",
@@ -39,25 +48,37 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     out takes its default (no promotion, no holiday); an explicit null is invalid. The store is
     always taken to be open.
     """
-    body = F.col("members")
+    body, is_plain = F.col("members"), F.isnotnull("plain")
+
+    def integer(name: str, default: int | None = None) -> Column:
+        digits = F.get("plain", _MEMBERS.index(name))
+        plain = F.when(digits == "", default).otherwise(digits.try_cast("bigint"))
+        return F.when(is_plain, plain).otherwise(_integer(body[name], default))
+
+    def string(name: str, default: str | None = None) -> Column:
+        word = F.get("plain", _MEMBERS.index(name))
+        plain = F.when(word == "", default).otherwise(word.substr(F.lit(2), F.length(word)))
+        return F.when(is_plain, plain).otherwise(_string(body[name], default))
+
     values = {
-        "store_id": _integer(body["Store"]),
-        "date_text": json_string(body["Date"]),
-        "promo": _integer(body["Promo"], default=0),
-        "state_holiday": _string(body["StateHoliday"], default=NO_HOLIDAY),
-        "school_holiday": _integer(body["SchoolHoliday"], default=0),
+        "store_id": integer("Store"),
+        "date_text": string("Date"),
+        "promo": integer("Promo", default=0),
+        "state_holiday": string("StateHoliday", default=NO_HOLIDAY),
+        "school_holiday": integer("SchoolHoliday", default=0),
     }
     too_long = [~F.col(name).between(-_LARGEST, _LARGEST) for name in _INTEGER_FIELDS]
     members = json_object(F.col("body"), ", ".join(f"{name} variant" for name in _MEMBERS))
     status = (
         F.when(F.greatest(*map(F.isnull, values), *too_long), "invalid")
-        .when(has_misread_member(F.col("body"), body, _MEMBERS), "invalid")
+        .when(~is_plain & has_misread_member(F.col("body"), body, _MEMBERS), "invalid")
         .when(F.isnull("forecast_date"), "bad_date")
         .otherwise("ok")
     )
     parsed = (
         spread_if_small(requests)
-        .withColumn("members", evaluated_once(members))
+        .withColumn("plain", evaluated_once(_plain_members(F.col("body"))))
+        .withColumn("members", evaluated_once(F.when(~is_plain, members)))
         .withColumns(values)
         .withColumns({"forecast_date": strict_date(F.col("date_text")), "is_open": F.lit(1)})
         .withColumn("status", evaluated_once(status))
@@ -77,6 +98,12 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return parse_requests(requests).withColumn("body", refused_body).distinct()
 
 
+def _plain_members(body: Column) -> Column:
+    """The texts of the `_MEMBERS`, empty for those left out; null unless the body is plain."""
+    texts = F.regexp_replace(body, _PLAIN_BODY, "$1,$2,$3,$4,$5")
+    return F.when(body.rlike(_PLAIN_BODY), F.split(texts, ","))
+
+
 def _integer(member: Column, default: int | None = None) -> Column:
     """An integer that is sent as a JSON number or as a string."""
     text = json_string(member)
@@ -84,5 +111,5 @@ def _integer(member: Column, default: int | None = None) -> Column:
     return F.when(member.isNull(), default).otherwise(value)
 
 
-def _string(member: Column, default: str) -> Column:
+def _string(member: Column, default: str | None) -> Column:
     return F.when(member.isNull(), default).otherwise(json_string(member))
