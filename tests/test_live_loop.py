@@ -4,6 +4,7 @@ import json
 from dataclasses import replace
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import UNSAMPLED_MODEL, add_file, assert_same_rows, days_from, report, values
@@ -97,3 +98,11 @@ def test_served_forecasts_are_matched_with_later_reports(spark, backlog):
     (week,) = served_forecast_accuracy(spark, str(backlog[0]), f"{backlog[0]}/loop").collect()
     assert tuple(week)[:4] == (START, date(2014, 1, 16), 2, 1)
     assert tuple(week)[4:] == pytest.approx((3000, 1000, 2000, 2000**2, 200 / 3, 200 / 3))
+
+
+def test_reports_are_stored_whole_and_densely(spark, backlog):
+    folder, _ = backlog
+    stored = Table(spark, f"{folder}/loop/reports").read()
+    assert_same_rows(stored, DAILY_SALES.read(spark, str(folder)))
+    parts = (folder / "loop/reports").rglob("*.parquet")
+    assert {pq.read_metadata(part).row_group(0).column(0).compression for part in parts} == {"ZSTD"}

@@ -98,7 +98,7 @@ class _LiveLoop:
     ):
         self.spark = stores.sparkSession
         self.stores, self.start, self.settings, self.threshold = stores, start, settings, threshold
-        self.reports = stream_table(self.spark, f"{output}/reports")
+        self.reports = stream_table(self.spark, f"{output}/reports", dense=True)
         self.weeks = stream_table(self.spark, f"{output}/weeks")
         self.checks = stream_table(self.spark, f"{output}/checks")
         self.responses = stream_table(self.spark, f"{output}/responses")
@@ -215,21 +215,30 @@ def _arrival_date() -> Column:
 
 def _week_shares(reports: DataFrame, start: date) -> DataFrame:
     """What each report adds to the week of its day, and to the next week that closes."""
-    counted = drift.with_window(reports, start).where(is_trading() & drift.is_on_time())
-    of_day = counted.select(
-        "window_start",
-        F.lit(1).alias("on_time_rows"),
-        F.weekday("sale_date").alias("weekday_sum"),
-        F.isnotnull("promo").cast("int").alias("promo_rows"),
-        F.col("promo").alias("promo_sum"),
+    counted = is_trading() & drift.is_on_time()
+    of_day = {
+        "on_time_rows": F.lit(1),
+        "weekday_sum": F.weekday("sale_date"),
+        "promo_rows": F.isnotnull("promo").cast("int"),
+        "promo_sum": F.col("promo"),
+    }
+    # A micro-batch is read with all its columns in every pass, so both weeks share one pass.
+    sums = (
+        drift.with_window(reports, start)
+        .groupBy("window_start", _arrival_date().alias("last_arrival"))
+        .agg(
+            *(F.sum(F.when(counted, share)).alias(name) for name, share in of_day.items()),
+            F.sum(is_trading().cast("int")).alias("arrived_rows"),
+        )
     )
-    still_open = F.date_sub(_arrival_date(), drift.GRACE_DAYS)
-    of_arrival = reports.select(
-        window_start(still_open, start, drift.WINDOW_DAYS).alias("window_start"),
-        is_trading().cast("int").alias("arrived_rows"),
-        _arrival_date().alias("last_arrival"),
+    still_open, is_own = F.date_sub("last_arrival", drift.GRACE_DAYS), F.col("is_own_week")
+    closing_next = window_start(still_open, start, drift.WINDOW_DAYS)
+    both = sums.withColumn("is_own_week", F.explode(F.lit([True, False])))
+    return both.where(~is_own | F.isnotnull("on_time_rows")).select(
+        F.when(is_own, F.col("window_start")).otherwise(closing_next).alias("window_start"),
+        *(F.when(is_own, F.col(name)).alias(name) for name in of_day),
+        *(F.when(~is_own, F.col(name)).alias(name) for name in ("arrived_rows", "last_arrival")),
     )
-    return of_day.unionByName(of_arrival, allowMissingColumns=True)
 
 
 def _summed(shares: DataFrame) -> DataFrame:
