@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import UNSAMPLED_MODEL, add_file, assert_same_rows, days_from, report, values
+from tillcast.models import evaluation
 from tillcast.models.forecaster import Forecaster
 from tillcast.sources.inputs import DAILY_SALES, FORECAST_REQUESTS, STORE_PROFILES
 from tillcast.sources.outputs import Table, find_version
@@ -106,3 +107,15 @@ def test_reports_are_stored_whole_and_densely(spark, backlog):
     assert_same_rows(stored, DAILY_SALES.read(spark, str(folder)))
     parts = (folder / "loop/reports").rglob("*.parquet")
     assert {pq.read_metadata(part).row_group(0).column(0).compression for part in parts} == {"ZSTD"}
+
+
+def test_responses_meet_only_the_reports_that_were_asked_for(spark, backlog, monkeypatch):
+    met, join_lookup = [], evaluation.join_lookup
+
+    def join_and_note(responses, outcomes, *arguments, **options):
+        met.extend((row.store_id, row.forecast_date.day) for row in outcomes.collect())
+        return join_lookup(responses, outcomes, *arguments, **options)
+
+    monkeypatch.setattr(evaluation, "join_lookup", join_and_note)
+    served_forecast_accuracy(spark, str(backlog[0]), f"{backlog[0]}/loop")
+    assert sorted(met) == [(1, 17), (1, 20)]

@@ -10,12 +10,14 @@ from tillcast.functions.dates import month_label
 from tillcast.functions.metrics import accuracy_figures
 from tillcast.functions.retail import is_trading
 from tillcast.models.forecaster import DAY_COLUMNS, Forecaster
-from tillcast.operators.cleaning import ARRIVAL_ORDER, STORE_DAY, latest_reports
+from tillcast.operators.cleaning import ARRIVAL_ORDER, STORE_DAY
 from tillcast.operators.continuity import store_months
 from tillcast.operators.joins import join_lookup
 from tillcast.operators.selection import between_dates
+from tillcast.operators.store_days import latest_store_days
 from tillcast.sizing import with_known_size
-from tillcast.workspace import materialize
+from tillcast.workers import narrow_rows
+from tillcast.workspace import freed_shuffles, materialize
 
 
 def evaluate_period(
@@ -63,15 +65,23 @@ def with_reported_sales(responses: DataFrame, history: DataFrame) -> DataFrame:
 
     They are null unless that is a trading day whose promotion was as the request said.
     """
-    reports = latest_reports(
-        history.select(*STORE_DAY, *ARRIVAL_ORDER, "sales_amount", "is_open", "promo")
+    asked = responses.select("store_id", F.col("forecast_date").alias("sale_date"))
+    reports = history.select(*STORE_DAY, *ARRIVAL_ORDER, "sales_amount", "is_open", "promo")
+    # A response joins in as an empty report, which never wins but marks the one that does.
+    both = (
+        _on_dates_of(reports, asked)
+        .withColumn("is_asked", F.lit(False))
+        .unionByName(asked.withColumn("is_asked", F.lit(True)), allowMissingColumns=True)
     )
-    outcomes = reports.where(is_trading()).select(
+    latest = latest_store_days(both, ARRIVAL_ORDER, mark="is_asked")
+    outcomes = latest.where(F.col("is_asked") & is_trading()).select(
         "store_id",
         F.col("sale_date").alias("forecast_date"),
         F.coalesce("promo", F.lit(0)).alias("promo"),
         F.col("sales_amount").alias("actual"),
     )
+    with narrow_rows(history.sparkSession), freed_shuffles(history.sparkSession):
+        outcomes = materialize(outcomes)
     keys = ["store_id", "forecast_date", "promo"]
     return join_lookup(responses, outcomes, keys, spread_by="request_id", copy_all=False)
 
