@@ -7,10 +7,12 @@ from tillcast.functions.retail import holiday_code, is_closed, non_negative
 from tillcast.models.forecaster import Forecaster
 
 
-def forecast_days(model: Forecaster, days: DataFrame, stores: DataFrame) -> DataFrame:
+def forecast_days(
+    model: Forecaster, days: DataFrame, stores: DataFrame, *, stored: bool = False
+) -> DataFrame:
     """Add `is_closed` and `predicted`, which is never negative. Closed days get 0, unscored."""
     days = days.withColumn("is_closed", is_closed())
-    scored = model.predict(days.where(~F.col("is_closed")), stores, "scoring_id")
+    scored = model.predict(days.where(~F.col("is_closed")), stores, "scoring_id", stored=stored)
     closed = days.where("is_closed").withColumn("predicted", F.lit(0.0))
     return scored.withColumn("predicted", non_negative(F.col("predicted"))).unionByName(closed)
 

@@ -34,7 +34,7 @@ def generate_submission(
     Replaces the table `forecasts` (returned) and the CSV `submission` below `output`.
     """
     days, stores = SCORING_DAYS.read(spark, data_dir), STORE_PROFILES.read(spark, data_dir)
-    scored = forecast_days(Forecaster.load(spark, model_dir), days, stores)
+    scored = forecast_days(Forecaster.load(spark, model_dir), days, stores, stored=True)
     output = output or scratch_folder(spark, "submission")
     forecasts = Table(spark, f"{output}/forecasts").replace(
         scored.select("scoring_id", "store_id", "sale_date", "is_closed", "predicted")
