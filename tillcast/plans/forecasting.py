@@ -185,7 +185,7 @@ def promo_scenario_grid(
     forecast = F.col("predicted") * correction
     off, on = (F.max(F.when(F.col("promo") == promo, forecast)) for promo in (0, 1))
     return (
-        model.predict(grid, stores, "sale_date")
+        model.predict(grid, stores, "sale_date", stored=True)
         .groupBy("store_id", F.col("sale_date").alias("forecast_date"))
         .agg(off.alias("forecast_off"), on.alias("forecast_on"), (on - off).alias("uplift"))
     )
