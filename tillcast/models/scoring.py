@@ -65,11 +65,17 @@ def scenario_days(scenarios: DataFrame, day: Column) -> DataFrame:
 
 
 def forecast_scenarios(
-    model: Forecaster, scenarios: DataFrame, stores: DataFrame, day: Column, correction: float
+    model: Forecaster,
+    scenarios: DataFrame,
+    stores: DataFrame,
+    day: Column,
+    correction: float,
+    *,
+    stored: bool = False,
 ) -> DataFrame:
     """Score the settings of the planners' form on `day`, which becomes `sale_date`.
 
     Adds `state_holiday`, the model's own `predicted`, and `forecast` after the `correction`.
     """
-    scored = model.predict(scenario_days(scenarios, day), stores, "scenario_id")
+    scored = model.predict(scenario_days(scenarios, day), stores, "scenario_id", stored=stored)
     return scored.withColumn("forecast", F.col("predicted") * correction)

@@ -150,7 +150,8 @@ def forecast_breakdown(
         )
     )
     stores = STORE_PROFILES.read(spark, data_dir)
-    scored = forecast_scenarios(model, stages, stores, F.col("forecast_date"), correction)
+    day = F.col("forecast_date")
+    scored = forecast_scenarios(model, stages, stores, day, correction, stored=True)
     plain, holiday, school, full = (F.max(F.when(stage == n, F.col("forecast"))) for n in range(4))
     return scored.groupBy("scenario_id", "store_id", "forecast_date").agg(
         plain.alias("ordinary_day"),
