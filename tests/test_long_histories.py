@@ -299,3 +299,11 @@ def test_deliveries_meet_one_row_for_each_store_and_delivered_month(spark, chain
     errors = evaluation.evaluate_period(model, delivered, stores, trained_on)
     overall = errors.where("scope = 'chain'").first()
     assert (met, overall.row_count, overall.unseen_rows) == ([8], 30, 5)
+
+
+@pytest.mark.usefixtures("as_if_long")
+def test_the_benchmark_meets_forecasts_without_waves_for_each_row(spark, chain):
+    settings = replace(SMALL_MODEL, trees=1, max_depth=2)
+    compared = experiments.model_versus_benchmark(spark, chain, settings=settings)
+    assert "SIN(" not in physical_plan(compared)
+    assert sum(values(compared, "row_count")) == 300

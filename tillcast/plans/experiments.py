@@ -134,7 +134,7 @@ def model_versus_benchmark(
     run_log = run_log or scratch_folder(spark, "run-log")
     log_runs(spark, run_log, [model.run_record("versus_benchmark")])
     return (
-        with_benchmark(model.predict(recent, stores), earlier)
+        with_benchmark(model.predict(recent, stores, stored=True), earlier)
         .groupBy("store_id")
         .agg(
             F.count("*").alias("row_count"),
