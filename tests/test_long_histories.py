@@ -208,6 +208,18 @@ def test_blocks_of_a_task_share_their_days_and_are_cached_uncompressed(spark, ch
     assert sum(block.weights.sum() for block, _ in samples) == 600
 
 
+@pytest.mark.usefixtures("as_if_long")
+def test_the_production_model_learns_its_codes_from_the_blocks(spark, chain, output, monkeypatch):
+    (rows, stores), settings = tables(spark, chain), replace(SMALL_MODEL, trees=1, max_depth=3)
+    expected = Forecaster.fit(rows, stores, settings)
+    monkeypatch.setattr(forecaster, "cached", lambda _: pytest.fail("Grouped by store"))
+    training.publish_production_model(spark, chain, output, settings=settings)
+    model = Forecaster.load(spark, output)
+    assert_same_rows(model.preparation.codes.table, expected.preparation.codes.table)
+    assert_same_rows(model.predict(rows, stores), expected.predict(rows, stores))
+    assert astuple(model.summary) == pytest.approx(astuple(expected.summary))
+
+
 @pytest.fixture
 def gatherings(monkeypatch):
     """The scratch tables into which reports have been shuffled."""

@@ -21,6 +21,21 @@ def test_a_plain_body_does_not_need_the_json_parser(spark, monkeypatch):
     assert values(requests.parse_requests(bodies), "status") == ["ok"]
 
 
+def test_a_plain_body_passes_through_no_step_of_the_json_parser(spark, monkeypatch):
+    evaluated_once = requests.evaluated_once
+
+    def refuse_if_parsing(value):
+        checked = F.assert_true(F.col("body").startswith(" "), "A plain body came this way")
+        parses = "from_json" in str(value)
+        return evaluated_once(F.when(checked.isNull(), value) if parses else value)
+
+    monkeypatch.setattr(requests, "evaluated_once", refuse_if_parsing)
+    plain = '{"Store": 2, "StateHoliday": "Store", "Date": "2015-09-17", "Store":1}'
+    parsed = requests.parse_requests(frame(spark, "body string", [plain, f" {plain}"]))
+    fields = parsed.select("status", "store_id", "state_holiday", "promo").collect()
+    assert list(map(tuple, fields)) == [("ok", 1, "Store", 0)] * 2
+
+
 def test_the_pattern_and_the_json_parser_agree(spark, monkeypatch):
     dice, texts = random.Random(1), [None, "", "{}"]
     for _ in range(4000):

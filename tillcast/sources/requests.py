@@ -1,5 +1,7 @@
 """Parsing the JSON bodies of forecast requests."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,20 +17,19 @@ from tillcast.sizing import spread_if_small
 
 # The members of a request body. Store and Date are required.
 _MEMBERS = ("Store", "Date", "Promo", "StateHoliday", "SchoolHoliday")
+_WORDS = ("Date", "StateHoliday")
 
 # An integer has up to 18 digits.
 _INTEGER_FIELDS = ("store_id", "promo", "school_holiday")
 _INTEGER = r"\A-?[0-9]{1,18}\z"
 _LARGEST = 10**18 - 1
 
-# Most bodies have only these members, with plain numbers and words. A pattern reads those far
-# faster than the JSON parser, which gets all other bodies. A word is taken with its opening quote.
-_NUMBER, _WORD = r"(0|-?[1-9][0-9]{0,17})", r'("[0-9A-Za-z-]{0,32})"'
-_PLAIN_MEMBER = "|".join(
-    f'{name}": ?{value}' for name, value in zip(_MEMBERS, (_NUMBER, _WORD, _NUMBER, _WORD, _NUMBER))
-)
+# Most bodies have only these members, with plain numbers and words. Cutting those out of the text
+# is far faster than the JSON parser, which gets all other bodies.
+_NUMBER, _WORD = r"(?:0|-?[1-9][0-9]{0,17}+)", r'"[0-9A-Za-z-]{0,32}+"'
+_PLAIN_MEMBER = "|".join(f'{name}": ?+{_WORD if name in _WORDS else _NUMBER}' for name in _MEMBERS)
 # Braces are given by their codes, because unpaired ones break Spark's listing of generated code.
-_PLAIN_BODY = rf'\A\x7B(?:"(?:{_PLAIN_MEMBER})(?:, ?(?=")|(?=\x7D))){{1,5}}\x7D\z'
+_PLAIN_BODY = rf'\A\x7B(?:"(?:{_PLAIN_MEMBER})(?:, ?+(?=")|(?=\x7D))){{1,5}}+\x7D\z'
 
 REQUEST_FIELDS = (
     "store_id",
@@ -48,44 +49,14 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     out takes its default (no promotion, no holiday); an explicit null is invalid. The store is
     always taken to be open.
     """
-    body, is_plain = F.col("members"), F.isnotnull("plain")
-
-    def integer(name: str, default: int | None = None) -> Column:
-        digits = F.get("plain", _MEMBERS.index(name))
-        plain = F.when(digits == "", default).otherwise(digits.try_cast("bigint"))
-        return F.when(is_plain, plain).otherwise(_integer(body[name], default))
-
-    def string(name: str, default: str | None = None) -> Column:
-        word = F.get("plain", _MEMBERS.index(name))
-        plain = F.when(word == "", default).otherwise(word.substr(F.lit(2), F.length(word)))
-        return F.when(is_plain, plain).otherwise(_string(body[name], default))
-
-    values = {
-        "store_id": integer("Store"),
-        "date_text": string("Date"),
-        "promo": integer("Promo", default=0),
-        "state_holiday": string("StateHoliday", default=NO_HOLIDAY),
-        "school_holiday": integer("SchoolHoliday", default=0),
-    }
-    too_long = [~F.col(name).between(-_LARGEST, _LARGEST) for name in _INTEGER_FIELDS]
-    members = json_object(F.col("body"), ", ".join(f"{name} variant" for name in _MEMBERS))
-    status = (
-        F.when(F.greatest(*map(F.isnull, values), *too_long), "invalid")
-        .when(~is_plain & has_misread_member(F.col("body"), body, _MEMBERS), "invalid")
-        .when(F.isnull("forecast_date"), "bad_date")
-        .otherwise("ok")
-    )
-    parsed = (
-        spread_if_small(requests)
-        .withColumn("plain", evaluated_once(_plain_members(F.col("body"))))
-        .withColumn("members", evaluated_once(F.when(~is_plain, members)))
-        .withColumns(values)
-        .withColumns({"forecast_date": strict_date(F.col("date_text")), "is_open": F.lit(1)})
-        .withColumn("status", evaluated_once(status))
-    )
+    # Spark cannot compile a step that holds the JSON parser, so plain bodies go their own way.
+    rows, plain = spread_if_small(requests), _plain_members(F.col("body"))
+    cut = rows.withColumn("plain", evaluated_once(plain)).where(F.isnotnull("plain"))
     accepted = F.col("status") == "ok"
     fields = [F.when(accepted, F.col(name)).alias(name) for name in REQUEST_FIELDS]
-    return parsed.select(*requests.columns, "status", *fields)
+    columns = [*requests.columns, "status", *fields]
+    others = _parse_json(rows.where(plain.isNull()))
+    return _parse_plain(cut).select(columns).union(others.select(columns))
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -99,9 +70,68 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 
 def _plain_members(body: Column) -> Column:
-    """The texts of the `_MEMBERS`, empty for those left out; null unless the body is plain."""
-    texts = F.regexp_replace(body, _PLAIN_BODY, "$1,$2,$3,$4,$5")
-    return F.when(body.rlike(_PLAIN_BODY), F.split(texts, ","))
+    """The texts of the `_MEMBERS`, null for those left out; null unless the body is plain."""
+
+    def text(name: str) -> Column:
+        key = f'"{name}":'
+        rest = F.substring_index(body, key, -1)
+        word = F.substring_index(F.substring_index(rest, '"', 2), '"', -1)
+        number = F.ltrim(F.substring_index(F.substring_index(rest, ",", 1), "}", 1))
+        return F.when(rest != body, word if name in _WORDS else number)
+
+    return F.when(body.rlike(_PLAIN_BODY), F.array(*map(text, _MEMBERS)))
+
+
+def _parse_plain(requests: DataFrame) -> DataFrame:
+    """The fields and status of requests that have their `_plain_members` in `plain`."""
+
+    def string(name: str, default: str | None) -> Column:
+        return F.coalesce(F.get("plain", _MEMBERS.index(name)), F.lit(default))
+
+    def integer(name: str, default: int | None) -> Column:
+        return F.coalesce(string(name, None).cast("bigint"), F.lit(default))
+
+    return _with_fields(requests, integer, string, F.lit(False))
+
+
+def _parse_json(requests: DataFrame) -> DataFrame:
+    """The fields and status of requests with any body."""
+    body, members = F.col("body"), F.col("members")
+    parsed = json_object(body, ", ".join(f"{name} variant" for name in _MEMBERS))
+    return _with_fields(
+        requests.withColumn("members", evaluated_once(parsed)),
+        lambda name, default: _integer(members[name], default),
+        lambda name, default: _string(members[name], default),
+        has_misread_member(body, members, _MEMBERS),
+    )
+
+
+def _with_fields(
+    requests: DataFrame,
+    integer: Callable[[str, int | None], Column],
+    string: Callable[[str, str | None], Column],
+    is_misread: Column,
+) -> DataFrame:
+    """Add the `REQUEST_FIELDS` and `status`, given how to read a member or take its default."""
+    values = {
+        "store_id": integer("Store", None),
+        "date_text": string("Date", None),
+        "promo": integer("Promo", 0),
+        "state_holiday": string("StateHoliday", NO_HOLIDAY),
+        "school_holiday": integer("SchoolHoliday", 0),
+    }
+    too_long = [~F.col(name).between(-_LARGEST, _LARGEST) for name in _INTEGER_FIELDS]
+    status = (
+        F.when(F.greatest(*map(F.isnull, values), *too_long), "invalid")
+        .when(is_misread, "invalid")
+        .when(F.isnull("forecast_date"), "bad_date")
+        .otherwise("ok")
+    )
+    return (
+        requests.withColumns(values)
+        .withColumns({"forecast_date": strict_date(F.col("date_text")), "is_open": F.lit(1)})
+        .withColumn("status", evaluated_once(status))
+    )
 
 
 def _integer(member: Column, default: int | None = None) -> Column:
